@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             # Far from UTC and off the hour, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),

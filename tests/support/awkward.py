@@ -10,7 +10,7 @@ from pathlib import Path
 
 from tests.support.builders import at, day, write_landing
 
-SERIES = ["^NORVIA60", "AAA", "aaa", "Ünï,\"q\"", " pad ", "TWIN1", "TWIN2", "THIN", "FLAT", "FEW"]
+SERIES = ["^NORVIA60", "AAA", "aaa", 'Ünï,"q"', " pad ", "TWIN1", "TWIN2", "THIN", "FLAT", "FEW"]
 SERIES += ["UNLISTED", "😀", "\uffee"]
 RATES = ["R1", "r1", "R 2", "LATE", "ENDED"]
 FIRST, LAST = day("2023-11-20"), day("2025-10-20")
@@ -21,7 +21,8 @@ DATE_STYLES = ["%d %b %Y", "%-d %B %Y", "%-d-%b-%Y", "%-d/%-m/%Y", "%d/%m/%Y", "
 BAD_DATES = ["31/02/2025", "2025-02-30", "2025-3-6", "6 Sept 2025", "6-March-2025", "1/1/25", ""]
 BAD_DATES += ["0000-01-01", "6 Mar 2025 (a)", "２０２５-03-06", "13/13/2025"]
 ODD_NUMBERS = ["", "n/a", "NaN", "Infinity", "1e999", "1e2", "+.5", "5.", "1d", "0x10", "1_0", "-0"]
-ODD_RATE_CELLS = ["1.50 to 2.00", "0.2.5", "approx. 3", "&minus;0.10%", "- 1", "hold", "", "9" * 400]
+ODD_RATE_CELLS = ["1.50 to 2.00", "0.2.5", "approx. 3", "&minus;0.10%", "- 1", "hold", ""]
+ODD_RATE_CELLS += ["9" * 400]
 
 
 def write_awkward_landing(folder: Path, seed: int) -> str:
@@ -169,7 +170,8 @@ def _page(draw: random.Random) -> str | None:
         written = draw.choice([str, str.upper, str.lower])(f"{date:{draw.choice(DATE_STYLES)}}")
         cells = ["<a title='a>b' href=x>1 < 2 &amp;lt;</a><!-- <td> -->"] * len(headers)
         cells[date_at] = _rarely(draw, f"\n {written}&#160;", BAD_DATES, 0.15)
-        cells[rate_at] = _rarely(draw, f"{draw.randint(-2, 9) / 4}<sup>*</sup>", ODD_RATE_CELLS, 0.2)
+        rate = draw.randint(-2, 9) / 4
+        cells[rate_at] = _rarely(draw, f"{rate}<sup>*</sup>", ODD_RATE_CELLS, 0.2)
         rows.append(_rarely(draw, cells, [cells[:1], []]))
     cell, row = draw.choice([("<td>{}</td> x", "<tr>{}</tr>"), ("<TH class=c>{}", "<TR>{}")])
     body = "".join(row.format("".join(map(cell.format, cells))) for cells in rows)
@@ -198,7 +200,8 @@ def _file(draw: random.Random) -> bytes | None:
     for date in draw.choices(_days(day("2022-12-01")), k=30):
         written = _rarely(draw, f"{date:{draw.choice(DATE_STYLES[2:])}}", BAD_DATES)
         values = [_rarely(draw, str(draw.randint(-8, 8) / 4), ODD_NUMBERS, 0.2) for _ in range(4)]
-        lines.append(_rarely(draw, [written, *values], [[written], [" "], ["", ""], ["Note: a, b"]]))
+        odd_lines = [[written], [" "], ["", ""], ["Note: a, b"]]
+        lines.append(_rarely(draw, [written, *values], odd_lines))
     text = draw.choice(["\n", "\r\n"]).join(_line(draw, line) for line in lines).encode()
     return _rarely(draw, text, [None, b"", b"", text[:40], text + b"\xff", b"\n" * 20], 0.25)
 
@@ -217,7 +220,8 @@ def _drop(draw: random.Random, key: int) -> tuple:
         lines.append(_rarely(draw, line, [[], line[:-1]], 0.02))
     text = draw.choice(["\n", "\r\n"]).join(_line(draw, line) for line in lines)
     series, rate = (_rarely(draw, draw.choice(ids[:5]), [None]) for ids in (SERIES, RATES))
-    return key, kind, series, rate, _rarely(draw, text, [None, "", "\n" + text, text + "\n \n"], 0.2)
+    text = _rarely(draw, text, [None, "", "\n" + text, text + "\n \n"], 0.2)
+    return key, kind, series, rate, text
 
 
 def _event(draw: random.Random) -> tuple:

@@ -1,7 +1,9 @@
-"""Small inputs, built by hand."""
+"""Small inputs built by hand, and ways to look at what a job wrote."""
 
+import csv
 import datetime
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickframe import schemas
+from tickframe.sources.tables import Table
 
 LANDED_TABLES = {
     "bars_raw": schemas.BARS_RAW,
@@ -80,3 +83,30 @@ def write_landing(folder: Path, **tables: Iterable[dict | Sequence]) -> str:
     for name, ddl in LANDED_TABLES.items():
         pq.write_table(arrow_table(ddl, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def data_files(table: Table, partition: str = "") -> set[Path]:
+    """The files of a table or of one of its partitions. Every write uses new names."""
+    return set(Path(table.path, partition).rglob("part-*"))
+
+
+def read_csv_files(table: Table) -> list[dict]:
+    """The records of a CSV table in file order, as the standard library reads them."""
+    records = []
+    for path in sorted(data_files(table)):
+        with path.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines, strict=True)
+    return records
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings inside the block."""
+    former = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in former.items():
+            spark.conf.set(name, value)

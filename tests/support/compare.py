@@ -32,7 +32,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     found, wanted = rows_of(actual), sorted(map(tuple, expected), key=_order)
     for one, other in zip(found, wanted):
         assert len(one) == len(other) and all(map(_agree, one, other)), f"{one} != {other}"
-    assert len(found) == len(wanted), f"unmatched: {(found[len(wanted):] + wanted[len(found):])[:3]}"
+    unmatched = found[len(wanted) :] + wanted[len(found) :]
+    assert not unmatched, f"{len(found)} rows for {len(wanted)}; unmatched: {unmatched[:3]}"
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str | None, **tables: pa.Table) -> None:

@@ -1,14 +1,14 @@
 """The queries that parse pages and files must agree with a plain-Python reading of them."""
 
 import calendar
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import pytest
 
 from tests.support import brute_force
 from tests.support.brute_force import clean_rows, halts, item, load, newest_usable
 from tests.support.builders import arrow_table
-from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support.compare import assert_matches_sql, assert_rows, run_sql
 from tickframe import schemas
 from tickframe.analytics.queries import reconcile_rate_sources
 from tickframe.operators import duckdb_sql as steps_sql
@@ -64,7 +64,8 @@ def test_wide_file_observations(spark, folder):
                 value = brute_force.decimal(item(file.lines[row.no - 1], index))
                 labels = [item(file.lines[line - 1], index) for line in (11, 2, 6)]
                 if value is not None:
-                    expected.append((file.subject, file.id, row.no, index + 1, *labels, row.day, value))
+                    place = file.subject, file.id, row.no, index + 1
+                    expected.append((*place, *labels, row.day, value))
     assert_rows(sources.wide_file_observations(spark, folder), expected)
 
 
@@ -101,9 +102,9 @@ def test_source_availability(spark, folder):
     expected = []
     for subject, history in by_subject(all_fetches(folder)).items():
         streaks = "".join("h" if halts(fetch) else " " for fetch in history).split(" ")
-        lengths = [len(streak) for streak in streaks]
+        sizes = [len(streak) for streak in streaks]
         last_good = max((fetch.fetched_at for fetch in history if not halts(fetch)), default=None)
-        expected.append((*subject, len(history), sum(lengths), last_good, lengths[-1], max(lengths)))
+        expected.append((*subject, len(history), sum(sizes), last_good, sizes[-1], max(sizes)))
     assert_rows(quality.source_availability(spark, folder), expected)
 
 

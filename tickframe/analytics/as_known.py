@@ -65,8 +65,8 @@ def rates_at_fetch_time(bar_deliveries: DataFrame, rate_deliveries: DataFrame) -
     )
     in_force = decisions.drop("announced_at").withColumn("trade_date", F.col("effective_date"))
     bars = latest_bars(bar_deliveries.select(*BAR_KEY, "rate_id", "fetched_at", "ingest_seq"))
-    matched = asof_join(bars.drop("ingest_seq"), [in_force], "rate_id", "trade_date", bar_deliveries)
-    matched = materialize(matched, "rates-in-force")
+    joined = asof_join(bars.drop("ingest_seq"), [in_force], "rate_id", "trade_date", bar_deliveries)
+    matched = materialize(joined, "rates-in-force")
 
     is_settled = F.coalesce(F.col("settled_at") <= F.col("fetched_at"), F.lit(True))
     settled = matched.where(is_settled).withColumn("known_rate", F.col("final_rate"))

@@ -72,8 +72,8 @@ def reconcile(file_rates: DataFrame, rates: DataFrame) -> DataFrame:
             F.when(is_covered, F.greatest("opening", "highest")).alias("highest_rate"),
         )
     )
-    file_rate = F.col("file_rate")
-    excess = denoise(F.greatest(F.col("lowest_rate") - file_rate, file_rate - F.col("highest_rate")))
+    average = F.col("file_rate")
+    excess = denoise(F.greatest(F.col("lowest_rate") - average, average - F.col("highest_rate")))
     verdict = (
         F.when(excess.isNull(), "UNKNOWN")
         .when(excess > PUBLISHED_PRECISION, "MISMATCH")

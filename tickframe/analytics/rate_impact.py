@@ -135,8 +135,8 @@ def sensitivity(
         )
     )
     slope = F.try_divide("covariance", "step_variance")
-    has_enough = (F.col("observation_count") >= min_observations) & (F.col("move_count") >= min_moves)
-    return moments.where(has_enough & (F.col("step_variance") > 0)).select(
+    enough = (F.col("observation_count") >= min_observations) & (F.col("move_count") >= min_moves)
+    return moments.where(enough & (F.col("step_variance") > 0)).select(
         "series_id",
         "observation_count",
         "move_count",

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from tickframe import catalog
 from tickframe.functions.dates import LOOKBACK_DAYS
-from tickframe.plans import curate, dashboard, incremental, ingest, refresh
+from tickframe.plans import csv_layer, curate, dashboard, incremental, ingest, refresh
 from tickframe.plans.ingest_run import IngestHalted, raise_if_halted, run_ingest
 from tickframe.session import build_session
+from tickframe.sources import csv_files
 from tickframe.sources.lake import Lake
 from tickframe.sources.landing import Landing
 
@@ -34,6 +35,13 @@ def _transform(lake: Lake) -> None:
     refresh.transform_raw_layer(lake)
 
 
+def _transform_csv(bars: str, rates: str, lake: Lake, rate_id: str) -> None:
+    """Rebuild the curated CSV from raw CSV files that are named after their series and rates."""
+    bar_files = csv_files.read_named(lake.spark, bars, csv_files.BAR_FILES, rate_id)
+    rate_files = csv_files.read_named(lake.spark, rates, csv_files.RATE_FILES)
+    csv_layer.curate_files(bar_files, rate_files, lake)
+
+
 def _update(landing: Landing, lake: Lake) -> None:
     """Apply newly delivered bars and rates to the curated table."""
     incremental.update_curated(landing.bars_raw(), landing.rates_raw(), lake)
@@ -69,6 +77,7 @@ _COMMANDS = {
     "ingest": _ingest,
     "ingest-files": _ingest_files,
     "transform": _transform,
+    "transform-csv": _transform_csv,
     "update": _update,
     "backfill": _backfill,
     "dashboard": _dashboard,
@@ -97,12 +106,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickframe", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     for name, command in _COMMANDS.items():
-        add = commands.add_parser(name, help=command.__doc__, description=command.__doc__).add_argument
+        purpose = command.__doc__
+        add = commands.add_parser(name, help=purpose, description=purpose).add_argument
         wanted = inspect.signature(command).parameters
         if "name" in wanted:
             add("name", choices=catalog.all_queries(), metavar="name", help="see the list command")
         if "landing" in wanted:
             add("landing", help="folder of the landed tables")
+        if "bars" in wanted:
+            add("bars", help="file or folder of bar files")
+            add("rates", help="file or folder of rate files")
+            add("--rate-id", required=True, help="the rate that applies to the bars")
         if "lake" in wanted:
             add("lake", help="folder that the jobs write to")
             add("--monthly", action="store_true", help="the curated table is stored by month")

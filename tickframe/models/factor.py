@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.models.histories import PARTIAL_SUMS, partial_sums, total, unit_vectors
+from tickframe.models.histories import PARTIAL_SUMS, in_blocks, partial_sums, total, unit_vectors
 
 # The size of the one matrix that is broadcast and summed: 8 MB, whatever the number of series.
 MAX_BASIS_CELLS = 1_000_000
@@ -37,7 +37,7 @@ def factor_loadings(histories: DataFrame, max_cells: int = MAX_BASIS_CELLS) -> D
         factor = -factor
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches):
             loadings = np.clip(unit_vectors(batch, days)[0] @ factor, -1, 1)
             yield batch.select(["series_id", "return_count"]).append_column("loading", loadings)
 
@@ -47,15 +47,18 @@ def factor_loadings(histories: DataFrame, max_cells: int = MAX_BASIS_CELLS) -> D
 def _leading_direction(histories: DataFrame, days: np.ndarray, max_cells: int) -> np.ndarray:
     """Subspace iteration. Up to about four years the basis spans all days and one pass is exact."""
     width = min(len(days), max(MIN_BASIS_WIDTH, max_cells // len(days)))
-    image = np.random.default_rng(0).standard_normal((len(days), width))
+    if width == len(days):
+        basis = np.eye(width)
+    else:
+        basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(days), width)))[0]
     for _ in range(MAX_PASSES):
-        basis = np.linalg.qr(image)[0]
         image = _gram_times(histories, days, basis)
         strengths, rotations = np.linalg.eigh(basis.T @ image)
         direction = basis @ rotations[:, -1]
         residual = np.linalg.norm(image @ rotations[:, -1] - strengths[-1] * direction)
         if residual <= RESIDUAL_TOLERANCE * strengths[-1]:
             return direction
+        basis = np.linalg.qr(image)[0]
     raise ArithmeticError(f"No leading factor stood out after {MAX_PASSES} passes")
 
 
@@ -63,7 +66,7 @@ def _gram_times(histories: DataFrame, days: np.ndarray, basis: np.ndarray) -> np
     shared = histories.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (unit_vectors(batch, days)[0] for batch in batches)
+        blocks = (unit_vectors(batch, days)[0] for batch in in_blocks(batches))
         yield from partial_sums(block.T @ (block @ shared.value) for block in blocks)
 
     try:

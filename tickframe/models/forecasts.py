@@ -6,9 +6,10 @@ that date on. Each is stored in the lake, scores from its stored copy, and leave
 
 import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,16 +61,14 @@ def forecast_volatility(bars: DataFrame, lake: Lake, cutoff: datetime.date) -> D
         "actual_volatility": following("volatility", VOLATILITY_BARS),
         "outcome_date": following("trade_date", VOLATILITY_BARS),
     }
-    examples = materialize(_features(bars).withColumns(outcomes).dropna(subset="volatility"), "rows")
+    examples = _features(bars).withColumns(outcomes).dropna(subset="volatility")
     actual, current = F.col("actual_volatility"), F.col("volatility")
     training, scored = _split(examples, cutoff, _log_level(actual), _LEVELS)
     if training.isEmpty():
         forecast = current
     else:
-        path = f"{lake.root}/models/volatility_forecast/model"
         model = LinearRegression(solver="normal", regParam=REGULARISATION).fit(training)
-        model.write().overwrite().save(path)
-        scored = LinearRegressionModel.load(path).transform(scored)
+        scored = _stored_copy(model, lake, "volatility_forecast").transform(scored)
         forecast = F.exp("prediction")
 
     forecast_report(lake).overwrite(
@@ -91,12 +90,13 @@ def predict_red(bars: DataFrame, lake: Lake, cutoff: datetime.date) -> DataFrame
     """
     volatility, turned_red = F.col("volatility"), F.col("turned_red")
     outcome_date = following("trade_date", RED_WITHIN_BARS)
-    reds_ahead = F.count_if(volatility >= RED_FROM).over(by_series().rowsBetween(1, RED_WITHIN_BARS))
+    horizon = by_series().rowsBetween(1, RED_WITHIN_BARS)
+    reds_ahead = F.count_if(volatility >= RED_FROM).over(horizon)
     outcomes = {
         "turned_red": F.when(outcome_date.isNotNull(), reds_ahead > 0),
         "outcome_date": outcome_date,
     }
-    examples = materialize(_features(bars).withColumns(outcomes).where(volatility < RED_FROM), "rows")
+    examples = _features(bars).withColumns(outcomes).where(volatility < RED_FROM)
     nearness = volatility / RED_FROM
     inputs = [*_LEVELS, nearness, nearness**4]
     training, scored = _split(examples, cutoff, turned_red.cast("double"), inputs)
@@ -104,10 +104,8 @@ def predict_red(bars: DataFrame, lake: Lake, cutoff: datetime.date) -> DataFrame
     if reds in (0, seen):
         probability = F.lit((reds + 1) / (seen + 2))
     else:
-        path = f"{lake.root}/models/red_warning/model"
         model = LogisticRegression(regParam=REGULARISATION, maxIter=30, tol=1e-4).fit(training)
-        model.write().overwrite().save(path)
-        scored = LogisticRegressionModel.load(path).transform(scored)
+        scored = _stored_copy(model, lake, "red_warning").transform(scored)
         probability = vector_to_array("probability")[1]
 
     warnings = scored.select(*BAR_KEY, turned_red, probability.alias("red_probability"))
@@ -147,13 +145,22 @@ def _split(
     examples: DataFrame, cutoff: datetime.date, label: Column, inputs: list[Column | str]
 ) -> tuple[DataFrame, DataFrame]:
     """The examples whose outcome was known before ``cutoff``, and those dated from it on."""
-    rows = examples.withColumns({"features": array_to_vector(F.array(*inputs)), "label": label})
+    features = array_to_vector(F.array(*inputs))
+    rows = materialize(examples, "examples").withColumns({"features": features, "label": label})
     training = rows.where((F.col("outcome_date") < F.lit(cutoff)) & label.isNotNull())
     return training.select("features", "label"), rows.where(F.col("trade_date") >= F.lit(cutoff))
 
 
+def _stored_copy(model: Model, lake: Lake, name: str) -> Model:
+    """Save the model beside its earlier versions, and load it again."""
+    trained_at = datetime.datetime.now(datetime.UTC)
+    path = f"{lake.root}/models/{name}/trained-{trained_at:%Y%m%dT%H%M%S%f}"
+    model.save(path)
+    return type(model).load(path)
+
+
 def _warning_quality(warnings: DataFrame) -> DataFrame:
-    """Area under the ROC curve and calibration, from a histogram of the probabilities."""
+    """Area under the ROC curve and calibration, from a fixed-size histogram of probabilities."""
     turned_red, probability = F.col("turned_red"), F.col("red_probability")
     steps = (
         warnings.where(turned_red.isNotNull())

@@ -4,7 +4,7 @@ The calendar bounds these arrays, since a series has at most one bar per day. Sp
 series, and each task works on an Arrow batch of them at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from tickframe.operators.series import with_returns
 VECTOR_MIN_RETURNS = 60
 PARTIAL_SUMS = "row_no INT, sums ARRAY<DOUBLE>"
 
+_BLOCK_SERIES = 1024
+
 
 def as_arrays(bars: DataFrame, *columns: str) -> DataFrame:
     """One row per series: ``days`` since the epoch and an array per column, in date order."""
@@ -37,6 +39,13 @@ def return_histories(bars: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut so small that a dense matrix of their histories fits in memory."""
+    for batch in batches:
+        for offset in range(0, len(batch), _BLOCK_SERIES):
+            yield batch.slice(offset, _BLOCK_SERIES)
+
+
 def arrays_of(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     """A column of arrays as NumPy arrays, with NaN for null."""
     return [entry.values.to_numpy(zero_copy_only=False) for entry in column]

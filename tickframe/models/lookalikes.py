@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.models.histories import unit_vectors
+from tickframe.models.histories import in_blocks, unit_vectors
 from tickframe.operators.components import connected_components
 from tickframe.operators.frames import join_null_safe
 from tickframe.runtime import materialize, partition_by
@@ -103,7 +103,7 @@ def _buckets(histories: DataFrame, search: Search) -> DataFrame:
     bits, bands = search.bits, search.bands
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches):
             vectors, days = unit_vectors(batch)
             # Seeded by the day, so that all tasks agree on the hyperplanes without sharing them.
             generators = (np.random.default_rng(day) for day in days.astype(np.uint32))

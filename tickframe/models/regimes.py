@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.models.histories import PARTIAL_SUMS, arrays_of, as_arrays, partial_sums, total
+from tickframe.models.histories import (
+    PARTIAL_SUMS,
+    arrays_of,
+    as_arrays,
+    in_blocks,
+    partial_sums,
+    total,
+)
 from tickframe.operators.rates import with_rate_step
 from tickframe.operators.series import whole_series, with_returns
 from tickframe.runtime import materialize
@@ -31,7 +38,6 @@ LARGEST_MOVE, LARGEST_ACTIVITY = 12.0, 3.0
 
 _SIGNALS = ("move", "activity", "rate_moved")
 _MIN_VARIANCE = 0.01
-_SERIES_AT_ONCE = 1024
 _LABELS = "series_id STRING, day INT, regime_no INT, regime_probability DOUBLE"
 
 
@@ -128,17 +134,15 @@ def label_days(histories: DataFrame, model: RegimeModel) -> DataFrame:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Series side by side: the rows, their signals by day and series, and which days are real."""
-    for batch in batches:
-        for offset in range(0, len(batch), _SERIES_AT_ONCE):
-            block = batch.slice(offset, _SERIES_AT_ONCE)
-            lengths = block["days"].value_lengths().to_numpy()
-            is_day = np.arange(lengths.max())[:, None] < lengths
-            signals = np.full((len(_SIGNALS), *is_day.shape), np.nan)
-            for padded, name in zip(signals, _SIGNALS):
-                padded.T[is_day.T] = np.concatenate(arrays_of(block[name]))
-            signals[0] = signals[0].clip(-LARGEST_MOVE, LARGEST_MOVE)
-            signals[1] = signals[1].clip(-LARGEST_ACTIVITY, LARGEST_ACTIVITY)
-            yield block, signals, is_day
+    for block in in_blocks(batches):
+        lengths = block["days"].value_lengths().to_numpy()
+        is_day = np.arange(lengths.max())[:, None] < lengths
+        signals = np.full((len(_SIGNALS), *is_day.shape), np.nan)
+        for padded, name in zip(signals, _SIGNALS):
+            padded.T[is_day.T] = np.concatenate(arrays_of(block[name]))
+        signals[0] = signals[0].clip(-LARGEST_MOVE, LARGEST_MOVE)
+        signals[1] = signals[1].clip(-LARGEST_ACTIVITY, LARGEST_ACTIVITY)
+        yield block, signals, is_day
 
 
 def _smooth(model: RegimeModel, signals: np.ndarray, is_day: np.ndarray) -> tuple:
@@ -161,7 +165,15 @@ def _smooth(model: RegimeModel, signals: np.ndarray, is_day: np.ndarray) -> tupl
     return forward * backward, transitions, np.log(scales[is_day][:, 0])
 
 
-def _expectations(model: RegimeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expectations(
+    model: RegimeModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's expected sums, with a column per regime.
+
+    The rows are first days, transitions from each regime, and then count, sum and sum of squares
+    of each signal and of the log-likelihood.
+    """
+
     def block_sums(signals: np.ndarray, is_day: np.ndarray) -> np.ndarray:
         chances, transitions, log_likelihoods = _smooth(model, signals, is_day)
         values = np.array([*signals[:, is_day], log_likelihoods])

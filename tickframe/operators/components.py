@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.operators.frames import join_null_safe
 from tickframe.runtime import materialize
 
 _EDGES = "node STRING, root STRING"
@@ -29,16 +30,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.distinct()
         onward = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
         shortcut = F.coalesce("onward", "root").alias("root")
-        edges = edges.join(onward, "root", "left").select("node", shortcut).distinct()
+        edges = join_null_safe(edges, onward, ["root"], "left").select("node", shortcut).distinct()
 
 
-def least_connected(links: Iterable[tuple]) -> dict:
+def _least_connected(links: Iterable[tuple]) -> dict:
     """Map each node of a graph that fits in memory to the least node connected to it."""
     parents = {}
 
     def root_of(node):
         while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = node = parents[parent]
+            parents[node] = parents[parent]
+            node = parents[parent]
         return node
 
     for one, other in links:
@@ -48,7 +50,7 @@ def least_connected(links: Iterable[tuple]) -> dict:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    roots = least_connected(link for batch in batches for link in zip(*batch.to_pydict().values()))
+    roots = _least_connected(link for batch in batches for link in zip(*batch.to_pydict().values()))
     if roots:
         yield pa.record_batch({"node": list(roots), "root": list(roots.values())})
 

@@ -15,7 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on ``keys``, treating null as a key like any other. Keeps the left side's keys."""
+    """Join on ``keys``, treating null as a key like any other. Keeps the left side's keys.
+
+    This is also the join for looking up a hot key in an aggregate by the same key. A plain join
+    would reuse the aggregate's partitioning, and adaptive execution can then not split it.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())

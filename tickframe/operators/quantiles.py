@@ -28,9 +28,8 @@ def exact_median(
         F.count("*").alias("total"),
     )
     clamped = F.least(F.greatest(value, F.col("bracket")[0]), F.col("bracket")[1])
-    counts = (
-        join_null_safe(values, brackets, keys).groupBy(*keys, "total", clamped.alias(column)).count()
-    )
+    bracketed = join_null_safe(values, brackets, keys)
+    counts = bracketed.groupBy(*keys, "total", clamped.alias(column)).count()
     last_rank = F.sum("count").over(Window.partitionBy(*keys).orderBy(column))
     lower_middle = F.min(F.when(F.col("last_rank") * 2 >= F.col("total"), value))
     upper_middle = F.min(F.when(F.col("last_rank") * 2 > F.col("total"), value))

@@ -24,8 +24,10 @@ def month_end_rates(rates: DataFrame) -> DataFrame:
     Months without a decision get a row too, with a null ``month_end_rate``.
     """
     month_end = F.col("month_end")
-    observed = rates.groupBy("rate_id", F.last_day("effective_date").alias("month_end")).agg(
-        last_known("cash_rate_target", "effective_date").alias("level")
+    observed = (
+        rates.repartition("rate_id")
+        .groupBy("rate_id", F.last_day("effective_date").alias("month_end"))
+        .agg(last_known("cash_rate_target", "effective_date").alias("level"))
     )
     next_observed = F.lead(month_end).over(by_rate("month_end"))
     empty_months = F.coalesce(month_number(next_observed) - month_number(month_end) - 1, F.lit(0))

@@ -1,4 +1,7 @@
-"""The transform on CSV files, for teams whose raw and curated layers are folders of them."""
+"""The transform on CSV files, for teams whose raw and curated layers are folders of them.
+
+The inputs have one row per file, as the readers in ``tickframe.sources.csv_files`` return them.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -6,7 +9,7 @@ from tickframe.events import as_events
 from tickframe.operators.frames import union_all
 from tickframe.plans.curate import curate
 from tickframe.quality import audits
-from tickframe.runtime import materialize, run_together
+from tickframe.runtime import materialize, partition_by, run_together
 from tickframe.schemas import BAR_KEY
 from tickframe.sources import csv_files
 from tickframe.sources.csv_files import BAR_FILES, RATE_FILES, FileKind
@@ -15,33 +18,28 @@ from tickframe.sources.lake import Lake
 FILE_ORDER = ("drop_id", "line_no")
 
 
-def unpack_drops(drops: DataFrame, folder: str, kind: FileKind) -> None:
-    """Lay out the drops of one kind as files under ``<folder>/<kind>``."""
-    csv_files.unpack(drops.where(kind.matches()), f"{folder}/{kind.name}")
-
-
-def load_files(folder: str, manifest: DataFrame, kind: FileKind, lake: Lake) -> DataFrame:
-    """The rows of the files under ``<folder>/<kind>``. Each refused file is logged."""
-    parsed = _parse_once(folder, manifest, kind)
+def load_files(files: DataFrame, kind: FileKind, lake: Lake) -> DataFrame:
+    """The typed rows of the files. Each refused file is logged with its reason."""
+    parsed = _parse_once(files, kind)
     lake.quality_log.append(csv_files.refusal_events(parsed, kind))
     return csv_files.data_rows(parsed, kind)
 
 
-def curate_files(folder: str, manifest: DataFrame, lake: Lake) -> None:
+def curate_files(bar_files: DataFrame, rate_files: DataFrame, lake: Lake) -> None:
     """Overwrite the curated CSV from bar and rate files. Later files and later lines win."""
-    bar_files, rate_files = run_together(
+    parsed_bars, parsed_rates = run_together(
         lake.spark,
-        lambda: _parse_once(folder, manifest, BAR_FILES),
-        lambda: _parse_once(folder, manifest, RATE_FILES),
+        lambda: _parse_once(bar_files, BAR_FILES),
+        lambda: _parse_once(rate_files, RATE_FILES),
     )
-    bars = csv_files.data_rows(bar_files, BAR_FILES)
-    rates = csv_files.data_rows(rate_files, RATE_FILES)
+    bars = csv_files.data_rows(parsed_bars, BAR_FILES)
+    rates = csv_files.data_rows(parsed_rates, RATE_FILES)
     found = [
-        csv_files.refusal_events(bar_files, BAR_FILES),
-        csv_files.refusal_events(rate_files, RATE_FILES),
+        csv_files.refusal_events(parsed_bars, BAR_FILES),
+        csv_files.refusal_events(parsed_rates, RATE_FILES),
         as_events(audits.duplicate_dates(bars, rates)),
     ]
-    curated = curate(bars, rates, FILE_ORDER).repartition("series_id")
+    curated = partition_by(curate(bars, rates, FILE_ORDER), "series_id")
     run_together(
         lake.spark,
         lambda: lake.curated_csv.overwrite(curated.sortWithinPartitions(*BAR_KEY)),
@@ -49,7 +47,6 @@ def curate_files(folder: str, manifest: DataFrame, lake: Lake) -> None:
     )
 
 
-def _parse_once(folder: str, manifest: DataFrame, kind: FileKind) -> DataFrame:
+def _parse_once(files: DataFrame, kind: FileKind) -> DataFrame:
     """Opening many small files is the costly part, so rows and refusals share one pass."""
-    files = csv_files.read_folder(f"{folder}/{kind.name}", manifest.where(kind.matches()))
     return materialize(csv_files.parse(files, kind), f"parsed-{kind.name}")

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.signals import TOLERANCE
 from tickframe.operators.dedup import latest_bars, latest_rates
-from tickframe.operators.frames import union_all
-from tickframe.operators.rates import by_rate
+from tickframe.operators.frames import join_null_safe, union_all
 from tickframe.plans.curate import curate, curate_since
 from tickframe.plans.merges import INSERTED, UPDATED
 from tickframe.runtime import materialize, partition_by
-from tickframe.schemas import BAR_KEY, METRIC_COLUMNS, PRICE_COLUMNS, RATE_KEY
+from tickframe.schemas import BAR_KEY, METRIC_COLUMNS, PRICE_COLUMNS
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
 
@@ -57,17 +56,19 @@ def repair_scope(
     ``bars`` and the deduplicated ``rates`` already include the new rows. A decision reaches back
     to the decision before it, because it turns the months between them into empty months.
     """
-    reach = F.coalesce(F.lag("effective_date").over(by_rate()), "effective_date")
+    decided = F.col("effective_date")
+    decision_before = F.max(F.when(decided < F.col("first_new"), decided))
     touched_rates = (
-        rates.withColumn("since", reach)
-        .join(new_rates.select(*RATE_KEY).distinct(), list(RATE_KEY), "left_semi")
+        new_rates.groupBy("rate_id")
+        .agg(F.min(decided).alias("first_new"))
+        .join(rates, "rate_id")
         .groupBy("rate_id")
-        .agg(F.min("since").alias("since"))
+        .agg(F.coalesce(decision_before, F.min("first_new")).alias("since"))
     )
     through_rates = (
         bars.groupBy("series_id", "rate_id")
         .agg(F.max("trade_date").alias("last_used"))
-        .join(touched_rates, "rate_id")
+        .transform(join_null_safe, touched_rates, ["rate_id"])
         .where(F.col("last_used") >= F.col("since"))
         .select("series_id", "since")
     )
@@ -80,7 +81,7 @@ def repaired_rows(
     bars: DataFrame, rates: DataFrame, scope: DataFrame, days: DataFrame
 ) -> DataFrame:
     """The curated rows within ``scope``, computed from deduplicated bars and rates."""
-    in_scope = partition_by(bars, "series_id").join(scope, "series_id")
+    in_scope = partition_by(bars.join(scope, "series_id"), "series_id")
     return curate_since(in_scope, rates, F.col("since"), days)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickframe import events
 from tickframe.functions.dates import LOOKBACK_DAYS
-from tickframe.operators.frames import union_all
+from tickframe.operators.frames import join_null_safe, union_all
 from tickframe.plans.ingest import Intake, bar_intake, page_intake
 from tickframe.runtime import materialize, run_together
 from tickframe.sources import fetches, pages, quotes
@@ -114,8 +114,8 @@ def _report(stages: DataFrame, lake: Lake) -> DataFrame:
     bars_halted = F.col("bars_halt").isNotNull()
     halt = F.coalesce("bars_halt", "rates_halt")
     return (
-        stages.join(counts(lake.raw_bars, "series_id", "bar_rows"), "series_id", "left")
-        .join(counts(lake.raw_rates, "rate_id", "rate_rows"), "rate_id", "left")
+        join_null_safe(stages, counts(lake.raw_rates, "rate_id", "rate_rows"), ["rate_id"], "left")
+        .join(counts(lake.raw_bars, "series_id", "bar_rows"), "series_id", "left")
         .fillna(0, ["bar_rows", "rate_rows"])
         .select(
             "series_id",

@@ -20,7 +20,8 @@ from tickframe.plans.refresh import run_refresh
 from tickframe.plans.staged import StagedTransform
 from tickframe.quality import audits
 from tickframe.quality.queries import DEFAULT_AS_OF
-from tickframe.runtime import run_together, spread
+from tickframe.runtime import run_together, scratch_path, spread
+from tickframe.sources import csv_files
 from tickframe.sources.csv_files import BAR_FILES, RATE_FILES, FileKind
 from tickframe.sources.lake import Lake
 from tickframe.sources.landing import Landing
@@ -103,12 +104,14 @@ def quality_log_append(
 
 def scan_bar_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the raw bar CSV files, typed, with columns bound by name."""
-    return _scan_drops(spark, folder, BAR_FILES)
+    files = _dropped_files(spark, folder, BAR_FILES)
+    return csv_layer.load_files(files, BAR_FILES, Lake.scratch(spark))
 
 
 def scan_rate_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the raw rate CSV files, typed, with columns bound by name."""
-    return _scan_drops(spark, folder, RATE_FILES)
+    files = _dropped_files(spark, folder, RATE_FILES)
+    return csv_layer.load_files(files, RATE_FILES, Lake.scratch(spark))
 
 
 def curate_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,14 +123,13 @@ def curate_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def curate_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The curated table built from raw CSV files, as read back from the curated CSV."""
-    drops, lake = Landing(spark, folder).csv_drops(), Lake.scratch(spark)
-    files = f"{lake.root}/drops"
-    run_together(
+    lake = Lake.scratch(spark)
+    bar_files, rate_files = run_together(
         spark,
-        lambda: csv_layer.unpack_drops(drops, files, BAR_FILES),
-        lambda: csv_layer.unpack_drops(drops, files, RATE_FILES),
+        lambda: _dropped_files(spark, folder, BAR_FILES),
+        lambda: _dropped_files(spark, folder, RATE_FILES),
     )
-    csv_layer.curate_files(files, drops.drop("csv_text"), lake)
+    csv_layer.curate_files(bar_files, rate_files, lake)
     return lake.curated_csv.read()
 
 
@@ -203,11 +205,12 @@ def rate_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return lake.rate_versions.read().drop("last_ingest_seq")
 
 
-def _scan_drops(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
-    drops, lake = Landing(spark, folder).csv_drops(), Lake.scratch(spark)
-    files = f"{lake.root}/drops"
-    csv_layer.unpack_drops(drops, files, kind)
-    return csv_layer.load_files(files, drops.drop("csv_text"), kind, lake)
+def _dropped_files(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
+    """Unpack the landed drops of one kind into a folder of CSV files, and read that folder."""
+    drops = Landing(spark, folder).csv_drops().where(kind.matches())
+    files = scratch_path(spark, f"{kind.name}-files")
+    csv_files.unpack(drops, files)
+    return csv_files.read_drops(files, manifest=drops.drop("csv_text"))
 
 
 def _stored_curated(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Counts of missing values and repeated dates per series or rate, as quality findings."""
+"""Audits of the deliveries: missing values, repeated dates, and ids that lead nowhere."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickframe import events
 from tickframe.functions.numbers import finite
+from tickframe.operators.frames import union_all
 
 # The wording of these events in the quality log; %s is the count.
 NULL_CLOSES_DETAIL = "%s null Close values detected"
@@ -45,7 +46,7 @@ class Audit:
         found = events.finding(events.DUPLICATE_INDEX, detail, events.DEDUPLICATED)
         return events.with_finding(counts, found)
 
-    def _per_subject(self, frame: DataFrame):
+    def _per_subject(self, frame: DataFrame) -> GroupedData:
         source_name = F.lit(self.source_name).alias("source_name")
         return frame.groupBy(source_name, F.col(self.subject).alias("subject_id"))
 
@@ -62,3 +63,26 @@ def null_values(bars: DataFrame, rates: DataFrame) -> DataFrame:
 def duplicate_dates(bars: DataFrame, rates: DataFrame) -> DataFrame:
     """The rows that keep-last deduplication removes from each series and each rate."""
     return BAR_AUDIT.duplicate_dates(bars).unionByName(RATE_AUDIT.duplicate_dates(rates))
+
+
+def dangling_ids(
+    bars: DataFrame, rates: DataFrame, instruments: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """The ids that one table uses and another lacks, with the number of rows that use them.
+
+    Outer joins hide these: they show only as a missing rate or a check that never fires.
+    """
+
+    def lacking(problem: str, key: str, users: DataFrame, known: DataFrame) -> DataFrame:
+        used = users.dropna(subset=key).groupBy(key).agg(F.count("*").alias("affected_rows"))
+        return used.join(known.select(key).distinct(), key, "left_anti").select(
+            F.lit(problem).alias("problem"), F.col(key).alias("subject_id"), "affected_rows"
+        )
+
+    return union_all(
+        [
+            lacking("SERIES_NOT_LISTED", "series_id", bars, instruments),
+            lacking("RATE_WITHOUT_DECISIONS", "rate_id", bars, rates),
+            lacking("EXCHANGE_WITHOUT_CALENDAR", "exchange_id", instruments, calendar),
+        ]
+    )

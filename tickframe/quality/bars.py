@@ -1,4 +1,4 @@
-"""Checks on the bars themselves: revisions, frozen prices and contradictions."""
+"""Checks on the bars themselves: revisions, frozen prices, spikes and contradictions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +7,11 @@ from tickframe.functions.numbers import relative_change
 from tickframe.operators.dedup import null_non_finite
 from tickframe.operators.runs import with_run_number
 from tickframe.operators.sequences import in_arrival_order
-from tickframe.operators.series import by_series, is_newest_bar
+from tickframe.operators.series import by_series, following, is_newest_bar, previous
 from tickframe.schemas import BAR_KEY, PRICE_COLUMNS
 
 FROZEN_FROM_BARS = 5
+SPIKE_FROM_FACTOR = 5
 
 
 def revisions(deliveries: DataFrame) -> DataFrame:
@@ -49,6 +50,28 @@ def frozen_runs(bars: DataFrame, min_bars: int = FROZEN_FROM_BARS) -> DataFrame:
     return runs.where(F.col("bar_count") >= min_bars).drop("run_no")
 
 
+def spikes(bars: DataFrame, from_factor: float = SPIKE_FROM_FACTOR) -> DataFrame:
+    """The closes that are ``from_factor`` times above, or below, the positive closes on both sides.
+
+    A real shock or a split stays; a close sent in the wrong unit is gone the next day. It still
+    keeps its series red for three weeks. ``factor`` is its ratio to its neighbours' geometric mean.
+    """
+    close, neighbours = F.col("close_price"), ("previous_close", "next_close")
+    too_high = close >= F.greatest(*neighbours) * from_factor
+    too_low = close * from_factor <= F.least(*neighbours)
+    return (
+        bars.where(close > 0)
+        .select(
+            *BAR_KEY,
+            close,
+            previous("close_price").alias("previous_close"),
+            following("close_price").alias("next_close"),
+        )
+        .withColumn("factor", close / F.sqrt("previous_close") / F.sqrt("next_close"))
+        .where(F.col("factor").isNotNull() & (too_high | too_low))
+    )
+
+
 def implausible(bars: DataFrame) -> DataFrame:
     """The bars whose prices or volume contradict themselves, with one flag per rule."""
     high, low = F.col("high_price"), F.col("low_price")

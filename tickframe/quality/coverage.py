@@ -1,4 +1,4 @@
-"""Bars against the trading calendar: stale series, missing sessions and unfinished bars."""
+"""Bars against the trading calendar: stale series, gaps, and unfinished or slow bars."""
 
 import datetime
 
@@ -10,35 +10,34 @@ from tickframe.operators.instruments import with_listing
 from tickframe.operators.series import VIEW_DAYS, following, is_newest_bar, previous
 from tickframe.schemas import BAR_KEY
 
+DUE_MINUTES_AFTER_CLOSE = 60
+
 
 def freshness(
     instruments: DataFrame, deliveries: DataFrame, calendar: DataFrame, as_of: datetime.date
 ) -> DataFrame:
     """How many sessions before ``as_of`` each requested instrument's last bar is behind."""
     is_past = F.col("trade_date") < F.lit(as_of)
-    last_bars = (
-        deliveries.where(is_past).groupBy("series_id").agg(F.max("trade_date").alias("trade_date"))
-    )
-    sessions = calendar.where(is_past)
-    expectations = sessions.groupBy("exchange_id").agg(
-        F.max("trade_date").alias("expected_date"), F.count("*").alias("session_count")
+    last_bar_date = F.max("trade_date").alias("last_bar_date")
+    last_bars = deliveries.where(is_past).groupBy("series_id").agg(last_bar_date)
+    requested = (
+        instruments.select("series_id", "exchange_id")
+        .join(last_bars, "series_id", "left")
+        .withColumn("trade_date", F.coalesce("last_bar_date", F.lit(as_of)))
     )
-    requested = instruments.select("series_id", "exchange_id").join(last_bars, "series_id", "left")
-    placed = _with_latest_session(requested, sessions).join(expectations, "exchange_id", "left")
-
-    behind = F.col("session_count") - F.col("session_no")
+    has_bars = F.col("last_bar_date").isNotNull()
     state = (
-        F.when(F.col("trade_date").isNull(), "NO_BARS")
-        .when(F.col("expected_date").isNull(), "NO_CALENDAR")
-        .when(behind > 0, "STALE")
+        F.when(~has_bars, "NO_BARS")
+        .when(F.col("last_session").isNull(), "NO_CALENDAR")
+        .when(F.col("later_sessions") > 0, "STALE")
         .otherwise("FRESH")
     )
-    return placed.select(
+    return _with_latest_session(requested, calendar.where(is_past)).select(
         "series_id",
         "exchange_id",
-        F.col("trade_date").alias("last_bar_date"),
-        "expected_date",
-        behind.alias("sessions_behind"),
+        "last_bar_date",
+        F.col("last_session").alias("expected_date"),
+        F.when(has_bars, F.col("later_sessions")).alias("sessions_behind"),
         state.alias("freshness"),
     )
 
@@ -85,6 +84,29 @@ def provisional(bars: DataFrame, instruments: DataFrame, calendar: DataFrame) ->
     )
 
 
+def delivery_latency(
+    deliveries: DataFrame,
+    instruments: DataFrame,
+    calendar: DataFrame,
+    due_minutes: int = DUE_MINUTES_AFTER_CLOSE,
+) -> DataFrame:
+    """Per exchange and session, how long after the close each bar's first full version landed."""
+    fetched_at, closes_at, wait = F.col("fetched_at"), F.col("closes_at"), F.col("wait")
+    minutes = (F.unix_micros(fetched_at) - F.unix_micros(closes_at)) / 60e6
+    return (
+        with_session_hours(deliveries, instruments, calendar)
+        .groupBy("exchange_id", *BAR_KEY)
+        .agg(F.min(F.when(fetched_at >= closes_at, minutes)).alias("wait"))
+        .groupBy("exchange_id", "trade_date")
+        .agg(
+            F.count_if(wait <= due_minutes).alias("on_time_bars"),
+            F.count_if(wait > due_minutes).alias("late_bars"),
+            F.count_if(wait.isNull()).alias("snapshot_only_bars"),
+            F.max(wait).alias("longest_wait_minutes"),
+        )
+    )
+
+
 def active_series(
     deliveries: DataFrame, instruments: DataFrame, days: int = VIEW_DAYS
 ) -> DataFrame:
@@ -103,13 +125,13 @@ def active_series(
         "trade_date",
         rows,
         F.when(still_counted, 0).otherwise(1).alias("entering"),
-        F.when(renewed_in_time, 0).otherwise(1).alias("leaving"),
+        F.when(renewed_in_time, 0).otherwise(-1).alias("leaving"),
     )
     daily = marked.groupBy("exchange_id", "trade_date").agg(
         *(F.sum(name).alias(name) for name in ("count", "entering", "leaving"))
     )
     arrival = F.struct(day.alias("day"), rows.alias("rows"), F.col("entering").alias("series"))
-    lapse = F.struct(expiry.alias("day"), (-rows).alias("rows"), (-F.col("leaving")).alias("series"))
+    lapse = F.struct(expiry.alias("day"), (-rows).alias("rows"), F.col("leaving").alias("series"))
     through_day = Window.partitionBy("exchange_id").orderBy("day")
     totals = daily.select("exchange_id", F.inline(F.array(arrival, lapse))).select(
         "exchange_id",
@@ -129,11 +151,15 @@ def _with_latest_session(days: DataFrame, calendar: DataFrame) -> DataFrame:
     before_first = calendar.select("exchange_id").distinct()
     sessions = calendar.select("exchange_id", F.col("trade_date").alias("session_date"))
     in_order = Window.partitionBy("exchange_id").orderBy("session_date")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    session_no = F.count("session_date").over(in_order)
     numbered = sessions.unionByName(before_first, allowMissingColumns=True).select(
         "exchange_id",
         F.coalesce("session_date", F.lit("0001-01-01").cast("date")).alias("trade_date"),
         "session_date",
-        F.count("session_date").over(in_order).alias("session_no"),
+        session_no.alias("session_no"),
+        (F.count("session_date").over(everything) - session_no).alias("later_sessions"),
+        F.max("session_date").over(everything).alias("last_session"),
         F.lag("session_date").over(in_order).alias("previous_session"),
         F.lead("session_date").over(in_order).alias("next_session"),
     )

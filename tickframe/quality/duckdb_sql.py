@@ -49,6 +49,15 @@ SELECT *, 'DUPLICATE_INDEX' AS event_type,
     'DEDUPLICATED_KEEP_LAST' AS disposition
 FROM counts WHERE surplus_rows > 0"""
 
+AUDIT_DANGLING_IDS = """
+SELECT 'SERIES_NOT_LISTED' AS problem, series_id AS subject_id, count(*) AS affected_rows
+FROM bars_raw ANTI JOIN instruments USING (series_id) GROUP BY series_id
+UNION ALL SELECT 'RATE_WITHOUT_DECISIONS', rate_id, count(*)
+FROM bars_raw ANTI JOIN rates_raw USING (rate_id) WHERE rate_id IS NOT NULL GROUP BY rate_id
+UNION ALL SELECT 'EXCHANGE_WITHOUT_CALENDAR', exchange_id, count(*)
+FROM instruments ANTI JOIN trading_calendar USING (exchange_id)
+WHERE exchange_id IS NOT NULL GROUP BY exchange_id"""
+
 CHECK_FRESHNESS = """
 WITH sessions AS (FROM trading_calendar WHERE trade_date < DATE '2025-10-17'),
 dated AS (
@@ -90,6 +99,18 @@ SELECT series_id, trade_date, close_price, fetched_at, closes_at,
 FROM bars b JOIN instruments USING (series_id) JOIN trading_calendar USING (exchange_id, trade_date)
 WHERE fetched_at < closes_at"""
 
+DELIVERY_LATENCY_DAILY = """
+WITH waits AS (
+    SELECT exchange_id, series_id, trade_date,
+        (epoch_us(min(fetched_at) FILTER (fetched_at >= closes_at)) - epoch_us(min(closes_at)))
+            / 60e6 AS waited
+    FROM bars_raw JOIN instruments USING (series_id)
+    JOIN trading_calendar USING (exchange_id, trade_date) GROUP BY ALL)
+SELECT exchange_id, trade_date, count(*) FILTER (waited <= 60) AS on_time_bars,
+    count(*) FILTER (waited > 60) AS late_bars, count(*) - count(waited) AS snapshot_only_bars,
+    max(waited) AS longest_wait_minutes
+FROM waits GROUP BY ALL"""
+
 APPROX_ACTIVE_SERIES = """
 WITH delivered AS (
     SELECT exchange_id, series_id, trade_date FROM bars_raw LEFT JOIN instruments USING (series_id))
@@ -122,6 +143,15 @@ SELECT series_id, min(trade_date) AS start_date, max(trade_date) AS end_date, co
 FROM numbered WHERE close_price IS NOT NULL
 GROUP BY series_id, close_price, island HAVING count(*) >= 5"""
 
+PRICE_SPIKES = f"""
+WITH {BARS}
+SELECT series_id, trade_date, close_price, lag(close_price) OVER s AS previous_close,
+    lead(close_price) OVER s AS next_close,
+    close_price / sqrt(previous_close * next_close) AS factor
+FROM bars WHERE close_price > 0 WINDOW {BY_SERIES}
+QUALIFY close_price >= 5 * previous_close AND close_price >= 5 * next_close
+    OR 5 * close_price <= previous_close AND 5 * close_price <= next_close"""
+
 FLAG_IMPLAUSIBLE_BARS = f"""
 WITH {BARS}
 SELECT series_id, trade_date, ingest_seq,

@@ -45,6 +45,14 @@ def audit_duplicate_dates(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_dates(landing.bars_raw(), landing.rates_raw())
 
 
+def audit_dangling_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The series that are not listed, rates without decisions and exchanges without a calendar."""
+    landing = Landing(spark, folder)
+    return audits.dangling_ids(
+        landing.bars_raw(), landing.rates_raw(), landing.instruments(), landing.trading_calendar()
+    )
+
+
 def check_freshness(
     spark: SparkSession, folder: str, as_of: datetime.date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -70,6 +78,14 @@ def provisional_bars(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.provisional(latest, landing.instruments(), landing.trading_calendar())
 
 
+def delivery_latency_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each session's bars landed within an hour of its close, to time the daily run."""
+    landing = Landing(spark, folder)
+    return coverage.delivery_latency(
+        landing.bars_raw(), landing.instruments(), landing.trading_calendar()
+    )
+
+
 def approx_active_series(spark: SparkSession, folder: str) -> DataFrame:
     """How many series the feed covered per exchange in the 90 days up to each day."""
     landing = Landing(spark, folder)
@@ -86,6 +102,11 @@ def frozen_price_runs(spark: SparkSession, folder: str) -> DataFrame:
     return bars.frozen_runs(daily_closes(Landing(spark, folder).bars_raw()))
 
 
+def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-day jumps that point to a close in the wrong unit, and raise a false red status."""
+    return bars.spikes(daily_closes(Landing(spark, folder).bars_raw()))
+
+
 def flag_implausible_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The bars that cannot be right, such as those with a high below their low."""
     return bars.implausible(latest_bars(Landing(spark, folder).bars_raw().drop("rate_id")))

@@ -5,12 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when the step after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this type has column statistics, so filters on arrival time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The jobs share most of their plans, and a stream repeats its own in every batch. These let
+    # them reuse generated code that the JVM has already compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

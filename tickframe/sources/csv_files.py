@@ -3,15 +3,12 @@
 Spark's CSV reader binds a schema by position and gives all files the first one's header, which
 silently swaps open and close when files disagree. These files are therefore read whole, bound by
 column name one by one, and numbered by line so that file order survives the shuffle.
-
-A folder holds each file under ``shard=<drop_id mod shards>/drop_id=<drop_id>/``. A manifest says
-what each ``drop_id`` is: its ``file_kind``, ``series_id`` and ``rate_id``.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import events
@@ -74,12 +71,27 @@ def unpack(drops: DataFrame, folder: str, shards: int = FOLDER_SHARDS) -> None:
     partition_by(files, "drop_id").write.partitionBy("shard", "drop_id").text(folder)
 
 
-def read_folder(folder: str, manifest: DataFrame) -> DataFrame:
-    """The manifest's rows with the ``csv_text`` found in ``folder``; null for an absent file."""
-    reader = manifest.sparkSession.read.schema("value STRING, shard INT, drop_id BIGINT")
-    files = reader.text(folder, wholetext=True)
-    texts = files.select("drop_id", decode_utf8(F.col("value")).alias("csv_text"))
-    return partition_by(manifest, "drop_id").join(texts.hint("shuffle_hash"), "drop_id", "left")
+def read_drops(folder: str, manifest: DataFrame) -> DataFrame:
+    """The manifest's rows with the ``csv_text`` of their file; null where that is absent.
+
+    ``folder`` holds each file under ``drop_id=<drop_id>/``, and ``manifest`` gives each drop's
+    ``series_id`` and ``rate_id``. A series may have any number of overlapping drops.
+    """
+    drop_id = F.regexp_extract("path", r"/drop_id=([^/]+)/[^/]+\z", 1).try_cast("bigint")
+    texts = _read_whole(manifest.sparkSession, folder).select(drop_id.alias("drop_id"), "csv_text")
+    return partition_by(manifest, "drop_id").join(texts.hint("merge"), "drop_id", "left")
+
+
+def read_named(
+    spark: SparkSession, path: str, kind: FileKind, rate_id: str | None = None
+) -> DataFrame:
+    """One row per file at ``path``, each named after its series or rate, like ``XYZ.csv``.
+
+    ``rate_id`` is the rate that applies to bar files.
+    """
+    name = F.regexp_extract("path", r"([^/]+?)(?:\.csv)?\z", 1)
+    ids = {"drop_id": F.xxhash64("path"), "rate_id": F.lit(rate_id).cast("string")}
+    return _read_whole(spark, path).withColumns({**ids, kind.subject_column: name})
 
 
 def parse(files: DataFrame, kind: FileKind) -> DataFrame:
@@ -121,6 +133,11 @@ def refusal_events(parsed: DataFrame, kind: FileKind) -> DataFrame:
     return events.as_events(events.with_finding(refused, found))
 
 
+def _read_whole(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.select("path", decode_utf8(F.col("content")).alias("csv_text"))
+
+
 def _typed_rows(kind: FileKind) -> Column:
     def cut(line: Column, offset: Column) -> Column:
         numbered = F.struct((offset + 1).alias("line_no"), split_fields(line).alias("fields"))

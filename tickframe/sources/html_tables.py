@@ -22,7 +22,8 @@ _MARKUP = re.compile(
       | <[!?][^>]*+(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_COLSPAN = re.compile(r"""(?<![\w-])colspan\s*=\s*["']?\s*([0-9]{1,9})""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_LEADING_DIGITS = re.compile(r"""["']?\s*([0-9]{1,9})""")
 _MAX_COLSPAN = 1000  # The limit that the HTML standard sets.
 _ROW_ENDS = {"tr", "/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "/table"}
 _CELL_ENDS = _ROW_ENDS | {"td", "/td", "th", "/th"}
@@ -75,8 +76,14 @@ def _rows(html: str) -> Iterator[list[str]]:
                 row += [" ".join(unescape("".join(pieces)).split())] * span
                 pieces, span = [], 0
         if tag in ("td", "th"):
-            colspan = attributes and _COLSPAN.search(attributes)
-            span = min(max(int(colspan[1]), 1), _MAX_COLSPAN) if colspan else 1
+            span = _colspan(attributes) if attributes else 1
         elif row and tag in _ROW_ENDS:
             yield row
             row = []
+
+
+def _colspan(attributes: str) -> int:
+    for name, value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "colspan" and (digits := _LEADING_DIGITS.match(value)):
+            return min(max(int(digits[1]), 1), _MAX_COLSPAN)
+    return 1

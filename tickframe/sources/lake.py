@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tickframe import schemas
 from tickframe.runtime import scratch_path
-from tickframe.sources.tables import CSV, PARQUET, Table, by_month, by_year
+from tickframe.sources.tables import CSV, EXACT_CSV, PARQUET, FileFormat, Table, by_month, by_year
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Lake:
         name: str,
         ddl: str,
         partitions: Mapping[str, str] | None = None,
-        file_format: tuple[str, Mapping] = PARQUET,
+        file_format: FileFormat = PARQUET,
     ) -> Table:
         """A table that belongs to a single job."""
         return Table(self.spark, f"{self.root}/{name}", ddl, partitions or {}, file_format)
@@ -69,7 +69,7 @@ class Lake:
     @property
     def raw_bars_csv(self) -> Table:
         """The lookback window of delivered bars, for tools that read CSV."""
-        return self.table("raw/bars_csv", schemas.LOOKBACK_BARS, file_format=CSV)
+        return self.table("raw/bars_csv", schemas.LOOKBACK_BARS, file_format=EXACT_CSV)
 
     @property
     def bar_history(self) -> Table:
@@ -95,7 +95,7 @@ class Lake:
     @property
     def curated_csv(self) -> Table:
         """The curated table as CSV."""
-        return self.table("curated/daily_csv", schemas.CURATED, file_format=CSV)
+        return self.table("curated/daily_csv", schemas.CURATED, file_format=EXACT_CSV)
 
     @property
     def trend_series(self) -> Table:

@@ -1,4 +1,6 @@
-"""Marker files, on whichever file system Spark is configured to reach."""
+"""Small file operations, on whichever file system Spark is configured to reach."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = _resolve(spark, path)
@@ -16,12 +24,24 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a new name."""
+    """Give a file or folder a new name."""
     file_system, location = _resolve(spark, path)
     if not file_system.rename(location, _resolve(spark, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+class NewFolder:
+    """A folder with a fresh name under ``parent``: the only kind that this library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}.{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        """Delete the folder with whatever this run has written to it."""
+        self._file_system.delete(self._location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

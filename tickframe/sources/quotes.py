@@ -51,8 +51,9 @@ def parse_bars(judged: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
         position_of(F.col("headers.field_name"), name).alias(column)
         for column, name in QUOTE_FIELD_NAMES.items()
     ]
-    located = judged.withColumn("positions", F.struct(*positions))
-    quotes = located.select(*FETCH_COLUMNS, "positions", F.posexplode("quotes").alias("at", "quote"))
+    quotes = judged.withColumn("positions", F.struct(*positions)).select(
+        *FETCH_COLUMNS, "positions", F.posexplode("quotes").alias("at", "quote")
+    )
 
     def cell(column: str) -> Column:
         return F.try_element_at("quote.cells", F.col("positions")[column])

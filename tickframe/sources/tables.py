@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,40 +12,50 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tickframe.operators.frames import join_null_safe, union_all
 from tickframe.sources import paths
 
-PARQUET = ("parquet", {})
-# Standard CSV. Spark's defaults would escape with backslashes, trim texts and drop microseconds.
-CSV = (
-    "csv",
-    {
-        "header": True,
-        "escape": '"',
-        "lineSep": "\n",
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
-        "timeZone": "UTC",
-        "mode": "FAILFAST",
-    },
-)
+
+class FileFormat(NamedTuple):
+    """A Spark data source with its options for writing and for reading."""
+
+    name: str
+    write_options: Mapping[str, object]
+    read_options: Mapping[str, object]
+
+
+# Spark's defaults would escape with backslashes, trim texts and drop microseconds.
+_STANDARD_CSV = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
+    "timeZone": "UTC",
+    "mode": "FAILFAST",
+}
+PARQUET = FileFormat("parquet", {}, {})
+# An empty text reads back as null.
+CSV = FileFormat("csv", _STANDARD_CSV, _STANDARD_CSV)
+# Once null has a token of its own, a bare empty field is still null but a quoted one is kept.
+EXACT_CSV = FileFormat("csv", _STANDARD_CSV, {**_STANDARD_CSV, "nullValue": "\0null\0"})
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of files with the columns in ``ddl``.
+    """A folder of files with the columns in ``ddl``. It has one writer at a time.
 
     ``partitions`` maps each partition folder's name to the SQL expression that gives its value.
     Names that are not among the table's own columns are integers, and are hidden from readers.
-    A table has one writer at a time.
     """
 
     spark: SparkSession
     path: str
     ddl: str
     partitions: Mapping[str, str] = field(default_factory=dict)
-    file_format: tuple[str, Mapping] = PARQUET
+    file_format: FileFormat = PARQUET
 
     @cached_property
     def schema(self) -> StructType:
@@ -57,23 +68,28 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. Fails if the table was never written."""
-        return self._scan().select(*self.schema.names)
+        return self._scan().drop(*self._hidden_columns)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table was never written."""
-        return self.read() if self.exists() else self._no_rows()
+        if self.exists():
+            return self.read()
+        no_rows = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
+        return no_rows.select("row.*").limit(0)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        conformed = self._conform(rows)
+        # Cut as finely as months, a table would otherwise get a file per task in every month.
+        self._save(self._cluster(conformed) if len(self.partitions) > 1 else conformed, "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall; all other files stay untouched."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        self._save(self._conform(rows), "dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, creating the table if it is absent."""
-        self._writer(rows).save(mode="append")
+        self._writer(self._conform(rows)).save(self.path, mode="append")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Replace the stored rows whose ``keys`` occur in ``changes`` and add the others."""
@@ -87,76 +103,77 @@ class Table:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
 
         The result is staged beside the table and only then copied in, so a merge that fails
-        leaves the table as it was. A copy that was cut short is finished by the next merge.
-        A stream passes its ``batch_id``, so that a replayed batch is not applied twice.
-        ``changes`` is read more than once, so cache it if it is costly.
+        leaves the table as it was, and a copy that was cut short is finished by the next merge.
+        A stream whose ``combine`` adds up passes its ``batch_id``, so that a replayed batch is not
+        applied twice. ``changes`` is read more than once; cache it if it is costly.
         """
         self.recover()
-        batch_marker = f"{self._staging}/_BATCH_{batch_id}"
-        if batch_id is not None and self._is_published(batch_marker):
+        label = "merge" if batch_id is None else f"batch-{batch_id}"
+        if batch_id is not None and paths.exists(self.spark, f"{self._staging}/{label}.applied"):
             return
-        self._stage(combine(self._partitions_touched_by(changes), changes))
-        if batch_id is not None:
-            paths.touch(self.spark, batch_marker)
-        paths.touch(self.spark, self._pending_marker)
-        self.recover()
+        merged = self._cluster(self._conform(combine(self._rows_beside(changes), changes)))
+        if batch_id is None and not self.exists():
+            self._save(merged, "dynamic")
+            return
+        staged = paths.NewFolder(self.spark, self._staging, label)
+        try:
+            merged.write.parquet(staged.path)
+        except Exception:
+            staged.remove()
+            raise
+        paths.touch(self.spark, f"{staged.path}/_PENDING")
+        self._publish(staged.path)
+        staged.remove()
 
     def recover(self) -> None:
-        """Copy a staged merge into the table, if one is waiting. Safe to repeat."""
-        if paths.exists(self.spark, self._pending_marker):
-            self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(self._staging))
-            paths.rename(self.spark, self._pending_marker, self._published_marker)
+        """Finish a merge that was staged in full but not copied in full. Safe to repeat."""
+        for marker in paths.matching(self.spark, f"{self._staging}/*/_PENDING"):
+            self._publish(marker.removesuffix("/_PENDING"))
 
     @property
     def _staging(self) -> str:
         return f"{self.path}.staging"
 
     @property
-    def _pending_marker(self) -> str:
-        return f"{self._staging}/_PENDING"
-
-    @property
-    def _published_marker(self) -> str:
-        return f"{self._staging}/_PUBLISHED"
+    def _hidden_columns(self) -> list[str]:
+        return [name for name in self.partitions if name not in self.schema.names]
 
-    def _is_published(self, batch_marker: str) -> bool:
-        markers = (batch_marker, self._published_marker)
-        return all(paths.exists(self.spark, marker) for marker in markers)
+    def _publish(self, staged: str) -> None:
+        self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(staged))
+        paths.touch(self.spark, f"{staged.rpartition('.')[0]}.applied")
+        paths.rename(self.spark, f"{staged}/_PENDING", f"{staged}/_PUBLISHED")
 
-    def _stage(self, rows: DataFrame) -> None:
-        staged = self._conform(rows)
-        if self.partitions:
-            staged = staged.hint("rebalance", *self.partitions)
-        staged.write.parquet(self._staging, mode="overwrite")
-
-    def _partitions_touched_by(self, changes: DataFrame) -> DataFrame:
+    def _rows_beside(self, changes: DataFrame) -> DataFrame:
+        """The rows of the partitions in which ``changes`` fall. Only their names are collected."""
         if not (self.partitions and self.exists()):
             return self.read_or_empty()
-        label = F.to_json(F.struct(*self.partitions))
-        touched = self._with_partition_columns(changes).select(label).distinct().collect()
-        in_touched_partition = label.isin([row[0] for row in touched])
-        return self._scan().where(in_touched_partition).select(*self.schema.names)
+        name = F.to_json(F.struct(*self.partitions))
+        touched = self._with_partition_columns(changes).select(*self.partitions).distinct()
+        names = [row[0] for row in touched.select(name).collect()]
+        return self._scan().where(name.isin(names)).drop(*self._hidden_columns)
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partitions.items()})
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return self._with_partition_columns(rows.select(*self.schema.names).to(self.schema))
+        if absent := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"Rows for {self.path} lack the columns {sorted(absent)}")
+        return self._with_partition_columns(rows.to(self.schema))
+
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partitions) if self.partitions else rows
+
+    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode=overwrite_mode)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        name, options = self.file_format
-        writer = self._conform(rows).write.format(name).options(path=self.path, **options)
+        writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
         return writer.partitionBy(*self.partitions) if self.partitions else writer
 
     def _scan(self) -> DataFrame:
-        name, options = self.file_format
-        hidden = [column for column in self.partitions if column not in self.schema.names]
-        stored = StructType([*self.schema, *(StructField(name, IntegerType()) for name in hidden)])
-        return self.spark.read.load(self.path, name, stored, **options)
-
-    def _no_rows(self) -> DataFrame:
-        columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.spark.range(0).select(*columns).limit(0)
+        hidden = [StructField(name, IntegerType()) for name in self._hidden_columns]
+        reader = self.spark.read.schema(StructType([*self.schema, *hidden]))
+        return reader.load(self.path, self.file_format.name, **self.file_format.read_options)
 
 
 def by_year(date: str) -> dict[str, str]:
@@ -169,6 +186,6 @@ def by_month(date: str) -> dict[str, str]:
     return {**by_year(date), "month": f"month({date})"}
 
 
-def by_utc_month(instant: str) -> dict[str, str]:
-    """Partitions for the UTC months of a timestamp column, whatever the session's time zone."""
-    return by_month(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
+def utc_day(instant: str) -> str:
+    """SQL for the UTC date of a timestamp column, so that no session's zone can move a row."""
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"

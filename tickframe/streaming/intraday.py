@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickframe.functions.dates import utc_hour
 from tickframe.functions.numbers import finite
+from tickframe.operators.frames import join_null_safe
 from tickframe.quality.coverage import with_session_hours
 from tickframe.schemas import BAR_KEY
 from tickframe.sources.lake import Lake
@@ -36,13 +37,14 @@ def follow_hourly_ranges(
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_batch(log, _snapshots(batch, instruments, calendar), batch_id)
         snapshots = log.read()
+        touched = snapshots.where(F.col("batch_id") == batch_id).select(*_HOUR_KEY)
+        recent = snapshots.where(F.col("trade_date") >= touched.agg(F.min("trade_date")).scalar())
 
         def recompute(stored: DataFrame, hours: DataFrame) -> DataFrame:
-            ranges = _ranges(snapshots.join(hours, _HOUR_KEY, "left_semi"))
-            return stored.join(hours, _HOUR_KEY, "left_anti").unionByName(ranges)
+            ranges = _ranges(join_null_safe(recent, hours, _HOUR_KEY, "left_semi"))
+            return join_null_safe(stored, hours, _HOUR_KEY, "left_anti").unionByName(ranges)
 
-        touched = snapshots.where(F.col("batch_id") == batch_id).select(*_HOUR_KEY).distinct()
-        range_table(lake).merge(touched, recompute)
+        range_table(lake).merge(touched.distinct(), recompute)
 
     prices = bars.select(*BAR_KEY, "ingest_seq", "close_price", "fetched_at")
     return on_each_batch(prices, lake, "hourly_ranges", apply)

@@ -31,13 +31,13 @@ def follow_late_bars(bars: DataFrame, lake: Lake) -> DataStreamWriter:
             F.min("ingest_seq").alias("first_seq"), F.max("ingest_seq").alias("last_seq")
         )
         append_batch(arrivals, spans, batch_id)
-        start = batch.agg(F.min("trade_date").alias("day"), F.min("ingest_seq").alias("seq")).first()
+        from_day, from_seq = batch.agg(F.min("trade_date"), F.min("ingest_seq")).first()
         # Earlier days cannot make a row late, and earlier rows can only return as copies.
-        known = arrivals.read().where(F.col("trade_date") >= F.lit(start.day))
+        known = arrivals.read().where(F.col("trade_date") >= F.lit(from_day))
         reported = late.read_or_empty().where(
-            (F.col("batch_id") < batch_id) & (F.col("ingest_seq") >= F.lit(start.seq))
+            (F.col("batch_id") < batch_id) & (F.col("ingest_seq") >= F.lit(from_seq))
         )
-        with cached(_late_rows_and_newer_days(batch, known, start.seq)) as timeline:
+        with cached(_late_rows_and_newer_days(batch, known, from_seq)) as timeline:
             found = _with_newest_date(timeline).join(reported, "ingest_seq", "left_anti")
             append_batch(late, found, batch_id)
 

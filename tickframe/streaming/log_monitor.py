@@ -8,10 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickframe.events import is_halt
 from tickframe.functions.dates import time_slot
-from tickframe.operators.frames import join_null_safe
+from tickframe.operators.frames import join_null_safe, union_all
 from tickframe.runtime import cached
 from tickframe.sources.lake import Lake
-from tickframe.sources.tables import Table, by_utc_month
+from tickframe.sources.tables import Table, by_month, by_year, utc_day
 from tickframe.streaming.runner import on_each_batch
 
 WINDOW_LENGTH, WINDOW_STEP = "1 hour", "15 minutes"
@@ -27,7 +27,7 @@ _INCIDENTS = """source_name STRING, subject_id STRING, started_at TIMESTAMP,
 
 def count_table(lake: Lake) -> Table:
     """Events and halts per source and window."""
-    return lake.table("live/event_counts", _COUNTS, by_utc_month("window_start"))
+    return lake.table("live/event_counts", _COUNTS, by_year(utc_day("window_start")))
 
 
 def follow_event_counts(
@@ -53,7 +53,7 @@ def follow_event_counts(
 
 def incident_table(lake: Lake) -> Table:
     """Every incident ever raised. One that a late event joined to another ``is_absorbed``."""
-    return lake.table("live/incidents", _INCIDENTS, by_utc_month("started_at"))
+    return lake.table("live/incidents", _INCIDENTS, by_month(utc_day("started_at")))
 
 
 def current_incidents(lake: Lake) -> DataFrame:
@@ -71,14 +71,14 @@ def follow_incidents(
 
     def apply(halts: DataFrame, batch_id: int) -> None:
         table.recover()
-        standing = table.read_or_empty().where(~F.col("is_absorbed")).drop("is_absorbed")
-        with cached(_incident_changes(standing, halts, gap)) as changes:
+        with cached(_incident_changes(table.read_or_empty(), halts, gap)) as changes:
             table.upsert(changes, _INCIDENT_KEY, batch_id)
 
     return on_each_batch(log.where(is_halt()).drop("detail"), lake, "incidents", apply)
 
 
-def _incident_changes(standing: DataFrame, halts: DataFrame, gap: datetime.timedelta) -> DataFrame:
+def _incident_changes(stored: DataFrame, halts: DataFrame, gap: datetime.timedelta) -> DataFrame:
+    """The incidents that ``halts`` start, extend or join, and those absorbed on the way."""
     # Halts within one slot of the gap's length always belong together. Reducing each slot to a
     # row first bounds a subject's rows by time, however noisy it is.
     slot = time_slot(F.col("timestamp_utc"), int(gap.total_seconds())).alias("slot")
@@ -90,9 +90,9 @@ def _incident_changes(standing: DataFrame, halts: DataFrame, gap: datetime.timed
     )
     gap_micros = gap // datetime.timedelta(microseconds=1)
     start, end = F.unix_micros("started_at"), F.unix_micros("last_event_at")
-    reaches = bursts.groupBy(*_SUBJECT).agg((F.min(start) - gap_micros).alias("reach"))
-    in_reach = join_null_safe(standing, reaches, _SUBJECT).where(end >= F.col("reach"))
-    spans = in_reach.drop("reach").unionByName(bursts, allowMissingColumns=True)
+    reach = halts.agg(F.min("timestamp_utc") - F.lit(gap)).scalar()
+    in_reach = stored.where(~F.col("is_absorbed") & (F.col("last_event_at") >= reach))
+    spans = union_all([join_null_safe(in_reach, bursts, _SUBJECT, "left_semi"), bursts])
 
     in_order = Window.partitionBy(*_SUBJECT).orderBy("started_at", "last_event_at")
     quiet_since = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))

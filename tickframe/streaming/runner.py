@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickframe.runtime import run_together, scratch_path
+from tickframe.sources import paths
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
 
@@ -75,8 +76,16 @@ def replay(
     The job is stopped after each delivery and resumes from its checkpoint for the next.
     """
     spark = lake.spark
-    inboxes = [scratch_path(spark, "inbox") for _ in feeds]
-    for parts in zip(*(feed.slices(deliveries) for feed in feeds)):
-        arrivals = list(zip(parts, inboxes))
-        run_together(spark, *(partial(rows.write.parquet, box, "append") for rows, box in arrivals))
-        catch_up(follow(*(read_inbox(spark, box, rows.schema) for rows, box in arrivals), lake))
+    folders = [scratch_path(spark, "replay") for _ in feeds]
+    writes = [
+        partial(rows.write.parquet, f"{folder}/held-{number}")
+        for feed, folder in zip(feeds, folders)
+        for number, rows in enumerate(feed.slices(deliveries))
+    ]
+    run_together(spark, *writes)
+    for number in range(deliveries):
+        streams = []
+        for feed, folder in zip(feeds, folders):
+            paths.rename(spark, f"{folder}/held-{number}", f"{folder}/arrived-{number}")
+            streams.append(read_inbox(spark, f"{folder}/arrived-*", feed.history.schema))
+        catch_up(follow(*streams, lake))

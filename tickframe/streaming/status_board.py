@@ -41,12 +41,10 @@ def _update(board: DataFrame, closes: DataFrame) -> DataFrame:
         .withColumn("previous_status", previous("status"))
     )
     shown = F.struct("trade_date", "close_price", "volatility_14d_ann", "status", "previous_status")
+    bar = F.struct("trade_date", "close_price", "ingest_seq")
     updated = (
         recent.groupBy("series_id")
-        .agg(
-            F.max_by(shown, "trade_date").alias("newest"),
-            F.collect_list(F.struct("trade_date", "close_price", "ingest_seq")).alias("recent_bars"),
-        )
+        .agg(F.max(shown).alias("newest"), F.collect_list(bar).alias("recent_bars"))
         .select("series_id", "newest.*", "recent_bars")
         .withColumn("is_escalation", is_escalation(F.col("previous_status"), F.col("status")))
     )
