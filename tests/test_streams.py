@@ -61,17 +61,21 @@ def shuffled(rows):
     return rows.randomSplit([1.0, 1.0], seed=7)
 
 
-def test_bars_and_curated_rows(stream, landing, lake):
-    stream(bars.follow_curated, shuffled(landing.bars_raw()), shuffled(landing.rates_raw()))
-    assert_matches_sql(lake.curated.read(), duckdb_sql.STREAM_CURATE_DAILY, landing.folder)
+def test_latest_bars(stream, landing, lake):
+    stream(bars.follow_bars, shuffled(landing.bars_raw()))
     kept = f"SELECT ingest_seq FROM ({duckdb_sql.STREAM_LATEST_BARS})"
     assert_matches_sql(bars.bar_table(lake).read().select("ingest_seq"), kept, landing.folder)
 
 
-def test_rates_that_come_after_all_bars_repair_them(stream, landing, lake):
+@pytest.mark.parametrize("order", ["mixed", "rates last"])
+def test_curated_rows(stream, landing, lake, order):
     delivered, rates = landing.bars_raw(), landing.rates_raw()
-    stream(bars.follow_curated, [delivered, delivered.limit(0)], [rates.limit(0), rates])
-    assert_matches_sql(lake.curated.read(), duckdb_sql.STREAM_CURATE_DAILY, landing.folder)
+    if order == "mixed":
+        stream(bars.follow_curated, shuffled(delivered), shuffled(rates))
+    else:
+        stream(bars.follow_curated, [delivered, delivered.limit(0)], [rates.limit(0), rates])
+    curated = bars.curated_table(lake).read().drop("ingest_seq")
+    assert_matches_sql(curated, duckdb_sql.STREAM_CURATE_DAILY, landing.folder)
 
 
 def test_status_board(stream, landing, lake):

@@ -7,20 +7,19 @@ dashboard looked ahead.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.dates import utc_date
-from tickframe.functions.numbers import finite, log_return
+from tickframe.functions.dates import month_number, utc_date
+from tickframe.functions.numbers import annualise, finite, log_return
 from tickframe.functions.signals import volatility_status
-from tickframe.operators.asof import asof_join
 from tickframe.operators.dedup import latest_bars, null_non_finite
-from tickframe.operators.frames import join_null_safe, union_all
+from tickframe.operators.frames import union_all, with_costly_columns
 from tickframe.operators.sequences import in_fetch_order
 from tickframe.operators.series import (
     VOLATILITY_BARS,
+    VOLATILITY_MIN_RETURNS,
     by_series,
     following,
-    rolling_volatility,
     whole_series,
-    with_status,
+    with_volatility,
 )
 from tickframe.runtime import materialize, partition_by
 from tickframe.schemas import BAR_KEY, RATE_KEY
@@ -30,52 +29,70 @@ _BARS_IN_A_STATUS = VOLATILITY_BARS + 1
 
 def month_end_statuses(deliveries: DataFrame) -> DataFrame:
     """Each series' status at each month's end from the data then landed, beside its final one."""
-    in_month = Window.partitionBy("series_id", "month_end").orderBy("trade_date")
-    close = F.col("known_close")
+    versions = _monthly_versions(deliveries)
+    newest_first = Window.partitionBy("series_id", "month").orderBy(F.desc("trade_date"))
+    close, has_enough = F.col("known_close"), F.count("known_return") >= VOLATILITY_MIN_RETURNS
     replayed = (
-        _bars_behind_month_ends(deliveries)
-        .withColumn("known_return", log_return(close, F.lag(close).over(in_month)))
-        .withColumn("known_volatility", rolling_volatility("known_return", in_month))
-        .withColumn("is_newest", F.lead("trade_date").over(in_month).isNull())
-        .where("is_newest")
+        _bars_behind_month_ends(versions)
+        .withColumns(
+            {
+                "known_return": log_return(close, F.lead(close).over(newest_first)),
+                "age": F.row_number().over(newest_first),
+            }
+        )
+        .where(F.col("age") <= VOLATILITY_BARS)
+        .groupBy("series_id", "month")
+        .agg(
+            F.max("trade_date").alias("known_date"),
+            F.when(has_enough, annualise(F.stddev_samp("known_return"))).alias("known_volatility"),
+            F.max_by("volatility_14d_ann", "trade_date").alias("final_volatility"),
+        )
     )
+    traded = deliveries.select("series_id", F.last_day("trade_date").alias("month_end")).distinct()
+    traded = traded.withColumn("month", month_number(F.col("month_end")))
     known_status = volatility_status(F.col("known_volatility"))
-    return replayed.select(
+    final_status = volatility_status(F.col("final_volatility"))
+    return replayed.join(traded, ["series_id", "month"]).select(
         "series_id",
         "month_end",
-        F.col("trade_date").alias("known_date"),
+        "known_date",
         "known_volatility",
         known_status.alias("known_status"),
-        F.col("status").alias("final_status"),
-        (known_status != F.col("status")).alias("is_restated"),
+        final_status.alias("final_status"),
+        (known_status != final_status).alias("is_restated"),
     )
 
 
 def rates_at_fetch_time(bar_deliveries: DataFrame, rate_deliveries: DataFrame) -> DataFrame:
     """Each bar with the policy rate known when it was fetched, and the rate known today.
 
-    Most bars were fetched after the last version of their decision, and an as-of join settles
-    them. Only the others have to search the history of deliveries.
+    One join finds the latest decision that had been announced. Nearly always its last version had
+    landed too; only the remaining bars have to be placed among that decision's deliveries.
     """
     versions = null_non_finite(rate_deliveries)
-    decisions = versions.groupBy(*RATE_KEY).agg(
-        F.max_by("cash_rate_target", "ingest_seq").alias("final_rate"),
-        F.max_by("fetched_at", "ingest_seq").alias("settled_at"),
-        F.min("fetched_at").alias("announced_at"),
-    )
-    in_force = decisions.drop("announced_at").withColumn("trade_date", F.col("effective_date"))
     bars = latest_bars(bar_deliveries.select(*BAR_KEY, "rate_id", "fetched_at", "ingest_seq"))
-    joined = asof_join(bars.drop("ingest_seq"), [in_force], "rate_id", "trade_date", bar_deliveries)
-    matched = materialize(joined, "rates-in-force")
-
-    is_settled = F.coalesce(F.col("settled_at") <= F.col("fetched_at"), F.lit(True))
-    settled = matched.where(is_settled).withColumn("known_rate", F.col("final_rate"))
-    searched = (
-        matched.where(F.col("settled_at") > F.col("fetched_at"))
-        .transform(_with_announced_decision, decisions)
-        .transform(_with_landed_version, versions)
+    fetched_at = F.col("fetched_at")
+    in_force = F.filter("candidates", lambda one: one["effective_date"] <= F.col("trade_date"))
+    announced = F.filter("in_force", lambda one: one["announced_at"] <= fetched_at)
+    matched = materialize(
+        bars.withColumn("month", F.trunc("trade_date", "month"))
+        .join(_candidate_decisions(bar_deliveries, versions), ["rate_id", "month"], "left")
+        .withColumn("in_force", in_force)
+        .withColumn("known", F.get(announced, 0))
+        .select(
+            *BAR_KEY,
+            "rate_id",
+            "known.effective_date",
+            F.col("known.last_rate").alias("known_rate"),
+            F.get("in_force", 0)["last_rate"].alias("final_rate"),
+            F.when(F.col("known.settled_at") > fetched_at, fetched_at).alias("unsettled_at"),
+        ),
+        "rates-in-force",
     )
-    return union_all([settled, searched]).select(
+    is_settled = F.col("unsettled_at").isNull()
+    unsettled = matched.where(~is_settled).withColumnRenamed("unsettled_at", "fetched_at")
+    placed = _with_landed_version(unsettled.drop("known_rate"), versions)
+    return union_all([matched.where(is_settled), placed]).select(
         *BAR_KEY,
         "rate_id",
         F.col("effective_date").alias("known_effective_date"),
@@ -85,60 +102,76 @@ def rates_at_fetch_time(bar_deliveries: DataFrame, rate_deliveries: DataFrame) -
     )
 
 
-def _bars_behind_month_ends(deliveries: DataFrame) -> DataFrame:
-    """Each bar once per month end whose status may rest on it, with its close as known then.
-
-    A bar stops mattering once enough later bars have landed, so most appear once or not at all.
-    """
-    known_by = F.last_day(F.greatest("trade_date", utc_date(F.col("fetched_at"))))
-    monthly_versions = deliveries.groupBy(*BAR_KEY, known_by.alias("known_by")).agg(
+def _monthly_versions(deliveries: DataFrame) -> DataFrame:
+    """Each bar's last delivery per month ``known_in``, which is never before the bar's own."""
+    known_in = month_number(F.greatest("trade_date", utc_date(F.col("fetched_at"))))
+    return deliveries.groupBy(*BAR_KEY, known_in.alias("known_in")).agg(
         F.max("ingest_seq").alias("ingest_seq"),
         finite(F.max_by("close_price", "ingest_seq")).alias("close_price"),
     )
+
+
+def _bars_behind_month_ends(versions: DataFrame) -> DataFrame:
+    """Each bar once per ``month`` whose closing status may rest on it, with its close back then.
+
+    A bar stops mattering once enough later bars have landed, so most appear once or not at all.
+    """
     bars = (
-        partition_by(monthly_versions, "series_id")
+        partition_by(versions, "series_id")
         .groupBy(*BAR_KEY)
         .agg(
-            F.collect_list(F.struct("ingest_seq", "known_by", "close_price")).alias("versions"),
-            F.min("known_by").alias("known_by"),
+            F.collect_list(F.struct("ingest_seq", "known_in", "close_price")).alias("versions"),
+            F.min("known_in").alias("known_in"),
             F.max_by("close_price", "ingest_seq").alias("close_price"),
         )
     )
-    successors_known_by = F.max("known_by").over(by_series().rowsBetween(1, _BARS_IN_A_STATUS))
+    successors_known_in = F.max("known_in").over(by_series().rowsBetween(1, _BARS_IN_A_STATUS))
     has_successors = following("trade_date", _BARS_IN_A_STATUS).isNotNull()
-    placed = with_status(bars).withColumns(
-        {
-            "obsolete_by": F.when(has_successors, successors_known_by),
-            "month_ends": F.collect_set(F.last_day("trade_date")).over(whole_series()),
-        }
-    )
-    obsolete_by = F.col("obsolete_by")
-    served = F.filter(
-        "month_ends",
-        lambda end: (end >= F.col("known_by")) & (obsolete_by.isNull() | (end < obsolete_by)),
-    )
-    landed = F.filter("versions", lambda version: version["known_by"] <= F.col("month_end"))
-    return placed.withColumn("month_end", F.explode(served)).select(
-        *BAR_KEY, "month_end", "status", F.array_max(landed)["close_price"].alias("known_close")
+    last_month = month_number(F.max("trade_date").over(whole_series()))
+    needed_through = F.least(F.when(has_successors, successors_known_in - 1), last_month)
+    landed = F.filter("versions", lambda version: version["known_in"] <= F.col("month"))
+    return (
+        with_volatility(bars.withColumn("needed_through", needed_through))
+        .where(F.col("known_in") <= F.col("needed_through"))
+        .withColumn("month", F.explode(F.sequence("known_in", "needed_through")))
+        .withColumn("known_close", F.array_max(landed)["close_price"])
     )
 
 
-def _with_announced_decision(bars: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Set ``effective_date`` to the latest decision that had landed when the bar was fetched."""
-    # One entry per effective date, so the calendar bounds each list.
-    announcements = decisions.groupBy("rate_id").agg(
-        F.collect_list(F.struct("effective_date", "announced_at")).alias("announcements")
+def _candidate_decisions(bar_deliveries: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per rate and month, the decisions that its bars can fall back on, latest first.
+
+    The list ends at the first decision that every bar of the month already knew, so it is short.
+    Before that cut it has one entry per effective date, and the calendar bounds it.
+    """
+    decision = F.struct(
+        "effective_date",
+        F.min("fetched_at").alias("announced_at"),
+        F.max_by("fetched_at", "ingest_seq").alias("settled_at"),
+        F.max_by("cash_rate_target", "ingest_seq").alias("last_rate"),
     )
-    known = F.filter(
-        "announcements",
-        lambda entry: (entry["effective_date"] <= F.col("trade_date"))
-        & (entry["announced_at"] <= F.col("fetched_at")),
+    histories = (
+        versions.groupBy(*RATE_KEY)
+        .agg(decision.alias("decision"))
+        .groupBy("rate_id")
+        .agg(F.sort_array(F.collect_list("decision"), asc=False).alias("history"))
     )
-    return (
-        join_null_safe(bars, announcements, ["rate_id"])
-        .withColumn("effective_date", F.array_max(known["effective_date"]))
-        .drop("announcements")
+    months = bar_deliveries.groupBy("rate_id", F.trunc("trade_date", "month").alias("month")).agg(
+        F.min("fetched_at").alias("first_fetch")
+    )
+    month, first_fetch = F.col("month"), F.col("first_fetch")
+    known_to_all = F.filter(
+        "history",
+        lambda one: (one["effective_date"] <= month) & (one["announced_at"] <= first_fetch),
+    )
+    oldest = F.coalesce(F.get(known_to_all, 0), F.element_at("history", -1))["effective_date"]
+    candidates = F.filter(
+        "history", lambda one: one["effective_date"].between(F.col("oldest"), F.col("newest"))
+    )
+    bounded = with_costly_columns(
+        months.join(histories, "rate_id"), oldest=oldest, newest=F.last_day(month)
     )
+    return bounded.select("rate_id", "month", candidates.alias("candidates"))
 
 
 def _with_landed_version(bars: DataFrame, versions: DataFrame) -> DataFrame:

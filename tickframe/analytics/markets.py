@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.signals import AMBER, GREEN, NO_DATA, RED, volatility_status
@@ -10,11 +10,15 @@ from tickframe.operators.frames import join_null_safe
 from tickframe.operators.instruments import with_listing
 from tickframe.operators.quantiles import exact_median
 from tickframe.operators.series import (
+    by_series,
     daily_closes,
+    previous,
     rolling_volatility,
-    trailing,
+    so_far,
+    whole_series,
     with_returns,
     with_status,
+    with_trailing_sums,
     with_volatility,
 )
 from tickframe.runtime import materialize
@@ -96,28 +100,49 @@ def rolling_beta(
 ) -> DataFrame:
     """Beta and correlation to an index, over the last ``pairs`` days on which both had a return."""
 
-    def returns(rows: DataFrame) -> DataFrame:
-        return with_returns(daily_closes(rows)).where(F.col("log_return").isNotNull())
+    def returns(rows: DataFrame, name: str) -> DataFrame:
+        known = with_returns(daily_closes(rows)).dropna(subset="log_return")
+        return known.select(*BAR_KEY, F.col("log_return").alias(name))
 
     is_index = F.col("series_id") == index_id
-    index = returns(deliveries.where(is_index)).select(
-        "trade_date", F.col("log_return").alias("index_return")
-    )
+    index = returns(deliveries.where(is_index), "x").drop("series_id")
     # A single deduplicated series has at most one row per calendar day, at any scale.
-    paired = returns(deliveries.where(~is_index)).join(F.broadcast(index), "trade_date")
+    paired = returns(deliveries.where(~is_index), "y").join(F.broadcast(index), "trade_date")
+    return (
+        _rolling_scatter(paired, pairs)
+        .where(F.col("pair_count") >= min_pairs)
+        .select(
+            *BAR_KEY,
+            "pair_count",
+            F.try_divide("xy", "xx").alias("beta"),
+            F.try_divide("xy", F.sqrt(F.col("xx") * F.col("yy"))).alias("correlation"),
+        )
+    )
 
-    frame = trailing(pairs)
-    moments = paired.select(
+
+def _rolling_scatter(paired: DataFrame, length: int) -> DataFrame:
+    """Sums of products of the deviations of ``x`` and ``y``, over the last ``length`` rows.
+
+    ``xx`` and ``yy`` are null where a side's values are all equal. That is decided on the values
+    themselves, since a difference of sums is rarely exactly zero.
+    """
+    x, y, row_no, count = F.col("x"), F.col("y"), F.col("row_no"), F.col("pair_count")
+    centred = paired.select(
         *BAR_KEY,
-        F.count("*").over(frame).cast("int").alias("pair_count"),
-        F.covar_pop("log_return", "index_return").over(frame).alias("covariance"),
-        F.var_pop("log_return").over(frame).alias("variance"),
-        F.var_pop("index_return").over(frame).alias("index_variance"),
+        F.row_number().over(by_series()).alias("row_no"),
+        *((F.col(side) - F.avg(side).over(whole_series())).alias(side) for side in "xy"),
+        *((F.col(side) != previous(side)).alias(f"{side}_changed") for side in "xy"),
     )
-    joint_deviation = F.sqrt(F.col("variance") * F.col("index_variance"))
-    return moments.where(F.col("pair_count") >= min_pairs).select(
-        *BAR_KEY,
-        "pair_count",
-        F.try_divide("covariance", "index_variance").alias("beta"),
-        F.try_divide("covariance", joint_deviation).alias("correlation"),
+    sums = with_trailing_sums(centred, length, x=x, y=y, xx=x * x, yy=y * y, xy=x * y)
+
+    def varies(side: str) -> Column:
+        last_change = F.max(F.when(F.col(f"{side}_changed"), row_no)).over(so_far())
+        return last_change > row_no - count + 1
+
+    return sums.withColumn("pair_count", F.least(row_no, F.lit(length))).withColumns(
+        {
+            "xy": F.col("xy") - x * y / count,
+            "xx": F.when(varies("x"), F.abs(F.col("xx") - x * x / count)),
+            "yy": F.when(varies("y"), F.abs(F.col("yy") - y * y / count)),
+        }
     )

@@ -5,6 +5,8 @@ partition. Frames count bars, not days; minimums count the values that are not n
 here share one shuffle and one sort.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -81,6 +83,23 @@ def rolling_volatility(
     return F.when(F.count(returns).over(frame) >= min_returns, annualise(deviation))
 
 
+def with_trailing_sums(bars: DataFrame, length: int, **terms: Column) -> DataFrame:
+    """Add the sum of each non-null term over the last ``length`` bars, for long windows.
+
+    Spark adds up a sliding frame afresh for every row. Summing short strides once, and then a few
+    of those, takes about the square root of that work, and nothing is ever subtracted.
+    """
+    strides = max(count for count in range(1, math.isqrt(length) + 1) if length % count == 0)
+    stride = length // strides
+    short = {name: F.sum(term).over(trailing(stride)) for name, term in terms.items()}
+    offsets = range(stride, length, stride)
+    long = {
+        name: sum((F.lag(name, offset, 0).over(by_series()) for offset in offsets), F.col(name))
+        for name in terms
+    }
+    return bars.withColumns(short).withColumns(long)
+
+
 def with_rolling_mean(
     bars: DataFrame, length: int = MEAN_BARS, min_closes: int = MEAN_MIN_CLOSES
 ) -> DataFrame:

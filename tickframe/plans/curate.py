@@ -45,7 +45,7 @@ def curate(
 
 
 def curate_since(bars: DataFrame, rates: DataFrame, since: Column, days: DataFrame) -> DataFrame:
-    """The curated rows dated from ``since`` on, given deduplicated bars and rates.
+    """The bars dated from ``since`` on with the curated columns added; inputs are deduplicated.
 
     Metrics are computed only for those rows and their warm-up, which is counted in bars and so
     reaches back over gaps of any length. ``days`` covers the wanted rows' rates and dates.
@@ -58,7 +58,7 @@ def curate_since(bars: DataFrame, rates: DataFrame, since: Column, days: DataFra
         .transform(with_volatility)
         .where(F.col("trade_date") >= since)
         .transform(with_policy_rate, rates, days)
-        .select(*CURATED_COLUMNS)
+        .drop("is_needed", "log_return")
     )
 
 

@@ -9,7 +9,7 @@ from tickframe.operators.frames import join_null_safe, union_all
 from tickframe.plans.curate import curate, curate_since
 from tickframe.plans.merges import INSERTED, UPDATED
 from tickframe.runtime import materialize, partition_by
-from tickframe.schemas import BAR_KEY, METRIC_COLUMNS, PRICE_COLUMNS
+from tickframe.schemas import BAR_KEY, CURATED_COLUMNS, METRIC_COLUMNS, PRICE_COLUMNS
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
 
@@ -41,7 +41,8 @@ def update_curated(bar_deliveries: DataFrame, rate_deliveries: DataFrame, lake:
     scope = repair_scope(
         bar_deliveries, rates, arrivals("bars", bar_deliveries), arrivals("rates", rate_deliveries)
     )
-    fresh = repaired_rows(latest_bars(bar_deliveries), rates, scope, bar_deliveries)
+    bars = partition_by(latest_bars(bar_deliveries).join(scope, "series_id"), "series_id")
+    fresh = curate_since(bars, rates, F.col("since"), bar_deliveries).select(*CURATED_COLUMNS)
     changes = materialize(_changed_rows(fresh, lake.curated.read_or_empty()), "changes")
     lake.curated.upsert(changes.drop("merge_action"), BAR_KEY)
     _record_progress(lake, bars=bar_deliveries, rates=rate_deliveries)
@@ -53,8 +54,8 @@ def repair_scope(
 ) -> DataFrame:
     """Each series that the new deliveries can alter, with the date ``since`` which they can.
 
-    ``bars`` and the deduplicated ``rates`` already include the new rows. A decision reaches back
-    to the decision before it, because it turns the months between them into empty months.
+    ``bars`` says which series use which rate; the deduplicated ``rates`` include the new ones. A
+    decision reaches back to the one before it, because the months between become empty months.
     """
     decided = F.col("effective_date")
     decision_before = F.max(F.when(decided < F.col("first_new"), decided))
@@ -77,14 +78,6 @@ def repair_scope(
     return touched.groupBy("series_id").agg(F.min("since").alias("since"))
 
 
-def repaired_rows(
-    bars: DataFrame, rates: DataFrame, scope: DataFrame, days: DataFrame
-) -> DataFrame:
-    """The curated rows within ``scope``, computed from deduplicated bars and rates."""
-    in_scope = partition_by(bars.join(scope, "series_id"), "series_id")
-    return curate_since(in_scope, rates, F.col("since"), days)
-
-
 def _changed_rows(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     old = stored.select(*BAR_KEY, F.struct(*stored.drop(*BAR_KEY).columns).alias("old"))
 

@@ -5,9 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions.dates import month_number
 from tickframe.operators.asof import asof_join
 from tickframe.operators.instruments import with_listing
-from tickframe.operators.series import VIEW_DAYS, following, is_newest_bar, previous
+from tickframe.operators.series import VIEW_DAYS, by_series, following, is_newest_bar, previous
 from tickframe.schemas import BAR_KEY
 
 DUE_MINUTES_AFTER_CLOSE = 60
@@ -32,7 +33,8 @@ def freshness(
         .when(F.col("later_sessions") > 0, "STALE")
         .otherwise("FRESH")
     )
-    return _with_latest_session(requested, calendar.where(is_past)).select(
+    sessions = _sessions_to_come(calendar.where(is_past))
+    return asof_join(requested, [sessions], "exchange_id", "trade_date").select(
         "series_id",
         "exchange_id",
         "last_bar_date",
@@ -47,25 +49,40 @@ def missing_sessions(
 ) -> DataFrame:
     """Each run of sessions without a bar between a series' first and last bar.
 
-    Sessions are numbered, so a gap is a jump in the number from one bar to the next. The expected
-    sessions of a series are never listed.
+    A month of a series' deliveries is reduced to one bit per day before anything is shuffled, and
+    only the sessions that turn out to be missing are ever sorted.
     """
-    days = with_listing(deliveries.select(*BAR_KEY).distinct(), instruments, "exchange_id")
-    on_session = F.col("session_date").eqNullSafe(F.col("trade_date"))
-    # A bar on a closed day does not end a gap, but it does bound the history.
-    bounds_gap = on_session | previous("trade_date").isNull() | is_newest_bar()
-    bounds = _with_latest_session(days, calendar).withColumn("bounds", bounds_gap).where("bounds")
-
-    sessions_before = F.col("session_no") - on_session.cast("int")
-    last_before = F.when(on_session, F.col("previous_session")).otherwise(F.col("session_date"))
-    gaps = bounds.select(
-        "series_id",
-        "exchange_id",
-        previous("next_session").alias("gap_start"),
-        last_before.alias("gap_end"),
-        (sessions_before - previous("session_no")).alias("missing_sessions"),
+    day, month = F.col("trade_date"), F.col("month")
+    day_bit = F.expr("shiftleft(1L, day(trade_date))")
+    by_month = Window.partitionBy("series_id").orderBy(month)
+    history = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    months = (
+        deliveries.groupBy("series_id", month_number(day).alias("month"))
+        .agg(F.bit_or(day_bit).alias("days"), F.min(day).alias("first"), F.max(day).alias("last"))
+        .transform(with_listing, instruments, "exchange_id")
+        .withColumns(
+            {
+                "first": F.min("first").over(history),
+                "last": F.max("last").over(history),
+                "silent_through": F.coalesce(F.lead(month).over(by_month) - 1, month),
+            }
+        )
+        .withColumn("session_month", F.explode(F.sequence(month, "silent_through")))
+    )
+    sessions = _numbered_sessions(calendar).withColumn("session_month", month_number(day))
+    has_bar = (F.col("session_month") == month) & (F.col("days").bitwiseAND(day_bit) != 0)
+    return (
+        months.join(sessions, ["exchange_id", "session_month"])
+        .where(~has_bar & day.between(F.col("first"), F.col("last")))
+        .withColumn("gap_no", F.col("session_no") - F.row_number().over(by_series()))
+        .groupBy("series_id", "exchange_id", "gap_no")
+        .agg(
+            F.min(day).alias("gap_start"),
+            F.max(day).alias("gap_end"),
+            F.count("*").alias("missing_sessions"),
+        )
+        .drop("gap_no")
     )
-    return gaps.where(F.col("missing_sessions") > 0)
 
 
 def with_session_hours(bars: DataFrame, instruments: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -143,24 +160,19 @@ def active_series(
     return totals.where(F.col("rows") > 0).drop("rows")
 
 
-def _with_latest_session(days: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the exchange's latest session on or before ``trade_date``, its number and neighbours.
+def _numbered_sessions(calendar: DataFrame) -> DataFrame:
+    session_no = F.row_number().over(Window.partitionBy("exchange_id").orderBy("trade_date"))
+    return calendar.select("exchange_id", "trade_date", session_no.alias("session_no"))
 
-    A day before the exchange's first session gets number 0 and a null ``session_date``.
-    """
-    before_first = calendar.select("exchange_id").distinct()
-    sessions = calendar.select("exchange_id", F.col("trade_date").alias("session_date"))
-    in_order = Window.partitionBy("exchange_id").orderBy("session_date")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    session_no = F.count("session_date").over(in_order)
-    numbered = sessions.unionByName(before_first, allowMissingColumns=True).select(
-        "exchange_id",
-        F.coalesce("session_date", F.lit("0001-01-01").cast("date")).alias("trade_date"),
-        "session_date",
-        session_no.alias("session_no"),
-        (F.count("session_date").over(everything) - session_no).alias("later_sessions"),
-        F.max("session_date").over(everything).alias("last_session"),
-        F.lag("session_date").over(in_order).alias("previous_session"),
-        F.lead("session_date").over(in_order).alias("next_session"),
+
+def _sessions_to_come(calendar: DataFrame) -> DataFrame:
+    """A timeline per exchange of ``later_sessions`` and ``last_session``, from the dawn of time."""
+    dawn = F.lit("0001-01-01").cast("date")
+    days = calendar.select("exchange_id", "trade_date")
+    newest_first = Window.partitionBy("exchange_id").orderBy(F.desc("trade_date"))
+    return days.union(calendar.select("exchange_id", dawn).distinct()).withColumns(
+        {
+            "later_sessions": F.count("*").over(newest_first) - 1,
+            "last_session": F.max("trade_date").over(newest_first),
+        }
     )
-    return asof_join(days, [numbered], "exchange_id", "trade_date")

@@ -68,7 +68,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. Fails if the table was never written."""
-        return self._scan().drop(*self._hidden_columns)
+        return self._scan().selectExpr(*self.schema.names)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table was never written."""
@@ -102,22 +102,29 @@ class Table:
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
 
-        The result is staged beside the table and only then copied in, so a merge that fails
-        leaves the table as it was, and a copy that was cut short is finished by the next merge.
         A stream whose ``combine`` adds up passes its ``batch_id``, so that a replayed batch is not
         applied twice. ``changes`` is read more than once; cache it if it is costly.
         """
         self.recover()
-        label = "merge" if batch_id is None else f"batch-{batch_id}"
+        self.replace_partitions(combine(self._rows_beside(changes), changes), batch_id)
+
+    def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Overwrite the partitions in which ``rows`` fall, with rows computed from this table.
+
+        They are staged beside the table and only then copied in, so a job that fails leaves the
+        table as it was. A copy that was cut short is finished by ``recover``, which must run
+        before the table is read for the next change.
+        """
+        label = "rows" if batch_id is None else f"batch-{batch_id}"
         if batch_id is not None and paths.exists(self.spark, f"{self._staging}/{label}.applied"):
             return
-        merged = self._cluster(self._conform(combine(self._rows_beside(changes), changes)))
+        clustered = self._cluster(self._conform(rows))
         if batch_id is None and not self.exists():
-            self._save(merged, "dynamic")
+            self._save(clustered, "dynamic")
             return
         staged = paths.NewFolder(self.spark, self._staging, label)
         try:
-            merged.write.parquet(staged.path)
+            clustered.write.parquet(staged.path)
         except Exception:
             staged.remove()
             raise
@@ -126,7 +133,7 @@ class Table:
         staged.remove()
 
     def recover(self) -> None:
-        """Finish a merge that was staged in full but not copied in full. Safe to repeat."""
+        """Finish a change that was staged in full but not copied in full. Safe to repeat."""
         for marker in paths.matching(self.spark, f"{self._staging}/*/_PENDING"):
             self._publish(marker.removesuffix("/_PENDING"))
 
@@ -150,7 +157,7 @@ class Table:
         name = F.to_json(F.struct(*self.partitions))
         touched = self._with_partition_columns(changes).select(*self.partitions).distinct()
         names = [row[0] for row in touched.select(name).collect()]
-        return self._scan().where(name.isin(names)).drop(*self._hidden_columns)
+        return self._scan().where(name.isin(names)).selectExpr(*self.schema.names)
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partitions.items()})

@@ -1,4 +1,4 @@
-"""The last version of every bar, and the curated table built on it, kept current from streams."""
+"""The last version of every bar, and the curated table, kept current from streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickframe import schemas
 from tickframe.operators.dedup import latest_bars, latest_rates
 from tickframe.operators.frames import union_all
-from tickframe.plans.incremental import repair_scope, repaired_rows
-from tickframe.runtime import cached, run_together
+from tickframe.plans.curate import curate_since
+from tickframe.plans.incremental import repair_scope
+from tickframe.runtime import cached, partition_by
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table, by_month, by_year
 from tickframe.streaming.runner import on_each_batch
 
+_BAR_COLUMNS = ("ingest_seq", "series_id", "rate_id", "trade_date", *schemas.QUOTE_COLUMNS)
+
 
 def bar_table(lake: Lake) -> Table:
     """The delivery with the greatest ``ingest_seq`` of every bar."""
@@ -24,31 +27,33 @@ def rate_table(lake: Lake) -> Table:
     return lake.table("live/rates", schemas.RATES_RAW, by_year("effective_date"))
 
 
+def curated_table(lake: Lake) -> Table:
+    """The curated rows. With its ``ingest_seq``, each is also the stream's state for that bar."""
+    ddl = f"{schemas.CURATED}, ingest_seq BIGINT"
+    return lake.table("live/curated", ddl, by_month("trade_date"))
+
+
 def follow_bars(bars: DataFrame, lake: Lake) -> DataStreamWriter:
     """Upsert arriving bars into ``bar_table``. An older delivery never replaces a newer one."""
-    return on_each_batch(bars, lake, "bars", lambda batch, _: _store_bars(batch, lake))
+
+    def apply(batch: DataFrame, _: int) -> None:
+        bar_table(lake).merge(batch, lambda stored, new: latest_bars(stored.unionByName(new)))
+
+    return on_each_batch(bars, lake, "bars", apply)
 
 
 def follow_curated(bars: DataFrame, rates: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Keep the bar, rate and curated tables current; run this instead of ``follow_bars``.
+    """Keep ``curated_table`` current; a batch recomputes only the rows that it can alter.
 
     Both streams feed one query, so the tables have a single writer whichever stream runs ahead.
-    A batch recomputes only the rows that its bars and rates can alter.
     """
+    decisions = rate_table(lake)
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            new_bars = batch.where("is_bar").select(*bars.columns)
-            new_rates = batch.where(~F.col("is_bar")).select(*rates.columns)
-            run_together(
-                lake.spark,
-                lambda: _store_bars(new_bars, lake),
-                lambda: _store_rates(new_rates, lake),
-            )
-            all_bars, all_rates = bar_table(lake).read(), rate_table(lake).read()
-            scope = repair_scope(all_bars, all_rates, new_bars, new_rates)
-            with cached(repaired_rows(all_bars, all_rates, scope, all_bars)) as rows:
-                lake.curated.upsert(rows, schemas.BAR_KEY)
+        new_bars = batch.where("is_bar").select(*_BAR_COLUMNS)
+        with cached(batch.where(~F.col("is_bar")).select(*rates.columns)) as new_rates:
+            decisions.merge(new_rates, lambda stored, new: latest_rates(stored.unionByName(new)))
+            _repair(curated_table(lake), decisions.read(), new_bars, new_rates)
 
     both = union_all(
         [bars.withColumn("is_bar", F.lit(True)), rates.withColumn("is_bar", F.lit(False))]
@@ -56,9 +61,19 @@ def follow_curated(bars: DataFrame, rates: DataFrame, lake: Lake) -> DataStreamW
     return on_each_batch(both, lake, "curated", apply)
 
 
-def _store_bars(batch: DataFrame, lake: Lake) -> None:
-    bar_table(lake).merge(batch, lambda stored, new: latest_bars(stored.unionByName(new)))
-
-
-def _store_rates(batch: DataFrame, lake: Lake) -> None:
-    rate_table(lake).merge(batch, lambda stored, new: latest_rates(stored.unionByName(new)))
+def _repair(curated: Table, rates: DataFrame, new_bars: DataFrame, new_rates: DataFrame) -> None:
+    curated.recover()
+    stored, day, since = curated.read_or_empty(), F.col("trade_date"), F.col("since")
+    with cached(repair_scope(stored, rates, new_bars, new_rates)) as scope:
+        first_month = scope.agg(F.trunc(F.min(since), "month")).first()[0]
+        stored_bars = stored.select(*_BAR_COLUMNS)
+        # With the batch deduplicated first, a bar has two versions at most when its series meets.
+        versions = stored_bars.union(latest_bars(new_bars).select(*_BAR_COLUMNS))
+        bars = latest_bars(partition_by(versions.join(scope, "series_id"), "series_id"))
+        repaired = curate_since(bars, rates, since, days=stored_bars.union(new_bars))
+        neighbours = (
+            stored.where(day >= F.lit(first_month))
+            .join(scope, "series_id", "left")
+            .where(since.isNull() | (day < since))
+        )
+        curated.replace_partitions(union_all([neighbours, repaired]))

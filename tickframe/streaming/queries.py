@@ -25,10 +25,10 @@ def stream_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_curate_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The curated table, kept current from a stream of bars and a stream of rate decisions."""
-    lake = Lake.scratch(spark, monthly=True)
+    lake = Lake.scratch(spark)
     rate_feed = Feed(Landing(spark, folder).rates_raw(), F.col("ingest_seq"))
     replay(bars.follow_curated, lake, _bar_feed(spark, folder), rate_feed)
-    return lake.curated.read()
+    return bars.curated_table(lake).read().drop("ingest_seq")
 
 
 def stream_status_board(spark: SparkSession, folder: str) -> DataFrame:
