@@ -1,12 +1,15 @@
 """One Spark session for all tests, and the landing folders that they read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.support.awkward import write_awkward_landing
 from tests.support.builders import write_landing
+from tickframe.catalog import all_queries
 from tickframe.runtime import SHARED_FOLDER_SETTING
 from tickframe.session import build_session
 from tickframe.sources.lake import Lake
@@ -53,6 +56,29 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """The queries of a module's selected tests, run side by side since each is mostly latency."""
+    queries, futures = all_queries(), {}
+
+    def run(name: str, folder: str) -> pa.Table:
+        return queries[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    for test in request.session.items:
+        if test.module is request.module and "result" in test.fixturenames:
+            name, folder = (test.callspec.params[key] for key in ("name", "folder"))
+            futures[test.nodeid] = pool.submit(run, name, request.getfixturevalue(folder))
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running, name, folder) -> pa.Table:
+    """What the query that the test's ``name`` parameter picks returns for ``folder``."""
+    return running[request.node.nodeid].result()
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

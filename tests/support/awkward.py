@@ -53,7 +53,7 @@ def _days(first: datetime.date = FIRST, last: datetime.date = LAST) -> list[date
 def _numbered(draw: random.Random, rows: list[tuple]) -> list[tuple]:
     """Prefix ``ingest_seq``, which follows the fetch time only roughly."""
     rows = sorted(rows, key=lambda row: row[-1].timestamp() + _rarely(draw, 0, [-4e6, 4e6]))
-    return [((n - 50) * 1_500_000, *row) for n, row in enumerate(rows)]
+    return [((n - 50) * 90_000, *row) for n, row in enumerate(rows)]
 
 
 def _with_copies(draw: random.Random, rows: list[tuple]) -> list[tuple]:

@@ -8,12 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Result = DataFrame | pa.Table
 
-def run_sql(sql: str, folder: str | None = None, **tables: pa.Table) -> pa.Table:
+
+def run_sql(sql: str, folder: str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables in ``folder``; ``tables`` add to them or replace them."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for path in Path(folder).glob("*.parquet") if folder else ():
+        for path in Path(folder).glob("*.parquet"):
             if path.stem not in tables:
                 connection.read_parquet(str(path)).create_view(path.stem)
         for name, table in tables.items():
@@ -21,13 +23,13 @@ def run_sql(sql: str, folder: str | None = None, **tables: pa.Table) -> pa.Table
         return pa.table(connection.sql(sql))
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: Result) -> list[tuple]:
     """The rows as tuples, in a canonical order. Timestamps are aware and in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     return sorted(zip(*(map(_plain, column.to_pylist()) for column in table.columns)), key=_order)
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
+def assert_rows(actual: Result, expected: list[tuple]) -> None:
     """The same rows, the same number of times, in any order."""
     found, wanted = rows_of(actual), sorted(map(tuple, expected), key=_order)
     for one, other in zip(found, wanted):
@@ -36,14 +38,18 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
     assert not unmatched, f"{len(found)} rows for {len(wanted)}; unmatched: {unmatched[:3]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str | None, **tables: pa.Table) -> None:
+def assert_matches_sql(actual: Result, sql: str, folder: str, **tables: pa.Table) -> None:
     """The same columns, of the same types, and the same rows as DuckDB gives for ``sql``."""
-    found, expected = actual.toArrow(), run_sql(sql, folder, **tables)
+    found, expected = _as_arrow(actual), run_sql(sql, folder, **tables)
     assert found.column_names == expected.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(found, rows_of(expected))
 
 
+def _as_arrow(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _plain(value):
     return value.astimezone(datetime.UTC) if isinstance(value, datetime.datetime) else value
 

@@ -4,10 +4,9 @@ import pytest
 
 from tickframe import catalog
 
-QUERIES = catalog.all_queries()
 
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty, name):
+@pytest.mark.parametrize("folder", ["empty"], indirect=True)
+@pytest.mark.parametrize("name", catalog.all_queries())
+def test_query_runs_on_empty_tables(result, name):
     one_per_threshold = 7 if name == "threshold_backtest" else 0
-    assert len(QUERIES[name](spark, empty).collect()) == one_per_threshold
+    assert len(result) == one_per_threshold

@@ -10,13 +10,12 @@ from tests.support.brute_force import clean_rows, halts, item, load, newest_usab
 from tests.support.builders import arrow_table
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
 from tickframe import schemas
-from tickframe.analytics.queries import reconcile_rate_sources
 from tickframe.operators import duckdb_sql as steps_sql
 from tickframe.plans import duckdb_sql as plans_sql
-from tickframe.plans import queries as plans
-from tickframe.quality import queries as quality
-from tickframe.sources import queries as sources
-from tickframe.streaming.queries import stream_rate_decisions
+
+
+def checks(name):
+    return pytest.mark.parametrize("name", [name])
 
 
 def all_fetches(folder):
@@ -35,16 +34,18 @@ def stored_rates(folder):
     return {(row["rate_id"], row["effective_date"]): row for row in rows}
 
 
-def test_html_first_table(spark, folder):
+@checks("html_first_table")
+def test_html_first_table(result, folder):
     expected = [
         (page.id, page.subject, row_no, page.headers, cells)
         for page in brute_force.pages(folder)
         for row_no, cells in enumerate(page.cells, 1)
     ]
-    assert_rows(sources.html_first_table(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_discover_rate_columns(spark, folder):
+@checks("discover_rate_columns")
+def test_discover_rate_columns(result, folder):
     def column(page, index):
         return index + 1, dict(enumerate(page.layout)).get(index)
 
@@ -53,10 +54,11 @@ def test_discover_rate_columns(spark, folder):
         for p in brute_force.pages(folder)
         if p.headers
     ]
-    assert_rows(sources.discover_rate_columns(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_wide_file_observations(spark, folder):
+@checks("wide_file_observations")
+def test_wide_file_observations(result, folder):
     expected = []
     for file in {file.subject: file for file in brute_force.files(folder) if file.layout}.values():
         for _, row in clean_rows([file]):
@@ -66,59 +68,64 @@ def test_wide_file_observations(spark, folder):
                 if value is not None:
                     place = file.subject, file.id, row.no, index + 1
                     expected.append((*place, *labels, row.day, value))
-    assert_rows(sources.wide_file_observations(spark, folder), expected)
+    assert_rows(result, expected)
 
 
 @pytest.mark.parametrize(
-    ("query", "read"),
-    [(plans.ingest_rate_pages, brute_force.pages), (plans.ingest_rate_files, brute_force.files)],
+    ("name", "read"),
+    [("ingest_rate_pages", brute_force.pages), ("ingest_rate_files", brute_force.files)],
 )
-def test_ingested_rates(spark, query, read, folder):
+def test_ingested_rates(result, read, folder):
     rows = clean_rows(newest_usable(read(folder)))
     expected = [(fetch.subject, fetch.id, row.no, row.day, row.rate) for fetch, row in rows]
-    assert_rows(query(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_quarantine_rate_rows(spark, folder):
+@checks("quarantine_rate_rows")
+def test_quarantine_rate_rows(result, folder):
     expected = [
         (fetch.kind, fetch.id, row.no, fetch.subject, row.reason, *row.texts)
         for fetch in all_fetches(folder)
         for row in fetch.rows
         if row.reason and not halts(fetch)
     ]
-    assert_rows(plans.quarantine_rate_rows(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_audit_payloads(spark, folder):
+@checks("audit_payloads")
+def test_audit_payloads(result, folder):
     expected = [
         (fetch.kind, fetch.id, fetch.subject, fetch.defect, fetch.missing, fetch.disposition)
         for fetch in all_fetches(folder)
         if fetch.defect
     ]
-    assert_rows(quality.audit_payloads(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_source_availability(spark, folder):
+@checks("source_availability")
+def test_source_availability(result, folder):
     expected = []
     for subject, history in by_subject(all_fetches(folder)).items():
         streaks = "".join("h" if halts(fetch) else " " for fetch in history).split(" ")
         sizes = [len(streak) for streak in streaks]
         last_good = max((fetch.fetched_at for fetch in history if not halts(fetch)), default=None)
         expected.append((*subject, len(history), sum(sizes), last_good, sizes[-1], max(sizes)))
-    assert_rows(quality.source_availability(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_source_layout_changes(spark, folder):
+@checks("source_layout_changes")
+def test_source_layout_changes(result, folder):
     expected = []
     for history in by_subject(fetch for fetch in all_fetches(folder) if fetch.layout).values():
         for old, new in pairwise(history):
             counts = len({*new.layout} - {*old.layout}), len({*old.layout} - {*new.layout})
             if old.layout != new.layout:
                 expected.append((new.kind, new.id, new.subject, new.fetched_at, old.id, *counts))
-    assert_rows(quality.source_layout_changes(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_ingest_run(spark, folder):
+@checks("ingest_run")
+def test_ingest_run(result, folder):
     verdicts = {(f.kind, f.subject): f.failure or f.defect for f in all_fetches(folder)}
     bars = run_sql(plans_sql.INGEST_BARS, folder)["series_id"].to_pylist()
     rates = [page.subject for page, _ in clean_rows(newest_usable(brute_force.pages(folder)))]
@@ -133,23 +140,22 @@ def test_ingest_run(spark, folder):
         return "COMPLETED", None, None, bars.count(series), rates.count(rate)
 
     requested = [(row.series_id, row.rate_id) for row in load(folder, "instruments")]
-    assert_rows(plans.ingest_run(spark, folder), [(*ids, *outcome(*ids)) for ids in requested])
+    assert_rows(result, [(*ids, *outcome(*ids)) for ids in requested])
 
 
-@pytest.mark.parametrize(
-    ("query", "kind"), [(plans.scan_bar_csv, "bars"), (plans.scan_rate_csv, "rates")]
-)
-def test_scanned_csv_files(spark, query, kind, folder):
-    assert_rows(query(spark, folder), brute_force.csv_rows(folder, kind))
+@pytest.mark.parametrize(("name", "kind"), [("scan_bar_csv", "bars"), ("scan_rate_csv", "rates")])
+def test_scanned_csv_files(result, kind, folder):
+    assert_rows(result, brute_force.csv_rows(folder, kind))
 
 
-def test_curate_csv_files(spark, folder):
+@checks("curate_csv_files")
+def test_curate_csv_files(result, folder):
     def deliveries(kind, ddl):
         rows = sorted(brute_force.csv_rows(folder, kind), key=lambda row: row[:2])
         return arrow_table(ddl, [(seq, *row[2:]) for seq, row in enumerate(rows)])
 
     assert_matches_sql(
-        plans.curate_csv_files(spark, folder),
+        result,
         plans_sql.CURATE_DAILY,
         folder,
         bars_raw=deliveries("bars", schemas.BARS_RAW),
@@ -157,14 +163,15 @@ def test_curate_csv_files(spark, folder):
     )
 
 
-def test_full_refresh(spark, folder):
+@checks("full_refresh")
+def test_full_refresh(result, folder):
     ingested_bars = f"""
         SELECT b.*, row_no AS ingest_seq, rate_id
         FROM ({plans_sql.INGEST_BARS}) b LEFT JOIN instruments USING (series_id)"""
     decisions = clean_rows(newest_usable(brute_force.pages(folder)))
     rates = [(row.no, page.subject, row.day, row.rate) for page, row in decisions]
     assert_matches_sql(
-        plans.full_refresh(spark, folder),
+        result,
         plans_sql.SERIES_OVERVIEW,
         folder,
         bars_raw=run_sql(ingested_bars, folder),
@@ -172,7 +179,8 @@ def test_full_refresh(spark, folder):
     )
 
 
-def test_merge_refetched_rates(spark, folder):
+@checks("merge_refetched_rates")
+def test_merge_refetched_rates(result, folder):
     stored = stored_rates(folder)
     merged = {key: (*[row["cash_rate_target"]] * 2, "UNCHANGED") for key, row in stored.items()}
     for page, row in clean_rows(newest_usable(brute_force.pages(folder))):
@@ -183,10 +191,11 @@ def test_merge_refetched_rates(spark, folder):
             before = stored[key]["cash_rate_target"]
             merged[key] = row.rate, before, "UNCHANGED" if before == row.rate else "UPDATED"
     expected = [(*key, *values) for key, values in merged.items()]
-    assert_rows(plans.merge_refetched_rates(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_stream_rate_decisions(spark, folder):
+@checks("stream_rate_decisions")
+def test_stream_rate_decisions(result, folder):
     listings = {}
     for page, row in clean_rows(brute_force.pages(folder)):
         listings.setdefault((page.subject, row.day), {})[page.id] = page.fetched_at, row.rate
@@ -194,10 +203,11 @@ def test_stream_rate_decisions(spark, folder):
     for key, pages in listings.items():
         newest = list(pages)[-1]
         expected.append((*key, pages[newest][1], newest, min(pages.values())[0], len(pages)))
-    assert_rows(stream_rate_decisions(spark, folder), expected)
+    assert_rows(result, expected)
 
 
-def test_reconcile_rate_sources(spark, folder):
+@checks("reconcile_rate_sources")
+def test_reconcile_rate_sources(result, folder):
     histories = {}
     for (rate_id, date), row in stored_rates(folder).items():
         histories.setdefault(rate_id, []).insert(0, (date, row["cash_rate_target"]))
@@ -218,4 +228,4 @@ def test_reconcile_rate_sources(spark, folder):
         if None not in (rate, low):
             verdict = "MISMATCH" if round(max(low - rate, rate - high), 6) > 0.005 else "CONSISTENT"
         expected.append((rate_id, end, rate, low, high, verdict))
-    assert_rows(reconcile_rate_sources(spark, folder), expected)
+    assert_rows(result, expected)

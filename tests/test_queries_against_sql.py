@@ -7,15 +7,14 @@ import pytest
 from tests.support.compare import assert_matches_sql
 from tickframe import catalog
 
+STATEMENTS = {
+    name: sql
+    for package in ("plans", "quality", "analytics", "streaming", "models")
+    for name in catalog.queries_of(package)
+    if (sql := vars(import_module(f"tickframe.{package}.duckdb_sql")).get(name.upper()))
+}
 
-def stated_queries():
-    for package in ("plans", "quality", "analytics", "streaming", "models"):
-        statements = vars(import_module(f"tickframe.{package}.duckdb_sql"))
-        for name, query in catalog.queries_of(package).items():
-            if name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
 
-
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, query, sql, folder):
-    assert_matches_sql(query(spark, folder), sql, folder)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(result, name, folder):
+    assert_matches_sql(result, STATEMENTS[name], folder)

@@ -13,6 +13,8 @@ from tickframe.session import build_session
 from tickframe.sources import csv_files
 from tickframe.sources.lake import Lake
 from tickframe.sources.landing import Landing
+from tickframe.streaming.jobs import JOBS
+from tickframe.streaming.runner import catch_up
 
 
 def _refresh(landing: Landing, lake: Lake, days: int) -> None:
@@ -57,6 +59,15 @@ def _dashboard(lake: Lake) -> None:
     dashboard.publish(lake)
 
 
+def _follow(job: str, landing: Landing, lake: Lake, every: str | None) -> None:
+    """Run a streaming job on the files that landed since its last run, once or continuously."""
+    writer = JOBS[job](landing, lake)
+    if every:
+        writer.trigger(processingTime=every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
 def _query(name: str, landing: Landing, output: str | None) -> None:
     """Run a ready-made query, and preview its result or write it as Parquet."""
     result = catalog.all_queries()[name](landing.spark, landing.folder)
@@ -81,6 +92,7 @@ _COMMANDS = {
     "update": _update,
     "backfill": _backfill,
     "dashboard": _dashboard,
+    "follow": _follow,
     "query": _query,
     "list": _list,
 }
@@ -111,6 +123,9 @@ def _parser() -> argparse.ArgumentParser:
         wanted = inspect.signature(command).parameters
         if "name" in wanted:
             add("name", choices=catalog.all_queries(), metavar="name", help="see the list command")
+        if "job" in wanted:
+            add("job", choices=JOBS)
+            add("--every", help="keep running, with batches this far apart, like '5 minutes'")
         if "landing" in wanted:
             add("landing", help="folder of the landed tables")
         if "bars" in wanted:

@@ -30,6 +30,7 @@ MAX_TILE_SIZE = 2048
 # on one side, and how many comparisons cost as much as shuffling one history.
 _UNRELATED_AGREEMENT = 0.55
 _SHUFFLE_COST = 1500
+_CROWD_BANDS = 4
 _BUCKET = ["band", "signature"]
 _PAIRS = "series_a STRING, series_b STRING, similarity DOUBLE"
 
@@ -38,7 +39,10 @@ PickMatches = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Search:
-    """Sort the series ``bands`` times into buckets by ``bits`` hyperplanes each."""
+    """Sort the series ``bands`` times into buckets by ``bits`` hyperplanes each.
+
+    ``Search(bits=0, bands=1)`` misses nothing at any size, at a cost that grows quadratically.
+    """
 
     bits: int
     bands: int
@@ -87,9 +91,10 @@ def lookalike_groups(histories: DataFrame, search: Search | None = None) -> Data
     if not search.bits:
         return _groups(histories, links(_meetings(_tiles(buckets, search))))
 
-    # A crowd of near-copies fills one bucket in every band. Comparing each tile with itself is
-    # enough to connect such a crowd, and its members then need not meet one another again.
-    alone = _tiles(buckets, search).withColumn("partner", F.col("tile"))
+    # A crowd of near-copies fills one bucket in every band. Comparing each tile with itself in a
+    # few bands connects such a crowd, and its members then need not meet one another again.
+    first_bands = buckets.where(F.col("band") < _CROWD_BANDS)
+    alone = _tiles(first_bands, search).withColumn("partner", F.col("tile"))
     known = materialize(_groups(histories, links(alone)), "known-groups")
     crowds = known.where(F.col("group_size") > search.tile_size)
     tiles = _tiles(buckets, search, crowds.select("series_id", F.col("group_id").alias("crowd")))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.dates import time_slot
 
-ARRIVAL_CHUNK_BITS = 22
+# Near the square root of the longest numbering to expect, which keeps both levels small.
+ARRIVAL_CHUNK_BITS = 18
 TIME_CHUNK_SECONDS = 600
 
 

@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe import schemas
+from tickframe import paths, schemas
 from tickframe.operators.frames import union_all
 from tickframe.plans.curate import curate
 from tickframe.plans.dashboard import trend_series
-from tickframe.sources import paths
 from tickframe.sources.lake import Lake
 from tickframe.sources.landing import Landing
 from tickframe.sources.tables import Table

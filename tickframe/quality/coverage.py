@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.dates import month_number
 from tickframe.operators.asof import asof_join
+from tickframe.operators.frames import join_null_safe
 from tickframe.operators.instruments import with_listing
 from tickframe.operators.series import VIEW_DAYS, by_series, following, is_newest_bar, previous
 from tickframe.schemas import BAR_KEY
@@ -86,9 +87,12 @@ def missing_sessions(
 
 
 def with_session_hours(bars: DataFrame, instruments: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The bars dated on a session of their exchange, with its ``opens_at`` and ``closes_at``."""
+    """The bars dated on a session of their exchange, with its ``opens_at`` and ``closes_at``.
+
+    Remove copies first: they compress too well for adaptive execution to notice them as skew.
+    """
     listed = with_listing(bars, instruments, "exchange_id")
-    return listed.join(calendar, ["exchange_id", "trade_date"])
+    return join_null_safe(listed, calendar, ["exchange_id", "trade_date"])
 
 
 def provisional(bars: DataFrame, instruments: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -111,7 +115,9 @@ def delivery_latency(
     fetched_at, closes_at, wait = F.col("fetched_at"), F.col("closes_at"), F.col("wait")
     minutes = (F.unix_micros(fetched_at) - F.unix_micros(closes_at)) / 60e6
     return (
-        with_session_hours(deliveries, instruments, calendar)
+        deliveries.select(*BAR_KEY, "fetched_at")
+        .distinct()
+        .transform(with_session_hours, instruments, calendar)
         .groupBy("exchange_id", *BAR_KEY)
         .agg(F.min(F.when(fetched_at >= closes_at, minutes)).alias("wait"))
         .groupBy("exchange_id", "trade_date")

@@ -11,8 +11,12 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe.paths import NewFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PARTITIONS_PER_CORE = 4
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -39,10 +43,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once and cut its lineage, through a table that outlives any executor."""
+    return _through(frame, scratch_path(frame.sparkSession, label))
+
+
+@contextmanager
+def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that is needed only inside the block and removed after."""
     spark = frame.sparkSession
-    path = scratch_path(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = NewFolder(spark, shared_folder(spark), label)
+    try:
+        yield _through(frame, folder.path)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -66,14 +78,17 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def partition_by(frame: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into the session's full number of partitions, for CPU-heavy steps.
+    """Shuffle by ``keys`` ahead of a CPU-heavy step.
 
-    Adaptive execution would merge partitions by their size in bytes, which leaves cores idle
-    when narrow rows need much computation.
+    Adaptive execution merges partitions by their size in bytes, which leaves cores idle when
+    narrow rows need much computation. It may do so only where partitions far outnumber cores.
     """
-    settings = frame.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return frame.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
+    spark = frame.sparkSession
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    count = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    if count > _PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism:
+        return frame.repartition(*keys)
+    return frame.repartition(count, *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -81,3 +96,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _through(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,6 +1,6 @@
 """The landing zone: what the fetchers have delivered, as one Parquet table per kind."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,12 @@ class Landing:
 
     spark: SparkSession
     folder: str
+    as_streams: bool = False
+
+    @property
+    def live(self) -> "Landing":
+        """The same tables as streams of their files, those that land later included."""
+        return replace(self, as_streams=True)
 
     def bars_raw(self) -> DataFrame:
         """Every delivery of a daily bar; a greater ``ingest_seq`` is later, an equal one a copy."""
@@ -51,4 +57,8 @@ class Landing:
         return self._read("quality_log", schemas.QUALITY_LOG)
 
     def _read(self, table: str, schema: str) -> DataFrame:
+        if self.as_streams:
+            # A stream wants a folder or a pattern; the pattern also admits a table of one file.
+            pattern = f"{self.folder}/{table}[.]parquet"
+            return self.spark.readStream.schema(schema).parquet(pattern)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

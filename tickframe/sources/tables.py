@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tickframe import paths
 from tickframe.operators.frames import join_null_safe, union_all
-from tickframe.sources import paths
 
 
 class FileFormat(NamedTuple):

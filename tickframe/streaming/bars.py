@@ -65,14 +65,14 @@ def _repair(curated: Table, rates: DataFrame, new_bars: DataFrame, new_rates: Da
     curated.recover()
     stored, day, since = curated.read_or_empty(), F.col("trade_date"), F.col("since")
     with cached(repair_scope(stored, rates, new_bars, new_rates)) as scope:
-        first_month = scope.agg(F.trunc(F.min(since), "month")).first()[0]
+        first_month = scope.agg(F.trunc(F.min(since), "month")).scalar()
         stored_bars = stored.select(*_BAR_COLUMNS)
         # With the batch deduplicated first, a bar has two versions at most when its series meets.
         versions = stored_bars.union(latest_bars(new_bars).select(*_BAR_COLUMNS))
         bars = latest_bars(partition_by(versions.join(scope, "series_id"), "series_id"))
         repaired = curate_since(bars, rates, since, days=stored_bars.union(new_bars))
         neighbours = (
-            stored.where(day >= F.lit(first_month))
+            stored.where(day >= first_month)
             .join(scope, "series_id", "left")
             .where(since.isNull() | (day < since))
         )

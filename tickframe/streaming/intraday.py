@@ -54,6 +54,7 @@ def _snapshots(deliveries: DataFrame, instruments: DataFrame, calendar: DataFram
     fetched_at = F.col("fetched_at")
     return (
         deliveries.where(finite(F.col("close_price")).isNotNull())
+        .distinct()
         .transform(with_session_hours, instruments, calendar)
         .where((fetched_at >= F.col("opens_at")) & (fetched_at < F.col("closes_at")))
         .withColumn("hour_start", utc_hour(fetched_at))

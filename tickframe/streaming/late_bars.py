@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickframe.operators.frames import union_all
 from tickframe.operators.sequences import in_arrival_order
-from tickframe.runtime import cached
+from tickframe.runtime import materialized
 from tickframe.schemas import BAR_KEY
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
@@ -31,13 +31,14 @@ def follow_late_bars(bars: DataFrame, lake: Lake) -> DataStreamWriter:
             F.min("ingest_seq").alias("first_seq"), F.max("ingest_seq").alias("last_seq")
         )
         append_batch(arrivals, spans, batch_id)
-        from_day, from_seq = batch.agg(F.min("trade_date"), F.min("ingest_seq")).first()
+        day_no, from_seq = batch.agg(F.unix_date(F.min("trade_date")), F.min("ingest_seq")).first()
         # Earlier days cannot make a row late, and earlier rows can only return as copies.
-        known = arrivals.read().where(F.col("trade_date") >= F.lit(from_day))
+        known = arrivals.read().where(F.col("trade_date") >= F.date_from_unix_date(F.lit(day_no)))
         reported = late.read_or_empty().where(
             (F.col("batch_id") < batch_id) & (F.col("ingest_seq") >= F.lit(from_seq))
         )
-        with cached(_late_rows_and_newer_days(batch, known, from_seq)) as timeline:
+        steps = _late_rows_and_newer_days(batch, known, from_seq)
+        with materialized(steps, "late-bars") as timeline:
             found = _with_newest_date(timeline).join(reported, "ingest_seq", "left_anti")
             append_batch(late, found, batch_id)
 
@@ -57,10 +58,9 @@ def _late_rows_and_newer_days(batch: DataFrame, arrivals: DataFrame, from_seq: i
     )
     late_rows = (
         days.where((last_seq > overtaken) & (last_seq >= F.lit(from_seq)))
-        .join(batch, list(BAR_KEY))
+        .join(batch.distinct(), list(BAR_KEY))
         .where(F.col("ingest_seq") > overtaken)
         .select("ingest_seq", *BAR_KEY, (F.col("ingest_seq") > first_seq).alias("is_revision"))
-        .distinct()
     )
     # Whatever came before this batch is summed up by one row per series.
     step = F.when(first_seq >= F.lit(from_seq), first_seq)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tickframe import paths
 from tickframe.runtime import run_together, scratch_path
-from tickframe.sources import paths
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
 
