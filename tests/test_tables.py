@@ -74,22 +74,34 @@ def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, table):
     assert_rows(table.read(), STORED)
 
 
-def test_a_batch_that_died_while_replacing_files_is_applied_exactly_once(spark, table, monkeypatch):
-    publish = Table.overwrite_partitions
+@pytest.fixture
+def interrupted_batch(spark, table, monkeypatch):
+    """The changes of batch 7, whose merge died with only some of a partition's rows in place."""
+    save = Table._save
 
-    def lose_rows_and_die(self, rows):
-        publish(self, rows.limit(1))
+    def lose_rows_and_die(self, rows, overwrite_mode):
+        save(self, rows.limit(1), overwrite_mode)
         raise ConnectionError
 
     changes = frame(spark, DDL, [("b", day("2024-05-01"), 10)])
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "overwrite_partitions", lose_rows_and_die)
+        patch.setattr(Table, "_save", lose_rows_and_die)
         table.merge(changes, add_up, batch_id=7)
+    return changes
+
+
+def test_an_interrupted_batch_is_applied_exactly_once(table, interrupted_batch):
     for _ in range(2):
-        table.merge(changes, add_up, batch_id=7)
+        table.merge(interrupted_batch, add_up, batch_id=7)
     assert_rows(table.read(), [STORED[0], ("b", day("2024-05-01"), 12), STORED[2]])
 
 
+def test_an_interrupted_batch_cannot_undo_a_later_overwrite(spark, table, interrupted_batch):
+    table.overwrite(frame(spark, DDL, STORED))
+    table.recover()
+    assert_rows(table.read(), STORED)
+
+
 def test_scratch_tables_go_to_the_configured_folder(spark):
     stored = runtime.materialize(spark.range(3), "numbers")
     assert spark.conf.get(runtime.SHARED_FOLDER_SETTING) in stored.inputFiles()[0]

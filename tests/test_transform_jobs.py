@@ -71,7 +71,8 @@ def test_a_decision_after_a_long_pause_alters_bars_dated_before_it(spark, tmp_pa
     assert data_files(lake.curated, "year=2024/month=3") == untouched
 
 
-def test_an_update_gives_the_full_result_and_repeating_it_changes_nothing(landing, lake):
+def test_a_large_update_gives_the_full_result_and_is_safe_to_repeat(landing, lake, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_SERIES", 3)
     bars, rates = landing.bars_raw(), landing.rates_raw()
     is_early = F.col("fetched_at") < F.lit(at("2025-08-15"))
     incremental.update_curated(bars.where(is_early), rates.where(is_early), lake)

@@ -124,7 +124,7 @@ tested AS (
         ON a.series_id = b.series_id AND b.bar_no BETWEEN a.bar_no + 1 AND a.bar_no + 10
     WHERE a.volatility_14d_ann IS NOT NULL AND a.close_price > 0
     GROUP BY a.series_id, a.bar_no, a.volatility_14d_ann HAVING count(*) = 10),
-judged AS (
+checked AS (
     SELECT pct::INT AS threshold_pct, volatility >= pct / 100 AS warned, fell
     FROM range(10, 45, 5) thresholds (pct) LEFT JOIN tested ON true),
 counts AS (
@@ -132,7 +132,7 @@ counts AS (
         count(*) FILTER (warned AND NOT fell) AS false_alarms,
         count(*) FILTER (NOT warned AND fell) AS misses,
         count(*) FILTER (NOT warned AND NOT fell) AS quiet_bars
-    FROM judged GROUP BY ALL)
+    FROM checked GROUP BY ALL)
 SELECT *, hits / nullif(hits + false_alarms, 0) AS warning_precision,
     hits / nullif(hits + misses, 0) AS fall_recall
 FROM counts"""

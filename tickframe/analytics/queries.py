@@ -85,7 +85,7 @@ def exchange_composite_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_volatility_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Each exchange's yearly volatility distribution, to judge whether the fixed levels suit it."""
+    """Each exchange's yearly volatility distribution, to tell whether the fixed levels suit it."""
     instruments = Landing(spark, folder).instruments()
     return markets.volatility_percentiles(_closes(spark, folder), instruments)
 
@@ -114,8 +114,8 @@ def rate_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_rate_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly averages in the statistics files, checked against the decision history."""
-    judged = statistics_files.judge(Landing(spark, folder).rate_files())
-    lines = fetches.accepted(statistics_files.parse_rates(fetches.newest_usable(judged)))
+    checked = statistics_files.check(Landing(spark, folder).rate_files())
+    lines = fetches.accepted(statistics_files.parse_rates(fetches.newest_usable(checked)))
     published = lines.select("rate_id", "line_no", "effective_date", "cash_rate_target")
     return policy.reconcile(materialize(published, "published-rates"), _rates(spark, folder))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.signals import AMBER, RED
@@ -132,7 +132,7 @@ def backtest_thresholds(
     )
     tested = outcomes.where(volatility.isNotNull() & (close > 0) & F.col("has_horizon"))
 
-    def tally(threshold_pct: int):
+    def tally(threshold_pct: int) -> Column:
         warned = volatility >= threshold_pct / 100
         return F.struct(
             F.lit(threshold_pct).alias("threshold_pct"),

@@ -26,7 +26,7 @@ def parse_iso_date(text: Column) -> Column:
 def parse_day_first(text: Column, styles: tuple[str, ...] = tuple(DAY_FIRST_STYLES)) -> Column:
     """The real day that ``text`` writes in one of ``styles`` or as an ISO date, else null.
 
-    Every value is judged alone, so one column may mix styles. The shape picks the one format to
+    Every value is read alone, so one column may mix styles. The shape picks the one format to
     try, because a failed parse costs an exception in the JVM.
     """
     attempts = [

@@ -61,7 +61,7 @@ def predict_red_status(
 
 
 def hidden_market_regimes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bar as calm, elevated or stressed, judged by returns, volume and rate moves."""
+    """Every bar as calm, elevated or stressed, going by returns, volume and rate moves."""
     landing = Landing(spark, folder)
     deliveries = landing.bars_raw()
     bars = with_rate_level(latest_bars(deliveries), latest_rates(landing.rates_raw()), deliveries)

@@ -17,15 +17,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns, the ends of each link. Roots themselves get no row.
 
-    Each step contracts the links inside every partition to stars and then points each node at
+    Each step reduces the links inside every partition to stars and then points each node at
     its root's root, so chains of any length collapse in a logarithmic number of steps. Steps are
     stored, which keeps the plan flat and lets the loop survive a lost executor.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        contracted = edges.hint("rebalance", "node").mapInArrow(_contract, _EDGES)
-        edges = materialize(contracted, "components")
+        reduced = edges.hint("rebalance", "node").mapInArrow(_to_stars, _EDGES)
+        edges = materialize(reduced, "components")
         if _are_stars(edges):
             return edges.distinct()
         onward = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
@@ -49,7 +49,7 @@ def _least_connected(links: Iterable[tuple]) -> dict:
     return {node: root for node in list(parents) if (root := root_of(node)) != node}
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     roots = _least_connected(link for batch in batches for link in zip(*batch.to_pydict().values()))
     if roots:
         yield pa.record_batch({"node": list(roots), "root": list(roots.values())})

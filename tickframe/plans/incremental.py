@@ -1,6 +1,6 @@
 """Keeping the curated table current without rebuilding it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickframe.functions.signals import TOLERANCE
@@ -8,11 +8,13 @@ from tickframe.operators.dedup import latest_bars, latest_rates
 from tickframe.operators.frames import join_null_safe, union_all
 from tickframe.plans.curate import curate, curate_since
 from tickframe.plans.merges import INSERTED, UPDATED
-from tickframe.runtime import materialize, partition_by
+from tickframe.runtime import materialize, materialized, partition_by
 from tickframe.schemas import BAR_KEY, CURATED_COLUMNS, METRIC_COLUMNS, PRICE_COLUMNS
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
 
+MAX_BROADCAST_SERIES = 500_000
+
 _PROGRESS = "feed STRING, ingest_seq BIGINT, fetched_micros BIGINT"
 
 
@@ -30,20 +32,12 @@ def update_curated(bar_deliveries: DataFrame, rate_deliveries: DataFrame, lake:
     """
     lake.curated.recover()
     marks = {row.feed: row for row in _progress(lake).read_or_empty().collect()}
-
-    def arrivals(feed: str, deliveries: DataFrame) -> DataFrame:
-        if feed not in marks:
-            return deliveries
-        fetched_later = F.col("fetched_at") > F.timestamp_micros(F.lit(marks[feed].fetched_micros))
-        return deliveries.where(fetched_later | (F.col("ingest_seq") > marks[feed].ingest_seq))
-
+    new_bars = _arrivals(bar_deliveries, marks.get("bars"))
+    new_rates = _arrivals(rate_deliveries, marks.get("rates"))
     rates = latest_rates(rate_deliveries)
-    scope = repair_scope(
-        bar_deliveries, rates, arrivals("bars", bar_deliveries), arrivals("rates", rate_deliveries)
-    )
-    bars = partition_by(latest_bars(bar_deliveries).join(scope, "series_id"), "series_id")
-    fresh = curate_since(bars, rates, F.col("since"), bar_deliveries).select(*CURATED_COLUMNS)
-    changes = materialize(_changed_rows(fresh, lake.curated.read_or_empty()), "changes")
+    with materialized(repair_scope(bar_deliveries, rates, new_bars, new_rates), "scope") as scope:
+        found = _changes_within(scope, bar_deliveries, rates, lake.curated.read_or_empty())
+        changes = materialize(found, "changes")
     lake.curated.upsert(changes.drop("merge_action"), BAR_KEY)
     _record_progress(lake, bars=bar_deliveries, rates=rate_deliveries)
     return changes
@@ -78,6 +72,26 @@ def repair_scope(
     return touched.groupBy("series_id").agg(F.min("since").alias("since"))
 
 
+def _arrivals(deliveries: DataFrame, applied: Row | None) -> DataFrame:
+    if applied is None:
+        return deliveries
+    fetched_later = F.col("fetched_at") > F.timestamp_micros(F.lit(applied.fetched_micros))
+    return deliveries.where(fetched_later | (F.col("ingest_seq") > applied.ingest_seq))
+
+
+def _changes_within(
+    scope: DataFrame, deliveries: DataFrame, rates: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """Recompute the scope and compare it. A small scope cuts both inputs before any shuffle."""
+    since = F.col("since")
+    if scope.count() <= MAX_BROADCAST_SERIES:
+        deliveries = deliveries.join(F.broadcast(scope), "series_id", "left_semi")
+        stored = stored.join(F.broadcast(scope), "series_id").where(F.col("trade_date") >= since)
+    bars = partition_by(latest_bars(deliveries).join(scope, "series_id"), "series_id")
+    fresh = curate_since(bars, rates, since, deliveries).select(*CURATED_COLUMNS)
+    return _changed_rows(fresh, stored)
+
+
 def _changed_rows(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     old = stored.select(*BAR_KEY, F.struct(*stored.drop(*BAR_KEY).columns).alias("old"))
 

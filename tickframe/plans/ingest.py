@@ -1,6 +1,6 @@
 """Ingest: from landed fetches to the raw layer.
 
-Every job here judges all fetches and appends its findings to the quality log before it replaces
+Every job here checks all fetches and appends its findings to the quality log before it replaces
 any table. Rows that cannot be used go to quarantine, so nothing is dropped in silence.
 """
 
@@ -39,12 +39,12 @@ class Intake:
 
 @contextmanager
 def bar_intake(
-    judged: DataFrame, lake: Lake, days: int, instruments: DataFrame | None
+    checked: DataFrame, lake: Lake, days: int, instruments: DataFrame | None
 ) -> Iterator[Intake]:
     """The bars of each series' newest usable response; ``instruments`` gives their ``rate_id``."""
-    with cached(quotes.parse_bars(fetches.newest_usable(judged), days)) as parsed:
+    with cached(quotes.parse_bars(fetches.newest_usable(checked), days)) as parsed:
         rows = fetches.accepted(parsed)
-        found = _events(judged, parsed, as_events(BAR_AUDIT.null_values(rows)))
+        found = _events(checked, parsed, as_events(BAR_AUDIT.null_values(rows)))
         if instruments is None:
             rows = rows.withColumn("rate_id", F.lit(None).cast("string"))
         else:
@@ -55,20 +55,20 @@ def bar_intake(
 
 
 @contextmanager
-def page_intake(judged: DataFrame, lake: Lake) -> Iterator[Intake]:
+def page_intake(checked: DataFrame, lake: Lake) -> Iterator[Intake]:
     """The decisions on each rate's newest usable page."""
-    with cached(pages.parse_decisions(fetches.newest_usable(judged))) as parsed:
+    with cached(pages.parse_decisions(fetches.newest_usable(checked))) as parsed:
         rows = _in_date_order(fetches.accepted(parsed))
-        quarantine, found = lake.quarantine("rates"), _events(judged, parsed)
+        quarantine, found = lake.quarantine("rates"), _events(checked, parsed)
         yield Intake(rows, lake.raw_rates, fetches.rejected(parsed), quarantine, found)
 
 
 @contextmanager
-def file_intake(judged: DataFrame, lake: Lake) -> Iterator[Intake]:
+def file_intake(checked: DataFrame, lake: Lake) -> Iterator[Intake]:
     """The monthly rates in each rate's newest usable statistics file."""
-    with cached(statistics_files.parse_rates(fetches.newest_usable(judged))) as parsed:
+    with cached(statistics_files.parse_rates(fetches.newest_usable(checked))) as parsed:
         rows = _in_date_order(fetches.accepted(parsed))
-        found = _events(judged, parsed, as_events(RATE_AUDIT.null_values(rows)))
+        found = _events(checked, parsed, as_events(RATE_AUDIT.null_values(rows)))
         quarantine = lake.quarantine("monthly_rates")
         yield Intake(rows, lake.raw_monthly_rates, fetches.rejected(parsed), quarantine, found)
 
@@ -90,26 +90,26 @@ def ingest_quotes(
     instruments: DataFrame | None = None,
 ) -> None:
     """Overwrite the raw bar table from landed quote responses."""
-    with bar_intake(quotes.judge(responses), lake, days, instruments) as bars:
+    with bar_intake(quotes.check(responses), lake, days, instruments) as bars:
         store(lake, bars)
 
 
 def ingest_pages(rate_pages: DataFrame, lake: Lake) -> None:
     """Overwrite the raw rate table from landed decision pages."""
-    with page_intake(pages.judge(rate_pages), lake) as rates:
+    with page_intake(pages.check(rate_pages), lake) as rates:
         store(lake, rates)
 
 
 def ingest_files(files: DataFrame, lake: Lake) -> None:
     """Archive landed statistics files, then overwrite the raw monthly rate table from them."""
     archive_files(files, lake)
-    with file_intake(statistics_files.judge(files), lake) as rates:
+    with file_intake(statistics_files.check(files), lake) as rates:
         store(lake, rates)
 
 
 def quarantine_all_rate_rows(rate_pages: DataFrame, files: DataFrame, lake: Lake) -> Table:
     """Store the rejects of every usable page and file, not only the newest, and log the counts."""
-    usable_files = statistics_files.judge(files).where(fetches.is_usable())
+    usable_files = statistics_files.check(files).where(fetches.is_usable())
     parsed = [
         pages.parse_decisions(pages.describe(rate_pages)),
         statistics_files.parse_rates(usable_files),
@@ -137,8 +137,8 @@ def export_lookback(
     lake.raw_bars_csv.overwrite(null_non_finite(recent.join(instruments, "series_id", "left_semi")))
 
 
-def _events(judged: DataFrame, parsed: DataFrame, *more: DataFrame) -> DataFrame:
-    return union_all([fetches.verdict_events(judged), fetches.quarantine_events(parsed), *more])
+def _events(checked: DataFrame, parsed: DataFrame, *more: DataFrame) -> DataFrame:
+    return union_all([fetches.verdict_events(checked), fetches.quarantine_events(parsed), *more])
 
 
 def _in_date_order(rates: DataFrame) -> DataFrame:

@@ -34,10 +34,10 @@ def run_ingest(landing: Landing, lake: Lake, days: int = LOOKBACK_DAYS) -> DataF
     instruments = landing.instruments().select("series_id", "rate_id")
     responses, rate_pages = run_together(
         lake.spark,
-        lambda: materialize(fetches.newest(quotes.judge(landing.quote_responses())), "responses"),
-        lambda: materialize(fetches.newest(pages.judge(landing.rate_pages())), "pages"),
+        lambda: materialize(fetches.newest(quotes.check(landing.quote_responses())), "responses"),
+        lambda: materialize(fetches.newest(pages.check(landing.rate_pages())), "pages"),
     )
-    stages = materialize(_judge_stages(instruments, responses, rate_pages), "stages")
+    stages = materialize(_check_stages(instruments, responses, rate_pages), "stages")
     good_series = stages.where(F.col("bars_halt").isNull()).select("series_id")
     good_rates = stages.where(_rates_passed()).select("rate_id").distinct()
     good_responses = responses.join(good_series, "series_id", "left_semi")
@@ -65,7 +65,7 @@ def raise_if_halted(report: DataFrame) -> None:
         raise IngestHalted(f"{halted} instruments halted; see the quality log")
 
 
-def _judge_stages(instruments: DataFrame, responses: DataFrame, rate_pages: DataFrame) -> DataFrame:
+def _check_stages(instruments: DataFrame, responses: DataFrame, rate_pages: DataFrame) -> DataFrame:
     """Each instrument with ``bars_halt`` and ``rates_halt``, of which at most one is set."""
     never_fetched = events.finding(events.EMPTY_RESPONSE, "No fetch has landed")
 

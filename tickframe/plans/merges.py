@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.dates import LOOKBACK_DAYS
 from tickframe.operators.dedup import keep_last
-from tickframe.runtime import materialize
+from tickframe.runtime import cached, materialize
 from tickframe.schemas import BAR_KEY, QUOTE_COLUMNS, RATE_KEY
 from tickframe.sources import fetches, pages, quotes
 from tickframe.sources.lake import Lake
@@ -18,13 +18,13 @@ INSERTED, UPDATED, UNCHANGED = "INSERTED", "UPDATED", "UNCHANGED"
 
 def merge_quotes(responses: DataFrame, lake: Lake, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Merge each series' newest usable response; return the bar history with ``merge_action``."""
-    parsed = quotes.parse_bars(fetches.newest_usable(quotes.judge(responses)), days)
+    parsed = quotes.parse_bars(fetches.newest_usable(quotes.check(responses)), days)
     return _merge_newer(lake.bar_history, parsed, BAR_KEY, QUOTE_COLUMNS).drop("before")
 
 
 def merge_pages(rate_pages: DataFrame, lake: Lake) -> DataFrame:
     """Merge each rate's newest usable page; return the rate history beside its former values."""
-    parsed = pages.parse_decisions(fetches.newest_usable(pages.judge(rate_pages)))
+    parsed = pages.parse_decisions(fetches.newest_usable(pages.check(rate_pages)))
     merged = _merge_newer(lake.rate_history, parsed, RATE_KEY, ["cash_rate_target"])
     stored_rate = F.col("before.cash_rate_target").alias("stored_rate")
     return merged.select(*RATE_KEY, "cash_rate_target", stored_rate, "merge_action")
@@ -38,27 +38,29 @@ def _merge_newer(
     Returns the whole history afterwards, with ``merge_action`` and the values ``before``.
     """
     history.recover()
-    row = F.struct(*values)
-    candidates = fetches.accepted(parsed).select(*keys, *values, "fetched_at", "row_no")
-    stored = history.read_or_empty().select(
-        *keys, row.alias("before"), F.col("fetched_at").alias("stored_at")
-    )
-    is_new = F.col("stored_at").isNull()
-    action = F.when(is_new, INSERTED).when(row != F.col("before"), UPDATED).otherwise(UNCHANGED)
-    winners = materialize(
-        keep_last(candidates, keys, ["row_no"])
-        .join(stored, list(keys), "left")
-        .where(is_new | (F.col("fetched_at") >= F.col("stored_at")))
-        .withColumn("merge_action", action),
-        "merge",
-    )
+    rows = fetches.accepted(parsed).select(*keys, *values, "fetched_at", "row_no")
+    with cached(keep_last(rows, keys, ["row_no"])) as fetched:
+        stored = history.read_beside(fetched)
+        winners = materialize(_winners(fetched, stored, keys, values), "merge")
     history.upsert(winners.select(*history.schema.names), keys)
 
     untouched = F.col("merge_action").isNull()
-    outcomes = winners.select(*keys, "before", "merge_action")
     return (
         history.read()
-        .join(outcomes, list(keys), "left")
-        .withColumn("before", F.when(untouched, row).otherwise(F.col("before")))
+        .join(winners.select(*keys, "before", "merge_action"), list(keys), "left")
+        .withColumn("before", F.when(untouched, F.struct(*values)).otherwise(F.col("before")))
         .fillna(UNCHANGED, ["merge_action"])
     )
+
+
+def _winners(
+    fetched: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    row, is_new = F.struct(*values), F.col("stored_at").isNull()
+    rivals = stored.select(*keys, row.alias("before"), F.col("fetched_at").alias("stored_at"))
+    action = F.when(is_new, INSERTED).when(row != F.col("before"), UPDATED).otherwise(UNCHANGED)
+    return (
+        fetched.join(rivals, list(keys), "left")
+        .where(is_new | (F.col("fetched_at") >= F.col("stored_at")))
+        .withColumn("merge_action", action)
+    )

@@ -26,6 +26,7 @@ from tickframe.sources.csv_files import BAR_FILES, RATE_FILES, FileKind
 from tickframe.sources.lake import Lake
 from tickframe.sources.landing import Landing
 
+# Fixed defaults rather than the clock, so that a rerun gives the same result.
 DEFAULT_RUN_TIME = datetime.datetime(2025, 10, 25, tzinfo=datetime.UTC)
 DEFAULT_UPSERT_BASELINE = datetime.datetime(2025, 10, 1, tzinfo=datetime.UTC)
 DEFAULT_BACKFILL_BASELINE = datetime.datetime(2025, 1, 15, tzinfo=datetime.UTC)

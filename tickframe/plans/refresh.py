@@ -24,10 +24,10 @@ def run_refresh(landing: Landing, lake: Lake, days: int = LOOKBACK_DAYS) -> Data
     Both sources are parsed before either raw table is replaced, so a failure in one cannot leave
     new bars beside old rates.
     """
-    responses = quotes.judge(landing.quote_responses())
+    responses = quotes.check(landing.quote_responses())
     with (
         ingest.bar_intake(responses, lake, days, landing.instruments()) as bars,
-        ingest.page_intake(pages.judge(landing.rate_pages()), lake) as rates,
+        ingest.page_intake(pages.check(landing.rate_pages()), lake) as rates,
     ):
         ingest.store(lake, bars, rates)
     transform_raw_layer(lake)

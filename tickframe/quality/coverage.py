@@ -10,6 +10,7 @@ from tickframe.operators.asof import asof_join
 from tickframe.operators.frames import join_null_safe
 from tickframe.operators.instruments import with_listing
 from tickframe.operators.series import VIEW_DAYS, by_series, following, is_newest_bar, previous
+from tickframe.runtime import partition_by
 from tickframe.schemas import BAR_KEY
 
 DUE_MINUTES_AFTER_CLOSE = 60
@@ -143,7 +144,8 @@ def active_series(
     expiry = F.date_add(day, days + 1)
     still_counted = F.datediff(day, previous("trade_date")) <= days
     renewed_in_time = following("trade_date") < expiry
-    marked = with_listing(deliveries.groupBy(*BAR_KEY).count(), instruments, "exchange_id").select(
+    bars = partition_by(deliveries.groupBy(*BAR_KEY).count(), "series_id")
+    marked = with_listing(bars, instruments, "exchange_id").select(
         "exchange_id",
         "trade_date",
         rows,
@@ -172,11 +174,11 @@ def _numbered_sessions(calendar: DataFrame) -> DataFrame:
 
 
 def _sessions_to_come(calendar: DataFrame) -> DataFrame:
-    """A timeline per exchange of ``later_sessions`` and ``last_session``, from the dawn of time."""
-    dawn = F.lit("0001-01-01").cast("date")
+    """A timeline of ``later_sessions`` and ``last_session`` that also covers the days before."""
+    earliest = F.lit("0001-01-01").cast("date")
     days = calendar.select("exchange_id", "trade_date")
     newest_first = Window.partitionBy("exchange_id").orderBy(F.desc("trade_date"))
-    return days.union(calendar.select("exchange_id", dawn).distinct()).withColumns(
+    return days.union(calendar.select("exchange_id", earliest).distinct()).withColumns(
         {
             "later_sessions": F.count("*").over(newest_first) - 1,
             "last_session": F.max("trade_date").over(newest_first),

@@ -26,29 +26,29 @@ def failed_fetches(responses: DataFrame, rate_pages: DataFrame, files: DataFrame
     )
 
 
-def judged_fetches(responses: DataFrame, rate_pages: DataFrame, files: DataFrame) -> DataFrame:
+def checked_fetches(responses: DataFrame, rate_pages: DataFrame, files: DataFrame) -> DataFrame:
     """Every fetch of the three sources with its ``failure`` and ``defect``, without its body."""
     columns = (*FETCH_COLUMNS, "failure", "defect")
     return union_all(
         [
-            quotes.judge(responses).select(*columns, "missing_columns"),
-            pages.judge(rate_pages).select(*columns),
-            statistics_files.judge(files).select(*columns),
+            quotes.check(responses).select(*columns, "missing_columns"),
+            pages.check(rate_pages).select(*columns),
+            statistics_files.check(files).select(*columns),
         ]
     )
 
 
-def unsound_payloads(judged: DataFrame) -> DataFrame:
+def unsound_payloads(checked: DataFrame) -> DataFrame:
     """The fetches that worked but brought an empty, incomplete or unreadable body."""
-    return events.with_finding(judged, F.col("defect")).select(
+    return events.with_finding(checked, F.col("defect")).select(
         "source_kind", "fetch_id", "subject_id", "event_type", "missing_columns", "disposition"
     )
 
 
-def availability(judged: DataFrame) -> DataFrame:
+def availability(checked: DataFrame) -> DataFrame:
     """Per ticker, page and file: how often fetching halted, for how long, and if it still does."""
     good = F.col("good")
-    outcomes = materialize(judged.select(*FETCH_COLUMNS, is_usable().alias("good")), "outcomes")
+    outcomes = materialize(checked.select(*FETCH_COLUMNS, is_usable().alias("good")), "outcomes")
     # A stretch is a good fetch and the halts that follow it; stretch 0 has only halts.
     numbered = in_fetch_order(*_SUBJECT).with_running_sum(outcomes, "stretch", good.cast("int"))
     stretches = numbered.groupBy(*_SUBJECT, "stretch").agg(
@@ -69,8 +69,8 @@ def layout_changes(rate_pages: DataFrame, files: DataFrame) -> DataFrame:
     """The fetches whose column names differ from those of the same rate's fetch before."""
     later_titles = F.slice("titles", 2, F.array_size("titles"))
     file_names = F.concat(F.slice("headers", 1, 1), later_titles)
-    layouts = _layouts(pages.judge(rate_pages), F.col("headers")).unionByName(
-        _layouts(statistics_files.judge(files), file_names)
+    layouts = _layouts(pages.check(rate_pages), F.col("headers")).unionByName(
+        _layouts(statistics_files.check(files), file_names)
     )
     compared = in_fetch_order(*_SUBJECT).with_previous(layouts, "fetch_id", "names")
     return compared.where(F.col("names") != F.col("previous.names")).select(
@@ -84,6 +84,6 @@ def layout_changes(rate_pages: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(judged: DataFrame, names: Column) -> DataFrame:
+def _layouts(checked: DataFrame, names: Column) -> DataFrame:
     lower_case = F.transform(names, lambda name: F.lower(name)).alias("names")
-    return judged.where(F.col("headers").isNotNull()).select(*FETCH_COLUMNS, lower_case)
+    return checked.where(F.col("headers").isNotNull()).select(*FETCH_COLUMNS, lower_case)

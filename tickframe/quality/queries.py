@@ -9,6 +9,7 @@ from tickframe.operators.series import daily_closes
 from tickframe.quality import audits, bars, coverage, fetch_health, log_reports
 from tickframe.sources.landing import Landing
 
+# Fixed defaults rather than the clock, so that a rerun gives the same result.
 DEFAULT_AS_OF = datetime.date(2025, 10, 17)
 
 
@@ -19,12 +20,12 @@ def classify_fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """The successful fetches with an unsound body, and whether that halts the run."""
-    return fetch_health.unsound_payloads(fetch_health.judged_fetches(*_fetch_tables(spark, folder)))
+    return fetch_health.unsound_payloads(_checked_fetches(spark, folder))
 
 
 def source_availability(spark: SparkSession, folder: str) -> DataFrame:
     """How reliably each ticker, page and file is fetched, and which ones need a rerun."""
-    return fetch_health.availability(fetch_health.judged_fetches(*_fetch_tables(spark, folder)))
+    return fetch_health.availability(_checked_fetches(spark, folder))
 
 
 def source_layout_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,3 +126,7 @@ def approx_noisiest_subjects(spark: SparkSession, folder: str) -> DataFrame:
 def _fetch_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     landing = Landing(spark, folder)
     return landing.quote_responses(), landing.rate_pages(), landing.rate_files()
+
+
+def _checked_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    return fetch_health.checked_fetches(*_fetch_tables(spark, folder))

@@ -4,7 +4,7 @@ Each of the three source modules offers the same two steps:
 
 * ``describe`` adds the columns that identify a fetch, and ``failure``: the finding if the request
   itself failed. It never reads the body.
-* ``judge`` also adds ``defect``: the finding if the request worked but its body is unsound.
+* ``check`` also adds ``defect``: the finding if the request worked but its body is unsound.
 """
 
 from dataclasses import dataclass
@@ -62,12 +62,12 @@ def if_fetched(value: Column) -> Column:
 
 
 def verdict() -> Column:
-    """The one finding about a judged fetch; null if it is sound."""
+    """The one finding about a checked fetch; null if it is sound."""
     return F.coalesce("failure", "defect")
 
 
 def is_usable() -> Column:
-    """Whether a judged fetch may be ingested: nothing about it halts the run."""
+    """Whether a checked fetch may be ingested: nothing about it halts the run."""
     return ~verdict()["disposition"].eqNullSafe(events.HALTED)
 
 
@@ -76,14 +76,14 @@ def newest(fetches: DataFrame) -> DataFrame:
     return keep_last(fetches, ["subject_id"], ["fetched_at", "fetch_id"])
 
 
-def newest_usable(judged: DataFrame) -> DataFrame:
+def newest_usable(checked: DataFrame) -> DataFrame:
     """Each subject's newest fetch among those that may be ingested."""
-    return newest(judged.where(is_usable()))
+    return newest(checked.where(is_usable()))
 
 
-def verdict_events(judged: DataFrame) -> DataFrame:
+def verdict_events(checked: DataFrame) -> DataFrame:
     """One quality event per fetch that failed or is unsound, at the time of the fetch."""
-    return events.as_events(events.with_finding(judged, verdict()), at=F.col("fetched_at"))
+    return events.as_events(events.with_finding(checked, verdict()), at=F.col("fetched_at"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

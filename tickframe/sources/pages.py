@@ -31,7 +31,7 @@ def describe(pages: DataFrame) -> DataFrame:
     return KIND.describe(pages, http_failure(events.SCRAPE_ERROR))
 
 
-def judge(pages: DataFrame) -> DataFrame:
+def check(pages: DataFrame) -> DataFrame:
     """Add the first table's ``headers``, and ``defect`` for a blank page or one without rows."""
     blank = finding(events.PARSE_ERROR, "The page is blank")
     no_rows = finding(events.EMPTY_RESPONSE, "The page has no table with rows")
@@ -56,9 +56,9 @@ def choose_columns(headers: Column) -> Column:
     )
 
 
-def chosen_columns(judged: DataFrame) -> DataFrame:
+def chosen_columns(checked: DataFrame) -> DataFrame:
     """For each page with rows, the columns taken as date and rate, and whether by guess."""
-    chosen = judged.where(F.col("headers").isNotNull()).withColumn(
+    chosen = checked.where(F.col("headers").isNotNull()).withColumn(
         "chosen", choose_columns(F.col("headers"))
     )
     return chosen.select(

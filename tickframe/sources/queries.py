@@ -16,11 +16,11 @@ def html_first_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def discover_rate_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns of each page are read as date and rate, so that guesses can be checked."""
-    return pages.chosen_columns(pages.judge(Landing(spark, folder).rate_pages()))
+    return pages.chosen_columns(pages.check(Landing(spark, folder).rate_pages()))
 
 
 def wide_file_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every measure in each rate's newest readable statistics file, as one long table."""
-    judged = statistics_files.judge(Landing(spark, folder).rate_files())
-    newest = fetches.newest(judged.where(statistics_files.is_readable()))
+    checked = statistics_files.check(Landing(spark, folder).rate_files())
+    newest = fetches.newest(checked.where(statistics_files.is_readable()))
     return statistics_files.parse_observations(newest)

@@ -20,7 +20,7 @@ def describe(responses: DataFrame) -> DataFrame:
     return KIND.describe(responses, F.when(error.isNotNull(), finding(events.API_ERROR, error)))
 
 
-def judge(responses: DataFrame) -> DataFrame:
+def check(responses: DataFrame) -> DataFrame:
     """Add ``defect`` for an answer without rows or without a required column.
 
     ``missing_columns`` lists the absent names, sorted. Case matters and extra columns pass.
@@ -41,7 +41,7 @@ def judge(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_bars(judged: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+def parse_bars(checked: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """One row per quote in the lookback window before its fetch, and per quote without a date.
 
     The latter have a ``reason``. ``row_no`` keeps the order in which the feed sent them; missing
@@ -51,7 +51,7 @@ def parse_bars(judged: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
         position_of(F.col("headers.field_name"), name).alias(column)
         for column, name in QUOTE_FIELD_NAMES.items()
     ]
-    quotes = judged.withColumn("positions", F.struct(*positions)).select(
+    quotes = checked.withColumn("positions", F.struct(*positions)).select(
         *FETCH_COLUMNS, "positions", F.posexplode("quotes").alias("at", "quote")
     )
 

@@ -34,7 +34,7 @@ def describe(files: DataFrame) -> DataFrame:
     return KIND.describe(files, http_failure(events.HTTP_ERROR))
 
 
-def judge(files: DataFrame, measure: str = RATE_MEASURE) -> DataFrame:
+def check(files: DataFrame, measure: str = RATE_MEASURE) -> DataFrame:
     """Add ``headers``, ``titles``, ``units``, ``body``, ``rate_position`` and ``defect``.
 
     ``measure`` is the title or the code of the rate column. A file without the layout marker
@@ -57,14 +57,14 @@ def judge(files: DataFrame, measure: str = RATE_MEASURE) -> DataFrame:
 
 
 def is_readable() -> Column:
-    """Whether a judged file is text with a header, whatever its columns."""
+    """Whether a checked file is text with a header, whatever its columns."""
     return F.col("headers").isNotNull()
 
 
-def parse_rates(judged: DataFrame) -> DataFrame:
+def parse_rates(checked: DataFrame) -> DataFrame:
     """One row per line with its date and rate. Undated lines have a ``reason``; null rates stay."""
     rate_text = empty_to_null(F.try_element_at("fields", "rate_position"))
-    return _data_lines(judged, "rate_position").select(
+    return _data_lines(checked, "rate_position").select(
         *FETCH_COLUMNS,
         "rate_id",
         "file_id",
@@ -78,7 +78,7 @@ def parse_rates(judged: DataFrame) -> DataFrame:
     )
 
 
-def parse_observations(judged: DataFrame) -> DataFrame:
+def parse_observations(checked: DataFrame) -> DataFrame:
     """One row per number on a dated line, with its measure's code, title and units."""
     column_no = F.col("offset") + 1
 
@@ -86,7 +86,7 @@ def parse_observations(judged: DataFrame) -> DataFrame:
         return empty_to_null(F.try_element_at(labels, column_no))
 
     observations = (
-        _data_lines(judged, "headers", "titles", "units")
+        _data_lines(checked, "headers", "titles", "units")
         .where(F.col("line_date").isNotNull())
         .select("*", F.posexplode("fields").alias("offset", "field"))
         .where(column_no.between(2, F.array_size("headers")))
@@ -121,11 +121,11 @@ def _with_sections(described: DataFrame) -> DataFrame:
     return sections.withColumn("body", line(HEADER_LINE + 1)).drop("payload", "parts")
 
 
-def _data_lines(judged: DataFrame, *file_columns: str) -> DataFrame:
+def _data_lines(checked: DataFrame, *file_columns: str) -> DataFrame:
     """The lines after the header that are not blank: ``line_no``, ``fields`` and ``line_date``."""
     numbered = F.posexplode(split_lines(F.col("body"))).alias("body_offset", "line")
     lines = (
-        judged.select(*FETCH_COLUMNS, "rate_id", "file_id", *file_columns, numbered)
+        checked.select(*FETCH_COLUMNS, "rate_id", "file_id", *file_columns, numbered)
         .where(~is_blank(F.col("line")))
         .withColumn("line_no", F.col("body_offset") + HEADER_LINE + 1)
         .withColumn("fields", split_fields(F.col("line")))

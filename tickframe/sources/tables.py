@@ -77,14 +77,25 @@ class Table:
         no_rows = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
         return no_rows.select("row.*").limit(0)
 
+    def read_beside(self, changes: DataFrame) -> DataFrame:
+        """The rows of the partitions in which ``changes`` fall. Only their names are collected."""
+        if not (self.partitions and self.exists()):
+            return self.read_or_empty()
+        name = F.to_json(F.struct(*self.partitions))
+        touched = self._with_partition_columns(changes).select(*self.partitions).distinct()
+        names = [row[0] for row in touched.select(name).collect()]
+        return self._scan().where(name.isin(names)).selectExpr(*self.schema.names)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``."""
+        self.recover()
         conformed = self._conform(rows)
         # Cut as finely as months, a table would otherwise get a file per task in every month.
         self._save(self._cluster(conformed) if len(self.partitions) > 1 else conformed, "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall; all other files stay untouched."""
+        self.recover()
         self._save(self._conform(rows), "dynamic")
 
     def append(self, rows: DataFrame) -> None:
@@ -106,7 +117,7 @@ class Table:
         applied twice. ``changes`` is read more than once; cache it if it is costly.
         """
         self.recover()
-        self.replace_partitions(combine(self._rows_beside(changes), changes), batch_id)
+        self.replace_partitions(combine(self.read_beside(changes), changes), batch_id)
 
     def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Overwrite the partitions in which ``rows`` fall, with rows computed from this table.
@@ -146,19 +157,10 @@ class Table:
         return [name for name in self.partitions if name not in self.schema.names]
 
     def _publish(self, staged: str) -> None:
-        self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(staged))
+        self._save(self._conform(self.spark.read.schema(self.schema).parquet(staged)), "dynamic")
         paths.touch(self.spark, f"{staged.rpartition('.')[0]}.applied")
         paths.rename(self.spark, f"{staged}/_PENDING", f"{staged}/_PUBLISHED")
 
-    def _rows_beside(self, changes: DataFrame) -> DataFrame:
-        """The rows of the partitions in which ``changes`` fall. Only their names are collected."""
-        if not (self.partitions and self.exists()):
-            return self.read_or_empty()
-        name = F.to_json(F.struct(*self.partitions))
-        touched = self._with_partition_columns(changes).select(*self.partitions).distinct()
-        names = [row[0] for row in touched.select(name).collect()]
-        return self._scan().where(name.isin(names)).selectExpr(*self.schema.names)
-
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partitions.items()})
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickframe.operators.frames import union_all
 from tickframe.operators.sequences import in_arrival_order
-from tickframe.runtime import materialized
+from tickframe.runtime import materialized, partition_by
 from tickframe.schemas import BAR_KEY
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
@@ -51,7 +51,7 @@ def _late_rows_and_newer_days(batch: DataFrame, arrivals: DataFrame, from_seq: i
     later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     first_seq, last_seq, overtaken = F.col("first_seq"), F.col("last_seq"), F.col("overtaken_at")
     days = (
-        arrivals.repartition("series_id")
+        partition_by(arrivals, "series_id")
         .groupBy(*BAR_KEY)
         .agg(F.min(first_seq).alias("first_seq"), F.max(last_seq).alias("last_seq"))
         .withColumn("overtaken_at", F.min(first_seq).over(later_days))

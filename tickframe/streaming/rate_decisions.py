@@ -36,7 +36,7 @@ def follow_decisions(rate_pages: DataFrame, lake: Lake) -> DataStreamWriter:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(pages.parse_decisions(pages.describe(spread(batch)))) as parsed:
-            verdicts = fetches.verdict_events(pages.judge(batch))
+            verdicts = fetches.verdict_events(pages.check(batch))
             found = verdicts.unionByName(fetches.quarantine_events(parsed))
             listings = _listings(fetches.accepted(parsed))
             run_together(
