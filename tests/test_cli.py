@@ -1,8 +1,10 @@
 """The command line, from arguments to stored tables."""
 
+from pathlib import Path
+
 from tests.support.builders import bar, day, frame
 from tests.support.compare import assert_matches_sql, assert_rows
-from tickframe import cli, schemas
+from tickframe import catalog, cli, schemas
 from tickframe.plans.duckdb_sql import CURATE_DAILY
 from tickframe.sources.landing import Landing
 from tickframe.streaming.bars import bar_table
@@ -49,3 +51,8 @@ def test_it_follows_a_landed_table_that_grows(spark, lake, tmp_path):
 
 def test_every_streaming_job_can_be_wired_to_a_landing_folder(spark, lake, awkward):
     assert all(job(Landing(spark, awkward), lake) for job in JOBS.values())
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.all_queries() if f"| `{name}` |" not in readme] == []

@@ -43,6 +43,21 @@ SELECT series_id, count(*) AS bar_count, count(*) FILTER (status = 'AMBER') AS a
     max(100 * (peak - price) / peak) AS max_drawdown_pct
 FROM recent GROUP BY series_id"""
 
+SECTOR_SUMMARY_90D = f"""
+SELECT exchange_id, sector, count(*) AS series_count,
+    count(*) FILTER (change_pct > 0) AS rising_count,
+    count(*) FILTER (change_pct < 0) AS falling_count,
+    sum(amber_days) / sum(bar_count) AS amber_share, sum(red_days) / sum(bar_count) AS red_share
+FROM ({VIEW_SUMMARY_90D}) LEFT JOIN instruments USING (series_id) GROUP BY ALL"""
+
+VOLUME_SURGES = f"""
+WITH {METRICS}
+SELECT series_id, a.trade_date, a.volume, sum(b.volume)::DOUBLE / count(*) AS usual_volume,
+    a.volume / usual_volume AS factor, a.log_return
+FROM returns a JOIN returns b USING (series_id)
+WHERE b.bar_no BETWEEN a.bar_no - 20 AND a.bar_no - 1 AND b.volume > 0
+GROUP BY series_id, a.trade_date, a.volume, a.log_return HAVING count(*) >= 10 AND factor >= 3"""
+
 TREND_DIRECTION = f"""
 WITH {METRICS} SELECT series_id, trade_date, close_price, rolling_avg_20d, direction FROM metrics"""
 

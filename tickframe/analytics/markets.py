@@ -1,10 +1,11 @@
-"""Many series at once: breadth, composite indices, percentiles and co-movement with an index."""
+"""Many series at once: breadth, sectors, composite indices, percentiles and beta."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.analytics.trends import recent_summary
 from tickframe.functions.signals import AMBER, GREEN, NO_DATA, RED, volatility_status
 from tickframe.operators.frames import join_null_safe
 from tickframe.operators.instruments import with_listing
@@ -50,6 +51,22 @@ def breadth(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return join_null_safe(counts, medians, _EXCHANGE_DAY, "left")
 
 
+def sector_summary(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The series' 90-day summaries added up per exchange and sector, to show where stress sits."""
+    change, days = F.col("change_pct"), F.sum("bar_count")
+    return (
+        with_listing(recent_summary(bars), instruments, "exchange_id", "sector")
+        .groupBy("exchange_id", "sector")
+        .agg(
+            F.count("*").alias("series_count"),
+            F.count_if(change > 0).alias("rising_count"),
+            F.count_if(change < 0).alias("falling_count"),
+            (F.sum("amber_days") / days).alias("amber_share"),
+            (F.sum("red_days") / days).alias("red_share"),
+        )
+    )
+
+
 def composite_index(bars: DataFrame, instruments: DataFrame, kind: str = "share") -> DataFrame:
     """An equal-weighted index of each exchange's instruments of one kind, with its own status."""
     is_member = (F.col("instrument_kind") == kind) & F.col("exchange_id").isNotNull()

@@ -23,6 +23,17 @@ def view_summary_90d(spark: SparkSession, folder: str) -> DataFrame:
     return trends.recent_summary(_closes(spark, folder))
 
 
+def sector_summary_90d(spark: SparkSession, folder: str) -> DataFrame:
+    """The last 90 days per exchange and sector: risers, fallers and the share of stressed days."""
+    return markets.sector_summary(_closes(spark, folder), Landing(spark, folder).instruments())
+
+
+def volume_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a series traded three times its usual volume, which strains settlement."""
+    bars = latest_bars(Landing(spark, folder).bars_raw().drop("rate_id"))
+    return trends.volume_surges(partition_by(bars, "series_id"))
+
+
 def trend_direction(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each series is above or below its 20-day average, day by day."""
     return trends.directions(_closes(spark, folder))

@@ -1,4 +1,4 @@
-"""Where prices are heading. Every function takes one bar per series and day."""
+"""Where prices and trading are heading. Every function takes one bar per series and day."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,17 +8,22 @@ from tickframe.functions.numbers import relative_change
 from tickframe.functions.signals import AMBER, RED, trend
 from tickframe.operators.runs import with_run_number
 from tickframe.operators.series import (
+    MEAN_BARS,
     VIEW_DAYS,
     by_series,
     first_known,
     last_days,
     last_known,
     so_far,
+    with_returns,
     with_rolling_mean,
     with_status,
 )
 from tickframe.schemas import BAR_KEY
 
+SURGE_FROM_FACTOR = 3
+SURGE_MIN_VOLUMES = 10
+
 
 def directions(bars: DataFrame) -> DataFrame:
     """Whether each close lies above, below or on its 20-bar mean."""
@@ -53,6 +58,21 @@ def crossovers(bars: DataFrame) -> DataFrame:
     ).where(F.col("prior_trend_start").isNotNull())
 
 
+def volume_surges(bars: DataFrame, from_factor: float = SURGE_FROM_FACTOR) -> DataFrame:
+    """The days on which volume was at least ``from_factor`` times its mean of the 20 bars before.
+
+    Only positive volumes count, and it takes ten of them to say what is usual.
+    """
+    traded, usual = F.when(F.col("volume") > 0, F.col("volume")), F.col("usual_volume")
+    before = by_series().rowsBetween(-MEAN_BARS, -1)
+    mean = F.when(F.count(traded).over(before) >= SURGE_MIN_VOLUMES, F.avg(traded).over(before))
+    return (
+        with_returns(bars.withColumn("usual_volume", mean))
+        .select(*BAR_KEY, "volume", usual, (traded / usual).alias("factor"), "log_return")
+        .where(F.col("factor") >= from_factor)
+    )
+
+
 def monthly(bars: DataFrame) -> DataFrame:
     """Bars by calendar month, the grain of the rate series, with the return on the month before."""
     months = bars.groupBy("series_id", F.last_day("trade_date").alias("month_end")).agg(
