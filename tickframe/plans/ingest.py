@@ -20,7 +20,7 @@ from tickframe.operators.frames import union_all
 from tickframe.operators.instruments import with_listing
 from tickframe.plans.archive import archive_files
 from tickframe.quality.audits import BAR_AUDIT, RATE_AUDIT
-from tickframe.runtime import cached, run_together
+from tickframe.runtime import cached, materialized, run_together
 from tickframe.sources import fetches, pages, quotes, statistics_files
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
@@ -28,7 +28,7 @@ from tickframe.sources.tables import Table
 
 @dataclass(frozen=True)
 class Intake:
-    """What one source contributes to a run, and where it goes. Nothing is written yet."""
+    """What one source adds to a run, and where it goes: parsed, but not yet in the lake."""
 
     rows: DataFrame
     table: Table
@@ -42,7 +42,7 @@ def bar_intake(
     checked: DataFrame, lake: Lake, days: int, instruments: DataFrame | None
 ) -> Iterator[Intake]:
     """The bars of each series' newest usable response; ``instruments`` gives their ``rate_id``."""
-    with cached(quotes.parse_bars(fetches.newest_usable(checked), days)) as parsed:
+    with materialized(quotes.parse_bars(fetches.newest_usable(checked), days), "bars") as parsed:
         rows = fetches.accepted(parsed)
         found = _events(checked, parsed, as_events(BAR_AUDIT.null_values(rows)))
         if instruments is None:
@@ -57,7 +57,7 @@ def bar_intake(
 @contextmanager
 def page_intake(checked: DataFrame, lake: Lake) -> Iterator[Intake]:
     """The decisions on each rate's newest usable page."""
-    with cached(pages.parse_decisions(fetches.newest_usable(checked))) as parsed:
+    with materialized(pages.parse_decisions(fetches.newest_usable(checked)), "rates") as parsed:
         rows = _in_date_order(fetches.accepted(parsed))
         quarantine, found = lake.quarantine("rates"), _events(checked, parsed)
         yield Intake(rows, lake.raw_rates, fetches.rejected(parsed), quarantine, found)
@@ -66,7 +66,8 @@ def page_intake(checked: DataFrame, lake: Lake) -> Iterator[Intake]:
 @contextmanager
 def file_intake(checked: DataFrame, lake: Lake) -> Iterator[Intake]:
     """The monthly rates in each rate's newest usable statistics file."""
-    with cached(statistics_files.parse_rates(fetches.newest_usable(checked))) as parsed:
+    lines = statistics_files.parse_rates(fetches.newest_usable(checked))
+    with materialized(lines, "monthly-rates") as parsed:
         rows = _in_date_order(fetches.accepted(parsed))
         found = _events(checked, parsed, as_events(RATE_AUDIT.null_values(rows)))
         quarantine = lake.quarantine("monthly_rates")
@@ -74,7 +75,7 @@ def file_intake(checked: DataFrame, lake: Lake) -> Iterator[Intake]:
 
 
 def store(lake: Lake, *intakes: Intake) -> None:
-    """Log the findings of all ``intakes``, which parses everything; then replace their tables."""
+    """Log the findings of all ``intakes``, and only then replace their tables."""
     lake.quality_log.append(union_all(intake.events for intake in intakes))
     run_together(
         lake.spark,
@@ -142,5 +143,4 @@ def _events(checked: DataFrame, parsed: DataFrame, *more: DataFrame) -> DataFram
 
 
 def _in_date_order(rates: DataFrame) -> DataFrame:
-    # A rate's rows all come from one fetch, so they already share a partition.
-    return rates.sortWithinPartitions("rate_id", "effective_date", "row_no")
+    return rates.repartition("rate_id").sortWithinPartitions("rate_id", "effective_date", "row_no")

@@ -59,7 +59,10 @@ def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in the cache for the actions inside the block."""
+    """Keep ``frame`` in the cache for the actions inside the block.
+
+    After a shuffle prefer ``materialized``, since the cache stops small partitions from merging.
+    """
     frame.persist()
     try:
         yield frame

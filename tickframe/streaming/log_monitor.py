@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickframe.events import is_halt
 from tickframe.functions.dates import time_slot
 from tickframe.operators.frames import join_null_safe, union_all
-from tickframe.runtime import cached
+from tickframe.runtime import cached, materialized
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table, by_month, by_year, utc_day
 from tickframe.streaming.runner import on_each_batch
@@ -36,6 +36,7 @@ def follow_event_counts(
     """Count events in sliding windows and upsert those that changed.
 
     The counts live in Spark's state store: one entry per window and source, whatever the volume.
+    Spark opens a store per shuffle partition, so give this job few of them on its first start.
     """
     counts = (
         log.groupBy(F.window("timestamp_utc", length, step), "source_name")
@@ -71,7 +72,8 @@ def follow_incidents(
 
     def apply(halts: DataFrame, batch_id: int) -> None:
         table.recover()
-        with cached(_incident_changes(table.read_or_empty(), halts, gap)) as changes:
+        found = _incident_changes(table.read_or_empty(), halts, gap)
+        with materialized(found, "incidents") as changes:
             table.upsert(changes, _INCIDENT_KEY, batch_id)
 
     return on_each_batch(log.where(is_halt()).drop("detail"), lake, "incidents", apply)
