@@ -61,6 +61,13 @@ def test_filters_reach_the_scan_and_failures_need_no_bodies(spark, awkward, plan
     assert not re.search("html:|payload:|quotes:", failures)
 
 
+def test_a_merge_scans_only_the_partitions_that_it_touches(spark, lake, plan_of):
+    rates = frame(spark, schemas.RATES_RAW, [decision(n, day(n), 4.0) for n in (0, 400, 800)])
+    lake.rate_history.overwrite(rates)
+    stored = lake.rate_history.read_partitions_of(rates.where("ingest_seq = 400"))
+    assert re.search(r"PartitionFilters: \[[^\]]*2025", plan_of(stored))
+
+
 def test_each_page_is_parsed_once(spark, awkward, plan_of):
     assert plan_of(QUERIES["audit_payloads"](spark, awkward)).count("ArrowEvalPython") == 1
 

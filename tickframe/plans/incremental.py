@@ -8,7 +8,7 @@ from tickframe.operators.dedup import latest_bars, latest_rates
 from tickframe.operators.frames import join_null_safe, union_all
 from tickframe.plans.curate import curate, curate_since
 from tickframe.plans.merges import INSERTED, UPDATED
-from tickframe.runtime import materialize, materialized, partition_by
+from tickframe.runtime import materialize, partition_by, temp_table
 from tickframe.schemas import BAR_KEY, CURATED_COLUMNS, METRIC_COLUMNS, PRICE_COLUMNS
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
@@ -35,7 +35,7 @@ def update_curated(bar_deliveries: DataFrame, rate_deliveries: DataFrame, lake:
     new_bars = _arrivals(bar_deliveries, marks.get("bars"))
     new_rates = _arrivals(rate_deliveries, marks.get("rates"))
     rates = latest_rates(rate_deliveries)
-    with materialized(repair_scope(bar_deliveries, rates, new_bars, new_rates), "scope") as scope:
+    with temp_table(repair_scope(bar_deliveries, rates, new_bars, new_rates), "scope") as scope:
         found = _changes_within(scope, bar_deliveries, rates, lake.curated.read_or_empty())
         changes = materialize(found, "changes")
     lake.curated.upsert(changes.drop("merge_action"), BAR_KEY)

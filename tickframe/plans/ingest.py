@@ -20,7 +20,7 @@ from tickframe.operators.frames import union_all
 from tickframe.operators.instruments import with_listing
 from tickframe.plans.archive import archive_files
 from tickframe.quality.audits import BAR_AUDIT, RATE_AUDIT
-from tickframe.runtime import cached, materialized, run_together
+from tickframe.runtime import cached, run_together, temp_table
 from tickframe.sources import fetches, pages, quotes, statistics_files
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
@@ -42,7 +42,7 @@ def bar_intake(
     checked: DataFrame, lake: Lake, days: int, instruments: DataFrame | None
 ) -> Iterator[Intake]:
     """The bars of each series' newest usable response; ``instruments`` gives their ``rate_id``."""
-    with materialized(quotes.parse_bars(fetches.newest_usable(checked), days), "bars") as parsed:
+    with temp_table(quotes.parse_bars(fetches.newest_usable(checked), days), "bars") as parsed:
         rows = fetches.accepted(parsed)
         found = _events(checked, parsed, as_events(BAR_AUDIT.null_values(rows)))
         if instruments is None:
@@ -57,7 +57,7 @@ def bar_intake(
 @contextmanager
 def page_intake(checked: DataFrame, lake: Lake) -> Iterator[Intake]:
     """The decisions on each rate's newest usable page."""
-    with materialized(pages.parse_decisions(fetches.newest_usable(checked)), "rates") as parsed:
+    with temp_table(pages.parse_decisions(fetches.newest_usable(checked)), "rates") as parsed:
         rows = _in_date_order(fetches.accepted(parsed))
         quarantine, found = lake.quarantine("rates"), _events(checked, parsed)
         yield Intake(rows, lake.raw_rates, fetches.rejected(parsed), quarantine, found)
@@ -67,7 +67,7 @@ def page_intake(checked: DataFrame, lake: Lake) -> Iterator[Intake]:
 def file_intake(checked: DataFrame, lake: Lake) -> Iterator[Intake]:
     """The monthly rates in each rate's newest usable statistics file."""
     lines = statistics_files.parse_rates(fetches.newest_usable(checked))
-    with materialized(lines, "monthly-rates") as parsed:
+    with temp_table(lines, "monthly-rates") as parsed:
         rows = _in_date_order(fetches.accepted(parsed))
         found = _events(checked, parsed, as_events(RATE_AUDIT.null_values(rows)))
         quarantine = lake.quarantine("monthly_rates")

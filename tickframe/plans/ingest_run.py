@@ -13,7 +13,7 @@ from tickframe import events
 from tickframe.functions.dates import LOOKBACK_DAYS
 from tickframe.operators.frames import join_null_safe, union_all
 from tickframe.plans.ingest import Intake, bar_intake, page_intake
-from tickframe.runtime import materialize, run_together
+from tickframe.runtime import materialize, run_together, temp_table
 from tickframe.sources import fetches, pages, quotes
 from tickframe.sources.lake import Lake
 from tickframe.sources.landing import Landing
@@ -32,29 +32,12 @@ def run_ingest(landing: Landing, lake: Lake, days: int = LOOKBACK_DAYS) -> DataF
     Halts are in the quality log by the time the report is returned. A rerun is always safe.
     """
     instruments = landing.instruments().select("series_id", "rate_id")
-    responses, rate_pages = run_together(
-        lake.spark,
-        lambda: materialize(fetches.newest(quotes.check(landing.quote_responses())), "responses"),
-        lambda: materialize(fetches.newest(pages.check(landing.rate_pages())), "pages"),
-    )
-    stages = materialize(_check_stages(instruments, responses, rate_pages), "stages")
-    good_series = stages.where(F.col("bars_halt").isNull()).select("series_id")
-    good_rates = stages.where(_rates_passed()).select("rate_id").distinct()
-    good_responses = responses.join(good_series, "series_id", "left_semi")
-    good_pages = rate_pages.join(good_rates, "rate_id", "left_semi")
-
     with (
-        bar_intake(good_responses, lake, days, instruments) as bars,
-        page_intake(good_pages, lake) as rates,
+        temp_table(fetches.newest(quotes.check(landing.quote_responses())), "quotes") as responses,
+        temp_table(fetches.newest(pages.check(landing.rate_pages())), "pages") as rate_pages,
     ):
-        lake.quality_log.append(union_all([_halt_events(stages), bars.events, rates.events]))
-        run_together(
-            lake.spark,
-            partial(_replace_subjects, bars, good_series),
-            partial(_replace_subjects, rates, good_rates),
-            partial(bars.quarantine.overwrite, bars.rejects),
-            partial(rates.quarantine.overwrite, rates.rejects),
-        )
+        stages = materialize(_check_stages(instruments, responses, rate_pages), "stages")
+        _store_passed(stages, responses, rate_pages, lake, days)
     return _report(stages, lake)
 
 
@@ -81,6 +64,26 @@ def _check_stages(instruments: DataFrame, responses: DataFrame, rate_pages: Data
     )
 
 
+def _store_passed(
+    stages: DataFrame, responses: DataFrame, rate_pages: DataFrame, lake: Lake, days: int
+) -> None:
+    """Log all findings, then replace the raw rows of the series and rates that passed."""
+    series = stages.where(F.col("bars_halt").isNull()).select("series_id")
+    rate_ids = stages.where(_rates_passed()).select("rate_id").distinct()
+    with (
+        bar_intake(responses.join(series, "series_id", "left_semi"), lake, days, stages) as bars,
+        page_intake(rate_pages.join(rate_ids, "rate_id", "left_semi"), lake) as rates,
+    ):
+        lake.quality_log.append(union_all([_halt_events(stages), bars.events, rates.events]))
+        run_together(
+            lake.spark,
+            partial(_replace_subjects, bars, series),
+            partial(_replace_subjects, rates, rate_ids),
+            partial(bars.quarantine.overwrite, bars.rejects),
+            partial(rates.quarantine.overwrite, rates.rejects),
+        )
+
+
 def _rates_ran() -> Column:
     return F.col("bars_halt").isNull() & F.col("rate_id").isNotNull()
 

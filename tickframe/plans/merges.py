@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.dates import LOOKBACK_DAYS
 from tickframe.operators.dedup import keep_last
-from tickframe.runtime import materialize, materialized
+from tickframe.runtime import materialize, temp_table
 from tickframe.schemas import BAR_KEY, QUOTE_COLUMNS, RATE_KEY
 from tickframe.sources import fetches, pages, quotes
 from tickframe.sources.lake import Lake
@@ -39,8 +39,8 @@ def _merge_newer(
     """
     history.recover()
     rows = fetches.accepted(parsed).select(*keys, *values, "fetched_at", "row_no")
-    with materialized(keep_last(rows, keys, ["row_no"]), "fetched") as fetched:
-        stored = history.read_beside(fetched)
+    with temp_table(keep_last(rows, keys, ["row_no"]), "fetched") as fetched:
+        stored = history.read_partitions_of(fetched)
         winners = materialize(_winners(fetched, stored, keys, values), "merge")
     history.upsert(winners.select(*history.schema.names), keys)
 

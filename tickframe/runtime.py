@@ -47,7 +47,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+def temp_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for a table that is needed only inside the block and removed after."""
     spark = frame.sparkSession
     folder = NewFolder(spark, shared_folder(spark), label)
@@ -61,7 +61,7 @@ def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in the cache for the actions inside the block.
 
-    After a shuffle prefer ``materialized``, since the cache stops small partitions from merging.
+    After a shuffle prefer ``temp_table``, since the cache stops small partitions from merging.
     """
     frame.persist()
     try:

@@ -77,7 +77,7 @@ class Table:
         no_rows = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
         return no_rows.select("row.*").limit(0)
 
-    def read_beside(self, changes: DataFrame) -> DataFrame:
+    def read_partitions_of(self, changes: DataFrame) -> DataFrame:
         """The rows of the partitions in which ``changes`` fall. Only their names are collected."""
         if not (self.partitions and self.exists()):
             return self.read_or_empty()
@@ -117,9 +117,9 @@ class Table:
         applied twice. ``changes`` is read more than once; cache it if it is costly.
         """
         self.recover()
-        self.replace_partitions(combine(self.read_beside(changes), changes), batch_id)
+        self.rewrite_partitions(combine(self.read_partitions_of(changes), changes), batch_id)
 
-    def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def rewrite_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Overwrite the partitions in which ``rows`` fall, with rows computed from this table.
 
         They are staged beside the table and only then copied in, so a job that fails leaves the
@@ -158,7 +158,8 @@ class Table:
 
     def _publish(self, staged: str) -> None:
         self._save(self._conform(self.spark.read.schema(self.schema).parquet(staged)), "dynamic")
-        paths.touch(self.spark, f"{staged.rpartition('.')[0]}.applied")
+        label_path = staged.rpartition(".")[0]
+        paths.touch(self.spark, f"{label_path}.applied")
         paths.rename(self.spark, f"{staged}/_PENDING", f"{staged}/_PUBLISHED")
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:

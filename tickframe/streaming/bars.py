@@ -9,7 +9,7 @@ from tickframe.operators.dedup import latest_bars, latest_rates
 from tickframe.operators.frames import union_all
 from tickframe.plans.curate import curate_since
 from tickframe.plans.incremental import repair_scope
-from tickframe.runtime import cached, materialized, partition_by
+from tickframe.runtime import cached, partition_by, temp_table
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table, by_month, by_year
 from tickframe.streaming.runner import on_each_batch
@@ -64,7 +64,7 @@ def follow_curated(bars: DataFrame, rates: DataFrame, lake: Lake) -> DataStreamW
 def _repair(curated: Table, rates: DataFrame, new_bars: DataFrame, new_rates: DataFrame) -> None:
     curated.recover()
     stored, day, since = curated.read_or_empty(), F.col("trade_date"), F.col("since")
-    with materialized(repair_scope(stored, rates, new_bars, new_rates), "scope") as scope:
+    with temp_table(repair_scope(stored, rates, new_bars, new_rates), "scope") as scope:
         first_month = scope.agg(F.trunc(F.min(since), "month")).scalar()
         stored_bars = stored.select(*_BAR_COLUMNS)
         # With the batch deduplicated first, a bar has two versions at most when its series meets.
@@ -76,4 +76,4 @@ def _repair(curated: Table, rates: DataFrame, new_bars: DataFrame, new_rates: Da
             .join(scope, "series_id", "left")
             .where(since.isNull() | (day < since))
         )
-        curated.replace_partitions(union_all([neighbours, repaired]))
+        curated.rewrite_partitions(union_all([neighbours, repaired]))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickframe.operators.frames import union_all
 from tickframe.operators.sequences import in_arrival_order
-from tickframe.runtime import materialized, partition_by
+from tickframe.runtime import partition_by, temp_table
 from tickframe.schemas import BAR_KEY
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
@@ -38,7 +38,7 @@ def follow_late_bars(bars: DataFrame, lake: Lake) -> DataStreamWriter:
             (F.col("batch_id") < batch_id) & (F.col("ingest_seq") >= F.lit(from_seq))
         )
         steps = _late_rows_and_newer_days(batch, known, from_seq)
-        with materialized(steps, "late-bars") as timeline:
+        with temp_table(steps, "late-bars") as timeline:
             found = _with_newest_date(timeline).join(reported, "ingest_seq", "left_anti")
             append_batch(late, found, batch_id)
 

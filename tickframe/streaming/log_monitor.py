@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickframe.events import is_halt
 from tickframe.functions.dates import time_slot
 from tickframe.operators.frames import join_null_safe, union_all
-from tickframe.runtime import cached, materialized
+from tickframe.runtime import cached, temp_table
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table, by_month, by_year, utc_day
 from tickframe.streaming.runner import on_each_batch
@@ -73,7 +73,7 @@ def follow_incidents(
     def apply(halts: DataFrame, batch_id: int) -> None:
         table.recover()
         found = _incident_changes(table.read_or_empty(), halts, gap)
-        with materialized(found, "incidents") as changes:
+        with temp_table(found, "incidents") as changes:
             table.upsert(changes, _INCIDENT_KEY, batch_id)
 
     return on_each_batch(log.where(is_halt()).drop("detail"), lake, "incidents", apply)
