@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are strings."""
+"""Connected components of a graph whose nodes are strings or whole numbers."""
 
 from collections.abc import Iterable, Iterator
 
@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators.frames import join_null_safe
-from tickframe.runtime import materialize
-
-_EDGES = "node STRING, root STRING"
+from tickframe.runtime import materialize, scratch_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,14 +21,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    while True:
-        reduced = edges.hint("rebalance", "node").mapInArrow(_to_stars, _EDGES)
-        edges = materialize(reduced, "components")
-        if _are_stars(edges):
-            return edges.distinct()
-        onward = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
-        shortcut = F.coalesce("onward", "root").alias("root")
-        edges = join_null_safe(edges, onward, ["root"], "left").select("node", shortcut).distinct()
+    with scratch_tables(links.sparkSession) as store:
+        while True:
+            edges = store(edges.hint("rebalance", "node").mapInArrow(_to_stars, edges.schema))
+            if _are_stars(edges):
+                return materialize(edges.distinct(), "components")
+            onward = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
+            shortcut = F.coalesce("onward", "root").alias("root")
+            edges = join_null_safe(edges, onward, ["root"], "left").select("node", shortcut)
+            edges = edges.distinct()
 
 
 def _least_connected(links: Iterable[tuple]) -> dict:

@@ -15,7 +15,10 @@ from tickframe.paths import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _PARTITIONS_PER_CORE = 4
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,6 +60,24 @@ def temp_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function that stores the steps of a long job as tables, all removed after the block.
+
+    A stored step no longer needs the shuffle files behind it, so inside the block Spark releases
+    them at once. Disk use is then that of the largest step, not that of all steps together.
+    """
+    folder = NewFolder(spark, shared_folder(spark), "steps")
+    already_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda frame: _through(frame, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        if not already_on:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+        folder.remove()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in the cache for the actions inside the block.
