@@ -7,13 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import closes, column, day, frame
+from tests.support.builders import bar, closes, column, day, frame, write_landing
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tickframe.analytics.duckdb_sql import VOLATILITIES_BY_EXCHANGE
 from tickframe.analytics.ewma import weighted_volatility
 from tickframe.analytics.queries import approx_volatility_percentiles
 from tickframe.models import bands, duckdb_sql, factor, forecasts, lookalikes, queries, regimes
-from tickframe.models.lookalikes import Search
+from tickframe.operators.dedup import latest_bars
 from tickframe.operators.series import daily_closes
 from tickframe.sources.landing import Landing
 
@@ -112,8 +112,7 @@ def test_lookalike_pairs(spark, folder):
     assert_matches_sql(pairs, duckdb_sql.ALL_LOOKALIKE_PAIRS, folder)
 
 
-@pytest.mark.parametrize("search", [Search(0, 1, 40), Search(4, 27, 16)], ids=["tiled", "hashed"])
-def test_lookalikes_among_a_crowd_a_chain_and_strangers(spark, search):
+def test_lookalikes_among_a_crowd_a_chain_and_strangers(spark):
     draw = np.random.default_rng(2)
     crowd = draw.normal(size=64) + draw.normal(size=(50, 64)) * 0.05
     plane = np.linalg.qr(draw.normal(size=(64, 2)))[0].T
@@ -125,18 +124,26 @@ def test_lookalikes_among_a_crowd_a_chain_and_strangers(spark, search):
 
     links = zip(*np.nonzero(np.triu(units @ units.T >= 0.95, 1)))
     pairs = [(f"S{a:04}", f"S{b:04}", units[a] @ units[b]) for a, b in links]
-    assert_rows(lookalikes.lookalike_pairs(histories, search), pairs)
+    assert_rows(lookalikes.lookalike_pairs(histories, tile_size=16), pairs)
     groups = [range(50), range(50, 60), *([n] for n in range(60, 150))]
     members = [(f"S{n:04}", f"S{group[0]:04}", len(group)) for group in groups for n in group]
-    assert_rows(lookalikes.lookalike_groups(histories, search), members)
+    assert_rows(lookalikes.lookalike_groups(histories, tile_size=16), members)
 
 
-def test_the_search_is_exhaustive_for_few_series_and_keeps_its_miss_rate_for_many():
-    assert Search.cheapest(20_000, 1e-12).bits == 0
-    for series in (10**6, 10**9):
-        search = Search.cheapest(series, 1e-12)
-        assert series * 0.55**search.bits < 10_000
-        assert (1 - (1 - np.arccos(0.95) / np.pi) ** search.bits) ** search.bands <= 1e-12
+def test_pairs_just_either_side_of_the_threshold_are_told_apart(spark, tmp_path):
+    draw, rows = np.random.default_rng(4), []
+    for pair in range(40):
+        cosine = 0.95 + (1e-6 if pair % 2 else -1e-6)
+        one, across = np.linalg.qr(draw.normal(pair / 20, 1, size=(70, 2)))[0].T
+        for name, moves in (("a", one), ("b", cosine * one + np.sqrt(1 - cosine**2) * across)):
+            prices = np.exp(np.append(0, moves.cumsum()))
+            rows += [bar(len(rows) + n, f"{pair}{name}", day(n), p) for n, p in enumerate(prices)]
+    folder, linked = write_landing(tmp_path, bars_raw=rows), range(1, 40, 2)
+
+    pairs = [(f"{pair}a", f"{pair}b", 0.950001) for pair in linked]
+    assert_rows(queries.approx_lookalike_pairs(spark, folder), pairs)
+    groups = queries.lookalike_groups(spark, folder).where("group_size > 1")
+    assert_rows(groups, [(f"{pair}{name}", f"{pair}a", 2) for pair in linked for name in "ab"])
 
 
 def assert_good_bands(found, groups: dict):
@@ -168,6 +175,21 @@ def test_volatility_bands_are_close_to_the_best(spark, awkward):
     assert_good_bands(queries.learn_volatility_bands(spark, awkward), groups)
 
 
+def test_a_zoom_keeps_the_histogram_small_however_many_values_there_are(spark):
+    cluster = F.when(F.col("id") % 2 == 0, 0.1).otherwise(0.9)
+    values = spark.range(200_000).select(F.lit("X"), cluster + F.col("id") * 1e-12)
+    histogram = bands.banded_histogram(values.toDF("exchange_id", "value"))
+    assert 3 <= histogram.count() < 1000
+    assert_rows(histogram.agg(F.sum("members"), F.max("band_no")), [(200_000, 3)])
+
+
+def test_a_regime_fit_that_is_cut_short_says_so(spark, awkward):
+    bars = latest_bars(Landing(spark, awkward).bars_raw())
+    histories = regimes.signal_histories(bars.withColumn("cash_rate_target", F.lit(1.0)))
+    with pytest.raises(ArithmeticError, match="converge"):
+        regimes.fit_regimes(histories, max_steps=1)
+
+
 def test_bands_zoom_in_on_concentrated_values(spark):
     draw = np.random.default_rng(3)
     groups = {

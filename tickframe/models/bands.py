@@ -2,13 +2,13 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.operators.frames import join_null_safe, union_all
+from tickframe.operators.frames import join_null_safe
 from tickframe.operators.instruments import with_listing
 from tickframe.operators.series import with_volatility
-from tickframe.runtime import materialize
+from tickframe.runtime import materialize, scratch_tables
 
 # Volatilities outside this range come from frozen or wrong prices.
 PLAUSIBLE_VOLATILITY = (0.01, 1.0)
@@ -18,8 +18,8 @@ MAX_EXCESS = 0.05
 
 _FIRST_BINS_PER_UNIT = 1024.0
 _ZOOM = 16
-_BANDS = """exchange_id STRING, band_no INT, member_count BIGINT, lowest_volatility DOUBLE,
-    highest_volatility DOUBLE, centre DOUBLE, is_final BOOLEAN"""
+_SPLITS_PER_PASS = 32
+_BIN = ["exchange_id", "bins_per_unit", "bin"]
 
 
 def volatility_bands(bars: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -30,26 +30,50 @@ def volatility_bands(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def three_bands(values: DataFrame) -> DataFrame:
-    """Split each exchange's ``value`` column, which lies between 0 and 1, into three ranges.
+    """Split each exchange's ``value`` column, which lies between 0 and 1, into three ranges."""
+    members = F.sum("members")
+    return (
+        banded_histogram(values)
+        .groupBy("exchange_id", "band_no")
+        .agg(
+            members.alias("member_count"),
+            F.min("lowest").alias("lowest_volatility"),
+            F.max("highest").alias("highest_volatility"),
+            (F.sum(F.col("members") * F.col("centre")) / members).alias("centre"),
+        )
+    )
+
 
-    Spark reduces the values to a histogram, and the best cuts between its bins are found exactly.
-    Where values are so concentrated that cutting inside a bin might do noticeably better, that
-    exchange is binned again more finely.
+def banded_histogram(values: DataFrame) -> DataFrame:
+    """A histogram of each exchange's values that is fine enough to cut, with each bin's band.
+
+    The best cuts between bins are found exactly. Where values are so concentrated that a cut inside
+    a bin might do noticeably better, just the bins with the widest spread are binned again. An
+    exchange thus has about a thousand bins, and a few hundred more with each pass.
     """
-    pending, settled, bins_per_unit = values, [], _FIRST_BINS_PER_UNIT
-    while True:
-        histogram = _histogram(pending, bins_per_unit)
-        bands = materialize(histogram.groupBy("exchange_id").applyInPandas(_cut, _BANDS), "bands")
-        settled.append(bands.where("is_final").drop("is_final"))
-        unsettled = bands.where(~F.col("is_final")).select("exchange_id")
-        if unsettled.isEmpty():
-            return union_all(settled)
-        pending = join_null_safe(values, unsettled, ["exchange_id"], "left_semi")
-        bins_per_unit *= _ZOOM
-
-
-def _histogram(values: DataFrame, bins_per_unit: float) -> DataFrame:
-    return values.groupBy("exchange_id", F.rint(F.col("value") * bins_per_unit).alias("bin")).agg(
+    with scratch_tables(values.sparkSession) as store:
+        values, scales = store(values), [_FIRST_BINS_PER_UNIT]
+        bins = _histogram(_binned(values, F.lit(scales[0])))
+        schema = f"{bins.schema.toDDL()}, band_no INT, is_coarse BOOLEAN"
+        while True:
+            judged = store(bins.groupBy("exchange_id").applyInPandas(_cut, schema))
+            coarse = judged.where("is_coarse").select(*_BIN)
+            if coarse.isEmpty():
+                return materialize(judged, "bands")
+            at_every_scale = _binned(values, F.explode(F.lit(scales)))
+            inside = join_null_safe(at_every_scale, coarse, _BIN, "left_semi")
+            finer = _histogram(_binned(inside, F.col("bins_per_unit") * _ZOOM))
+            bins = judged.where("NOT is_coarse").select(*finer.columns).union(finer)
+            scales.append(scales[-1] * _ZOOM)
+
+
+def _binned(values: DataFrame, bins_per_unit: Column) -> DataFrame:
+    scaled = F.col("value") * F.col("bins_per_unit")
+    return values.withColumn("bins_per_unit", bins_per_unit).withColumn("bin", scaled - scaled % 1)
+
+
+def _histogram(binned: DataFrame) -> DataFrame:
+    return binned.groupBy(*_BIN).agg(
         F.count("*").alias("members"),
         F.avg("value").alias("centre"),
         F.var_pop("value").alias("variance"),
@@ -59,32 +83,24 @@ def _histogram(values: DataFrame, bins_per_unit: float) -> DataFrame:
 
 
 def _cut(bins: pd.DataFrame) -> pd.DataFrame:
-    bins = bins.sort_values("bin")
+    bins = bins.sort_values("lowest")
     members, centres = bins["members"].to_numpy(float), bins["centre"].to_numpy()
-    band_no = _best_bands(members, centres)
-    bands = (
-        bins.assign(band_no=band_no, total=members * centres)
-        .groupby("band_no", as_index=False)
-        .agg(
-            member_count=("members", "sum"),
-            lowest_volatility=("lowest", "min"),
-            highest_volatility=("highest", "max"),
-            centre=("total", "sum"),
-        )
-    )
-    bands["centre"] /= bands["member_count"]
+    band = _best_bands(members, centres) - 1
+    band_centres = np.bincount(band, members * centres) / np.bincount(band, members)
 
     # Any two cuts split at most two bins. Moving those bins' values to their centres changes the
     # root of the squared error by at most the root of their own spread, which bounds the optimum.
-    spreads = members * bins["variance"].to_numpy()
-    error = spreads.sum() + members @ (centres - bands["centre"].to_numpy()[band_no - 1]) ** 2
-    at_stake = np.sort(spreads)[-2:].sum()
+    spreads = members * bins["variance"].where(bins["lowest"] < bins["highest"], 0).to_numpy()
+    error = spreads.sum() + members @ (centres - band_centres[band]) ** 2
+    widest = np.argsort(spreads)[-_SPLITS_PER_PASS:]
+    at_stake = spreads[widest[-2:]].sum()
     least_error = max(np.sqrt(max(error - at_stake, 0)) - np.sqrt(at_stake), 0) ** 2
     is_final = at_stake == 0 or (len(bins) >= 3 and error <= (1 + MAX_EXCESS) * least_error)
 
-    bands = bands.assign(exchange_id=bins["exchange_id"].iloc[0], is_final=is_final)
+    is_coarse = np.isin(np.arange(len(bins)), widest) & (spreads > 0) & (not is_final)
+    bins = bins.assign(band_no=band + 1, is_coarse=is_coarse)
     has_no_bands = members.sum() < BAND_MIN_VALUES or (is_final and len(bins) < 3)
-    return bands.iloc[:0] if has_no_bands else bands
+    return bins.iloc[:0] if has_no_bands else bins
 
 
 def _best_bands(members: np.ndarray, centres: np.ndarray) -> np.ndarray:

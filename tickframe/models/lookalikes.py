@@ -1,14 +1,13 @@
 """Series that are one exposure under several tickers, such as trackers and second listings.
 
-Similarity is the cosine of two return histories. Series are sorted into buckets by which side of
-some random hyperplanes they lie on, several times over, and only a bucket's members are compared.
-Buckets are cut into tiles of bounded size; a task multiplies two tiles and emits only the matches,
-with their exact similarity.
+Similarity is the cosine of two return histories. Both searches here end alike: the series that may
+match are cut into tiles of bounded size, and a task multiplies two tiles and emits only matches.
+They differ in which tiles meet, and each does so in the same way at every size.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,162 +17,165 @@ from pyspark.sql import functions as F
 from tickframe.models.histories import in_blocks, unit_vectors
 from tickframe.operators.components import connected_components
 from tickframe.operators.frames import join_null_safe
-from tickframe.runtime import materialize, partition_by
+from tickframe.runtime import partition_by, scratch_tables
 
 LOOKALIKE_FROM = 0.95
 # The chance of overlooking a pair that only just reaches the threshold.
-PAIR_MISS_RATE = 1e-3
-GROUP_MISS_RATE = 1e-12
-MAX_TILE_SIZE = 2048
-
-# For weighing more buckets against fuller ones: how often a hyperplane leaves two unrelated series
-# on one side, and how many comparisons cost as much as shuffling one history.
-_UNRELATED_AGREEMENT = 0.55
-_SHUFFLE_COST = 1500
-_CROWD_BANDS = 4
+PAIR_MISS_RATE = 1e-7
+TILE_SIZE = 2048
+
+_SLABS_IN_REACH = 2
+_BAND_BITS = 24
+_SKETCH_BANDS = 10
+_CROWD_FROM = 32
 _BUCKET = ["band", "signature"]
 _PAIRS = "series_a STRING, series_b STRING, similarity DOUBLE"
 
 PickMatches = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-@dataclass(frozen=True)
-class Search:
-    """Sort the series ``bands`` times into buckets by ``bits`` hyperplanes each.
+def lookalike_pairs(
+    histories: DataFrame, threshold: float = LOOKALIKE_FROM, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """The pairs of series whose similarity reaches the threshold, each once, in name order.
 
-    ``Search(bits=0, bands=1)`` misses nothing at any size, at a cost that grows quadratically.
+    Random hyperplanes link likely pairs, for which only names and signatures are shuffled. Each
+    connected set of such series is then compared exactly. See ``PAIR_MISS_RATE``.
     """
-
-    bits: int
-    bands: int
-    tile_size: int = MAX_TILE_SIZE
-    threshold: float = LOOKALIKE_FROM
-
-    @classmethod
-    def cheapest(cls, series: int, miss_rate: float, threshold: float = LOOKALIKE_FROM) -> "Search":
-        """The least work for ``series`` histories that keeps to ``miss_rate``.
-
-        For up to tens of thousands of series that is a search without hyperplanes, which misses
-        nothing. Beyond, bits grow with the logarithm of the count and keep the buckets small.
-        """
-        agreement = 1 - math.acos(threshold) / math.pi
-        tile_size = min(MAX_TILE_SIZE, series // 3 + 1)
-
-        def cost(search: "Search") -> float:
-            bucket = series * _UNRELATED_AGREEMENT**search.bits
-            return search.bands * (math.ceil(bucket / MAX_TILE_SIZE) * _SHUFFLE_COST + bucket / 2)
-
-        def bands(bits: int) -> int:
-            return math.ceil(math.log(miss_rate) / math.log1p(-(agreement**bits))) if bits else 1
-
-        return min((cls(bits, bands(bits), tile_size, threshold) for bits in range(48)), key=cost)
-
-
-def lookalike_pairs(histories: DataFrame, search: Search | None = None) -> DataFrame:
-    """The pairs of series whose similarity reaches the threshold, each once, in name order."""
-    search = search or Search.cheapest(histories.count(), PAIR_MISS_RATE)
-    meetings = _meetings(_tiles(_buckets(histories, search), search))
-    matches = _compare(histories, meetings, search, np.nonzero)
-    return matches.groupBy("series_a", "series_b").agg(F.max("similarity").alias("similarity"))
+    roots = _likely_sets(histories, threshold)
+    members = roots.union(roots.select("root", "root").distinct()).toDF("series_id", "block")
+    blocks = members.groupBy("block").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    meetings = join_null_safe(members, blocks, ["block"]).select(
+        "series_id",
+        "block",
+        F.pmod(F.xxhash64("series_id"), "tiles").alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("partner"),
+    )
+    return _compare(histories, meetings, threshold, np.nonzero)
 
 
-def lookalike_groups(histories: DataFrame, search: Search | None = None) -> DataFrame:
+def lookalike_groups(
+    histories: DataFrame, threshold: float = LOOKALIKE_FROM, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Each series with the first name and the size of its group of linked series.
 
-    Tasks emit only enough links to connect their matches, so a group of copies costs no pairs.
+    No link is missed. Linked series stand at nearly the same angle to any direction, so series are
+    cut into slabs by their angle to the market, and only slabs within reach of each other
+    meet. The work is still quadratic in the series of a slab. Tasks emit only enough links to
+    connect their matches, so a group of copies costs no pairs.
     """
-    search = search or Search.cheapest(histories.count(), GROUP_MISS_RATE)
-    buckets = _buckets(histories, search)
-
-    def links(meetings: DataFrame) -> DataFrame:
-        return _compare(histories, meetings, search, _spanning_matches).drop("similarity")
-
-    if not search.bits:
-        return _groups(histories, links(_meetings(_tiles(buckets, search))))
+    slab_width = math.acos(threshold) / _SLABS_IN_REACH + 1e-6
+    in_order = Window.orderBy("slab")
+    in_reach = in_order.rangeBetween(-_SLABS_IN_REACH, _SLABS_IN_REACH)
+    with scratch_tables(histories.sparkSession) as store:
+        slab = F.floor(F.col("angle") / slab_width).alias("slab")
+        members = store(_angles_to_market(histories).select("series_id", slab))
+        slabs = (
+            members.groupBy("slab")
+            .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+            .withColumn("last", F.sum("tiles").over(in_order) - 1)
+            .withColumn("first_partner", F.min(F.col("last") - F.col("tiles") + 1).over(in_reach))
+            .withColumn("last_partner", F.max("last").over(in_reach))
+        )
+        meetings = members.join(F.broadcast(slabs), "slab").select(
+            "series_id",
+            F.lit("all").alias("block"),
+            (F.col("last") - F.pmod(F.xxhash64("series_id"), "tiles")).alias("tile"),
+            F.explode(F.sequence("first_partner", "last_partner")).alias("partner"),
+        )
+        links = _compare(histories, meetings, threshold, _spanning_matches)
+        return _groups(histories, links.drop("similarity"))
+
+
+def _angles_to_market(histories: DataFrame) -> DataFrame:
+    """Each series' ``angle`` to the daily balance of rises and falls; the calendar bounds that."""
+    moves = histories.select(F.inline(F.arrays_zip("days", "returns")))
+    balance = moves.groupBy("days").agg(F.sum(F.signum("returns")) + 0.5).toArrow().sort_by("days")
+    days, direction = map(np.asarray, balance)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_blocks(batches):
+            cosines = unit_vectors(batch, days)[0] @ direction / np.linalg.norm(direction)
+            angles = np.arccos(cosines.clip(-1, 1))
+            yield pa.record_batch({"series_id": batch["series_id"], "angle": angles})
 
-    # A crowd of near-copies fills one bucket in every band. Comparing each tile with itself in a
-    # few bands connects such a crowd, and its members then need not meet one another again.
-    first_bands = buckets.where(F.col("band") < _CROWD_BANDS)
-    alone = _tiles(first_bands, search).withColumn("partner", F.col("tile"))
-    known = materialize(_groups(histories, links(alone)), "known-groups")
-    crowds = known.where(F.col("group_size") > search.tile_size)
-    tiles = _tiles(buckets, search, crowds.select("series_id", F.col("group_id").alias("crowd")))
-    return _groups(histories, links(_meetings(tiles)).union(known.select("series_id", "group_id")))
+    return histories.mapInArrow(measure, "series_id STRING, angle DOUBLE")
 
 
-def _buckets(histories: DataFrame, search: Search) -> DataFrame:
-    """One row per series and band, with the ``signature`` of its bucket."""
-    if not search.bits:
-        return histories.select("series_id", *(F.lit(0).alias(name) for name in _BUCKET))
-    bits, bands = search.bits, search.bands
+def _likely_sets(histories: DataFrame, threshold: float) -> DataFrame:
+    """The components of the series that share a bucket in some band and have similar sketches.
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_blocks(batches):
-            vectors, days = unit_vectors(batch)
-            # Seeded by the day, so that all tasks agree on the hyperplanes without sharing them.
-            generators = (np.random.default_rng(day) for day in days.astype(np.uint32))
-            planes = np.array([generator.standard_normal(bands * bits) for generator in generators])
-            sides = (vectors @ planes > 0).reshape(-1, bands, bits)
-            signatures = list(sides @ (1 << np.arange(bits)))
-            yield pa.record_batch({"series_id": batch["series_id"], "signatures": signatures})
-
-    signed = histories.mapInArrow(sign, "series_id STRING, signatures ARRAY<BIGINT>")
-    per_band = F.posexplode("signatures").alias(*_BUCKET)
-    return materialize(signed, "signatures").select("series_id", per_band)
-
-
-def _tiles(buckets: DataFrame, search: Search, crowds: DataFrame | None = None) -> DataFrame:
-    """Give each member of a bucket its ``tile``. A crowd gets a run of tiles to itself."""
-    if crowds is None:
-        members = buckets.withColumn("crowd", F.lit(None).cast("string"))
-    else:
-        members = buckets.join(crowds, "series_id", "left")
-    in_bucket = Window.partitionBy(*_BUCKET)
-    runs = (
-        members.groupBy(*_BUCKET, "crowd")
-        .agg(F.ceil(F.count("*") / search.tile_size).alias("run_length"))
-        .withColumn("run_end", F.sum("run_length").over(in_bucket.orderBy("crowd")))
-        .withColumn("tile_count", F.sum("run_length").over(in_bucket))
-    )
-    tile = F.col("run_end") - 1 - F.pmod(F.xxhash64("series_id", "band"), "run_length")
-    return join_null_safe(members, runs, [*_BUCKET, "crowd"]).withColumn("tile", tile)
-
-
-def _meetings(tiles: DataFrame) -> DataFrame:
-    """Repeat each member per ``partner`` tile: all of its bucket, except those of its own crowd."""
-    skipped = F.when(F.col("crowd").isNull(), 0).otherwise(F.col("run_length"))
-    partners = F.col("tile_count") - skipped
-    return (
-        tiles.where(partners > 0)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumn("partner", (F.col("run_end") + F.col("step")) % F.col("tile_count"))
-    )
+    A sketch is the signatures of the first few bands. All members of a crowded bucket are linked to
+    its first without a look at their sketches, so that a crowd of copies costs no pairs.
+    """
+    parting = math.acos(threshold) / math.pi
+    same_bucket = min((1 - parting) ** _BAND_BITS, 0.5)
+    bands = math.ceil(math.log(PAIR_MISS_RATE / 2) / math.log1p(-same_bucket))
+    signed = histories.mapInArrow(partial(_sign, bands), "series_id STRING, signatures ARRAY<INT>")
+    with scratch_tables(histories.sparkSession) as store:
+        sketch = F.slice("signatures", 1, _SKETCH_BANDS).alias("sketch")
+        bucket = F.posexplode("signatures").alias(*_BUCKET)
+        placed = store(signed).select("series_id", sketch, bucket)
+        buckets = placed.groupBy(*_BUCKET).count().where("count > 1")
+        shared = store(join_null_safe(placed, buckets, _BUCKET))
+
+        crowded = shared.where(F.col("count") >= _CROWD_FROM)
+        firsts = crowded.groupBy(*_BUCKET).agg(F.min("series_id").alias("first"))
+        stars = join_null_safe(crowded, firsts, _BUCKET).select("series_id", "first")
+
+        few = shared.where(F.col("count") < _CROWD_FROM)
+        differing = sum(
+            F.bit_count(F.col("a.sketch")[band].bitwiseXOR(F.col("b.sketch")[band]))
+            for band in range(_SKETCH_BANDS)
+        )
+        pairs = few.alias("a").join(few.alias("b"), _BUCKET).where("a.series_id < b.series_id")
+        near = pairs.where(differing <= _most_differing_bits(parting))
+        links = stars.union(near.select("a.series_id", "b.series_id"))
+        return connected_components(links.distinct())
+
+
+def _sign(bands: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_blocks(batches):
+        vectors, days = unit_vectors(batch)
+        # Seeded by the day, so that all tasks agree on the hyperplanes without sharing them.
+        generators = (np.random.default_rng(day) for day in days.astype(np.uint32))
+        planes = np.array([each.standard_normal(bands * _BAND_BITS) for each in generators])
+        sides = (vectors @ planes > 0).reshape(-1, bands, _BAND_BITS)
+        signatures = list(sides @ (1 << np.arange(_BAND_BITS, dtype=np.int32)))
+        yield pa.record_batch({"series_id": batch["series_id"], "signatures": signatures})
+
+
+def _most_differing_bits(parting: float) -> int:
+    """How many sketch bits may differ in a true pair, if each does with the chance ``parting``."""
+    bits, tail = _BAND_BITS * _SKETCH_BANDS, 0.0
+    for count in range(bits, 0, -1):
+        tail += math.comb(bits, count) * parting**count * (1 - parting) ** (bits - count)
+        if tail > PAIR_MISS_RATE / 2:
+            return count
+    return 0
 
 
 def _compare(
-    histories: DataFrame, meetings: DataFrame, search: Search, pick: PickMatches
+    histories: DataFrame, meetings: DataFrame, threshold: float, pick: PickMatches
 ) -> DataFrame:
     """Multiply each two tiles that meet; ``pick`` chooses which of the matches to report."""
-    threshold = search.threshold
 
-    def multiply(members: pa.Table) -> pa.Table:
+    def multiply(key: tuple, members: pa.Table) -> pa.Table:
         vectors, _ = unit_vectors(members)
-        is_left = members["is_left"].to_numpy()
-        left = np.flatnonzero(is_left)
-        right = left if is_left.all() else np.flatnonzero(~is_left)
+        left, right = (np.flatnonzero(members["tile"].to_numpy() == n.as_py()) for n in key[1:])
         similarity = vectors[left] @ vectors[right].T
         matches = similarity >= threshold
-        rows, columns = pick(np.triu(matches, 1) if right is left else matches)
+        rows, columns = pick(np.triu(matches, 1) if key[1] == key[2] else matches)
         names = members["series_id"]
         found = [names.take(left[rows]), names.take(right[columns]), similarity[rows, columns]]
         return pa.table(found, ["series_a", "series_b", "similarity"])
 
-    meeting = [*_BUCKET, "left_tile", "right_tile"]
+    meeting = ["block", "left_tile", "right_tile"]
     members = meetings.join(histories, "series_id").select(
-        *_BUCKET,
+        "block",
         F.least("tile", "partner").alias("left_tile"),
         F.greatest("tile", "partner").alias("right_tile"),
-        (F.col("tile") <= F.col("partner")).alias("is_left"),
+        "tile",
         "series_id",
         "days",
         "returns",

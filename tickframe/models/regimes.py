@@ -30,7 +30,7 @@ from tickframe.operators.series import whole_series, with_returns
 from tickframe.runtime import materialize
 
 REGIMES = ("CALM", "ELEVATED", "STRESSED")
-MAX_STEPS = 20
+MAX_STEPS = 1000
 # Fitting stops once a step adds less than this to the log-likelihood of an average day.
 MIN_GAIN_PER_DAY = 1e-3
 # Observations are clamped here, so that a wrong price cannot claim a regime for itself.
@@ -96,17 +96,17 @@ def signal_histories(bars: DataFrame) -> DataFrame:
 
 
 def fit_regimes(histories: DataFrame, max_steps: int = MAX_STEPS) -> RegimeModel:
-    """Improve the first guess by expectation-maximisation over all series."""
+    """Improve the first guess by expectation-maximisation over all series, until it converges."""
     model, best = FIRST_GUESS, -np.inf
     for _ in range(max_steps):
         sums = total(histories.mapInArrow(partial(_expectations, model), PARTIAL_SUMS))
         if not len(sums):
-            break
+            return model
         model, fit = _maximise(sums)
         if fit - best < MIN_GAIN_PER_DAY:
-            break
+            return model
         best = fit
-    return model
+    raise ArithmeticError(f"The regime model did not converge in {max_steps} steps")
 
 
 def label_days(histories: DataFrame, model: RegimeModel) -> DataFrame:
