@@ -17,7 +17,7 @@ from tickframe.operators.components import connected_components
 from tickframe.operators.dedup import latest_bars
 from tickframe.operators.quantiles import exact_median
 from tickframe.operators.rates import with_policy_rate
-from tickframe.operators.sequences import ChunkedOrder
+from tickframe.operators.sequences import ChunkedOrder, in_fetch_order
 
 
 @pytest.mark.parametrize("dropped", [[], ["rate_id"]], ids=["sorted", "hashed"])
@@ -111,6 +111,15 @@ def test_chunked_order_gives_what_one_long_window_would(spark, chunk_size):
     assert_rows(result.select("key", "place", "previous.value", "sum", "max"), expected)
 
 
+def test_a_burst_of_fetches_at_one_instant_is_spread_over_chunks(spark):
+    burst = spark.range(8000).selectExpr("'A' key", "now() fetched_at", "id fetch_id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = in_fetch_order("key").chunked(burst).groupBy("_chunk").count()
+        compared = in_fetch_order("key").with_previous(burst, "fetch_id")
+    assert max(column(sizes, "count", "_chunk")) < 2000
+    assert compared.where("previous.fetch_id = fetch_id - 1").count() == 7999
+
+
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_median_is_exact_however_coarse_the_sketch(spark, accuracy):
     draw = random.Random(4)

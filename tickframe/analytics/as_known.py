@@ -4,14 +4,14 @@ These read all deliveries, superseded ones included, and are the evidence that n
 dashboard looked ahead.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.dates import month_number, utc_date
 from tickframe.functions.numbers import annualise, finite, log_return
 from tickframe.functions.signals import volatility_status
 from tickframe.operators.dedup import latest_bars, null_non_finite
-from tickframe.operators.frames import union_all, with_costly_columns
+from tickframe.operators.frames import join_null_safe, union_all
 from tickframe.operators.sequences import in_fetch_order
 from tickframe.operators.series import (
     VOLATILITY_BARS,
@@ -74,9 +74,10 @@ def rates_at_fetch_time(bar_deliveries: DataFrame, rate_deliveries: DataFrame) -
     fetched_at = F.col("fetched_at")
     in_force = F.filter("candidates", lambda one: one["effective_date"] <= F.col("trade_date"))
     announced = F.filter("in_force", lambda one: one["announced_at"] <= fetched_at)
+    candidates = candidate_decisions(bar_deliveries, versions)
     matched = materialize(
         bars.withColumn("month", F.trunc("trade_date", "month"))
-        .join(_candidate_decisions(bar_deliveries, versions), ["rate_id", "month"], "left")
+        .transform(join_null_safe, candidates, ["rate_id", "month"], "left")
         .withColumn("in_force", in_force)
         .withColumn("known", F.get(announced, 0))
         .select(
@@ -138,11 +139,11 @@ def _bars_behind_month_ends(versions: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_decisions(bar_deliveries: DataFrame, versions: DataFrame) -> DataFrame:
+def candidate_decisions(bar_deliveries: DataFrame, versions: DataFrame) -> DataFrame:
     """Per rate and month, the decisions that its bars can fall back on, latest first.
 
-    The list ends at the first decision that every bar of the month already knew, so it is short.
-    Before that cut it has one entry per effective date, and the calendar bounds it.
+    Those in force during the month come first. An older one follows only if some bar of the month
+    can have known it and none of the later ones, so a history that was loaded late adds nothing.
     """
     decision = F.struct(
         "effective_date",
@@ -157,21 +158,21 @@ def _candidate_decisions(bar_deliveries: DataFrame, versions: DataFrame) -> Data
         .agg(F.sort_array(F.collect_list("decision"), asc=False).alias("history"))
     )
     months = bar_deliveries.groupBy("rate_id", F.trunc("trade_date", "month").alias("month")).agg(
-        F.min("fetched_at").alias("first_fetch")
+        F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch")
     )
-    month, first_fetch = F.col("month"), F.col("first_fetch")
-    known_to_all = F.filter(
-        "history",
-        lambda one: (one["effective_date"] <= month) & (one["announced_at"] <= first_fetch),
-    )
-    oldest = F.coalesce(F.get(known_to_all, 0), F.element_at("history", -1))["effective_date"]
-    candidates = F.filter(
-        "history", lambda one: one["effective_date"].between(F.col("oldest"), F.col("newest"))
-    )
-    bounded = with_costly_columns(
-        months.join(histories, "rate_id"), oldest=oldest, newest=F.last_day(month)
-    )
-    return bounded.select("rate_id", "month", candidates.alias("candidates"))
+    month = F.col("month")
+
+    def consider(chosen: Column, one: Column) -> Column:
+        fallbacks = F.filter(chosen, lambda other: other["effective_date"] <= month)
+        covered_from = F.array_min(fallbacks["announced_at"])
+        known_from = F.greatest(one["announced_at"], "first_fetch")
+        fills_a_gap = (known_from < covered_from) & (known_from <= F.col("last_fetch"))
+        in_time = one["effective_date"] <= F.last_day(month)
+        is_needed = in_time & (covered_from.isNull() | fills_a_gap)
+        return F.when(is_needed, F.array_append(chosen, one)).otherwise(chosen)
+
+    candidates = F.aggregate("history", F.slice("history", 1, 0), consider).alias("candidates")
+    return months.join(histories, "rate_id").select("rate_id", "month", candidates)
 
 
 def _with_landed_version(bars: DataFrame, versions: DataFrame) -> DataFrame:

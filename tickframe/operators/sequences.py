@@ -10,20 +10,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickframe.functions.dates import time_slot
+from tickframe.runtime import materialize, temp_table
 
 # Near the square root of the longest numbering to expect, which keeps both levels small.
 ARRIVAL_CHUNK_BITS = 18
-TIME_CHUNK_SECONDS = 600
 
 
 @dataclass(frozen=True)
 class ChunkedOrder:
-    """Rows grouped by non-null ``keys`` and sorted by ``order``; ``chunk`` never falls along it."""
+    """Rows grouped by non-null ``keys`` and sorted by ``order``; ``chunk`` never falls along it.
+
+    Without a ``chunk``, the order is cut into ranges of about equally many rows.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    chunk: Column
+    chunk: Column | None = None
+
+    def chunked(self, frame: DataFrame) -> DataFrame:
+        """Add ``_chunk``. Ranges come from a sample, so they are stored for all readers."""
+        if self.chunk is not None:
+            return frame.withColumn("_chunk", self.chunk)
+        with temp_table(frame, "unordered") as rows:
+            ranges = rows.repartitionByRange(*self.keys, *self.order)
+            return materialize(ranges.withColumn("_chunk", F.spark_partition_id()), "chunks")
 
     def with_previous(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, a struct of the preceding row's ``columns``; null on a first row."""
@@ -33,7 +43,7 @@ class ChunkedOrder:
         # each first row follows the last row of the chunk before.
         in_lane = Window.partitionBy(*self.keys, "_lane").orderBy(*self.order)
         return (
-            frame.withColumn("_chunk", self.chunk)
+            self.chunked(frame)
             .select(
                 "*",
                 F.lag(row).over(in_chunk).alias("previous"),
@@ -64,7 +74,7 @@ class ChunkedOrder:
         value: Column,
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        chunked = frame.withColumn("_chunk", self.chunk)
+        chunked = self.chunked(frame)
         by_chunk = Window.partitionBy(*self.keys).orderBy("_chunk")
         earlier_chunks = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
@@ -87,5 +97,4 @@ def in_arrival_order(*keys: str) -> ChunkedOrder:
 
 def in_fetch_order(*keys: str, then: str = "fetch_id") -> ChunkedOrder:
     """Fetches by ``fetched_at``, with ties broken by the column ``then``."""
-    chunk = time_slot(F.col("fetched_at"), TIME_CHUNK_SECONDS)
-    return ChunkedOrder(keys, ["fetched_at", then], chunk)
+    return ChunkedOrder(keys, ["fetched_at", then])

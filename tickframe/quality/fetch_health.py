@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tickframe import events
 from tickframe.operators.frames import union_all
 from tickframe.operators.sequences import in_fetch_order
-from tickframe.runtime import materialize
 from tickframe.sources import pages, quotes, statistics_files
 from tickframe.sources.fetches import FETCH_COLUMNS, is_usable
 
@@ -48,7 +47,7 @@ def unsound_payloads(checked: DataFrame) -> DataFrame:
 def availability(checked: DataFrame) -> DataFrame:
     """Per ticker, page and file: how often fetching halted, for how long, and if it still does."""
     good = F.col("good")
-    outcomes = materialize(checked.select(*FETCH_COLUMNS, is_usable().alias("good")), "outcomes")
+    outcomes = checked.select(*FETCH_COLUMNS, is_usable().alias("good"))
     # A stretch is a good fetch and the halts that follow it; stretch 0 has only halts.
     numbered = in_fetch_order(*_SUBJECT).with_running_sum(outcomes, "stretch", good.cast("int"))
     stretches = numbered.groupBy(*_SUBJECT, "stretch").agg(
