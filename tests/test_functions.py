@@ -100,6 +100,8 @@ def test_a_quarter_point_is_material_despite_binary_noise(check):
 
 def test_texts_round_like_python(check):
     values = [step / 1000 for step in range(-3000, 3000, 5)] + [8680.5, 8681.5, 1234567.891]
+    values += [2.0**63, -(2.0**40) - 0.5, 2.0**41 + 1.5, 1e15 + 0.125, 2.0**42 - 0.001]
+    values += [1e23, 1.7e308]
     check(display.price_text, "DOUBLE", {x: f"{x:,.0f}" for x in values} | {None: "nan"})
     check(display.rate_text, "DOUBLE", {x: f"{x:.2f}%" for x in values} | {None: "nan%"})
     moves = {-26.5: "R Cut 26bps", 1027.5: "R Hike 1028bps"}

@@ -1,5 +1,7 @@
 """Texts and colours for the dashboard. Numbers are rounded half to even."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ STATUS_STYLES = {
     GREEN: ("GREEN — Normal conditions", "#2A9D8F"),
 }
 _MISSING = "nan"
+# From here on, Spark's own formatting drops digits that the binary value has.
+_HUGE = 2.0**40
 
 
 def status_style(status: Column) -> Column:
@@ -31,7 +35,7 @@ def date_text(day: Column) -> Column:
 
 def price_text(price: Column) -> Column:
     """Like ``5,204``."""
-    return F.coalesce(F.format_number(price, 0), F.lit(_MISSING))
+    return F.coalesce(_grouped(price, 0), F.lit(_MISSING))
 
 
 def rate_text(rate: Column) -> Column:
@@ -46,4 +50,33 @@ def move_text(rate_name: Column, change_bps: Column) -> Column:
 
 
 def _ungrouped(value: Column, decimals: int) -> Column:
-    return F.translate(F.format_number(value, decimals), ",", "")
+    return F.translate(_grouped(value, decimals), ",", "")
+
+
+def _grouped(value: Column, decimals: int) -> Column:
+    size, scale = F.abs(value), 10**decimals
+    beyond_even = F.rint(size % 2 * scale)
+    whole = _every_digit(size - size % 2 + F.floor(beyond_even / scale))
+    digits = beyond_even.cast("int") % scale
+    fraction = F.format_string(f".%0{decimals}d", digits) if decimals else F.lit("")
+    exact = F.concat(F.when(value < 0, "-").otherwise(""), whole, fraction)
+    is_huge = (size >= _HUGE) & (size < math.inf)
+    return F.when(is_huge, exact).otherwise(F.format_number(value, decimals))
+
+
+def _every_digit(whole: Column) -> Column:
+    """A whole double in groups of three digits: its leading bits, doubled group by group."""
+    doublings = F.greatest(F.floor(F.log2(whole)) - 54, F.lit(0)).cast("int")
+    leading = F.format_number((whole / F.pow(2, doublings)).cast("long"), 0)
+    room = F.array_repeat(F.lit(0), (doublings / 9).cast("int") + 1)
+
+    def double(groups: Column, _: Column) -> Column:
+        def carry(place: Column) -> Column:
+            return F.when(F.get(groups, place + 1) >= 500, 1).otherwise(0)
+
+        return F.transform(groups, lambda group, place: group * 2 % 1000 + carry(place))
+
+    start = F.concat(room, F.split(leading, ",").cast("array<int>"))
+    groups = F.aggregate(F.array_repeat(F.lit(0), doublings), start, double)
+    padded = F.transform(groups, lambda group: F.format_string("%03d", group))
+    return F.ltrim(F.array_join(padded, ","), F.lit("0,"))
