@@ -8,9 +8,9 @@ import pytest
 from tests.support.builders import at, bar, closes, column, day, decision, frame
 from tests.support.compare import assert_rows
 from tickframe import schemas
-from tickframe.analytics import as_known, markets, rate_impact, stress, trends
+from tickframe.analytics import as_known, funding, markets, rate_impact, stress, trends
+from tickframe.quality import audits, coverage
 from tickframe.quality import bars as bar_checks
-from tickframe.quality import coverage
 
 
 def test_the_watchlist_breaks_ties_by_code_point_and_drops_series_that_stopped(spark):
@@ -80,3 +80,74 @@ def test_a_wrong_unit_is_a_spike_either_way_but_a_split_is_not(spark):
     bars = closes(spark, UNIT=[2.0, 200.0, None, 2.0, 200.0], SPLIT=[100.0, 100.0, 10.0, 10.0])
     up, down = ("UNIT", day(1), 200.0, 2.0, 2.0, 100.0), ("UNIT", day(3), 2.0, 200.0, 200.0, 0.01)
     assert_rows(bar_checks.spikes(bars), [up, down])
+
+
+@pytest.mark.parametrize("hours_apart", [0, 1])
+def test_a_rate_history_that_was_loaded_late_does_not_ride_on_every_bar(spark, hours_apart):
+    history = [
+        decision(n, day(n - 2000), 1.0, fetched_at=at(day(100), n * hours_apart))
+        for n in range(1500)
+    ]
+    bars = frame(spark, schemas.BARS_RAW, [bar(n, "A", day(n), 1.0) for n in range(20)])
+    months = as_known.candidate_decisions(bars, frame(spark, schemas.RATES_RAW, history))
+    assert_rows(months.selectExpr("size(candidates)"), [(1,)])
+
+
+def test_a_session_without_any_delivery_shows_all_its_bars_as_missing(spark):
+    sessions = [("X", day(n), at(day(n), 9), at(day(n), 16)) for n in range(5)]
+    landed = [("A", 0, 17), ("A", 1, 12), ("B", 1, 12), ("B", 1, 19), ("B", 1, 30), ("A", 3, 16)]
+    bars = [bar(0, series, day(n), 1.0, fetched_at=at(day(n), hour)) for series, n, hour in landed]
+    latency = coverage.delivery_latency(
+        frame(spark, schemas.BARS_RAW, bars),
+        frame(spark, schemas.INSTRUMENTS, [{"series_id": s, "exchange_id": "X"} for s in "AB"]),
+        frame(spark, schemas.TRADING_CALENDAR, sessions),
+        as_of=day(4),
+    )
+    counts = [(1, 0, 0, 0, 60.0), (0, 1, 1, 0, 180.0), (0, 0, 0, 2, None), (1, 0, 0, 1, 0.0)]
+    assert_rows(latency, [("X", day(n), *session) for n, session in enumerate(counts)])
+
+
+def test_dangling_ids_are_found_in_both_directions(spark):
+    bars = [bar(1, "A", day(0), 1.0), *(bar(n, "B", day(n), 1.0, rate_id="Q") for n in (2, 3))]
+    listed = [
+        {"series_id": "A", "exchange_id": "X", "rate_id": "R"},
+        {"series_id": "IDLE", "exchange_id": "Y", "rate_id": "S"},
+    ]
+    found = audits.dangling_ids(
+        frame(spark, schemas.BARS_RAW, bars),
+        frame(spark, schemas.RATES_RAW, [decision(1, day(0), 4.0)]),
+        frame(spark, schemas.INSTRUMENTS, listed),
+        frame(spark, schemas.TRADING_CALENDAR, [("X", day(0))]),
+    )
+    expected = [
+        ("SERIES_NOT_LISTED", "B", 2),
+        ("SERIES_WITHOUT_BARS", "IDLE", 1),
+        ("RATE_WITHOUT_DECISIONS", "Q", 2),
+        ("LISTED_RATE_WITHOUT_DECISIONS", "S", 1),
+        ("EXCHANGE_WITHOUT_CALENDAR", "Y", 1),
+    ]
+    assert_rows(found, expected)
+
+
+def test_a_series_that_stopped_long_ago_adds_no_stress_to_its_sector(spark):
+    bars = closes(spark, CALM=[100 + n / 100 for n in range(200)], STOPPED=[100.0, 50.0] * 20)
+    listed = [{"series_id": s, "exchange_id": "X", "sector": "Mining"} for s in ("CALM", "STOPPED")]
+    summary = markets.sector_summary(bars, frame(spark, schemas.INSTRUMENTS, listed))
+    assert_rows(summary, [("X", "Mining", 1, 1, 1, 0, 0.0, 0.0)])
+
+
+def test_a_surge_needs_ten_traded_days_before_it_and_three_times_their_volume(spark):
+    volumes = {"A": [100] * 10 + [0, None, 300], "B": [100] * 10 + [299], "C": [100] * 9 + [999]}
+    rows = [bar(0, s, day(n), 1.0, volume=v) for s in volumes for n, v in enumerate(volumes[s])]
+    surges = trends.volume_surges(frame(spark, schemas.BARS_RAW, rows))
+    assert_rows(surges, [("A", day(12), 300, 100.0, 3.0, 0.0)])
+
+
+def test_funding_compounds_over_closed_days_at_each_days_own_rate(spark):
+    dated = [(0, 100.0), (2, 100.0), (3, None), (5, 110.0)]
+    bars = frame(spark, schemas.BARS_RAW, [bar(n, "A", day(n), close) for n, close in dated])
+    decided = [(1, 36.5), (3, None), (4, 73.0), (5, 0.0)]
+    rates = frame(spark, schemas.RATES_RAW, [decision(n, day(n), rate) for n, rate in decided])
+    result = funding.net_returns(bars, rates)
+    assert column(result, "funding_growth") == pytest.approx([None, 1.001**2 * 1.002])
+    assert column(result, "net_index") == pytest.approx([100, 110 / 1.001**2 / 1.002])

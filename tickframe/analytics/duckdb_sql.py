@@ -44,11 +44,16 @@ SELECT series_id, count(*) AS bar_count, count(*) FILTER (status = 'AMBER') AS a
 FROM recent GROUP BY series_id"""
 
 SECTOR_SUMMARY_90D = f"""
-SELECT exchange_id, sector, count(*) AS series_count,
-    count(*) FILTER (change_pct > 0) AS rising_count,
+WITH trading AS (
+    FROM ({VIEW_SUMMARY_90D}) WHERE series_id IN (
+        SELECT series_id FROM bars_raw
+        WHERE trade_date >= (SELECT max(trade_date) - 90 FROM bars_raw)))
+SELECT exchange_id, sector, count(bar_count) AS series_count,
+    count(*) - count(bar_count) AS stopped_count, count(*) FILTER (change_pct > 0) AS rising_count,
     count(*) FILTER (change_pct < 0) AS falling_count,
     sum(amber_days) / sum(bar_count) AS amber_share, sum(red_days) / sum(bar_count) AS red_share
-FROM ({VIEW_SUMMARY_90D}) LEFT JOIN instruments USING (series_id) GROUP BY ALL"""
+FROM (SELECT DISTINCT series_id FROM bars_raw) LEFT JOIN trading USING (series_id)
+LEFT JOIN instruments USING (series_id) GROUP BY ALL"""
 
 VOLUME_SURGES = f"""
 WITH {METRICS}
@@ -299,3 +304,21 @@ VOLATILITIES_BY_EXCHANGE = f"""
 WITH {_LISTED}
 SELECT exchange_id, year(trade_date) AS data_year, volatility_14d_ann AS volatility
 FROM listed WHERE volatility_14d_ann IS NOT NULL"""
+
+RETURNS_NET_OF_FUNDING = f"""
+WITH {BARS}, {RATES},
+steps AS (
+    SELECT series_id, trade_date, rate_id, lag(trade_date) OVER s AS previous_date,
+        close_price / lag(close_price) OVER s AS price_growth
+    FROM bars WHERE close_price > 0 WINDOW {BY_SERIES} QUALIFY previous_date IS NOT NULL),
+days AS (SELECT *, unnest(range(previous_date, trade_date, INTERVAL 1 DAY)) AS held FROM steps),
+funded AS (
+    SELECT series_id, trade_date, d.rate_id, previous_date, price_growth,
+        CASE WHEN count(*) = count(cash_rate_target)
+            THEN product(1 + cash_rate_target / 36500) END AS funding_growth
+    FROM days d ASOF LEFT JOIN (FROM rates WHERE cash_rate_target BETWEEN -100 AND 100) r
+        ON d.rate_id = r.rate_id AND held >= effective_date
+    GROUP BY ALL)
+SELECT *, price_growth / funding_growth AS net_growth,
+    100 * coalesce(product(net_growth) OVER s, 1) AS net_index
+FROM funded WINDOW {BY_SERIES}"""

@@ -11,6 +11,7 @@ from tickframe.operators.frames import join_null_safe
 from tickframe.operators.instruments import with_listing
 from tickframe.operators.quantiles import exact_median
 from tickframe.operators.series import (
+    VIEW_DAYS,
     by_series,
     daily_closes,
     previous,
@@ -52,17 +53,29 @@ def breadth(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def sector_summary(bars: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The series' 90-day summaries added up per exchange and sector, to show where stress sits."""
-    change, days = F.col("change_pct"), F.sum("bar_count")
+    """The series' 90-day summaries added up per exchange and sector, to show where stress sits.
+
+    A series without a bar in the 90 days up to the newest bar of all counts only as stopped.
+    """
+    summaries = materialize(recent_summary(bars), "summaries")
+    view_start = F.date_sub(summaries.agg(F.max("last_date")).scalar(), VIEW_DAYS)
+    is_current = F.col("is_current")
+
+    def current(column: str) -> Column:
+        return F.when(is_current, F.col(column))
+
+    days = F.sum(current("bar_count"))
     return (
-        with_listing(recent_summary(bars), instruments, "exchange_id", "sector")
+        with_listing(summaries, instruments, "exchange_id", "sector")
+        .withColumn("is_current", F.col("last_date") >= view_start)
         .groupBy("exchange_id", "sector")
         .agg(
-            F.count("*").alias("series_count"),
-            F.count_if(change > 0).alias("rising_count"),
-            F.count_if(change < 0).alias("falling_count"),
-            (F.sum("amber_days") / days).alias("amber_share"),
-            (F.sum("red_days") / days).alias("red_share"),
+            F.count_if(is_current).alias("series_count"),
+            F.count_if(~is_current).alias("stopped_count"),
+            F.count_if(current("change_pct") > 0).alias("rising_count"),
+            F.count_if(current("change_pct") < 0).alias("falling_count"),
+            (F.sum(current("amber_days")) / days).alias("amber_share"),
+            (F.sum(current("red_days")) / days).alias("red_share"),
         )
     )
 

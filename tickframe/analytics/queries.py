@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.analytics import as_known, ewma, markets, policy, rate_impact, stress, trends
+from tickframe.analytics import (
+    as_known,
+    ewma,
+    funding,
+    markets,
+    policy,
+    rate_impact,
+    stress,
+    trends,
+)
 from tickframe.operators.dedup import latest_bars, latest_rates
 from tickframe.operators.rates import monthly_changes, with_rate_level
 from tickframe.operators.series import daily_closes
@@ -20,7 +29,7 @@ def status_history_90d(spark: SparkSession, folder: str) -> DataFrame:
 
 def view_summary_90d(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' last 90 days in one row: change, range, worst fall and days under stress."""
-    return trends.recent_summary(_closes(spark, folder))
+    return trends.recent_summary(_closes(spark, folder)).drop("last_date")
 
 
 def sector_summary_90d(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,6 +166,12 @@ def rate_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return rate_impact.sensitivity(partition_by(bars, "series_id"))
 
 
+def returns_net_of_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """What holding each series earned beyond its policy rate, compounded day by day."""
+    bars = partition_by(latest_bars(Landing(spark, folder).bars_raw()), "series_id")
+    return funding.net_returns(bars, _rates(spark, folder))
+
+
 def _closes(spark: SparkSession, folder: str) -> DataFrame:
     return daily_closes(Landing(spark, folder).bars_raw())
 

@@ -113,4 +113,5 @@ def recent_summary(bars: DataFrame, days: int = VIEW_DAYS) -> DataFrame:
         F.max(close).alias("highest_close"),
         change.alias("change_pct"),
         F.max((peak - close) * 100 / peak).alias("max_drawdown_pct"),
+        F.max("trade_date").alias("last_date"),
     )

@@ -40,3 +40,19 @@ FROM metrics
 WINDOW ahead AS (
     PARTITION BY series_id ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND 10 FOLLOWING)
 QUALIFY trade_date >= DATE '2025-04-01' AND volatility_14d_ann < 0.25"""
+
+VALUE_AT_RISK_DAILY = f"""
+WITH {METRICS},
+counted AS (
+    SELECT *, count(log_return) OVER s - (log_return IS NOT NULL)::INT AS earlier
+    FROM returns WINDOW {BY_SERIES}),
+tails AS (
+    SELECT series_id, a.trade_date, a.log_return, count(*)::INT AS history_count,
+        list_sort(list(b.log_return))[1:ceil(count(*) / 100)::INT] AS worst
+    FROM counted a JOIN counted b USING (series_id)
+    WHERE b.log_return IS NOT NULL AND b.earlier BETWEEN a.earlier - 250 AND a.earlier - 1
+    GROUP BY series_id, a.trade_date, a.log_return HAVING count(*) >= 100)
+SELECT series_id, trade_date, history_count, -worst[-1] AS value_at_risk,
+    -list_avg(worst) AS expected_shortfall, log_return,
+    -log_return - value_at_risk > 1e-9 AS is_breach
+FROM tails"""

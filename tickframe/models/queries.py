@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.models import bands, factor, forecasts, garch, lookalikes, outliers, regimes
 from tickframe.models.histories import VECTOR_MIN_RETURNS, return_histories
+from tickframe.models.value_at_risk import historical_risk
 from tickframe.operators.dedup import latest_bars, latest_rates
 from tickframe.operators.rates import with_rate_level
 from tickframe.operators.series import daily_closes
@@ -26,6 +27,11 @@ def fit_volatility_persistence(spark: SparkSession, folder: str) -> DataFrame:
     return garch.fit_garch(_closes(spark, folder))
 
 
+def value_at_risk_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's historical 99% value at risk and expected shortfall, and the breaches."""
+    return historical_risk(_closes(spark, folder))
+
+
 def market_factor_loadings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each series' movement is the movement common to all."""
     return factor.factor_loadings(_histories(spark, folder))

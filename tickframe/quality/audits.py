@@ -25,9 +25,9 @@ class Audit:
     value: str
     null_detail: str
 
-    def null_values(self, deliveries: DataFrame) -> DataFrame:
+    def null_values(self, deliveries: DataFrame, *also_by: str) -> DataFrame:
         """One finding per subject with null or non-finite values. Every delivery counts."""
-        counts = self._per_subject(deliveries).agg(
+        counts = self._per_subject(deliveries, *also_by).agg(
             F.count_if(finite(F.col(self.value)).isNull()).alias("null_count"),
             F.count("*").alias("row_count"),
         )
@@ -46,9 +46,9 @@ class Audit:
         found = events.finding(events.DUPLICATE_INDEX, detail, events.DEDUPLICATED)
         return events.with_finding(counts, found)
 
-    def _per_subject(self, frame: DataFrame) -> GroupedData:
+    def _per_subject(self, frame: DataFrame, *also_by: str) -> GroupedData:
         source_name = F.lit(self.source_name).alias("source_name")
-        return frame.groupBy(source_name, F.col(self.subject).alias("subject_id"))
+        return frame.groupBy(source_name, F.col(self.subject).alias("subject_id"), *also_by)
 
 
 BAR_AUDIT = Audit(events.QUOTES, "series_id", "trade_date", "close_price", NULL_CLOSES_DETAIL)
@@ -82,7 +82,9 @@ def dangling_ids(
     return union_all(
         [
             lacking("SERIES_NOT_LISTED", "series_id", bars, instruments),
+            lacking("SERIES_WITHOUT_BARS", "series_id", instruments, bars),
             lacking("RATE_WITHOUT_DECISIONS", "rate_id", bars, rates),
+            lacking("LISTED_RATE_WITHOUT_DECISIONS", "rate_id", instruments, rates),
             lacking("EXCHANGE_WITHOUT_CALENDAR", "exchange_id", instruments, calendar),
         ]
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.dates import month_number
 from tickframe.operators.asof import asof_join
-from tickframe.operators.frames import join_null_safe
+from tickframe.operators.frames import join_null_safe, union_all
 from tickframe.operators.instruments import with_listing
 from tickframe.operators.series import VIEW_DAYS, by_series, following, is_newest_bar, previous
 from tickframe.runtime import partition_by
@@ -110,24 +110,44 @@ def delivery_latency(
     deliveries: DataFrame,
     instruments: DataFrame,
     calendar: DataFrame,
+    as_of: datetime.date,
     due_minutes: int = DUE_MINUTES_AFTER_CLOSE,
 ) -> DataFrame:
-    """Per exchange and session, how long after the close each bar's first full version landed."""
+    """For every session before ``as_of``, how long after the close its bars landed, if ever.
+
+    A bar counts by its first version after the close. One is expected from every listed series
+    from its first bar on, for as long as it stays listed, so an outage shows as missing bars.
+    """
     fetched_at, closes_at, wait = F.col("fetched_at"), F.col("closes_at"), F.col("wait")
     minutes = (F.unix_micros(fetched_at) - F.unix_micros(closes_at)) / 60e6
-    return (
+    waits = (
         deliveries.select(*BAR_KEY, "fetched_at")
         .distinct()
         .transform(with_session_hours, instruments, calendar)
         .groupBy("exchange_id", *BAR_KEY)
         .agg(F.min(F.when(fetched_at >= closes_at, minutes)).alias("wait"))
+    )
+    first_bars = deliveries.groupBy("series_id").agg(F.min("trade_date").alias("trade_date"))
+    facts = {
+        "landed": waits,
+        "started": with_listing(first_bars, instruments, "exchange_id"),
+        "sessions": calendar.select("exchange_id", "trade_date"),
+    }
+    expected = F.sum("started").over(Window.partitionBy("exchange_id").orderBy("trade_date"))
+    return (
+        union_all(rows.withColumn("fact", F.lit(name)) for name, rows in facts.items())
+        .where(F.col("trade_date") < F.lit(as_of))
         .groupBy("exchange_id", "trade_date")
         .agg(
             F.count_if(wait <= due_minutes).alias("on_time_bars"),
             F.count_if(wait > due_minutes).alias("late_bars"),
-            F.count_if(wait.isNull()).alias("snapshot_only_bars"),
-            F.max(wait).alias("longest_wait_minutes"),
+            F.count_if((F.col("fact") == "landed") & wait.isNull()).alias("snapshot_only_bars"),
+            F.max(wait).alias("wait"),
+            *(F.count_if(F.col("fact") == name).alias(name) for name in facts),
         )
+        .withColumns({"missing_bars": expected - F.col("landed"), "longest_wait_minutes": wait})
+        .where("sessions > 0")
+        .drop("wait", *facts)
     )
 
 

@@ -54,6 +54,10 @@ SELECT 'SERIES_NOT_LISTED' AS problem, series_id AS subject_id, count(*) AS affe
 FROM bars_raw ANTI JOIN instruments USING (series_id) GROUP BY series_id
 UNION ALL SELECT 'RATE_WITHOUT_DECISIONS', rate_id, count(*)
 FROM bars_raw ANTI JOIN rates_raw USING (rate_id) WHERE rate_id IS NOT NULL GROUP BY rate_id
+UNION ALL SELECT 'SERIES_WITHOUT_BARS', series_id, count(*)
+FROM instruments ANTI JOIN bars_raw USING (series_id) GROUP BY series_id
+UNION ALL SELECT 'LISTED_RATE_WITHOUT_DECISIONS', rate_id, count(*)
+FROM instruments ANTI JOIN rates_raw USING (rate_id) WHERE rate_id IS NOT NULL GROUP BY rate_id
 UNION ALL SELECT 'EXCHANGE_WITHOUT_CALENDAR', exchange_id, count(*)
 FROM instruments ANTI JOIN trading_calendar USING (exchange_id)
 WHERE exchange_id IS NOT NULL GROUP BY exchange_id"""
@@ -100,15 +104,21 @@ FROM bars b JOIN instruments USING (series_id) JOIN trading_calendar USING (exch
 WHERE fetched_at < closes_at"""
 
 DELIVERY_LATENCY_DAILY = """
-WITH waits AS (
-    SELECT exchange_id, series_id, trade_date,
+WITH started AS (
+    SELECT exchange_id, series_id, min(trade_date) AS first_day
+    FROM bars_raw JOIN instruments USING (series_id) GROUP BY ALL),
+waits AS (
+    SELECT c.exchange_id, c.trade_date, s.series_id, count(fetched_at) AS deliveries,
         (epoch_us(min(fetched_at) FILTER (fetched_at >= closes_at)) - epoch_us(min(closes_at)))
             / 60e6 AS waited
-    FROM bars_raw JOIN instruments USING (series_id)
-    JOIN trading_calendar USING (exchange_id, trade_date) GROUP BY ALL)
+    FROM trading_calendar c
+    LEFT JOIN started s ON s.exchange_id = c.exchange_id AND first_day <= c.trade_date
+    LEFT JOIN bars_raw b ON b.series_id = s.series_id AND b.trade_date = c.trade_date
+    WHERE c.trade_date < DATE '2025-10-17' GROUP BY ALL)
 SELECT exchange_id, trade_date, count(*) FILTER (waited <= 60) AS on_time_bars,
-    count(*) FILTER (waited > 60) AS late_bars, count(*) - count(waited) AS snapshot_only_bars,
-    max(waited) AS longest_wait_minutes
+    count(*) FILTER (waited > 60) AS late_bars,
+    count(*) FILTER (deliveries > 0 AND waited IS NULL) AS snapshot_only_bars,
+    count(series_id) FILTER (deliveries = 0) AS missing_bars, max(waited) AS longest_wait_minutes
 FROM waits GROUP BY ALL"""
 
 APPROX_ACTIVE_SERIES = """

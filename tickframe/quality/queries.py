@@ -47,7 +47,7 @@ def audit_duplicate_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_dangling_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The series that are not listed, rates without decisions and exchanges without a calendar."""
+    """Series without a listing or bars, rates without decisions, exchanges without a calendar."""
     landing = Landing(spark, folder)
     return audits.dangling_ids(
         landing.bars_raw(), landing.rates_raw(), landing.instruments(), landing.trading_calendar()
@@ -79,11 +79,13 @@ def provisional_bars(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.provisional(latest, landing.instruments(), landing.trading_calendar())
 
 
-def delivery_latency_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each session's bars landed within an hour of its close, to time the daily run."""
+def delivery_latency_daily(
+    spark: SparkSession, folder: str, as_of: datetime.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """How many of each session's bars landed within an hour of its close, later or never."""
     landing = Landing(spark, folder)
     return coverage.delivery_latency(
-        landing.bars_raw(), landing.instruments(), landing.trading_calendar()
+        landing.bars_raw(), landing.instruments(), landing.trading_calendar(), as_of
     )
 
 
