@@ -39,6 +39,8 @@ def write_awkward_landing(folder: Path, seed: int) -> str:
         rate_files=[(key, *_request(draw), _file(draw)) for key in draw.sample(range(999), 50)],
         csv_drops=[_drop(draw, key) for key in draw.sample(range(-20, 99), 40)],
         quality_log=_with_copies(draw, [_event(draw) for _ in range(400)]),
+        bars_as_quoted=_with_copies(draw, [(*r[:2], *r[3:]) for r in _numbered(draw, _bars(draw))]),
+        corporate_actions=_with_copies(draw, [_notice(draw, seq) for seq in range(200)]),
     )
 
 
@@ -102,6 +104,13 @@ def _decisions(draw: random.Random) -> list[tuple]:
     return rows
 
 
+def _notice(draw: random.Random, seq: int) -> tuple:
+    ex_date = draw.choice([day("2020-01-01"), day("2025-10-17"), day("2025-10-18"), *_days()[::37]])
+    ratio = _rarely(draw, None, [*NOT_FINITE, 0.0, -2.0, 1.0, 2.0, 3.0, 0.1], 0.5)
+    dividend = _rarely(draw, 1.5, [*NOT_FINITE, 0.0, -1.0, 100.0, 1e6], 0.4)
+    return seq, draw.choice([*SERIES[1:], "NO BARS"]), ex_date, ratio, dividend
+
+
 def _instruments(draw: random.Random) -> list[tuple]:
     return [
         (

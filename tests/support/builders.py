@@ -18,6 +18,8 @@ from tickframe.sources.tables import Table
 LANDED_TABLES = {
     "bars_raw": schemas.BARS_RAW,
     "rates_raw": schemas.RATES_RAW,
+    "bars_as_quoted": schemas.BARS_AS_QUOTED,
+    "corporate_actions": schemas.CORPORATE_ACTIONS,
     "instruments": schemas.INSTRUMENTS,
     "trading_calendar": schemas.TRADING_CALENDAR,
     "quote_responses": schemas.QUOTE_RESPONSES,
@@ -87,7 +89,8 @@ def write_landing(folder: Path, **tables: Iterable[dict | Sequence]) -> str:
 
 def data_files(table: Table, partition: str = "") -> set[Path]:
     """The files of a table or of one of its partitions. Every write uses new names."""
-    return set(Path(table.path, partition).rglob("part-*"))
+    files = Path(table.path, partition).rglob("part-*")
+    return {path for path in files if not str(path.relative_to(table.path)).startswith("_")}
 
 
 def read_csv_files(table: Table) -> list[dict]:

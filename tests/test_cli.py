@@ -1,5 +1,6 @@
 """The command line, from arguments to stored tables."""
 
+import re
 from pathlib import Path
 
 from tests.support.builders import bar, day, frame
@@ -10,6 +11,8 @@ from tickframe.sources.landing import Landing
 from tickframe.streaming.bars import bar_table
 from tickframe.streaming.jobs import JOBS
 
+README = Path(__file__).parents[1] / "README.md"
+
 
 def test_it_runs_the_three_steps_and_reports_halts(lake, awkward, capsys):
     assert cli.main(["ingest", awkward, lake.root, "--days", "30"]) == 1
@@ -41,6 +44,22 @@ def test_it_updates_and_backfills_the_curated_table(lake, awkward):
     assert_matches_sql(lake.curated.read(), CURATE_DAILY, awkward)
 
 
+def test_the_documented_commands_work_in_order_on_one_lake(lake, awkward):
+    places = {"LANDING": awkward, "LAKE": lake.root}
+    commands = re.findall(r"-m tickframe (\S+ (?:LANDING )?LAKE[^#\n]*)", README.read_text("utf-8"))
+    assert {"update", "backfill", "dashboard"} <= {command.split()[0] for command in commands}
+    for command in commands:
+        status = cli.main([places.get(word, word) for word in command.split()])
+        assert status == command.startswith("ingest ")
+    assert_matches_sql(lake.curated.read(), CURATE_DAILY, awkward)
+
+
+def test_a_query_can_be_run_as_of_another_day(spark, awkward, tmp_path):
+    output = str(tmp_path / "freshness")
+    cli.main(["query", "check_freshness", awkward, "--as-of", "2024-06-01", "--output", output])
+    assert_rows(spark.read.parquet(output).selectExpr("max(last_bar_date)"), [(day("2024-05-31"),)])
+
+
 def test_it_follows_a_landed_table_that_grows(spark, lake, tmp_path):
     for seq, close in enumerate([1.0, 2.0]):
         delivery = frame(spark, schemas.BARS_RAW, [bar(seq, "A", day(0), close)])
@@ -54,5 +73,5 @@ def test_every_streaming_job_can_be_wired_to_a_landing_folder(spark, lake, awkwa
 
 
 def test_the_readme_lists_every_query():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    readme = README.read_text(encoding="utf-8")
     assert [name for name in catalog.all_queries() if f"| `{name}` |" not in readme] == []

@@ -4,6 +4,7 @@ The fetches and their faults are made up for the tests.
 """
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -41,7 +42,7 @@ def logged(lake) -> Counter:
     return Counter(rows_of(events))
 
 
-def test_bar_ingest_logs_every_anomaly_and_a_rerun_adds_no_bars(spark, lake):
+def test_bar_ingest_logs_every_anomaly_and_a_rerun_adds_nothing(spark, lake):
     quotes = [("2024-01-03", None), ("NaT", 2.0), ("2024-01-02", 3.0), ("2023-12-01", 4.0)]
     responses = [
         response(1, "A", quotes),
@@ -55,11 +56,11 @@ def test_bar_ingest_logs_every_anomaly_and_a_rerun_adds_no_bars(spark, lake):
     assert_rows(lake.raw_bars.read().select("row_no", "close_price"), [(1, None), (3, 3.0)])
     assert_rows(lake.quarantine("bars").read().select("row_no", "date_text"), [(2, "NaT")])
     assert logged(lake) == {
-        ("A", "API_ERROR", "PIPELINE_HALTED"): 2,
-        ("A", "NULL_VALUES", "RETAINED_FOR_REVIEW"): 2,
-        ("A", "PARSE_ERROR", "QUARANTINED"): 2,
-        ("B", "EMPTY_RESPONSE", "PIPELINE_HALTED"): 2,
-        ("C", "SCHEMA_CHANGE", "PIPELINE_HALTED"): 2,
+        ("A", "API_ERROR", "PIPELINE_HALTED"): 1,
+        ("A", "NULL_VALUES", "RETAINED_FOR_REVIEW"): 1,
+        ("A", "PARSE_ERROR", "QUARANTINED"): 1,
+        ("B", "EMPTY_RESPONSE", "PIPELINE_HALTED"): 1,
+        ("C", "SCHEMA_CHANGE", "PIPELINE_HALTED"): 1,
     }
 
 
@@ -109,6 +110,30 @@ def test_file_ingest_archives_each_payload_once_and_guards_the_layout(spark, lak
     }
 
 
+def test_the_archive_alone_rebuilds_the_monthly_rates(spark, lake, awkward):
+    ingest.ingest_files(Landing(spark, awkward).rate_files(), lake)
+    rates, archived = lake.raw_monthly_rates, data_files(lake.payload_archive)
+    expected = rows_of(rates.read())
+
+    rates.overwrite(rates.read().limit(0))
+    ingest.reprocess_archive(lake)
+    assert expected and rows_of(rates.read()) == expected
+    assert data_files(lake.payload_archive) == archived
+
+    ingest.ingest_files(lake.payload_archive.read(), lake)
+    assert rows_of(rates.read()) == expected
+
+
+def test_of_several_files_for_a_series_the_last_path_wins(spark, lake, tmp_path):
+    for number in range(1, 7):
+        path = tmp_path / "bars" / f"2024-02-0{number}" / "A.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text(f"date,Close,High,Low,Open,Volume\n2024-01-02,{number},5,1,2,7\n")
+    files = csv_files.read_named(spark, str(tmp_path / "bars"), csv_files.BAR_FILES)
+    csv_layer.curate_files(files, files.limit(0), lake)
+    assert_rows(lake.curated_csv.read().select("close_price"), [(6.0,)])
+
+
 def test_a_halted_stage_is_logged_and_keeps_its_earlier_raw_data(spark, lake, tmp_path):
     instruments = [{"series_id": series, "rate_id": "R"} for series in "ABC"]
     responses = [response(key, series, [("2024-01-02", 1.0)]) for key, series in enumerate("ABC")]
@@ -121,7 +146,8 @@ def test_a_halted_stage_is_logged_and_keeps_its_earlier_raw_data(spark, lake, tm
     raise_if_halted(run("monday"))
     responses += [response(5, "A", []), response(6, "B", [("2024-01-03", 2.0)])]
     pages += [request(7, "R", None, error_kind="timeout")]
-    report = run("tuesday")
+    run("tuesday")
+    report = run("tuesday again")
 
     assert logged(lake)["A", "EMPTY_RESPONSE", "PIPELINE_HALTED"] == 1
     assert logged(lake)["R", "API_TIMEOUT", "PIPELINE_HALTED"] == 1
@@ -144,7 +170,7 @@ def test_a_refresh_replaces_all_but_the_log_and_nothing_if_a_source_is_broken(sp
 
     run_refresh(Landing(spark, awkward), lake)
     assert [rows_of(table.read()) for table in tables] == contents
-    assert logged(lake) == events + events
+    assert {event[1] for event in logged(lake) - events} == {"DUPLICATE_INDEX"}
 
     files = [data_files(table) for table in tables]
     with pytest.raises(PySparkException):
@@ -161,10 +187,11 @@ def test_csv_files_bind_by_name_and_refusals_give_their_reason(spark, lake):
         None,
     ]
     drops = frame(spark, schemas.CSV_DROPS, [(n, "bars", "A", "R", t) for n, t in enumerate(texts)])
-    csv_files.unpack(drops, f"{lake.root}/drops")
-    files = csv_files.read_drops(f"{lake.root}/drops", drops.drop("csv_text"))
+    files = csv_files.read_drops(csv_files.unpack(drops, f"{lake.root}/drops", shards=2))
     csv_layer.curate_files(files, files.limit(0), lake)
 
+    entries = {path.name for path in Path(lake.root, "drops").rglob("*")}
+    assert entries == {"0", "1", "0.csv", "1.csv", "2.csv", "3.csv"}
     records = read_csv_files(lake.curated_csv)
     assert [(row["trade_date"], row["open_price"], row["close_price"]) for row in records] == [
         ("2024-01-02", "2.0", "4.0"),

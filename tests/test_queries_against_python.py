@@ -148,19 +148,36 @@ def test_scanned_csv_files(result, kind, folder):
     assert_rows(result, brute_force.csv_rows(folder, kind))
 
 
-@checks("curate_csv_files")
-def test_curate_csv_files(result, folder):
+def csv_deliveries(folder):
     def deliveries(kind, ddl):
         rows = sorted(brute_force.csv_rows(folder, kind), key=lambda row: row[:2])
         return arrow_table(ddl, [(seq, *row[2:]) for seq, row in enumerate(rows)])
 
-    assert_matches_sql(
-        result,
-        plans_sql.CURATE_DAILY,
-        folder,
-        bars_raw=deliveries("bars", schemas.BARS_RAW),
-        rates_raw=deliveries("rates", schemas.RATES_RAW),
-    )
+    return {
+        "bars_raw": deliveries("bars", schemas.BARS_RAW),
+        "rates_raw": deliveries("rates", schemas.RATES_RAW),
+    }
+
+
+@checks("curate_csv_files")
+def test_curate_csv_files(result, folder):
+    assert_matches_sql(result, plans_sql.CURATE_DAILY, folder, **csv_deliveries(folder))
+
+
+@checks("dashboard_from_curated_csv")
+def test_dashboard_from_curated_csv(result, folder):
+    assert_matches_sql(result, plans_sql.ANNOTATED_TREND, folder, **csv_deliveries(folder))
+
+
+@checks("reprocess_rate_archive")
+def test_reprocess_rate_archive(result, folder):
+    files = brute_force.files(folder)
+    current = {file.id for file in newest_usable(files)}
+    expected = [
+        (file.id, row.no, file.subject, file.fetched_at, row.day, row.rate, file.id in current)
+        for file, row in clean_rows([file for file in files if not halts(file)])
+    ]
+    assert_rows(result, expected)
 
 
 @checks("full_refresh")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support.builders import at, bar, day, frame
+from tests.support.builders import at, bar, data_files, day, decision, frame
 from tests.support.compare import assert_matches_sql, assert_rows
 from tickframe import schemas
 from tickframe.sources.landing import Landing
@@ -19,6 +19,7 @@ from tickframe.streaming import (
     rate_decisions,
     status_board,
 )
+from tickframe.streaming.jobs import JOBS
 from tickframe.streaming.runner import catch_up, read_inbox
 
 
@@ -104,6 +105,33 @@ def test_late_halts_join_incidents(stream, landing, lake):
     assert not log_monitor.incident_table(lake).read().where("is_absorbed").isEmpty()
 
 
+def test_late_bars_in_any_order_with_state_that_stays_compact(stream, landing, lake):
+    stream(late_bars.follow_late_bars, shuffled(landing.bars_raw()))
+    late = late_bars.late_table(lake).read()
+    assert_matches_sql(late, duckdb_sql.STREAM_LATE_BARS, landing.folder)
+    state = data_files(late_bars.arrival_table(lake))
+    assert len(state) == len({path.parent for path in state})
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "revised_day", "rewritten"),
+    [("curated", bars.curated_table, 50, 2), ("status", status_board.board_table, 299, 1)],
+)
+def test_one_revised_bar_rewrites_only_its_own_partitions(
+    spark, lake, tmp_path, job, table, revised_day, rewritten
+):
+    history = [bar(n, f"S{n % 9}", day(n // 9), 1.0 + n % 7) for n in range(2700)]
+    rates = frame(spark, schemas.RATES_RAW, [decision(1, day(0), 4.0)])
+    rates.write.parquet(str(tmp_path / "rates_raw.parquet"))
+    files = []
+    for rows in (history, [bar(9999, "S0", day(revised_day), 50.0)]):
+        delivery = frame(spark, schemas.BARS_RAW, rows)
+        delivery.write.parquet(str(tmp_path / "bars_raw.parquet"), "append")
+        catch_up(JOBS[job](Landing(spark, str(tmp_path)), lake))
+        files.append(data_files(table(lake)))
+    assert len({path.parent for path in files[0] - files[1]}) == rewritten < len(files[0])
+
+
 def test_a_late_bar_whose_copy_falls_in_the_next_batch_is_reported_once(spark, stream, lake):
     rows = [bar(seq, "A", day(date), 1.0) for seq, date in enumerate([1, 5, 3, 1, 9, 3, 9])]
     deliveries = [frame(spark, schemas.BARS_RAW, part) for part in (rows[:3], rows[2:] + rows[:1])]

@@ -1,6 +1,7 @@
 """Stored tables: exact CSV, and merges that survive a failure at any point."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import at, data_files, day, frame, read_csv_files
 from tests.support.compare import assert_rows
-from tickframe import runtime, schemas
-from tickframe.sources.tables import EXACT_CSV, Table, by_year
+from tickframe import paths, runtime, schemas
+from tickframe.sources.tables import EXACT_CSV, Table, TableUnfinished, by_year
 
 DDL = "key STRING, dated DATE, amount BIGINT"
 STORED = [("a", day("2023-05-01"), 1), ("b", day("2024-05-01"), 2), (None, day("2024-06-01"), 3)]
@@ -74,22 +75,55 @@ def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, table):
     assert_rows(table.read(), STORED)
 
 
+def test_an_overwrite_that_fails_leaves_the_old_rows(spark, table):
+    broken = frame(spark, DDL, STORED).withColumn("amount", F.raise_error("lost").cast("bigint"))
+    with pytest.raises(PySparkException):
+        table.overwrite(broken)
+    assert_rows(table.read(), STORED)
+
+
+def test_an_overwrite_may_read_its_own_table_and_leaves_no_stale_partition(table):
+    table.overwrite(table.read().where("key = 'a'"))
+    assert_rows(table.read(), STORED[:1])
+
+
+def test_a_folder_that_was_never_finished_is_no_table(lake):
+    table = lake.table("amounts", DDL)
+    Path(table.path).mkdir(parents=True)
+    assert not table.exists()
+    with pytest.raises(TableUnfinished):
+        table.read()
+
+
+def test_a_range_of_dates_includes_both_ends(table):
+    assert_rows(table.read_between("dated", day("2023-05-01"), day("2024-05-01")), STORED[:2])
+    assert_rows(table.read_between("dated", day("2024-05-02")), STORED[2:])
+
+
 @pytest.fixture
 def interrupted_batch(spark, table, monkeypatch):
-    """The changes of batch 7, whose merge died with only some of a partition's rows in place."""
-    save = Table._save
+    """The changes of batch 7, whose merge died after taking a partition out of the table."""
+    rename = paths.rename
 
-    def lose_rows_and_die(self, rows, overwrite_mode):
-        save(self, rows.limit(1), overwrite_mode)
-        raise ConnectionError
+    def rename_and_die(spark, path, new_path):
+        rename(spark, path, new_path)
+        if path.startswith(f"{table.path}/"):
+            raise ConnectionError
 
     changes = frame(spark, DDL, [("b", day("2024-05-01"), 10)])
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "_save", lose_rows_and_die)
+        patch.setattr(paths, "rename", rename_and_die)
         table.merge(changes, add_up, batch_id=7)
     return changes
 
 
+def test_a_half_swapped_table_is_refused_until_it_is_recovered(table, interrupted_batch):
+    with pytest.raises(TableUnfinished):
+        table.read()
+    table.recover()
+    assert table.read().count() == len(STORED)
+
+
 def test_an_interrupted_batch_is_applied_exactly_once(table, interrupted_batch):
     for _ in range(2):
         table.merge(interrupted_batch, add_up, batch_id=7)

@@ -1,17 +1,21 @@
 """What the transform jobs leave in the lake when they are rerun, resumed or fed late data."""
 
+import csv
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import at, bar, data_files, day, decision, frame
+from tests.support.builders import at, bar, data_files, day, decision, frame, write_landing
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tickframe import schemas
 from tickframe.operators.dedup import latest_bars, latest_rates
 from tickframe.plans import curate, dashboard, duckdb_sql, incremental, merges
+from tickframe.plans.adjustments import adjust_bars
 from tickframe.plans.rate_versions import record_versions
+from tickframe.plans.scheduled import run_scheduled
 from tickframe.plans.staged import StagedTransform, StageIncomplete
 from tickframe.quality.duckdb_sql import AUDIT_DUPLICATE_DATES
-from tickframe.sources.lake import Lake
 from tickframe.sources.landing import Landing
 
 
@@ -53,8 +57,7 @@ def test_a_later_zero_hides_a_rate_move_but_a_later_null_does_not(spark):
     assert_rows(alerts, [("NULL", day(0), "R", None, -25.0, "Cut", "R Cut 25bps")])
 
 
-def test_a_decision_after_a_long_pause_alters_bars_dated_before_it(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path), monthly=True)
+def test_a_decision_after_a_long_pause_alters_bars_dated_before_it(spark, lake):
     days = [day("2024-01-20"), day("2024-03-15"), day("2024-04-15")]
     bars = frame(spark, schemas.BARS_RAW, [bar(n, "A", date, 1.0) for n, date in enumerate(days)])
     rates = [decision(1, day("2024-01-10"), 4.0), decision(2, day("2024-02-10"), 4.5)]
@@ -71,8 +74,73 @@ def test_a_decision_after_a_long_pause_alters_bars_dated_before_it(spark, tmp_pa
     assert data_files(lake.curated, "year=2024/month=3") == untouched
 
 
-def test_a_large_update_gives_the_full_result_and_is_safe_to_repeat(landing, lake, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_BROADCAST_SERIES", 3)
+def test_a_revision_reads_and_rewrites_only_the_months_within_19_bars_of_it(spark, lake):
+    days = [*range(150), *range(400, 600)]
+    rows = [bar(n, "A", day(n), 1.0 + n % 7) for n in days]
+    rates = frame(spark, schemas.RATES_RAW, [decision(1, day(0), 4.0)])
+    incremental.build_curated(frame(spark, schemas.BARS_RAW, rows), rates, lake)
+    before = data_files(lake.curated)
+    far = [path for path in before if path.parent.name in ("month=1", "month=6")]
+    contents = {path: path.read_bytes() for path in far}
+    for path in far:
+        path.write_bytes(b"made unreadable for the test")
+
+    revised = frame(spark, schemas.BARS_RAW, [*rows, bar(999, "A", day(145), 50.0)])
+    assert incremental.update_curated(revised, rates, lake).count() == 20
+    rewritten = {path.parent.name for path in before - data_files(lake.curated)}
+    assert rewritten == {"month=5", "month=2"}
+
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert_rows(lake.curated.read(), rows_of(curate.curate(revised, rates)))
+
+
+def test_a_scheduled_run_covers_the_lookback_that_ends_on_its_own_day(spark, lake, tmp_path):
+    today = datetime.datetime.now(datetime.UTC).date()
+    recent = today - datetime.timedelta(3)
+    tables = {
+        "bars_raw": [bar(1, "A", day(0), None), bar(2, "A", recent, 2.0)],
+        "instruments": [{"series_id": "A"}],
+    }
+    landing = Landing(spark, write_landing(tmp_path / "landing", **tables))
+    run_scheduled(landing, lake, at(day(5), 6))
+    assert_rows(lake.quality_log.read().select("timestamp_utc"), [(at(day(5), 6),)])
+
+    assert run_scheduled(landing, lake).first().as_of_date >= today
+    for table in (lake.bar_deliveries, lake.curated, lake.trend_series, lake.status_snapshot):
+        assert_rows(table.read().select("trade_date"), [(recent,)])
+
+
+def test_the_dashboard_reads_curated_csv_files_whatever_their_column_order(lake, tmp_path):
+    known = {"series_id": 'A,"', "rate_id": "R", "rate_mom_change_bps": 25.0}
+    folder = tmp_path / "curated"
+    folder.mkdir()
+    for n, names in enumerate([schemas.CURATED_COLUMNS, schemas.CURATED_COLUMNS[::-1]]):
+        with (folder / f"{n}.csv").open("w", newline="") as file:
+            writer = csv.DictWriter(file, names)
+            writer.writeheader()
+            writer.writerow({**known, "trade_date": day(n), "close_price": 1000.5 + n})
+    dashboard.publish_from_csv(str(folder), lake)
+    shown = dashboard.annotated_trend(lake).select("close_price", "close_text", "alert_text")
+    assert_rows(shown, [(1000.5, None, None), (1001.5, "1,002", "R Hike 25bps")])
+
+
+def test_a_split_is_no_shock_and_a_refetch_no_revision(spark, lake):
+    quoted = [
+        bar(1, "A", day(0), 100.0),
+        bar(2, "A", day(1), 100.0),
+        bar(3, "A", day(2), 45.0),
+        bar(4, "A", day(1), 45.0, fetched_at=at(day(3))),
+    ]
+    notices = [(1, "A", day(2), 3.0, None), (2, "A", day(2), 2.0, 10.0), (3, "A", day(9), 5.0, 0.0)]
+    deliveries = frame(spark, schemas.BARS_AS_QUOTED, quoted)
+    for _ in range(2):
+        adjust_bars(deliveries, frame(spark, schemas.CORPORATE_ACTIONS, notices), lake, day(8))
+    adjusted = lake.adjusted_bars.read().select("close_price", "first_close", "volume_factor")
+    assert_rows(adjusted, [(45.0, 45.0, 2.0), (45.0, 45.0, 1.0), (45.0, 45.0, 1.0)])
+
+
+def test_a_large_update_gives_the_full_result_and_is_safe_to_repeat(landing, lake):
     bars, rates = landing.bars_raw(), landing.rates_raw()
     is_early = F.col("fetched_at") < F.lit(at("2025-08-15"))
     incremental.update_curated(bars.where(is_early), rates.where(is_early), lake)

@@ -1,6 +1,7 @@
 """Run the market data jobs. Paths may be on any file system that Spark can reach."""
 
 import argparse
+import datetime
 import inspect
 import sys
 from collections.abc import Sequence
@@ -8,7 +9,9 @@ from collections.abc import Sequence
 from tickframe import catalog
 from tickframe.functions.dates import LOOKBACK_DAYS
 from tickframe.plans import csv_layer, curate, dashboard, incremental, ingest, refresh
+from tickframe.plans.adjustments import adjust_bars
 from tickframe.plans.ingest_run import IngestHalted, raise_if_halted, run_ingest
+from tickframe.plans.scheduled import run_scheduled
 from tickframe.session import build_session
 from tickframe.sources import csv_files
 from tickframe.sources.lake import Lake
@@ -22,6 +25,11 @@ def _refresh(landing: Landing, lake: Lake, days: int) -> None:
     refresh.run_refresh(landing, lake, days)
 
 
+def _scheduled(landing: Landing, lake: Lake, days: int, run_time: datetime.datetime) -> None:
+    """Rebuild all tables for the lookback that ends today, and count fresh and stale series."""
+    run_scheduled(landing, lake, run_time, days).groupBy("freshness").count().show()
+
+
 def _ingest(landing: Landing, lake: Lake, days: int) -> None:
     """Ingest bars and rates for the requested instruments; fail if any of them halts."""
     raise_if_halted(run_ingest(landing, lake, days))
@@ -32,6 +40,17 @@ def _ingest_files(landing: Landing, lake: Lake) -> None:
     ingest.ingest_files(landing.rate_files(), lake)
 
 
+def _reprocess(lake: Lake) -> None:
+    """Rebuild the raw monthly rates from the archived statistics files alone."""
+    ingest.reprocess_archive(lake)
+
+
+def _adjust(landing: Landing, lake: Lake, as_of: datetime.date | None) -> None:
+    """Restate the second feed's bars for splits and dividends, by default those up to today."""
+    as_of = as_of or datetime.datetime.now(datetime.UTC).date()
+    adjust_bars(landing.bars_as_quoted(), landing.corporate_actions(), lake, as_of)
+
+
 def _transform(lake: Lake) -> None:
     """Rebuild the curated table from the lake's raw tables."""
     refresh.transform_raw_layer(lake)
@@ -54,9 +73,12 @@ def _backfill(landing: Landing, lake: Lake, year: int) -> None:
     curate.backfill_year(landing.bars_raw(), landing.rates_raw(), lake, year)
 
 
-def _dashboard(lake: Lake) -> None:
-    """Publish the trend, status and alert tables from the curated table."""
-    dashboard.publish(lake)
+def _dashboard(lake: Lake, csv: str | None) -> None:
+    """Publish the trend, status and alert tables from the curated table or a curated CSV."""
+    if csv:
+        dashboard.publish_from_csv(csv, lake)
+    else:
+        dashboard.publish(lake)
 
 
 def _follow(job: str, landing: Landing, lake: Lake, every: str | None) -> None:
@@ -68,9 +90,12 @@ def _follow(job: str, landing: Landing, lake: Lake, every: str | None) -> None:
         catch_up(writer)
 
 
-def _query(name: str, landing: Landing, output: str | None) -> None:
+def _query(name: str, landing: Landing, output: str | None, as_of: datetime.date | None) -> None:
     """Run a ready-made query, and preview its result or write it as Parquet."""
-    result = catalog.all_queries()[name](landing.spark, landing.folder)
+    query = catalog.all_queries()[name]
+    if as_of and "as_of" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{name} does not depend on a date")
+    result = query(landing.spark, landing.folder, **({"as_of": as_of} if as_of else {}))
     if output:
         result.write.parquet(output)
     else:
@@ -85,8 +110,11 @@ def _list() -> None:
 
 _COMMANDS = {
     "refresh": _refresh,
+    "scheduled": _scheduled,
     "ingest": _ingest,
     "ingest-files": _ingest_files,
+    "reprocess": _reprocess,
+    "adjust": _adjust,
     "transform": _transform,
     "transform-csv": _transform_csv,
     "update": _update,
@@ -105,7 +133,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if "landing" in options:
         options["landing"] = Landing(build_session(), options["landing"])
     if "lake" in options:
-        options["lake"] = Lake(build_session(), options["lake"], options.pop("monthly"))
+        options["lake"] = Lake(build_session(), options["lake"])
     try:
         command(**options)
     except IngestHalted as halt:
@@ -114,6 +142,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _instant(text: str) -> datetime.datetime:
+    """An ISO time, which is in UTC unless it says otherwise."""
+    parsed = datetime.datetime.fromisoformat(text)
+    return parsed.replace(tzinfo=parsed.tzinfo or datetime.UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickframe", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -134,11 +168,16 @@ def _parser() -> argparse.ArgumentParser:
             add("--rate-id", required=True, help="the rate that applies to the bars")
         if "lake" in wanted:
             add("lake", help="folder that the jobs write to")
-            add("--monthly", action="store_true", help="the curated table is stored by month")
         if "days" in wanted:
             add("--days", type=int, default=LOOKBACK_DAYS, help="calendar days to look back")
         if "year" in wanted:
             add("--year", type=int, required=True)
+        if "run_time" in wanted:
+            add("--run-time", type=_instant, help="ISO time to run as of, instead of the present")
+        if "as_of" in wanted:
+            add("--as-of", type=datetime.date.fromisoformat, help="the day to report as of")
+        if "csv" in wanted:
+            add("--csv", help="file or folder of curated CSV to read instead")
         if "output" in wanted:
             add("--output", help="new folder for the result")
     return parser

@@ -11,10 +11,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
-    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside ``path``, which need not exist."""
+    file_system, location = _resolve(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -24,9 +25,10 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a new name."""
+    """Give a file or folder a new name, creating the folders that lead to it."""
     file_system, location = _resolve(spark, path)
-    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+    target = _resolve(spark, new_path)[1]
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(location, target)):
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
@@ -34,7 +36,8 @@ class NewFolder:
     """A folder with a fresh name under ``parent``: the only kind that this library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent}/{label}.{uuid.uuid4().hex}"
+        self.name = f"{label}.{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._location = _resolve(spark, self.path)
 
     def remove(self) -> None:
@@ -43,5 +46,5 @@ class NewFolder:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

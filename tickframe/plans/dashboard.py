@@ -15,7 +15,8 @@ from tickframe.functions.signals import (
 from tickframe.operators.dedup import keep_last
 from tickframe.operators.series import VIEW_DAYS, last_days
 from tickframe.runtime import run_together
-from tickframe.schemas import BAR_KEY
+from tickframe.schemas import BAR_KEY, CURATED
+from tickframe.sources.csv_files import read_by_name
 from tickframe.sources.lake import Lake
 
 
@@ -75,12 +76,22 @@ def rate_alerts(curated: DataFrame, days: int = VIEW_DAYS) -> DataFrame:
 
 def publish(lake: Lake, days: int = VIEW_DAYS) -> None:
     """Overwrite the three dashboard tables from the stored curated table."""
-    curated = lake.curated.read()
-    run_together(
-        lake.spark,
-        lambda: lake.trend_series.overwrite(trend_series(curated, days)),
-        lambda: lake.status_snapshot.overwrite(status_snapshot(curated)),
-        lambda: lake.rate_alerts.overwrite(rate_alerts(curated, days)),
+    _publish(lake.curated.read(), lake, days)
+
+
+def publish_from_csv(path: str, lake: Lake, days: int = VIEW_DAYS) -> None:
+    """Overwrite the three dashboard tables from a curated CSV file or folder, and nothing else."""
+    _publish(read_by_name(lake.spark, path, CURATED), lake, days)
+
+
+def annotated_trend(lake: Lake) -> DataFrame:
+    """The stored chart table, with each series' headline and rate note on the days they concern."""
+    texts = ("rag_label", "rag_colour", "date_text", "close_text", "rate_text")
+    return (
+        lake.trend_series.read()
+        .drop("watch_level", "alert_level")
+        .join(lake.status_snapshot.read().select(*BAR_KEY, *texts), list(BAR_KEY), "left")
+        .join(lake.rate_alerts.read().select(*BAR_KEY, "alert_text"), list(BAR_KEY), "left")
     )
 
 
@@ -101,3 +112,12 @@ def overview(lake: Lake) -> DataFrame:
             "series_id", "curated_rows", "view_rows", "trade_date", *shown, status, "alert_text"
         )
     )
+
+
+def _publish(curated: DataFrame, lake: Lake, days: int) -> None:
+    run_together(
+        lake.spark,
+        lambda: lake.trend_series.overwrite(trend_series(curated, days)),
+        lambda: lake.status_snapshot.overwrite(status_snapshot(curated)),
+        lambda: lake.rate_alerts.overwrite(rate_alerts(curated, days)),
+    )

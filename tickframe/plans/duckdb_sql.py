@@ -1,6 +1,6 @@
 """What the batch jobs store, in DuckDB's SQL, for the tests to compare with."""
 
-from tickframe.operators.duckdb_sql import BARS, CURATED, FINITE_PRICES, finite, status
+from tickframe.operators.duckdb_sql import BARS, CURATED, FINITE_PRICES, METRICS, finite, status
 from tickframe.quality.duckdb_sql import AUDIT_DUPLICATE_DATES, AUDIT_NULL_VALUES
 from tickframe.schemas import METRIC_COLUMNS, PRICE_COLUMNS
 
@@ -166,3 +166,64 @@ SELECT rate_id, effective_date, (row_number() OVER d)::INT AS version_no, cash_r
     fetched_at AS known_from, lead(fetched_at) OVER d AS known_until,
     coalesce(lead(delivery_no) OVER d, total + 1) - delivery_no AS delivery_count
 FROM starts WINDOW d AS (PARTITION BY rate_id, effective_date ORDER BY ingest_seq)"""
+
+ADJUST_FOR_CORPORATE_ACTIONS = f"""
+WITH versions AS (
+    SELECT DISTINCT * REPLACE ({FINITE_PRICES}), greatest(trade_date, fetched_at::DATE) AS known
+    FROM bars_as_quoted),
+notices AS (
+    SELECT series_id, ex_date, {finite("dividend")} AS cash,
+        CASE WHEN {finite("split_ratio")} > 0 THEN split_ratio ELSE 1 END AS ratio,
+        (SELECT arg_max(close_price, (trade_date, v.ingest_seq)) FROM versions v
+            WHERE v.series_id = c.series_id AND known < ex_date AND close_price > 0) AS price
+    FROM corporate_actions c WHERE ex_date <= DATE '2025-10-17'
+    QUALIFY row_number() OVER (PARTITION BY series_id, ex_date ORDER BY ingest_seq DESC) = 1),
+scaled AS (
+    SELECT v.*, coalesce(product(ratio), 1) AS volume_factor,
+        coalesce(product(if(cash > 0 AND cash < price, 1 - cash / price, 1) / ratio), 1) AS f
+    FROM versions v LEFT JOIN notices n ON v.series_id = n.series_id AND known < ex_date
+    GROUP BY ALL),
+bars_raw AS (
+    SELECT series_id, trade_date, open_price * f AS open_price, high_price * f AS high_price,
+        low_price * f AS low_price, close_price * f AS close_price,
+        volume * volume_factor AS volume, f AS price_factor, volume_factor, ingest_seq,
+        first_value(scaled.close_price * f) OVER (
+            PARTITION BY series_id, trade_date ORDER BY ingest_seq) AS first_close
+    FROM scaled),
+{METRICS}
+SELECT series_id, trade_date, open_price, high_price, low_price, close_price, volume, price_factor,
+    volume_factor, first_close, volatility_14d_ann
+FROM metrics"""
+
+
+def _scheduled_run(day: str) -> str:
+    had_landed = f"fetched_at < TIMESTAMPTZ '{day} 06:00:00+00'"
+    return f"""
+    WITH seen_bars AS (
+        FROM bars_raw WHERE {had_landed} AND DATE '{day}' - trade_date BETWEEN 1 AND 100),
+    seen_rates AS (FROM rates_raw WHERE {had_landed}),
+    newest AS (
+        WITH bars_raw AS (FROM seen_bars), rates_raw AS (FROM seen_rates), {CURATED}
+        SELECT *, count(*) OVER s AS bars, min(trade_date) OVER s AS first_bar_date FROM curated
+        WINDOW s AS (PARTITION BY series_id) QUALIFY trade_date = max(trade_date) OVER s),
+    sessions AS (
+        SELECT exchange_id, max(trade_date) AS expected FROM trading_calendar
+        WHERE trade_date < DATE '{day}' GROUP BY exchange_id)
+    SELECT DATE '{day}' AS as_of_date, series_id, coalesce(bars, 0) AS bar_count, first_bar_date,
+        trade_date AS last_bar_date, close_price, volatility_14d_ann, cash_rate_target,
+        {status("volatility_14d_ann")} AS status,
+        CASE WHEN bars IS NULL THEN 'NO_BARS' WHEN expected IS NULL THEN 'NO_CALENDAR'
+            WHEN expected > trade_date THEN 'STALE' ELSE 'FRESH' END AS freshness
+    FROM instruments LEFT JOIN newest USING (series_id) LEFT JOIN sessions USING (exchange_id)"""
+
+
+SCHEDULED_REFRESH = " UNION ALL ".join(
+    f"FROM ({_scheduled_run(day)})" for day in ("2025-10-01", "2025-10-12", "2025-10-17")
+)
+
+ANNOTATED_TREND = f"""
+SELECT t.* EXCLUDE (watch_level, alert_level), rag_label, rag_colour, date_text, close_text,
+    rate_text, alert_text
+FROM ({DASHBOARD_TREND_SERIES}) t
+LEFT JOIN ({DASHBOARD_STATUS_SNAPSHOT}) USING (series_id, trade_date)
+LEFT JOIN ({DASHBOARD_RATE_MOVE_ALERT}) USING (series_id, trade_date)"""

@@ -1,75 +1,58 @@
 """Keeping the curated table current without rebuilding it."""
 
-from pyspark.sql import Column, DataFrame, Row
+from functools import partial
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickframe.functions.signals import TOLERANCE
-from tickframe.operators.dedup import latest_bars, latest_rates
-from tickframe.operators.frames import join_null_safe, union_all
-from tickframe.plans.curate import curate, curate_since
-from tickframe.plans.merges import INSERTED, UPDATED
-from tickframe.runtime import materialize, partition_by, temp_table
-from tickframe.schemas import BAR_KEY, CURATED_COLUMNS, METRIC_COLUMNS, PRICE_COLUMNS
+from tickframe.operators.dedup import latest_rates
+from tickframe.operators.frames import union_all
+from tickframe.plans.curate import curate
+from tickframe.plans.merges import INSERTED, UNCHANGED
+from tickframe.plans.repair import index_bars, repair, side_table
+from tickframe.runtime import materialize, temp_table
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
 
-MAX_BROADCAST_SERIES = 500_000
-
 _PROGRESS = "feed STRING, ingest_seq BIGINT, fetched_micros BIGINT"
 
 
 def build_curated(bar_deliveries: DataFrame, rate_deliveries: DataFrame, lake: Lake) -> None:
     """Write the curated table from scratch, as the starting point for ``update_curated``."""
     lake.curated.overwrite(curate(bar_deliveries, rate_deliveries))
-    _record_progress(lake, bars=bar_deliveries, rates=rate_deliveries)
+    index_bars(lake.curated, bar_deliveries)
+    _progress(lake).overwrite(_extents(bars=bar_deliveries, rates=rate_deliveries))
 
 
 def update_curated(bar_deliveries: DataFrame, rate_deliveries: DataFrame, lake: Lake) -> DataFrame:
     """Apply the deliveries that arrived since the last run; return the rows that changed.
 
     The arguments hold all deliveries, old and new. Progress is recorded last, so a run that fails
-    is simply repeated, and a run with nothing new changes nothing.
+    is simply repeated, and a run with nothing new changes nothing. A table that is absent or was
+    written by another job is built anew, and all its rows count as inserted.
     """
+    progress = _progress(lake)
     lake.curated.recover()
-    marks = {row.feed: row for row in _progress(lake).read_or_empty().collect()}
-    new_bars = _arrivals(bar_deliveries, marks.get("bars"))
-    new_rates = _arrivals(rate_deliveries, marks.get("rates"))
-    rates = latest_rates(rate_deliveries)
-    with temp_table(repair_scope(bar_deliveries, rates, new_bars, new_rates), "scope") as scope:
-        found = _changes_within(scope, bar_deliveries, rates, lake.curated.read_or_empty())
-        changes = materialize(found, "changes")
-    lake.curated.upsert(changes.drop("merge_action"), BAR_KEY)
-    _record_progress(lake, bars=bar_deliveries, rates=rate_deliveries)
-    return changes
-
-
-def repair_scope(
-    bars: DataFrame, rates: DataFrame, new_bars: DataFrame, new_rates: DataFrame
-) -> DataFrame:
-    """Each series that the new deliveries can alter, with the date ``since`` which they can.
-
-    ``bars`` says which series use which rate; the deduplicated ``rates`` include the new ones. A
-    decision reaches back to the one before it, because the months between become empty months.
-    """
-    decided = F.col("effective_date")
-    decision_before = F.max(F.when(decided < F.col("first_new"), decided))
-    touched_rates = (
-        new_rates.groupBy("rate_id")
-        .agg(F.min(decided).alias("first_new"))
-        .join(rates, "rate_id")
-        .groupBy("rate_id")
-        .agg(F.coalesce(decision_before, F.min("first_new")).alias("since"))
-    )
-    through_rates = (
-        bars.groupBy("series_id", "rate_id")
-        .agg(F.max("trade_date").alias("last_used"))
-        .transform(join_null_safe, touched_rates, ["rate_id"])
-        .where(F.col("last_used") >= F.col("since"))
-        .select("series_id", "since")
-    )
-    through_bars = new_bars.select("series_id", F.col("trade_date").alias("since"))
-    touched = through_bars.unionByName(through_rates)
-    return touched.groupBy("series_id").agg(F.min("since").alias("since"))
+    progress.recover()
+    if not progress.exists():
+        build_curated(bar_deliveries, rate_deliveries, lake)
+        return lake.curated.read().withColumn("merge_action", F.lit(INSERTED))
+
+    applied = {row.feed: row for row in progress.read().collect()}
+    new_bars = _arrivals(bar_deliveries, applied.get("bars"))
+    new_rates = _arrivals(rate_deliveries, applied.get("rates"))
+    with temp_table(_extents(bars=new_bars, rates=new_rates), "arrivals") as arrived:
+        # An earlier arrival can outrank a new one, but only with a number at least this high.
+        lowest = arrived.where("feed = 'bars'").agg(F.min("lowest_seq")).first()[0]
+        contenders = bar_deliveries.where(F.col("ingest_seq") >= F.lit(lowest))
+        rates, keep = latest_rates(rate_deliveries), partial(materialize, label="changes")
+        changes = repair(lake.curated, contenders, rates, new_rates, keep)
+        progress.merge(arrived.drop("lowest_seq"), _furthest)
+    return changes.where(F.col("merge_action") != UNCHANGED)
+
+
+def _progress(lake: Lake) -> Table:
+    return side_table(lake.curated, "applied_through", _PROGRESS)
 
 
 def _arrivals(deliveries: DataFrame, applied: Row | None) -> DataFrame:
@@ -79,48 +62,16 @@ def _arrivals(deliveries: DataFrame, applied: Row | None) -> DataFrame:
     return deliveries.where(fetched_later | (F.col("ingest_seq") > applied.ingest_seq))
 
 
-def _changes_within(
-    scope: DataFrame, deliveries: DataFrame, rates: DataFrame, stored: DataFrame
-) -> DataFrame:
-    """Recompute the scope and compare it. A small scope cuts both inputs before any shuffle."""
-    since = F.col("since")
-    if scope.count() <= MAX_BROADCAST_SERIES:
-        deliveries = deliveries.join(F.broadcast(scope), "series_id", "left_semi")
-        stored = stored.join(F.broadcast(scope), "series_id").where(F.col("trade_date") >= since)
-    bars = partition_by(latest_bars(deliveries).join(scope, "series_id"), "series_id")
-    fresh = curate_since(bars, rates, since, deliveries).select(*CURATED_COLUMNS)
-    return _changed_rows(fresh, stored)
-
-
-def _changed_rows(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    old = stored.select(*BAR_KEY, F.struct(*stored.drop(*BAR_KEY).columns).alias("old"))
-
-    def is_same(name: str) -> Column:
-        return F.col(name).eqNullSafe(F.col("old")[name])
-
-    def is_close(name: str) -> Column:
-        return F.coalesce(F.abs(F.col(name) - F.col("old")[name]) <= TOLERANCE, is_same(name))
-
-    numbers = (*PRICE_COLUMNS, *METRIC_COLUMNS)
-    unchanged = F.least(is_same("rate_id"), is_same("volume"), *map(is_close, numbers))
-    action = F.when(F.col("old").isNull(), INSERTED).when(~unchanged, UPDATED)
-    return (
-        fresh.join(old, list(BAR_KEY), "left")
-        .select(*fresh.columns, action.alias("merge_action"))
-        .where(F.col("merge_action").isNotNull())
-    )
-
-
-def _progress(lake: Lake) -> Table:
-    return lake.table("curated/applied_through", _PROGRESS)
-
-
-def _record_progress(lake: Lake, **feeds: DataFrame) -> None:
-    marks = [
+def _extents(**feeds: DataFrame) -> DataFrame:
+    return union_all(
         deliveries.groupBy(F.lit(feed).alias("feed")).agg(
             F.max("ingest_seq").alias("ingest_seq"),
             F.unix_micros(F.max("fetched_at")).alias("fetched_micros"),
+            F.min("ingest_seq").alias("lowest_seq"),
         )
         for feed, deliveries in feeds.items()
-    ]
-    _progress(lake).overwrite(union_all(marks))
+    )
+
+
+def _furthest(applied: DataFrame, arrived: DataFrame) -> DataFrame:
+    return applied.union(arrived).groupBy("feed").max().toDF(*applied.columns)

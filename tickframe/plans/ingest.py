@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from tickframe.events import as_events
 from tickframe.functions.dates import LOOKBACK_BUFFER_DAYS, LOOKBACK_DAYS, in_lookback
+from tickframe.functions.text import empty_to_null
 from tickframe.operators.dedup import null_non_finite
 from tickframe.operators.frames import union_all
 from tickframe.operators.instruments import with_listing
 from tickframe.plans.archive import archive_files
-from tickframe.quality.audits import BAR_AUDIT, RATE_AUDIT
-from tickframe.runtime import cached, run_together, temp_table
+from tickframe.quality.audits import BAR_AUDIT, RATE_AUDIT, Audit
+from tickframe.runtime import cached, materialize, run_together, spread, temp_table
 from tickframe.sources import fetches, pages, quotes, statistics_files
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
@@ -37,14 +38,22 @@ class Intake:
     events: DataFrame
 
 
+@contextmanager
+def judged(checked: DataFrame) -> Iterator[DataFrame]:
+    """The verdict on each fetch, stored so that no body is checked twice."""
+    with temp_table(fetches.verdicts(checked), "verdicts") as verdicts:
+        yield verdicts
+
+
 @contextmanager
 def bar_intake(
-    checked: DataFrame, lake: Lake, days: int, instruments: DataFrame | None
+    responses: DataFrame, verdicts: DataFrame, lake: Lake, days: int, instruments: DataFrame | None
 ) -> Iterator[Intake]:
     """The bars of each series' newest usable response; ``instruments`` gives their ``rate_id``."""
-    with temp_table(quotes.parse_bars(fetches.newest_usable(checked), days), "bars") as parsed:
+    chosen = fetches.among(quotes.describe(responses), fetches.newest_usable(verdicts))
+    with temp_table(quotes.parse_bars(chosen, days), "bars") as parsed:
         rows = fetches.accepted(parsed)
-        found = _events(checked, parsed, as_events(BAR_AUDIT.null_values(rows)))
+        found = _events(verdicts, parsed, BAR_AUDIT)
         if instruments is None:
             rows = rows.withColumn("rate_id", F.lit(None).cast("string"))
         else:
@@ -55,28 +64,29 @@ def bar_intake(
 
 
 @contextmanager
-def page_intake(checked: DataFrame, lake: Lake) -> Iterator[Intake]:
+def page_intake(rate_pages: DataFrame, verdicts: DataFrame, lake: Lake) -> Iterator[Intake]:
     """The decisions on each rate's newest usable page."""
-    with temp_table(pages.parse_decisions(fetches.newest_usable(checked)), "rates") as parsed:
+    chosen = fetches.among(pages.describe(spread(rate_pages)), fetches.newest_usable(verdicts))
+    with temp_table(pages.parse_decisions(chosen), "rates") as parsed:
         rows = _in_date_order(fetches.accepted(parsed))
-        quarantine, found = lake.quarantine("rates"), _events(checked, parsed)
+        quarantine, found = lake.quarantine("rates"), _events(verdicts, parsed)
         yield Intake(rows, lake.raw_rates, fetches.rejected(parsed), quarantine, found)
 
 
-@contextmanager
-def file_intake(checked: DataFrame, lake: Lake) -> Iterator[Intake]:
-    """The monthly rates in each rate's newest usable statistics file."""
-    lines = statistics_files.parse_rates(fetches.newest_usable(checked))
-    with temp_table(lines, "monthly-rates") as parsed:
-        rows = _in_date_order(fetches.accepted(parsed))
-        found = _events(checked, parsed, as_events(RATE_AUDIT.null_values(rows)))
-        quarantine = lake.quarantine("monthly_rates")
-        yield Intake(rows, lake.raw_monthly_rates, fetches.rejected(parsed), quarantine, found)
+def log_once(lake: Lake, events: DataFrame) -> None:
+    """Append the events that the quality log lacks.
+
+    Events about a fetch bear the time of that fetch, so a rerun finds them all logged already.
+    """
+    texts = [name for name, kind in events.dtypes if kind == "string"]
+    as_logged = events.withColumns({name: empty_to_null(F.col(name)) for name in texts})
+    log = lake.quality_log
+    log.append(as_logged.exceptAll(log.read_or_empty()))
 
 
 def store(lake: Lake, *intakes: Intake) -> None:
     """Log the findings of all ``intakes``, and only then replace their tables."""
-    lake.quality_log.append(union_all(intake.events for intake in intakes))
+    log_once(lake, union_all(intake.events for intake in intakes))
     run_together(
         lake.spark,
         *(partial(intake.table.overwrite, intake.rows) for intake in intakes),
@@ -91,21 +101,46 @@ def ingest_quotes(
     instruments: DataFrame | None = None,
 ) -> None:
     """Overwrite the raw bar table from landed quote responses."""
-    with bar_intake(quotes.check(responses), lake, days, instruments) as bars:
+    with (
+        judged(quotes.check(responses)) as verdicts,
+        bar_intake(responses, verdicts, lake, days, instruments) as bars,
+    ):
         store(lake, bars)
 
 
 def ingest_pages(rate_pages: DataFrame, lake: Lake) -> None:
     """Overwrite the raw rate table from landed decision pages."""
-    with page_intake(pages.check(rate_pages), lake) as rates:
+    with (
+        judged(pages.check(rate_pages)) as verdicts,
+        page_intake(rate_pages, verdicts, lake) as rates,
+    ):
         store(lake, rates)
 
 
 def ingest_files(files: DataFrame, lake: Lake) -> None:
     """Archive landed statistics files, then overwrite the raw monthly rate table from them."""
     archive_files(files, lake)
-    with file_intake(statistics_files.check(files), lake) as rates:
-        store(lake, rates)
+    with judged(statistics_files.check(files)) as verdicts:
+        chosen = fetches.among(statistics_files.describe(files), fetches.newest_usable(verdicts))
+        lines = statistics_files.parse_rates(statistics_files.check(chosen))
+        with temp_table(lines, "monthly-rates") as parsed:
+            store(lake, _file_intake(parsed, parsed, verdicts, lake))
+
+
+def reprocess_archive(lake: Lake) -> DataFrame:
+    """Parse every archived statistics file again, and rebuild the raw monthly rate table.
+
+    Returns the dated lines of all usable files; those of each rate's newest one, which are the
+    rebuilt table, have ``is_current``. The archive is the only input, and stays as it is.
+    """
+    with temp_table(statistics_files.check(lake.payload_archive.read()), "checked") as checked:
+        lines = statistics_files.parse_rates(spread(checked.where(fetches.is_usable())))
+        verdicts = fetches.verdicts(checked)
+        newest = fetches.newest_usable(verdicts).select("fetch_id", F.lit(True).alias("is_current"))
+        marked = lines.join(newest, "fetch_id", "left").fillna(False, ["is_current"])
+        parsed = materialize(marked, "reprocessed")
+        store(lake, _file_intake(parsed.where("is_current"), parsed, verdicts, lake))
+    return fetches.accepted(parsed)
 
 
 def quarantine_all_rate_rows(rate_pages: DataFrame, files: DataFrame, lake: Lake) -> Table:
@@ -118,7 +153,7 @@ def quarantine_all_rate_rows(rate_pages: DataFrame, files: DataFrame, lake: Lake
     table = lake.quarantine("all_rate_fetches")
     with cached(fetches.rejected(union_all(parsed))) as rejects:
         table.overwrite(rejects)
-        lake.quality_log.append(fetches.quarantine_events(rejects))
+        log_once(lake, fetches.quarantine_events(rejects))
     return table
 
 
@@ -138,8 +173,18 @@ def export_lookback(
     lake.raw_bars_csv.overwrite(null_non_finite(recent.join(instruments, "series_id", "left_semi")))
 
 
-def _events(checked: DataFrame, parsed: DataFrame, *more: DataFrame) -> DataFrame:
-    return union_all([fetches.verdict_events(checked), fetches.quarantine_events(parsed), *more])
+def _file_intake(current: DataFrame, parsed: DataFrame, verdicts: DataFrame, lake: Lake) -> Intake:
+    rows, found = _in_date_order(fetches.accepted(current)), _events(verdicts, parsed, RATE_AUDIT)
+    quarantine = lake.quarantine("monthly_rates")
+    return Intake(rows, lake.raw_monthly_rates, fetches.rejected(parsed), quarantine, found)
+
+
+def _events(verdicts: DataFrame, parsed: DataFrame, audit: Audit | None = None) -> DataFrame:
+    found = [fetches.verdict_events(verdicts), fetches.quarantine_events(parsed)]
+    if audit:
+        missing = audit.null_values(fetches.accepted(parsed), "fetch_id", "fetched_at")
+        found.append(as_events(missing, at=F.col("fetched_at")))
+    return union_all(found)
 
 
 def _in_date_order(rates: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tickframe import events
 from tickframe.functions.dates import LOOKBACK_DAYS
 from tickframe.operators.frames import join_null_safe, union_all
-from tickframe.plans.ingest import Intake, bar_intake, page_intake
-from tickframe.runtime import materialize, run_together, temp_table
+from tickframe.plans.ingest import Intake, bar_intake, judged, log_once, page_intake
+from tickframe.runtime import materialize, run_together
 from tickframe.sources import fetches, pages, quotes
 from tickframe.sources.lake import Lake
 from tickframe.sources.landing import Landing
@@ -33,11 +33,25 @@ def run_ingest(landing: Landing, lake: Lake, days: int = LOOKBACK_DAYS) -> DataF
     """
     instruments = landing.instruments().select("series_id", "rate_id")
     with (
-        temp_table(fetches.newest(quotes.check(landing.quote_responses())), "quotes") as responses,
-        temp_table(fetches.newest(pages.check(landing.rate_pages())), "pages") as rate_pages,
+        judged(fetches.newest(quotes.check(landing.quote_responses()))) as on_responses,
+        judged(fetches.newest(pages.check(landing.rate_pages()))) as on_pages,
     ):
-        stages = materialize(_check_stages(instruments, responses, rate_pages), "stages")
-        _store_passed(stages, responses, rate_pages, lake, days)
+        stages = materialize(_check_stages(instruments, on_responses, on_pages), "stages")
+        series = stages.where(F.col("bars_halt").isNull()).select("series_id")
+        rate_ids = stages.where(_rates_passed()).select("rate_id").distinct()
+        on_responses, on_pages = _about(on_responses, series), _about(on_pages, rate_ids)
+        with (
+            bar_intake(landing.quote_responses(), on_responses, lake, days, stages) as bars,
+            page_intake(landing.rate_pages(), on_pages, lake) as rates,
+        ):
+            log_once(lake, union_all([_halt_events(stages), bars.events, rates.events]))
+            run_together(
+                lake.spark,
+                partial(_replace_subjects, bars, series),
+                partial(_replace_subjects, rates, rate_ids),
+                partial(bars.quarantine.overwrite, bars.rejects),
+                partial(rates.quarantine.overwrite, rates.rejects),
+            )
     return _report(stages, lake)
 
 
@@ -48,40 +62,25 @@ def raise_if_halted(report: DataFrame) -> None:
         raise IngestHalted(f"{halted} instruments halted; see the quality log")
 
 
-def _check_stages(instruments: DataFrame, responses: DataFrame, rate_pages: DataFrame) -> DataFrame:
+def _check_stages(instruments: DataFrame, on_quotes: DataFrame, on_pages: DataFrame) -> DataFrame:
     """Each instrument with ``bars_halt`` and ``rates_halt``, of which at most one is set."""
     never_fetched = events.finding(events.EMPTY_RESPONSE, "No fetch has landed")
 
     def with_halt(frame: DataFrame, newest: DataFrame, key: str, name: str) -> DataFrame:
-        verdicts = newest.select(key, "fetch_id", fetches.verdict().alias(name))
-        halt = F.when(F.col("fetch_id").isNull(), never_fetched).otherwise(F.col(name))
-        return frame.join(verdicts, key, "left").withColumn(name, halt).drop("fetch_id")
+        verdicts = newest.select("subject_id", "fetched_at", fetches.verdict())
+        joined = join_null_safe(frame, verdicts.toDF(key, f"{name}_at", name), [key], "left")
+        halt = F.when(F.col(f"{name}_at").isNull(), never_fetched).otherwise(F.col(name))
+        return joined.withColumn(name, halt)
 
     return (
-        instruments.transform(with_halt, responses, "series_id", "bars_halt")
-        .transform(with_halt, rate_pages, "rate_id", "rates_halt")
+        instruments.transform(with_halt, on_quotes, "series_id", "bars_halt")
+        .transform(with_halt, on_pages, "rate_id", "rates_halt")
         .withColumn("rates_halt", F.when(_rates_ran(), F.col("rates_halt")))
     )
 
 
-def _store_passed(
-    stages: DataFrame, responses: DataFrame, rate_pages: DataFrame, lake: Lake, days: int
-) -> None:
-    """Log all findings, then replace the raw rows of the series and rates that passed."""
-    series = stages.where(F.col("bars_halt").isNull()).select("series_id")
-    rate_ids = stages.where(_rates_passed()).select("rate_id").distinct()
-    with (
-        bar_intake(responses.join(series, "series_id", "left_semi"), lake, days, stages) as bars,
-        page_intake(rate_pages.join(rate_ids, "rate_id", "left_semi"), lake) as rates,
-    ):
-        lake.quality_log.append(union_all([_halt_events(stages), bars.events, rates.events]))
-        run_together(
-            lake.spark,
-            partial(_replace_subjects, bars, series),
-            partial(_replace_subjects, rates, rate_ids),
-            partial(bars.quarantine.overwrite, bars.rejects),
-            partial(rates.quarantine.overwrite, rates.rejects),
-        )
+def _about(verdicts: DataFrame, subjects: DataFrame) -> DataFrame:
+    return verdicts.join(subjects.toDF("subject_id"), "subject_id", "left_semi")
 
 
 def _rates_ran() -> Column:
@@ -98,9 +97,11 @@ def _halt_events(stages: DataFrame) -> DataFrame:
     halts = stages.select(
         F.when(in_bars, events.QUOTES).otherwise(events.RATES).alias("source_name"),
         F.when(in_bars, F.col("series_id")).otherwise(F.col("rate_id")).alias("subject_id"),
+        F.when(in_bars, F.col("bars_halt_at")).otherwise(F.col("rates_halt_at")).alias("at"),
         F.coalesce("bars_halt", "rates_halt").alias("halt"),
     )
-    return events.as_events(events.with_finding(halts, F.col("halt")).distinct())
+    found = events.with_finding(halts, F.col("halt")).distinct()
+    return events.as_events(found, at=F.coalesce("at", F.current_timestamp()))
 
 
 def _replace_subjects(intake: Intake, subjects: DataFrame) -> None:

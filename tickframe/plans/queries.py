@@ -5,6 +5,7 @@ the jobs that they wrap, or use the command line.
 """
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from tickframe.functions.dates import LOOKBACK_BUFFER_DAYS, LOOKBACK_DAYS
 from tickframe.operators.dedup import latest_bars, latest_rates
 from tickframe.operators.frames import union_all
 from tickframe.plans import archive, csv_layer, curate, dashboard, incremental, ingest, merges
+from tickframe.plans.adjustments import adjust_bars
 from tickframe.plans.ingest_run import run_ingest
 from tickframe.plans.rate_versions import record_versions
 from tickframe.plans.refresh import run_refresh
+from tickframe.plans.scheduled import run_scheduled
 from tickframe.plans.staged import StagedTransform
 from tickframe.quality import audits
 from tickframe.quality.queries import DEFAULT_AS_OF
@@ -31,6 +34,7 @@ DEFAULT_RUN_TIME = datetime.datetime(2025, 10, 25, tzinfo=datetime.UTC)
 DEFAULT_UPSERT_BASELINE = datetime.datetime(2025, 10, 1, tzinfo=datetime.UTC)
 DEFAULT_BACKFILL_BASELINE = datetime.datetime(2025, 1, 15, tzinfo=datetime.UTC)
 DEFAULT_BACKFILL_YEAR = 2024
+DEFAULT_SCHEDULE = [datetime.datetime(2025, 10, day, 6, tzinfo=datetime.UTC) for day in (1, 12, 17)]
 
 
 def ingest_bars(spark: SparkSession, folder: str, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -66,6 +70,14 @@ def archive_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return archive.describe_archive(lake.payload_archive.read())
 
 
+def reprocess_rate_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The rates in every archived statistics file, parsed again without the landed fetches."""
+    lake = Lake.scratch(spark)
+    archive.archive_files(Landing(spark, folder).rate_files(), lake)
+    line = ("file_id", "line_no", "rate_id", "fetched_at", "effective_date", "cash_rate_target")
+    return ingest.reprocess_archive(lake).select(*line, "is_current")
+
+
 def quarantine_rate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of any page or file that rate cleaning rejects, with its texts and the reason."""
     landing = Landing(spark, folder)
@@ -124,14 +136,7 @@ def curate_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def curate_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The curated table built from raw CSV files, as read back from the curated CSV."""
-    lake = Lake.scratch(spark)
-    bar_files, rate_files = run_together(
-        spark,
-        lambda: _dropped_files(spark, folder, BAR_FILES),
-        lambda: _dropped_files(spark, folder, RATE_FILES),
-    )
-    csv_layer.curate_files(bar_files, rate_files, lake)
-    return lake.curated_csv.read()
+    return _lake_with_curated_csv(spark, folder).curated_csv.read()
 
 
 def dashboard_trend_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +154,30 @@ def dashboard_rate_move_alert(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.rate_alerts(_stored_curated(spark, folder))
 
 
+def dashboard_from_curated_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart, headline and rate note of every series, built from the curated CSV alone."""
+    lake = _lake_with_curated_csv(spark, folder)
+    dashboard.publish_from_csv(lake.curated_csv.path, lake)
+    return dashboard.annotated_trend(lake)
+
+
+def adjust_for_corporate_actions(
+    spark: SparkSession, folder: str, as_of: datetime.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The second feed's bars, restated for the splits and dividends up to ``as_of``."""
+    landing, lake = Landing(spark, folder), Lake.scratch(spark)
+    adjust_bars(landing.bars_as_quoted(), landing.corporate_actions(), lake, as_of)
+    return lake.adjusted_bars.read()
+
+
+def scheduled_refresh(
+    spark: SparkSession, folder: str, run_times: Sequence[datetime.datetime] = DEFAULT_SCHEDULE
+) -> DataFrame:
+    """What each of several scheduled runs onto one lake reported about every instrument."""
+    landing, lake = Landing(spark, folder), Lake.scratch(spark)
+    return union_all([run_scheduled(landing, lake, run_time) for run_time in run_times])
+
+
 def full_refresh(spark: SparkSession, folder: str, days: int = LOOKBACK_DAYS) -> DataFrame:
     """One line per series after a whole run from landed fetches to the dashboard tables."""
     return run_refresh(Landing(spark, folder), Lake.scratch(spark), days)
@@ -172,7 +201,7 @@ def curated_incremental_upsert(
     spark: SparkSession, folder: str, built_at: datetime.datetime = DEFAULT_UPSERT_BASELINE
 ) -> DataFrame:
     """The rows that later arrivals insert or alter in a curated table built at ``built_at``."""
-    landing, lake = Landing(spark, folder), Lake.scratch(spark, monthly=True)
+    landing, lake = Landing(spark, folder), Lake.scratch(spark)
     incremental.build_curated(*_landed_before(landing, built_at), lake)
     return incremental.update_curated(landing.bars_raw(), landing.rates_raw(), lake)
 
@@ -209,9 +238,18 @@ def rate_version_history(spark: SparkSession, folder: str) -> DataFrame:
 def _dropped_files(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
     """Unpack the landed drops of one kind into a folder of CSV files, and read that folder."""
     drops = Landing(spark, folder).csv_drops().where(kind.matches())
-    files = scratch_path(spark, f"{kind.name}-files")
-    csv_files.unpack(drops, files)
-    return csv_files.read_drops(files, manifest=drops.drop("csv_text"))
+    return csv_files.read_drops(csv_files.unpack(drops, scratch_path(spark, f"{kind.name}-files")))
+
+
+def _lake_with_curated_csv(spark: SparkSession, folder: str) -> Lake:
+    lake = Lake.scratch(spark)
+    bar_files, rate_files = run_together(
+        spark,
+        lambda: _dropped_files(spark, folder, BAR_FILES),
+        lambda: _dropped_files(spark, folder, RATE_FILES),
+    )
+    csv_layer.curate_files(bar_files, rate_files, lake)
+    return lake
 
 
 def _stored_curated(spark: SparkSession, folder: str) -> DataFrame:

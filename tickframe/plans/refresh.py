@@ -24,10 +24,12 @@ def run_refresh(landing: Landing, lake: Lake, days: int = LOOKBACK_DAYS) -> Data
     Both sources are parsed before either raw table is replaced, so a failure in one cannot leave
     new bars beside old rates.
     """
-    responses = quotes.check(landing.quote_responses())
+    responses, rate_pages = landing.quote_responses(), landing.rate_pages()
     with (
-        ingest.bar_intake(responses, lake, days, landing.instruments()) as bars,
-        ingest.page_intake(pages.check(landing.rate_pages()), lake) as rates,
+        ingest.judged(quotes.check(responses)) as on_responses,
+        ingest.judged(pages.check(rate_pages)) as on_pages,
+        ingest.bar_intake(responses, on_responses, lake, days, landing.instruments()) as bars,
+        ingest.page_intake(rate_pages, on_pages, lake) as rates,
     ):
         ingest.store(lake, bars, rates)
     transform_raw_layer(lake)

@@ -40,11 +40,9 @@ class StagedTransform:
         self.ledger = lake.table(
             f"runs/{run_id}", "stage STRING, row_count BIGINT", {"stage": "stage"}
         )
-        bars = lake.table("raw/bar_deliveries", schemas.BARS_RAW)
-        rates = lake.table("raw/rate_deliveries", schemas.RATES_RAW)
         self.stages = {
-            "raw_bars": Stage(bars, landing.bars_raw),
-            "raw_rates": Stage(rates, landing.rates_raw, schemas.RATE_KEY),
+            "raw_bars": Stage(lake.bar_deliveries, landing.bars_raw),
+            "raw_rates": Stage(lake.rate_deliveries, landing.rates_raw, schemas.RATE_KEY),
             "curated": Stage(
                 lake.curated, lambda: curate(self.read("raw_bars"), self.read("raw_rates"))
             ),

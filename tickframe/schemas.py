@@ -31,6 +31,10 @@ BARS_RAW = f"""ingest_seq BIGINT, series_id STRING, rate_id STRING, trade_date D
     fetched_at TIMESTAMP"""
 RATES_RAW = """ingest_seq BIGINT, rate_id STRING, effective_date DATE, cash_rate_target DOUBLE,
     fetched_at TIMESTAMP"""
+BARS_AS_QUOTED = f"""ingest_seq BIGINT, series_id STRING, trade_date DATE, {_QUOTE},
+    fetched_at TIMESTAMP"""
+CORPORATE_ACTIONS = """ingest_seq BIGINT, series_id STRING, ex_date DATE, split_ratio DOUBLE,
+    dividend DOUBLE"""
 INSTRUMENTS = """series_id STRING, instrument_name STRING, instrument_kind STRING, sector STRING,
     exchange_id STRING, rate_id STRING"""
 TRADING_CALENDAR = "exchange_id STRING, trade_date DATE, opens_at TIMESTAMP, closes_at TIMESTAMP"
@@ -67,6 +71,9 @@ RATE_VERSIONS = """rate_id STRING, effective_date DATE, version_no INT, cash_rat
 
 CURATED = f"""series_id STRING, rate_id STRING, trade_date DATE, {_QUOTE}, rolling_avg_20d DOUBLE,
     volatility_14d_ann DOUBLE, cash_rate_target DOUBLE, rate_mom_change_bps DOUBLE"""
+ADJUSTED_BARS = """series_id STRING, trade_date DATE, open_price DOUBLE, high_price DOUBLE,
+    low_price DOUBLE, close_price DOUBLE, volume DOUBLE, price_factor DOUBLE, volume_factor DOUBLE,
+    first_close DOUBLE, volatility_14d_ann DOUBLE"""
 
 # Dashboard tables
 

@@ -5,23 +5,31 @@ silently swaps open and close when files disagree. These files are therefore rea
 column name one by one, and numbered by line so that file order survives the shuffle.
 """
 
-from collections.abc import Callable, Mapping
+import re
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickframe import events
 from tickframe.functions.dates import parse_iso_date
 from tickframe.functions.numbers import parse_decimal, parse_integer
 from tickframe.functions.text import decode_utf8, is_blank, position_of, split_fields, split_lines
 from tickframe.operators.frames import with_costly_columns
-from tickframe.runtime import partition_by
+from tickframe.runtime import materialize, spread
 from tickframe.schemas import PRICE_COLUMNS, QUOTE_FIELD_NAMES
+from tickframe.sources.tables import EXACT_CSV
 
 DATE_HEADER = "date"
 FOLDER_SHARDS = 64
 
+_FILES_PER_BATCH = 256
+
 
 @dataclass(frozen=True)
 class FileKind:
@@ -60,26 +68,28 @@ RATE_FILES = FileKind(
 )
 
 
-def unpack(drops: DataFrame, folder: str, shards: int = FOLDER_SHARDS) -> None:
-    """Write each drop's ``csv_text`` as a file of its own into a new folder.
+def unpack(drops: DataFrame, folder: str, shards: int = FOLDER_SHARDS) -> DataFrame:
+    """Write each drop's ``csv_text`` to ``<folder>/<shard>/<drop_id>.csv``; return the manifest.
 
-    Shards keep any one directory small, and let Spark list the folder in parallel.
+    The manifest is the drops with a ``path`` in place of their text, null where that is. Tasks
+    write the files themselves, so nothing is committed or listed in one place. A file appears
+    whole or not at all, and a repeated task writes the same files again.
     """
-    files = drops.where(F.col("csv_text").isNotNull()).select(
-        F.pmod("drop_id", F.lit(shards)).alias("shard"), "drop_id", "csv_text"
-    )
-    partition_by(files, "drop_id").write.partitionBy("shard", "drop_id").text(folder)
+    shard = F.pmod("drop_id", F.lit(shards))
+    name = F.format_string("%s/%s/%s.csv", F.lit(folder), shard, "drop_id")
+    files = drops.withColumn("path", F.when(F.col("csv_text").isNotNull(), name))
+    written = spread(files).mapInArrow(_write_files, files.drop("csv_text").schema)
+    return materialize(written, "manifest")
 
 
-def read_drops(folder: str, manifest: DataFrame) -> DataFrame:
-    """The manifest's rows with the ``csv_text`` of their file; null where that is absent.
+def read_drops(manifest: DataFrame) -> DataFrame:
+    """The manifest's rows with the ``csv_text`` at their ``path``; null where there is no file.
 
-    ``folder`` holds each file under ``drop_id=<drop_id>/``, and ``manifest`` gives each drop's
-    ``series_id`` and ``rate_id``. A series may have any number of overlapping drops.
+    The manifest also gives each drop's ``series_id`` and ``rate_id``. A series may have any number
+    of overlapping drops.
     """
-    drop_id = F.regexp_extract("path", r"/drop_id=([^/]+)/[^/]+\z", 1).try_cast("bigint")
-    texts = _read_whole(manifest.sparkSession, folder).select(drop_id.alias("drop_id"), "csv_text")
-    return partition_by(manifest, "drop_id").join(texts.hint("merge"), "drop_id", "left")
+    loaded = spread(manifest).mapInArrow(_read_files, f"{manifest.schema.toDDL()}, content BINARY")
+    return loaded.withColumn("csv_text", decode_utf8(F.col("content"))).drop("content")
 
 
 def read_named(
@@ -87,11 +97,36 @@ def read_named(
 ) -> DataFrame:
     """One row per file at ``path``, each named after its series or rate, like ``XYZ.csv``.
 
-    ``rate_id`` is the rate that applies to bar files.
+    A file's path is its ``drop_id``, so of folders named by date the latest wins. ``rate_id`` is
+    the rate that applies to bar files.
     """
     name = F.regexp_extract("path", r"([^/]+?)(?:\.csv)?\z", 1)
-    ids = {"drop_id": F.xxhash64("path"), "rate_id": F.lit(rate_id).cast("string")}
-    return _read_whole(spark, path).withColumns({**ids, kind.subject_column: name})
+    ids = {"drop_id": F.col("path"), "rate_id": F.lit(rate_id).cast("string")}
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    texts = files.select("path", decode_utf8(F.col("content")).alias("csv_text"))
+    return texts.withColumns({**ids, kind.subject_column: name})
+
+
+def read_by_name(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Headed CSV files of any size that hold the columns of ``ddl``, each file in any order.
+
+    An empty field is null. A file without such a header, or a value of the wrong type, is an error.
+    """
+    schema = StructType.fromDDL(ddl)
+    as_text = ", ".join(f"{name} STRING" for name in schema.names)
+    options = {name: value for name, value in EXACT_CSV.read_options.items() if name != "lineSep"}
+    reader = spark.read.schema(as_text).options(**options).option("header", False)
+    lines = reader.csv(path).select("_metadata.file_path", F.array(*schema.names).alias("fields"))
+    is_header = F.array_size(F.array_except(F.lit(schema.names), "fields")) == 0
+    lines = materialize(lines.withColumn("is_header", is_header), "csv-lines")
+    headers = lines.where("is_header").groupBy("file_path").agg(F.min("fields").alias("header"))
+    no_header = F.raise_error(F.concat(F.lit("No header in "), "file_path"))
+
+    def value(name: str) -> Column:
+        return F.element_at("fields", F.coalesce(position_of(F.col("header"), name), no_header))
+
+    rows = lines.where("NOT is_header").join(headers, "file_path", "left")
+    return rows.select(*(value(each.name).cast(each.dataType).alias(each.name) for each in schema))
 
 
 def parse(files: DataFrame, kind: FileKind) -> DataFrame:
@@ -133,9 +168,45 @@ def refusal_events(parsed: DataFrame, kind: FileKind) -> DataFrame:
     return events.as_events(events.with_finding(refused, found))
 
 
-def _read_whole(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.select("path", decode_utf8(F.col("content")).alias("csv_text"))
+def _locate(path: str, file_systems: dict) -> tuple[FileSystem, str]:
+    """The file system of a path and its name there; ``file_systems`` remembers the folders."""
+    folder, _, name = path.rpartition("/")
+    if folder not in file_systems:
+        file_systems[folder] = FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+    file_system, inside = file_systems[folder]
+    return file_system, f"{inside}/{name}"
+
+
+def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_systems = {}
+    for batch in batches:
+        for path, text in zip(*batch.select(["path", "csv_text"]).drop_null().to_pydict().values()):
+            file_system, name = _locate(path, file_systems)
+            folder = name.rpartition("/")[0]
+            file_system.create_dir(folder)
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft) as file:
+                file.write(text.encode())
+            file_system.move(draft, name)
+        yield batch.drop_columns("csv_text")
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_systems = {}
+
+    def content(path: str) -> bytes | None:
+        file_system, name = _locate(path, file_systems)
+        try:
+            with file_system.open_input_stream(name) as file:
+                return file.read()
+        except FileNotFoundError:
+            return None
+
+    for batch in batches:
+        for first in range(0, len(batch), _FILES_PER_BATCH):
+            files = batch.slice(first, _FILES_PER_BATCH)
+            contents = [path and content(path) for path in files["path"].to_pylist()]
+            yield files.append_column("content", pa.array(contents, pa.binary()))
 
 
 def _typed_rows(kind: FileKind) -> Column:

@@ -71,6 +71,16 @@ def is_usable() -> Column:
     return ~verdict()["disposition"].eqNullSafe(events.HALTED)
 
 
+def verdicts(checked: DataFrame) -> DataFrame:
+    """Checked fetches without their bodies: small enough to store and to read several times."""
+    return checked.select(*FETCH_COLUMNS, "failure", "defect")
+
+
+def among(described: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The fetches, with their bodies, that ``chosen`` names."""
+    return described.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+
+
 def newest(fetches: DataFrame) -> DataFrame:
     """Each subject's newest fetch. A task sends at most one body per subject to the shuffle."""
     return keep_last(fetches, ["subject_id"], ["fetched_at", "fetch_id"])

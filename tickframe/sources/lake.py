@@ -12,20 +12,15 @@ from tickframe.sources.tables import CSV, EXACT_CSV, PARQUET, FileFormat, Table,
 
 @dataclass(frozen=True)
 class Lake:
-    """The stored tables under ``root``.
-
-    The curated table is stored by year. Choose ``monthly`` once, for a lake that is kept current
-    by upserts: each year is then split into months, and an upsert rewrites only those it touches.
-    """
+    """The stored tables under ``root``."""
 
     spark: SparkSession
     root: str
-    monthly: bool = False
 
     @classmethod
-    def scratch(cls, spark: SparkSession, monthly: bool = False) -> "Lake":
+    def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, scratch_path(spark, "lake"), monthly)
+        return cls(spark, scratch_path(spark, "lake"))
 
     def table(
         self,
@@ -66,6 +61,16 @@ class Lake:
         """The monthly averages in each rate's newest usable statistics file."""
         return self.table("raw/monthly_rates", schemas.FILE_RATES)
 
+    @property
+    def bar_deliveries(self) -> Table:
+        """The delivered bars that a run works on, as they were sent."""
+        return self.table("raw/bar_deliveries", schemas.BARS_RAW)
+
+    @property
+    def rate_deliveries(self) -> Table:
+        """The delivered rate decisions that a run works on, as they were sent."""
+        return self.table("raw/rate_deliveries", schemas.RATES_RAW)
+
     @property
     def raw_bars_csv(self) -> Table:
         """The lookback window of delivered bars, for tools that read CSV."""
@@ -89,8 +94,12 @@ class Lake:
     @property
     def curated(self) -> Table:
         """One row per series and trading day, with its metrics and its policy rate."""
-        layout = by_month if self.monthly else by_year
-        return self.table("curated/daily", schemas.CURATED, layout("trade_date"))
+        return self.table("curated/daily", schemas.CURATED, by_month("trade_date"))
+
+    @property
+    def adjusted_bars(self) -> Table:
+        """The second feed's bars, restated for splits and dividends."""
+        return self.table("curated/adjusted", schemas.ADJUSTED_BARS, by_year("trade_date"))
 
     @property
     def curated_csv(self) -> Table:

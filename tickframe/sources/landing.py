@@ -28,6 +28,14 @@ class Landing:
         """Every delivery of a rate decision, numbered like the bars."""
         return self._read("rates_raw", schemas.RATES_RAW)
 
+    def bars_as_quoted(self) -> DataFrame:
+        """Every delivery of a bar from the second feed, at the prices of the day it was fetched."""
+        return self._read("bars_as_quoted", schemas.BARS_AS_QUOTED)
+
+    def corporate_actions(self) -> DataFrame:
+        """Every notice of a split or dividend; a later one replaces an earlier one whole."""
+        return self._read("corporate_actions", schemas.CORPORATE_ACTIONS)
+
     def instruments(self) -> DataFrame:
         """The requested series, each with its exchange and the rate that applies today."""
         return self._read("instruments", schemas.INSTRUMENTS)

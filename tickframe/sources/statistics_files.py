@@ -28,10 +28,14 @@ LAYOUT_MARKER = "Series ID"
 RATE_MEASURE = "Cash Rate Target"
 FALLBACK_RATE_POSITION = 2
 
+_OUTCOME_COLUMNS = {"http_status": "int", "error_kind": "string", "error_text": "string"}
+
 
 def describe(files: DataFrame) -> DataFrame:
-    """Identify each download."""
-    return KIND.describe(files, http_failure(events.HTTP_ERROR))
+    """Identify each download. Archived files, which lack a request's outcome, did not fail."""
+    absent = {name: kind for name, kind in _OUTCOME_COLUMNS.items() if name not in files.columns}
+    complete = files.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+    return KIND.describe(complete, http_failure(events.HTTP_ERROR))
 
 
 def check(files: DataFrame, measure: str = RATE_MEASURE) -> DataFrame:

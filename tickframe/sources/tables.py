@@ -1,5 +1,6 @@
 """Stored tables: plain Parquet or CSV folders with a declared schema, readable by any tool."""
 
+import datetime
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -42,6 +43,12 @@ EXACT_CSV = FileFormat("csv", _STANDARD_CSV, {**_STANDARD_CSV, "nullValue": "\0n
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+_FINISHED = "_SUCCESS"
+
+
+class TableUnfinished(RuntimeError):
+    """A table was never written in full, or a change to it was cut short."""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,6 +56,9 @@ class Table:
 
     ``partitions`` maps each partition folder's name to the SQL expression that gives its value.
     Names that are not among the table's own columns are integers, and are hidden from readers.
+
+    New files are written under ``<path>.changes`` and then swapped in by renaming, so a job that
+    fails leaves the table as it was. The files that they replace are kept in its ``done`` folder.
     """
 
     spark: SparkSession
@@ -64,10 +74,10 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return paths.exists(self.spark, self.path)
+        return paths.exists(self.spark, f"{self.path}/{_FINISHED}") or bool(self._pending())
 
     def read(self) -> DataFrame:
-        """The stored rows. Fails if the table was never written."""
+        """The stored rows. Raises ``TableUnfinished`` rather than return only some of them."""
         return self._scan().selectExpr(*self.schema.names)
 
     def read_or_empty(self) -> DataFrame:
@@ -77,6 +87,16 @@ class Table:
         no_rows = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
         return no_rows.select("row.*").limit(0)
 
+    def read_between(
+        self, date: str, first: datetime.date, last: datetime.date = datetime.date.max
+    ) -> DataFrame:
+        """The rows from ``first`` to ``last`` of a table stored by year or month of ``date``."""
+        by_months = "month" in self.partitions
+        opens = F.make_date("year", "month" if by_months else F.lit(1), F.lit(1))
+        first_opening = first.replace(month=first.month if by_months else 1, day=1)
+        wanted = opens.between(first_opening, last) & F.col(date).between(first, last)
+        return self._scan().where(wanted).selectExpr(*self.schema.names)
+
     def read_partitions_of(self, changes: DataFrame) -> DataFrame:
         """The rows of the partitions in which ``changes`` fall. Only their names are collected."""
         if not (self.partitions and self.exists()):
@@ -88,19 +108,20 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``."""
-        self.recover()
-        conformed = self._conform(rows)
-        # Cut as finely as months, a table would otherwise get a file per task in every month.
-        self._save(self._cluster(conformed) if len(self.partitions) > 1 else conformed, "static")
+        self._replace(rows, "table", label=None)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall; all other files stay untouched."""
-        self.recover()
-        self._save(self._conform(rows), "dynamic")
+    def overwrite_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Replace the partitions in which ``rows`` fall; all other files stay untouched.
+
+        A change with a ``batch_id`` is applied only once, however often a stream replays it.
+        """
+        label = None if batch_id is None else f"batch-{batch_id}"
+        self._replace(rows, "partitions" if self.partitions and self.exists() else "table", label)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, creating the table if it is absent."""
         self._writer(self._conform(rows)).save(self.path, mode="append")
+        paths.touch(self.spark, f"{self.path}/{_FINISHED}")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Replace the stored rows whose ``keys`` occur in ``changes`` and add the others."""
@@ -117,50 +138,50 @@ class Table:
         applied twice. ``changes`` is read more than once; cache it if it is costly.
         """
         self.recover()
-        self.rewrite_partitions(combine(self.read_partitions_of(changes), changes), batch_id)
+        self.overwrite_partitions(combine(self.read_partitions_of(changes), changes), batch_id)
 
-    def rewrite_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Overwrite the partitions in which ``rows`` fall, with rows computed from this table.
+    def recover(self) -> None:
+        """Finish a change that was written in full but not swapped in. Safe to repeat."""
+        for name in self._pending():
+            change = f"{self._changes}/pending/{name}"
+            for new, part in self._staged_parts(change):
+                if paths.exists(self.spark, f"{self.path}{part}"):
+                    paths.rename(self.spark, f"{self.path}{part}", f"{change}/replaced{part}")
+                paths.rename(self.spark, f"{new}{part}", f"{self.path}{part}")
+            paths.rename(self.spark, change, f"{self._changes}/done/{name}")
 
-        They are staged beside the table and only then copied in, so a job that fails leaves the
-        table as it was. A copy that was cut short is finished by ``recover``, which must run
-        before the table is read for the next change.
-        """
-        label = "rows" if batch_id is None else f"batch-{batch_id}"
-        if batch_id is not None and paths.exists(self.spark, f"{self._staging}/{label}.applied"):
-            return
-        clustered = self._cluster(self._conform(rows))
-        if batch_id is None and not self.exists():
-            self._save(clustered, "dynamic")
+    @property
+    def _changes(self) -> str:
+        return f"{self.path}.changes"
+
+    def _pending(self) -> list[str]:
+        return paths.children(self.spark, f"{self._changes}/pending")
+
+    def _replace(self, rows: DataFrame, extent: str, label: str | None) -> None:
+        self.recover()
+        if label and paths.exists(self.spark, f"{self._changes}/done/{label}"):
             return
-        staged = paths.NewFolder(self.spark, self._staging, label)
+        conformed = self._conform(rows)
+        clustered = conformed.hint("rebalance", *self.partitions) if self.partitions else conformed
+        started = datetime.datetime.now(datetime.UTC).strftime("%Y%m%dT%H%M%S")
+        staged = paths.NewFolder(self.spark, self._changes, started)
         try:
-            clustered.write.parquet(staged.path)
+            self._writer(clustered).save(f"{staged.path}/{extent}")
         except Exception:
             staged.remove()
             raise
-        paths.touch(self.spark, f"{staged.path}/_PENDING")
-        self._publish(staged.path)
-        staged.remove()
-
-    def recover(self) -> None:
-        """Finish a change that was staged in full but not copied in full. Safe to repeat."""
-        for marker in paths.matching(self.spark, f"{self._staging}/*/_PENDING"):
-            self._publish(marker.removesuffix("/_PENDING"))
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}.staging"
-
-    @property
-    def _hidden_columns(self) -> list[str]:
-        return [name for name in self.partitions if name not in self.schema.names]
+        paths.touch(self.spark, f"{staged.path}/{extent}/{_FINISHED}")
+        paths.rename(self.spark, staged.path, f"{self._changes}/pending/{label or staged.name}")
+        self.recover()
 
-    def _publish(self, staged: str) -> None:
-        self._save(self._conform(self.spark.read.schema(self.schema).parquet(staged)), "dynamic")
-        label_path = staged.rpartition(".")[0]
-        paths.touch(self.spark, f"{label_path}.applied")
-        paths.rename(self.spark, f"{staged}/_PENDING", f"{staged}/_PUBLISHED")
+    def _staged_parts(self, change: str) -> list[tuple[str, str]]:
+        """What is still to be swapped in: the staged folder, and each path below it."""
+        if paths.exists(self.spark, f"{change}/table"):
+            return [(f"{change}/table", "")]
+        new, parts = f"{change}/partitions", [""] * bool(self.partitions)
+        for _ in self.partitions:
+            parts = [f"{up}/{sub}" for up in parts for sub in paths.children(self.spark, new + up)]
+        return [(new, part) for part in parts]
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partitions.items()})
@@ -170,19 +191,16 @@ class Table:
             raise ValueError(f"Rows for {self.path} lack the columns {sorted(absent)}")
         return self._with_partition_columns(rows.to(self.schema))
 
-    def _cluster(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self.partitions) if self.partitions else rows
-
-    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode=overwrite_mode)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
         return writer.partitionBy(*self.partitions) if self.partitions else writer
 
     def _scan(self) -> DataFrame:
-        hidden = [StructField(name, IntegerType()) for name in self._hidden_columns]
-        reader = self.spark.read.schema(StructType([*self.schema, *hidden]))
+        if self._pending() or not paths.exists(self.spark, f"{self.path}/{_FINISHED}"):
+            raise TableUnfinished(f"{self.path} is not finished; run the job that writes it")
+        hidden = (name for name in self.partitions if name not in self.schema.names)
+        schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in hidden)])
+        reader = self.spark.read.schema(schema)
         return reader.load(self.path, self.file_format.name, **self.file_format.read_options)
 
 

@@ -7,15 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickframe import schemas
 from tickframe.operators.dedup import latest_bars, latest_rates
 from tickframe.operators.frames import union_all
-from tickframe.plans.curate import curate_since
-from tickframe.plans.incremental import repair_scope
-from tickframe.runtime import cached, partition_by, temp_table
+from tickframe.plans.repair import repair
+from tickframe.runtime import scratch_tables
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table, by_month, by_year
 from tickframe.streaming.runner import on_each_batch
 
-_BAR_COLUMNS = ("ingest_seq", "series_id", "rate_id", "trade_date", *schemas.QUOTE_COLUMNS)
-
 
 def bar_table(lake: Lake) -> Table:
     """The delivery with the greatest ``ingest_seq`` of every bar."""
@@ -50,30 +47,12 @@ def follow_curated(bars: DataFrame, rates: DataFrame, lake: Lake) -> DataStreamW
     decisions = rate_table(lake)
 
     def apply(batch: DataFrame, _: int) -> None:
-        new_bars = batch.where("is_bar").select(*_BAR_COLUMNS)
-        with cached(batch.where(~F.col("is_bar")).select(*rates.columns)) as new_rates:
-            decisions.merge(new_rates, lambda stored, new: latest_rates(stored.unionByName(new)))
-            _repair(curated_table(lake), decisions.read(), new_bars, new_rates)
+        new_rates = batch.where(~F.col("is_bar")).select(*rates.columns)
+        decisions.merge(new_rates, lambda stored, new: latest_rates(stored.unionByName(new)))
+        with scratch_tables(lake.spark) as store:
+            repair(curated_table(lake), batch.where("is_bar"), decisions.read(), new_rates, store)
 
     both = union_all(
         [bars.withColumn("is_bar", F.lit(True)), rates.withColumn("is_bar", F.lit(False))]
     )
     return on_each_batch(both, lake, "curated", apply)
-
-
-def _repair(curated: Table, rates: DataFrame, new_bars: DataFrame, new_rates: DataFrame) -> None:
-    curated.recover()
-    stored, day, since = curated.read_or_empty(), F.col("trade_date"), F.col("since")
-    with temp_table(repair_scope(stored, rates, new_bars, new_rates), "scope") as scope:
-        first_month = scope.agg(F.trunc(F.min(since), "month")).scalar()
-        stored_bars = stored.select(*_BAR_COLUMNS)
-        # With the batch deduplicated first, a bar has two versions at most when its series meets.
-        versions = stored_bars.union(latest_bars(new_bars).select(*_BAR_COLUMNS))
-        bars = latest_bars(partition_by(versions.join(scope, "series_id"), "series_id"))
-        repaired = curate_since(bars, rates, since, days=stored_bars.union(new_bars))
-        neighbours = (
-            stored.where(day >= first_month)
-            .join(scope, "series_id", "left")
-            .where(since.isNull() | (day < since))
-        )
-        curated.rewrite_partitions(union_all([neighbours, repaired]))

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickframe.functions.dates import utc_hour
 from tickframe.functions.numbers import finite
-from tickframe.operators.frames import join_null_safe
+from tickframe.operators.frames import join_null_safe, union_distinct
 from tickframe.quality.coverage import with_session_hours
+from tickframe.runtime import temp_table
 from tickframe.schemas import BAR_KEY
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table, by_month
-from tickframe.streaming.runner import append_batch, batch_log, on_each_batch
+from tickframe.streaming.runner import on_each_batch
 
 _HOUR_KEY = [*BAR_KEY, "hour_start"]
 _HOUR = "series_id STRING, trade_date DATE, hour_start TIMESTAMP"
@@ -32,19 +33,17 @@ def follow_hourly_ranges(
 
     An hour is recomputed from all its snapshots, so a copy counts once however late it comes.
     """
-    log = batch_log(lake, "live/snapshots", _SNAPSHOTS)
+    kept = lake.table("live/snapshots", _SNAPSHOTS, by_month("trade_date"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        append_batch(log, _snapshots(batch, instruments, calendar), batch_id)
-        snapshots = log.read()
-        touched = snapshots.where(F.col("batch_id") == batch_id).select(*_HOUR_KEY)
-        recent = snapshots.where(F.col("trade_date") >= touched.agg(F.min("trade_date")).scalar())
+    def recompute(stored: DataFrame, hours: DataFrame) -> DataFrame:
+        snapshots = join_null_safe(kept.read_partitions_of(hours), hours, _HOUR_KEY, "left_semi")
+        return join_null_safe(stored, hours, _HOUR_KEY, "left_anti").unionByName(_ranges(snapshots))
 
-        def recompute(stored: DataFrame, hours: DataFrame) -> DataFrame:
-            ranges = _ranges(join_null_safe(recent, hours, _HOUR_KEY, "left_semi"))
-            return join_null_safe(stored, hours, _HOUR_KEY, "left_anti").unionByName(ranges)
-
-        range_table(lake).merge(touched.distinct(), recompute)
+    def apply(batch: DataFrame, _: int) -> None:
+        taken = _snapshots(batch, instruments, calendar).select(*kept.schema.names)
+        with temp_table(taken, "snapshots") as snapshots:
+            kept.merge(snapshots, union_distinct)
+            range_table(lake).merge(snapshots.select(*_HOUR_KEY).distinct(), recompute)
 
     prices = bars.select(*BAR_KEY, "ingest_seq", "close_price", "fetched_at")
     return on_each_batch(prices, lake, "hourly_ranges", apply)
@@ -62,8 +61,7 @@ def _snapshots(deliveries: DataFrame, instruments: DataFrame, calendar: DataFram
 
 
 def _ranges(snapshots: DataFrame) -> DataFrame:
-    once_each = snapshots.drop("batch_id").distinct()
-    return once_each.groupBy(*_HOUR_KEY).agg(
+    return snapshots.groupBy(*_HOUR_KEY).agg(
         F.count("*").alias("snapshot_count"),
         F.min_by("close_price", "ingest_seq").alias("first_price"),
         F.max_by("close_price", "ingest_seq").alias("last_price"),

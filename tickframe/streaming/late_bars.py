@@ -4,72 +4,81 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickframe.operators.frames import union_all
+from tickframe.operators.frames import join_null_safe, union_all, union_distinct
 from tickframe.operators.sequences import in_arrival_order
-from tickframe.runtime import partition_by, temp_table
+from tickframe.runtime import partition_by, scratch_tables
 from tickframe.schemas import BAR_KEY
 from tickframe.sources.lake import Lake
-from tickframe.sources.tables import Table
-from tickframe.streaming.runner import append_batch, batch_log, on_each_batch
+from tickframe.sources.tables import Table, by_month
+from tickframe.streaming.runner import on_each_batch
 
-_LATE_BARS = """ingest_seq BIGINT, series_id STRING, trade_date DATE, newest_date_seen DATE,
-    days_behind INT, is_revision BOOLEAN"""
-_ARRIVALS = "series_id STRING, trade_date DATE, first_seq BIGINT, last_seq BIGINT"
+_ARRIVALS = "ingest_seq BIGINT, series_id STRING, trade_date DATE"
+_LATE_BARS = f"{_ARRIVALS}, newest_date_seen DATE, days_behind INT, is_revision BOOLEAN"
 
 
 def late_table(lake: Lake) -> Table:
     """One row per late delivery."""
-    return batch_log(lake, "live/late_bars", _LATE_BARS)
+    return lake.table("live/late_bars", _LATE_BARS, by_month("trade_date"))
+
+
+def arrival_table(lake: Lake) -> Table:
+    """The stream's state: the number and date of every delivery, once each."""
+    return lake.table("live/bar_arrivals", _ARRIVALS, by_month("trade_date"))
 
 
 def follow_late_bars(bars: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Append each batch's late deliveries. Batches must follow each other in ``ingest_seq``."""
-    arrivals, late = batch_log(lake, "live/bar_arrivals", _ARRIVALS), late_table(lake)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spans = batch.groupBy(*BAR_KEY).agg(
-            F.min("ingest_seq").alias("first_seq"), F.max("ingest_seq").alias("last_seq")
-        )
-        append_batch(arrivals, spans, batch_id)
-        day_no, from_seq = batch.agg(F.unix_date(F.min("trade_date")), F.min("ingest_seq")).first()
-        # Earlier days cannot make a row late, and earlier rows can only return as copies.
-        known = arrivals.read().where(F.col("trade_date") >= F.date_from_unix_date(F.lit(day_no)))
-        reported = late.read_or_empty().where(
-            (F.col("batch_id") < batch_id) & (F.col("ingest_seq") >= F.lit(from_seq))
-        )
-        steps = _late_rows_and_newer_days(batch, known, from_seq)
-        with temp_table(steps, "late-bars") as timeline:
-            found = _with_newest_date(timeline).join(reported, "ingest_seq", "left_anti")
-            append_batch(late, found, batch_id)
+    """Add each batch's late deliveries to ``late_table``, in whatever order batches come.
+
+    A delivery bears only on those of its series with a greater number. So each series is judged
+    again from its lowest number in the batch on, which for batches in order is just the batch.
+    """
+    arrivals = arrival_table(lake)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        arrivals.merge(batch, union_distinct)
+        with scratch_tables(lake.spark) as store:
+            reopened = store(_from_first_of(batch, arrivals.read()))
+            first_day = reopened.agg(F.min("trade_date")).first()[0]
+            known = arrivals.read_between("trade_date", first_day) if first_day else reopened
+            timeline = store(_late_rows_and_newer_days(reopened, known))
+            late_table(lake).upsert(store(_with_newest_date(timeline)), ["ingest_seq"])
 
     return on_each_batch(bars.select("ingest_seq", *BAR_KEY), lake, "late_bars", apply)
 
 
-def _late_rows_and_newer_days(batch: DataFrame, arrivals: DataFrame, from_seq: int) -> DataFrame:
-    """The batch's late rows, with ``is_revision``, and the rows that advanced a series' date."""
+def _from_first_of(batch: DataFrame, arrivals: DataFrame) -> DataFrame:
+    seq = F.col("ingest_seq")
+    starts = batch.groupBy("series_id").agg(F.min(seq).alias("from_seq"))
+    # As a constant, the overall bound reaches the scan and skips the files of older deliveries.
+    recent = arrivals.where(seq >= F.lit(batch.agg(F.min(seq)).first()[0]))
+    reopened = join_null_safe(recent, starts, ["series_id"]).where(seq >= F.col("from_seq"))
+    return reopened.drop("from_seq")
+
+
+def _late_rows_and_newer_days(reopened: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The late ones among ``reopened``, with ``is_revision``, and the rows that advanced a date."""
     newest_first = Window.partitionBy("series_id").orderBy(F.desc("trade_date"))
     later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    first_seq, last_seq, overtaken = F.col("first_seq"), F.col("last_seq"), F.col("overtaken_at")
-    days = (
-        partition_by(arrivals, "series_id")
+    seq, first_seq, overtaken = F.col("ingest_seq"), F.col("first_seq"), F.col("overtaken_at")
+    # Earlier days cannot make a row late.
+    since = reopened.groupBy("series_id").agg(F.min("trade_date").alias("since"))
+    spans = (
+        join_null_safe(arrivals, since, ["series_id"])
+        .where(F.col("trade_date") >= F.col("since"))
         .groupBy(*BAR_KEY)
-        .agg(F.min(first_seq).alias("first_seq"), F.max(last_seq).alias("last_seq"))
-        .withColumn("overtaken_at", F.min(first_seq).over(later_days))
+        .agg(F.min(seq).alias("first_seq"), F.max(seq).alias("last_seq"))
     )
-    late_rows = (
-        days.where((last_seq > overtaken) & (last_seq >= F.lit(from_seq)))
-        .join(batch.distinct(), list(BAR_KEY))
-        .where(F.col("ingest_seq") > overtaken)
-        .select("ingest_seq", *BAR_KEY, (F.col("ingest_seq") > first_seq).alias("is_revision"))
+    days = partition_by(spans, "series_id").withColumn(
+        "overtaken_at", F.min(first_seq).over(later_days)
     )
-    # Whatever came before this batch is summed up by one row per series.
-    step = F.when(first_seq >= F.lit(from_seq), first_seq)
-    advances = (
-        days.where(overtaken.isNull() | (first_seq < overtaken))
-        .groupBy("series_id", step)
-        .agg(F.max(first_seq).alias("ingest_seq"), F.max("trade_date").alias("trade_date"))
+    late_rows = (
+        days.where(F.col("last_seq") > overtaken)
+        .join(reopened, list(BAR_KEY))
+        .where(seq > overtaken)
+        .select(seq, *BAR_KEY, (seq > first_seq).alias("is_revision"))
     )
-    return union_all([late_rows, advances.select("ingest_seq", *BAR_KEY)])
+    advances = days.where(overtaken.isNull() | (first_seq < overtaken))
+    return union_all([late_rows, advances.select(first_seq.alias("ingest_seq"), *BAR_KEY)])
 
 
 def _with_newest_date(timeline: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def stream_late_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries that came after a later day of their series, and by how many days."""
     lake = Lake.scratch(spark)
     replay(late_bars.follow_late_bars, lake, _bar_feed(spark, folder))
-    return late_bars.late_table(lake).read().drop("batch_id")
+    return late_bars.late_table(lake).read()
 
 
 def stream_intraday_snapshots(spark: SparkSession, folder: str) -> DataFrame:

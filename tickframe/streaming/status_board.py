@@ -14,14 +14,18 @@ from tickframe.streaming.runner import on_each_batch
 
 # The bars behind the current and the previous status. Older ones can never matter again.
 _REMEMBERED_BARS = VOLATILITY_BARS + 2
+_BUCKETS = 32
 _BOARD = """series_id STRING, trade_date DATE, close_price DOUBLE, volatility_14d_ann DOUBLE,
     status STRING, previous_status STRING, is_escalation BOOLEAN,
     recent_bars ARRAY<STRUCT<trade_date: DATE, close_price: DOUBLE, ingest_seq: BIGINT>>"""
 
 
 def board_table(lake: Lake) -> Table:
-    """One row per series. Its ``recent_bars`` are all the state that the stream needs."""
-    return lake.table("live/status_board", _BOARD)
+    """One row per series. Its ``recent_bars`` are all the state that the stream needs.
+
+    Series are stored in buckets, so a batch rewrites only the buckets of those that ticked.
+    """
+    return lake.table("live/status_board", _BOARD, {"bucket": f"pmod(hash(series_id), {_BUCKETS})"})
 
 
 def follow_status(bars: DataFrame, lake: Lake) -> DataStreamWriter:
