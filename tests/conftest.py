@@ -1,7 +1,7 @@
 """One Spark session for all tests, and the landing folders that they read."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,6 +9,7 @@ import pytest
 
 from tests.support.awkward import write_awkward_landing
 from tests.support.builders import write_landing
+from tests.support.plans import plan_recorder
 from tickframe.catalog import all_queries
 from tickframe.runtime import SHARED_FOLDER_SETTING
 from tickframe.session import build_session
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A landing folder of realistic size and dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,27 +59,40 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def runs() -> dict[tuple[str, str], Future]:
+    """By query and folder, the rows and the plans of its one run in this session."""
+    return {}
+
+
 @pytest.fixture(scope="module")
-def running(request, spark):
+def running(request, spark, runs):
     """The queries of a module's selected tests, run side by side since each is mostly latency."""
-    queries, futures = all_queries(), {}
+    queries = all_queries()
 
-    def run(name: str, folder: str) -> pa.Table:
-        return queries[name](spark, folder).toArrow()
+    def run(name: str, folder: str) -> tuple[pa.Table, str]:
+        rows, plans = record(queries[name], folder)
+        return rows.toArrow(), plans
 
-    pool = ThreadPoolExecutor(max_workers=6)
-    for test in request.session.items:
-        if test.module is request.module and "result" in test.fixturenames:
-            name, folder = (test.callspec.params[key] for key in ("name", "folder"))
-            futures[test.nodeid] = pool.submit(run, name, request.getfixturevalue(folder))
-    yield futures
-    pool.shutdown(cancel_futures=True)
+    with plan_recorder(spark) as record, ThreadPoolExecutor(max_workers=6) as pool:
+        for test in request.session.items:
+            if test.module is request.module and "running" in test.fixturenames:
+                name, folder = (test.callspec.params[key] for key in ("name", "folder"))
+                if (key := (name, request.getfixturevalue(folder))) not in runs:
+                    runs[key] = pool.submit(run, *key)
+    return runs
 
 
 @pytest.fixture
-def result(request, running, name, folder) -> pa.Table:
+def result(running, name, folder) -> pa.Table:
     """What the query that the test's ``name`` parameter picks returns for ``folder``."""
-    return running[request.node.nodeid].result()
+    return running[name, folder].result()[0]
+
+
+@pytest.fixture
+def plans(running, name, folder) -> str:
+    """The physical plans of that query's result and of every table that it writes on the way."""
+    return running[name, folder].result()[1]
 
 
 @pytest.fixture

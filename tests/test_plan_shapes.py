@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import day, decision, frame, settings
+from tests.support.plans import global_orders
 from tickframe import catalog, schemas
 from tickframe.operators.frames import join_null_safe
 from tickframe.operators.rates import with_policy_rate
@@ -13,7 +14,8 @@ from tickframe.plans.curate import curate
 from tickframe.sources.landing import Landing
 
 QUERIES = catalog.all_queries()
-REPORTS = [n for part in ("sources", "quality", "analytics") for n in catalog.queries_of(part)]
+# Tables that may be sorted in one task, since a constant bounds their rows.
+BOUNDED_ORDERS = {"slab"}
 # As on a cluster: nothing is small enough to broadcast, and a hot key outgrows a partition.
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,11 +36,19 @@ def plan_of(spark, capsys):
         yield explain
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_product_no_row_wise_python_and_no_global_window(spark, awkward, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, awkward))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+@pytest.mark.parametrize("folder", ["awkward"], indirect=True)
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_product_no_row_wise_python_and_no_global_window(plans):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
+    assert global_orders(plans) <= BOUNDED_ORDERS
+
+
+def test_a_range_of_dates_scans_only_its_months(spark, lake, plan_of):
+    rows = [{"series_id": "A", "trade_date": day(n)} for n in (0, 40, 80, 400)]
+    lake.curated.overwrite(frame(spark, schemas.CURATED, rows))
+    spring = lake.curated.read_between("trade_date", day(35), day(90))
+    assert re.search(r"PartitionFilters: \[[^\]]*2024-02-01", plan_of(spring))
+    assert spring.count() == 2
 
 
 def test_curation_drops_superseded_bars_before_any_shuffle(spark, awkward, plan_of):
@@ -72,6 +82,12 @@ def test_each_page_is_parsed_once(spark, awkward, plan_of):
     assert plan_of(QUERIES["audit_payloads"](spark, awkward)).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("folder", ["awkward"], indirect=True)
+@pytest.mark.parametrize("name", ["ingest_rate_pages", "ingest_run", "full_refresh"])
+def test_an_ingest_checks_pages_once_and_parses_the_chosen_ones_once(plans):
+    assert plans.count("ArrowEvalPython") == 2
+
+
 def test_the_watchlist_is_cut_before_an_exchange_meets(spark, awkward, plan_of):
     plan = plan_of(QUERIES["watchlist_top_volatility"](spark, awkward))
     assert re.search(r"WindowGroupLimit \[exchange_id.*10, Partial", plan)
