@@ -159,7 +159,8 @@ def _tiles(sets: DataFrame, tile_shingles: int, store: Store) -> DataFrame:
 def _search_tiles(tiled: DataFrame, ratio: Fraction, tile_shingles: int, store: Store) -> DataFrame:
     """Search each tile's trie with its own sets and with those of later tiles that could fit.
 
-    A tile with many visitors is copied, so that every task gets a bounded share of them.
+    A tile with many visitors is copied, so that every task gets a bounded share of them. Its own
+    sets search only the first copy.
     """
     prefix_length = F.size("path") - _least_overlap(F.col("size"), ratio).cast("int") + 1
     element = F.explode(F.slice("path", 1, prefix_length)).alias("element")
@@ -202,12 +203,14 @@ def _search_tile(sets: pa.Table, ratio: Fraction) -> pa.Table:
     elements, offsets = arrays.flat_lists(sets["path"].combine_chunks())
     paths = np.split(elements, offsets[1:-1])
     ids, sizes, ranks, docs = map(np.asarray, sets.select(["profile", "size", "rank", "docs"]))
-    stored = np.flatnonzero(sets["is_stored"].to_numpy())
+    is_stored = sets["is_stored"].to_numpy()
+    stored = np.flatnonzero(is_stored)
     tree = PrefixTree([paths[index] for index in stored], sizes[stored])
+    probes = np.flatnonzero(~is_stored | (sets["part"].to_numpy() == 0))
 
     linked, roots = np.zeros(len(ids), np.int64), ids.copy()
-    for place, found in tree.neighbours(paths, sizes, ratio):
-        own = stored[place]
+    for place, found in tree.neighbours([paths[index] for index in probes], sizes[probes], ratio):
+        own, found = stored[place], probes[found]
         later = found[ranks[found] > ranks[own]]
         linked[own] += docs[later].sum()
         linked[later] += docs[own]
