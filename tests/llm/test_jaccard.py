@@ -31,10 +31,17 @@ def tangled_texts() -> dict[int, str | None]:
 )
 def test_every_link_is_found_once(corpus, width, threshold, tile_shingles):
     texts = tangled_texts()
-    rows = jaccard_join(corpus(texts), width, threshold, tile_shingles).collect()
+    rows = jaccard_join(corpus(texts), width, threshold, tile_shingles=tile_shingles).collect()
     assert {row[0]: row[1:] for row in rows} == brute_force.jaccard(texts, width, threshold)
 
 
+def test_components_are_the_same_when_connected_crowds_skip_their_inner_links(corpus):
+    texts = tangled_texts()
+    rows = jaccard_join(corpus(texts), 3, 0.9, count_links=False, tile_shingles=200).collect()
+    expected = {doc_id: row[:2] for doc_id, row in brute_force.jaccard(texts, 3, 0.9).items()}
+    assert {row[0]: row[1:] for row in rows} == expected
+
+
 def test_a_similarity_of_exactly_the_threshold_links(corpus):
     def numbers(first: int, count: int) -> str:
         return " ".join(map(str, range(first, first + count)))

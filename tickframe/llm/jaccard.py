@@ -1,28 +1,27 @@
 """Near duplicates by an exact Jaccard self-join of word n-gram sets, through prefix trees."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm import arrays
 from tickframe.llm.corpus import one_per_id, texts_of
-from tickframe.llm.partitioning import running_totals, salted_join
-from tickframe.llm.prefix_tree import PrefixTree
+from tickframe.llm.partitioning import salted_join
 from tickframe.llm.shingles import shingle_sets
+from tickframe.llm.tile_join import TileJoin, least_overlap
 from tickframe.operators.components import connected_components
-from tickframe.runtime import Store, materialize, partition_by, scratch_tables, spread
+from tickframe.runtime import Store, materialize, scratch_tables, spread
 
 _SCREEN_MARGIN = 0.12
-_PROBE_TILES_PER_TASK = 8
-_SET_OVERHEAD = 32
-_LINKS = "profile BIGINT, root BIGINT, linked BIGINT"
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = 1 << 17
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    tile_shingles: int = 1 << 17,
 ) -> DataFrame:
     """Link documents whose ``shingle_sets`` have a Jaccard similarity of ``threshold`` or more.
 
@@ -33,6 +32,10 @@ def jaccard_join(
     rest are ordered rarest shingle first and stored in tries of about ``tile_shingles`` shingles.
     A set searches the tries that share one of its first shingles, as any neighbour must.
 
+    In a crowd of near copies that all differ, the links grow with the square of its size and so
+    does the time to count them. Without ``count_links`` there is no ``n_links``, and the same
+    components are found without the links between documents that are connected already.
+
     A null, empty or blank text has no shingles and no links. Rows without an id are left out and
     rows that share one count once, as in ``one_per_id``. An empty table gives an empty result.
     """
@@ -44,7 +47,9 @@ def jaccard_join(
         hopeful = classes.where("is_hopeful").select(F.col("leader").alias("doc_id"), "copies")
         sets = store(shingle_sets(texts.join(store(hopeful), "doc_id", "left_semi"), width))
         paths = store(_ordered_paths(sets, ratio, store).join(hopeful, "doc_id"))
-        linked = _link_classes(paths, ratio, tile_shingles, store)
+        join = TileJoin(ratio, tile_shingles, store)
+        find_links = join.all_links if count_links else join.spanning_links
+        linked = _link_classes(paths, ratio, find_links, store)
         verdicts = classes.join(linked, "leader", "left").select(
             "digest",
             "copies",
@@ -58,13 +63,7 @@ def jaccard_join(
             F.when(is_empty, F.col("doc_id")).otherwise(F.col("root")).alias("component_id"),
             F.when(is_empty, 0).otherwise(F.col("n_links")).alias("n_links"),
         )
-        return materialize(result, "jaccard")
-
-
-def _least_overlap(size: Column, ratio: Fraction) -> Column:
-    """How many shingles a set must share with any neighbour."""
-    scaled = size * ratio.numerator + (ratio.denominator - 1)
-    return F.call_function("div", scaled, F.lit(ratio.denominator))
+        return materialize(result if count_links else result.drop("n_links"), "jaccard")
 
 
 def _screen(texts: DataFrame, width: int, ratio: Fraction, store: Store) -> tuple[DataFrame, ...]:
@@ -89,7 +88,7 @@ def _screen(texts: DataFrame, width: int, ratio: Fraction, store: Store) -> tupl
             F.min("doc_id").alias("leader"), F.count("*").alias("copies")
         )
         shareable = F.col("size") - F.coalesce("own", F.lit(0))
-        is_hopeful = (shareable >= _least_overlap(F.col("size"), ratio)).alias("is_hopeful")
+        is_hopeful = (shareable >= least_overlap(F.col("size"), ratio)).alias("is_hopeful")
         judged = classes.join(own, "holder", "left")
         return members, store(judged.select("digest", "leader", "copies", is_hopeful))
 
@@ -110,10 +109,12 @@ def _ordered_paths(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
         .agg(F.sort_array(F.collect_list(element)).alias("path"))
         .join(sets.select("doc_id", "size"), "doc_id")
     )
-    return paths.where(F.size("path") >= _least_overlap(F.col("size"), ratio))
+    return paths.where(F.size("path") >= least_overlap(F.col("size"), ratio))
 
 
-def _link_classes(paths: DataFrame, ratio: Fraction, tile_shingles: int, store: Store) -> DataFrame:
+def _link_classes(
+    paths: DataFrame, ratio: Fraction, find_links: Callable[[DataFrame], DataFrame], store: Store
+) -> DataFrame:
     """By class ``leader``, the ``root`` of its component and the documents ``linked`` outside it.
 
     Sets of one size and path, such as a form letter with different serial numbers, overlap equally
@@ -129,9 +130,7 @@ def _link_classes(paths: DataFrame, ratio: Fraction, tile_shingles: int, store:
     )
     profiles = store(profiles)
     distinct = paths.select(F.col("doc_id").alias("profile"), "size", "path")
-    distinct = distinct.join(profiles.select("profile", "docs"), "profile")
-    tiled = _tiles(distinct, tile_shingles, store)
-    found = store(_search_tiles(tiled, ratio, tile_shingles, store))
+    found = find_links(distinct.join(profiles.select("profile", "docs"), "profile"))
 
     roots = connected_components(found.select("profile", "root")).toDF("profile", "root")
     outside = found.groupBy("profile").agg(F.sum("linked").alias("outside"))
@@ -145,76 +144,3 @@ def _link_classes(paths: DataFrame, ratio: Fraction, tile_shingles: int, store:
         F.when(mutual | F.col("outside").isNotNull(), F.coalesce("root", "profile")).alias("root"),
         (inside + F.coalesce("outside", F.lit(0))).alias("linked"),
     )
-
-
-def _tiles(sets: DataFrame, tile_shingles: int, store: Store) -> DataFrame:
-    """Cut the sets into tiles in order of their least hash, which near copies mostly share."""
-    least_hash = F.array_min(F.transform("path", lambda element: F.xxhash64(element)))
-    keyed = sets.withColumns({"locality": least_hash, "load": F.size("path") + _SET_OVERHEAD})
-    ranked = running_totals(store(keyed), ["locality", "size", "profile"], "load", store)
-    tile = F.expr(f"before div {tile_shingles}").alias("tile")
-    return store(ranked.select(*sets.columns, "load", "rank", tile))
-
-
-def _search_tiles(tiled: DataFrame, ratio: Fraction, tile_shingles: int, store: Store) -> DataFrame:
-    """Search each tile's trie with its own sets and with those of later tiles that could fit.
-
-    A tile with many visitors is copied, so that every task gets a bounded share of them. Its own
-    sets search only the first copy.
-    """
-    prefix_length = F.size("path") - _least_overlap(F.col("size"), ratio).cast("int") + 1
-    element = F.explode(F.slice("path", 1, prefix_length)).alias("element")
-    prefixes = tiled.select("rank", "size", "load", F.col("tile").alias("home"), element)
-    holders = prefixes.groupBy("element", F.col("home").alias("tile")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("sets")
-    )
-    index = holders.groupBy("element").agg(
-        F.collect_list(F.struct("tile", "smallest", "largest")).alias("tiles"),
-        F.sum("sets").alias("sets"),
-    )
-    worth_a_visit = F.filter(
-        "tiles",
-        lambda tile: (tile["tile"] < F.col("home"))
-        & (tile["largest"] >= _least_overlap(F.col("size"), ratio))
-        & (F.col("size") >= _least_overlap(tile["smallest"], ratio)),
-    )
-    in_several_tiles = store(index.where("size(tiles) > 1"))
-    looked_up = salted_join(prefixes, in_several_tiles, "element", "sets", ["rank"])
-    visits = looked_up.select("rank", "load", F.explode(worth_a_visit["tile"]).alias("tile"))
-    visits = store(visits.distinct())
-
-    parts = F.ceil(F.sum("load") / (_PROBE_TILES_PER_TASK * tile_shingles)).cast("int")
-    shares = store(visits.groupBy("tile").agg(parts.alias("parts"), F.count("*").alias("visitors")))
-    visitors = (
-        salted_join(visits, shares, "tile", "visitors", ["rank"])
-        .select("rank", "tile", F.pmod(F.hash("rank"), "parts").alias("part"))
-        .join(tiled.drop("tile"), "rank")
-        .withColumn("is_stored", F.lit(False))
-    )
-    every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
-    stored = tiled.join(shares, "tile", "left").withColumn("part", every_part)
-    meeting = visitors.union(stored.withColumn("is_stored", F.lit(True)).select(visitors.columns))
-    tasks = partition_by(meeting, "tile", "part").groupBy("tile", "part")
-    return tasks.applyInArrow(lambda sets: _search_tile(sets, ratio), _LINKS)
-
-
-def _search_tile(sets: pa.Table, ratio: Fraction) -> pa.Table:
-    """Each linked set, with a ``root`` connected to it and its number of ``linked`` documents."""
-    elements, offsets = arrays.flat_lists(sets["path"].combine_chunks())
-    paths = np.split(elements, offsets[1:-1])
-    ids, sizes, ranks, docs = map(np.asarray, sets.select(["profile", "size", "rank", "docs"]))
-    is_stored = sets["is_stored"].to_numpy()
-    stored = np.flatnonzero(is_stored)
-    tree = PrefixTree([paths[index] for index in stored], sizes[stored])
-    probes = np.flatnonzero(~is_stored | (sets["part"].to_numpy() == 0))
-
-    linked, roots = np.zeros(len(ids), np.int64), ids.copy()
-    for place, found in tree.neighbours([paths[index] for index in probes], sizes[probes], ratio):
-        own, found = stored[place], probes[found]
-        later = found[ranks[found] > ranks[own]]
-        linked[own] += docs[later].sum()
-        linked[later] += docs[own]
-        if (roots[later] != roots[own]).any():
-            merged = np.unique(roots[np.append(later, own)])
-            roots[np.isin(roots, merged)] = merged[0]
-    return pa.table({"profile": ids, "root": roots, "linked": linked}).filter(linked > 0)
