@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tickframe.llm import arrays
 from tickframe.llm.corpus import one_per_id, texts_of
+from tickframe.llm.partitioning import salted_join
 from tickframe.llm.templates import KIND_BITS, NAME, UNIT, Templates
 from tickframe.llm.words import WordMemo
-from tickframe.runtime import materialize, scratch_tables, spread
+from tickframe.runtime import Store, materialize, scratch_tables, spread
 
 _WINDOWS = "id BIGINT, n_tokens BIGINT, position BIGINT, hash BIGINT, tokens ARRAY<BIGINT>"
 _SIEVE_BITS_PER_WINDOW = 1024
@@ -55,9 +56,9 @@ def find_contamination(
         widths = item_windows.agg(F.collect_set(F.size("tokens"))).first()[0]
         sieve = spark.sparkContext.broadcast(_sieve_of(item_windows))
         probe = partial(_windows, widths, sieve)
-        doc_windows = spread(texts).toDF("id", "text").mapInArrow(probe, _WINDOWS)
+        doc_windows = store(spread(texts).toDF("id", "text").mapInArrow(probe, _WINDOWS))
 
-        leaks = _alignments(doc_windows, item_windows).where(
+        leaks = _alignments(_matches(doc_windows, item_windows, store)).where(
             (F.col("matched_tokens") >= min_tokens) | F.expr("5 * matched_tokens >= 4 * n_tokens")
         )
         return materialize(_per_document(texts.select("doc_id"), leaks), "contamination")
@@ -103,7 +104,17 @@ def _windows(
             )
 
 
-def _alignments(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+def _matches(doc_windows: DataFrame, item_windows: DataFrame, store: Store) -> DataFrame:
+    """The hash join, salted since one question may have leaked into very many documents."""
+    names = {"id": "doc_id", "position": "doc_position", "tokens": "doc_tokens"}
+    probes = doc_windows.drop("n_tokens").withColumnsRenamed(names)
+    sought = item_windows.groupBy("hash").agg(F.collect_list(F.struct("*")).alias("windows"))
+    hit = store(sought.join(probes.groupBy("hash").count(), "hash"))
+    joined = salted_join(probes, hit, "hash", "count", ["doc_id"])
+    return joined.select(*names.values(), F.inline("windows"))
+
+
+def _alignments(matches: DataFrame) -> DataFrame:
     """One row per document, item and shift; a group is never larger than its item."""
 
     def same_word(one: Column, other: Column) -> Column:
@@ -112,19 +123,13 @@ def _alignments(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     def distinct_count(values: Column) -> Column:
         return F.size(F.array_distinct(values))
 
-    alignment = ["doc_id", "item", "item_id", "n_tokens", "shift"]
-    matches = doc_windows.alias("d").join(item_windows.alias("i"), "hash")
-    tokens = matches.select(
-        F.col("d.id").alias("doc_id"),
-        F.col("i.id").alias("item"),
-        "item_id",
-        "i.n_tokens",
-        "i.position",
-        (F.col("d.position") - F.col("i.position")).alias("shift"),
-        F.array_min(F.zip_with("i.tokens", "d.tokens", same_word)).alias("verbatim"),
-        F.col("d.tokens").alias("doc_tokens"),
-        F.posexplode("i.tokens").alias("step", "asked"),
-    ).withColumn("found", F.col("doc_tokens")[F.col("step")])
+    alignment = ["doc_id", "id", "item_id", "n_tokens", "shift"]
+    tokens = (
+        matches.withColumn("shift", F.col("doc_position") - F.col("position"))
+        .withColumn("verbatim", F.array_min(F.zip_with("tokens", "doc_tokens", same_word)))
+        .select("*", F.posexplode("tokens").alias("step", "asked"))
+        .withColumn("found", F.col("doc_tokens")[F.col("step")])
+    )
 
     place = F.col("position") + F.col("step")
     is_bound = F.col("asked").bitwiseAND(KIND_BITS).isin(NAME, UNIT)
@@ -149,7 +154,7 @@ def _alignments(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
 def _per_document(ids: DataFrame, leaks: DataFrame) -> DataFrame:
     longest = F.struct(-F.col("matched_tokens"), "item_id", "changed_slots", "matched_tokens")
     found = leaks.groupBy("doc_id").agg(
-        F.count_distinct("item").alias("n_items"), F.min(longest).alias("longest")
+        F.count_distinct("id").alias("n_items"), F.min(longest).alias("longest")
     )
     counts = ("n_items", "longest.matched_tokens", "longest.changed_slots")
     return ids.join(found, "doc_id", "left").select(
