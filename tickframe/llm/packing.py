@@ -47,22 +47,22 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
         F.xxhash64(F.struct("*")).alias("tie"),
         F.monotonically_increasing_id().alias("row"),
     )
+    rows = materialize(numbered, "pieces")
+    fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
+    misfits, count = rows.agg(F.count_if(~fits), F.count_if(F.col("length") < capacity)).first()
+    if misfits:
+        raise ValueError(f"{misfits} pieces have no length between 1 and {capacity}")
+
     with scratch_tables(pieces.sparkSession) as store:
-        rows = store(numbered)
-        fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
-        misfits, count = rows.agg(F.count_if(~fits), F.count_if(F.col("length") < capacity)).first()
-        if misfits:
-            raise ValueError(f"{misfits} pieces have no length between 1 and {capacity}")
         ranked = running_totals(rows.drop("piece"), ["length", "tie", "row"], "length", store)
         ranked = store(ranked.select("row", "length", "rank"))
-
         pool = (F.col("rank") % max(1, -(-count // evolution.pool_size))).alias("pool")
         items = F.sort_array(F.collect_list(F.struct("rank", "row", "length"))).alias("items")
         pools = store(ranked.where(F.col("length") < capacity).groupBy(pool).agg(items))
         shared = _place(pools.join(_best_packings(pools, capacity, evolution, store), "pool"))
         alone = ranked.where(F.col("length") == capacity).select("row", "rank", F.lit(0))
-        placed = rows.join(shared.union(alone), "row").select("piece.*", "sequence_id", "offset")
-        return materialize(placed, "packed")
+        places = materialize(shared.union(alone), "places")
+    return rows.join(places, "row").select("piece.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

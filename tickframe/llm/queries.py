@@ -8,10 +8,11 @@ from tickframe.llm.decontamination import find_contamination
 from tickframe.llm.jaccard import jaccard_join
 from tickframe.llm.lexicon import learn_lexicon
 from tickframe.llm.line_dedup import dedup_lines
+from tickframe.llm.packing import pack
 from tickframe.llm.pii import find_personal_data
 from tickframe.llm.quality import judge_quality
 from tickframe.llm.sharding import minimax_shards
-from tickframe.llm.stages import plan_sequences
+from tickframe.llm.stages import SEQUENCE_TOKENS, checksummed_pieces
 from tickframe.llm.substring_dedup import remove_repeats
 from tickframe.llm.toxicity import score_toxicity
 from tickframe.llm.url_filter import judge_urls
@@ -54,7 +55,7 @@ def boosted_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def genetic_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
-    return plan_sequences(spark, _documents(spark, folder), folder)
+    return pack(checksummed_pieces(_documents(spark, folder)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def prefix_tree_join(spark: SparkSession, folder: str) -> DataFrame:

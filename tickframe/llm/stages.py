@@ -43,7 +43,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group that five-word shingles link at a similarity of 0.8."""
     docs = one_per_id(docs)
-    return _without(docs, jaccard_join(docs).where("doc_id <> component_id"))
+    return _without(docs, jaccard_join(docs, count_links=False).where("doc_id <> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,10 +52,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return _without(docs, find_contamination(docs, benchmark).where("contaminated"))
 
 
-def plan_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where every piece of every document lies in the sequences, with a checksum of its ids."""
+def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Every piece of every document with its ids and its place; ``sequences`` joins them up."""
+    return pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
+
+
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The ``token_pieces`` for the pipeline's vocabulary and length, each with ``ids_crc32``."""
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
