@@ -11,7 +11,7 @@ STAGES = [
     ("line_dedup", stages.drop_repeated_lines),
     ("ngram_jaccard_join", stages.drop_near_duplicates),
     ("benchmark_decontamination", stages.drop_contaminated),
-    ("best_fit_packing", stages.plan_sequences),
+    ("best_fit_packing", stages.pack_documents),
 ]
 
 
