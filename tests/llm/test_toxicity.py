@@ -49,6 +49,15 @@ def test_occurrences_are_counted_by_how_they_appear(scores):
     assert scores['She wrote that the word "idiot" is rude.'][2:] == (1, 0, 1)
 
 
+def test_near_copies_of_one_toxic_text_do_not_make_its_words_toxic(spark, corpus):
+    draw = random.Random(17)
+    copied = prose(draw, 20)
+    texts = [f"{copied} {n}" if n < 20 else prose(draw, 2) for n in range(200)]
+    labels = frame(spark, "doc_id BIGINT, toxic INT", [(n, int(n < 20)) for n in range(200)])
+    lexicon = learn_lexicon(corpus(enumerate(texts)), labels, listed=[])
+    assert [term for term in lexicon if term.severity] == []
+
+
 def test_the_automata_find_the_nearest_term_within_its_own_tolerance():
     draw = random.Random(10)
     terms = sorted({"".join(draw.choices("ab😀", k=draw.randint(1, 7))) for _ in range(30)})

@@ -1,5 +1,6 @@
 """The terms that make a text toxic: a short list to start from, and what labels add to it."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from tickframe.llm import arrays
 from tickframe.llm.corpus import labelled_sample, texts_of
 from tickframe.llm.levenshtein import MAX_TERM_LENGTH, LexiconTrie
+from tickframe.llm.shingles import sorted_sets
 from tickframe.llm.words import Words, any_of, letters_and_digits
+from tickframe.operators.dedup import keep_last
 from tickframe.runtime import scratch_tables
 
 # Common English insults.
@@ -32,6 +35,7 @@ _MISSPELLING_DISCOUNT = 0.7
 _PRIOR_DOCUMENTS = 2
 _CONFIDENCE_Z = 2.2
 _FAMILIAR_DOCUMENTS = 3
+_FAMILY_WIDTH = 3
 
 
 class Term(NamedTuple):
@@ -82,11 +86,14 @@ def learn_lexicon(
     clearest ``max_terms`` first. The labels also show how far each term's misspellings can be
     trusted, and which of them are ordinary words; up to ``max_terms`` of those are added as such.
 
-    Copies of a text count once. Null labels are skipped, and without labels only the list remains.
+    Texts with the same least shingle count once, or else every rare word of a much copied text
+    would look toxic. Null labels are skipped, and without labels only the list remains.
     """
     sample = F.broadcast(labelled_sample(labels, "toxic", max_training_rows))
     with scratch_tables(docs.sparkSession) as store:
-        texts = store(texts_of(docs).join(sample, "doc_id").select("text", "label").distinct())
+        labelled = texts_of(docs).join(sample, "doc_id")
+        related = labelled.mapInArrow(_family_batches, f"{labelled.schema.toDDL()}, family BIGINT")
+        texts = store(keep_last(related, ["family", "label"], ["doc_id", "text"]))
         base_rate = texts.agg(F.count_if(F.col("label") == 1) / (F.count("*") + 1)).first()[0]
         counted = texts.mapInArrow(_count_batches, "word STRING, texts BIGINT, toxic BIGINT")
         vocabulary = store(counted.groupBy("word").sum().toDF(*counted.columns))
@@ -97,8 +104,9 @@ def learn_lexicon(
 
 
 def _severity(toxic: float, texts: float, prior: float, base_rate: float) -> float:
-    """The share of texts that a word makes toxic beyond those that are so anyway."""
-    excess = (toxic - base_rate * texts) / (1 - base_rate)
+    """The share of its texts that a word makes toxic, beyond those that chance could explain."""
+    by_chance = base_rate * texts + math.sqrt(base_rate * (texts - toxic))
+    excess = (toxic - by_chance) / (1 - base_rate)
     return max(0.0, (excess + _PRIOR_DOCUMENTS * prior) / (texts + _PRIOR_DOCUMENTS))
 
 
@@ -128,10 +136,10 @@ def _toxic_terms(
 def _weigh_misspellings(
     terms: list[Term], neighbours: DataFrame, base_rate: float, most: int
 ) -> list[Term]:
-    """Familiar neighbours of terms speak for themselves; rare ones stand for those not yet seen."""
+    """A term's neighbours stand for those not yet seen; familiar ones speak for themselves."""
     is_familiar = F.col("texts") >= _FAMILIAR_DOCUMENTS
-    rare = neighbours.where(~is_familiar).groupBy("term").agg(F.sum("toxic"), F.sum("texts"))
-    seen = {index: counts for index, *counts in rare.collect()}
+    pooled = neighbours.groupBy("term").agg(F.sum(F.col("toxic") / F.col("texts")), F.count("*"))
+    seen = {index: counts for index, *counts in pooled.collect()}
     weighed = [
         term._replace(misspelled=_severity(*seen.get(index, (0, 0)), term.misspelled, base_rate))
         for index, term in enumerate(terms)
@@ -143,6 +151,12 @@ def _weigh_misspellings(
     return weighed + [Term(word, own, 0.0) for word, own in ordinary.items() if word not in taken]
 
 
+def _family_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.slices(batches):
+        sets = sorted_sets(Words.split(batch["text"]), _FAMILY_WIDTH)
+        yield batch.append_column("family", pa.array([shingles[:1].sum() for shingles in sets]))
+
+
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts, and toxic texts, of each slice every word occurs."""
     for batch in arrays.slices(batches):

@@ -27,11 +27,22 @@ def shingle_sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     return texts.mapInArrow(partial(_set_batches, width, highest), _SETS)
 
 
+def sorted_sets(words: Words, width: int) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text, in ascending order."""
+    windows = arrays.window_hashes(words.hashes, width).view(np.int64)
+    for first, end in pairwise(words.offsets.tolist()):
+        if end - first >= width:
+            ordered = np.sort(windows[first : end - width + 1])
+            yield ordered[arrays.run_starts(ordered)]
+        else:
+            yield arrays.window_hashes(words.hashes[first:end], max(end - first, 1)).view(np.int64)
+
+
 def _set_batches(
     width: int, highest: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches):
-        sets = list(_sorted_sets(Words.split(pc.ascii_lower(batch["text"])), width))
+        sets = list(sorted_sets(Words.split(pc.ascii_lower(batch["text"])), width))
         listed = [shingles[: shingles.searchsorted(highest, "right")] for shingles in sets]
         yield pa.record_batch(
             {
@@ -41,13 +52,3 @@ def _set_batches(
                 "shingles": arrays.as_lists(np.concatenate(listed), list(map(len, listed))),
             }
         )
-
-
-def _sorted_sets(words: Words, width: int) -> Iterator[np.ndarray]:
-    windows = arrays.window_hashes(words.hashes, width).view(np.int64)
-    for first, end in pairwise(words.offsets.tolist()):
-        if end - first >= width:
-            ordered = np.sort(windows[first : end - width + 1])
-            yield ordered[arrays.run_starts(ordered)]
-        else:
-            yield arrays.window_hashes(words.hashes[first:end], max(end - first, 1)).view(np.int64)
