@@ -1,12 +1,11 @@
 """Ingest: from landed fetches to the raw layer.
 
 Every job here checks all fetches and appends its findings to the quality log before it replaces
-any table. Rows that cannot be used go to quarantine, so nothing is dropped in silence.
+any table. The verdicts are stored, so each body is checked once. Rows that cannot be used go to
+quarantine, so nothing is dropped in silence.
 """
 
 import datetime
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +20,7 @@ from tickframe.operators.frames import union_all
 from tickframe.operators.instruments import with_listing
 from tickframe.plans.archive import archive_files
 from tickframe.quality.audits import BAR_AUDIT, RATE_AUDIT, Audit
-from tickframe.runtime import cached, materialize, run_together, spread, temp_table
+from tickframe.runtime import Store, cached, materialize, run_together, scratch_tables, spread
 from tickframe.sources import fetches, pages, quotes, statistics_files
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table
@@ -38,39 +37,34 @@ class Intake:
     events: DataFrame
 
 
-@contextmanager
-def judged(checked: DataFrame) -> Iterator[DataFrame]:
-    """The verdict on each fetch, stored so that no body is checked twice."""
-    with temp_table(fetches.verdicts(checked), "verdicts") as verdicts:
-        yield verdicts
-
-
-@contextmanager
 def bar_intake(
-    responses: DataFrame, verdicts: DataFrame, lake: Lake, days: int, instruments: DataFrame | None
-) -> Iterator[Intake]:
+    responses: DataFrame,
+    verdicts: DataFrame,
+    lake: Lake,
+    store: Store,
+    days: int,
+    instruments: DataFrame | None,
+) -> Intake:
     """The bars of each series' newest usable response; ``instruments`` gives their ``rate_id``."""
-    chosen = fetches.among(quotes.describe(responses), fetches.newest_usable(verdicts))
-    with temp_table(quotes.parse_bars(chosen, days), "bars") as parsed:
-        rows = fetches.accepted(parsed)
-        found = _events(verdicts, parsed, BAR_AUDIT)
-        if instruments is None:
-            rows = rows.withColumn("rate_id", F.lit(None).cast("string"))
-        else:
-            rows = with_listing(rows, instruments, "rate_id")
-        ordered = rows.sortWithinPartitions("series_id", "row_no")
-        quarantine = lake.quarantine("bars")
-        yield Intake(ordered, lake.raw_bars, fetches.rejected(parsed), quarantine, found)
-
-
-@contextmanager
-def page_intake(rate_pages: DataFrame, verdicts: DataFrame, lake: Lake) -> Iterator[Intake]:
+    chosen = fetches.among(quotes.describe(spread(responses)), fetches.newest_usable(verdicts))
+    parsed = store(quotes.parse_bars(chosen, days))
+    rows = fetches.accepted(parsed)
+    if instruments is None:
+        rows = rows.withColumn("rate_id", F.lit(None).cast("string"))
+    else:
+        rows = with_listing(rows, instruments, "rate_id")
+    ordered = rows.sortWithinPartitions("series_id", "row_no")
+    quarantine, found = lake.quarantine("bars"), _events(verdicts, parsed, BAR_AUDIT)
+    return Intake(ordered, lake.raw_bars, fetches.rejected(parsed), quarantine, found)
+
+
+def page_intake(rate_pages: DataFrame, verdicts: DataFrame, lake: Lake, store: Store) -> Intake:
     """The decisions on each rate's newest usable page."""
     chosen = fetches.among(pages.describe(spread(rate_pages)), fetches.newest_usable(verdicts))
-    with temp_table(pages.parse_decisions(chosen), "rates") as parsed:
-        rows = _in_date_order(fetches.accepted(parsed))
-        quarantine, found = lake.quarantine("rates"), _events(verdicts, parsed)
-        yield Intake(rows, lake.raw_rates, fetches.rejected(parsed), quarantine, found)
+    parsed = store(pages.parse_decisions(chosen))
+    rows = _in_date_order(fetches.accepted(parsed))
+    quarantine, found = lake.quarantine("rates"), _events(verdicts, parsed)
+    return Intake(rows, lake.raw_rates, fetches.rejected(parsed), quarantine, found)
 
 
 def log_once(lake: Lake, events: DataFrame) -> None:
@@ -81,10 +75,10 @@ def log_once(lake: Lake, events: DataFrame) -> None:
     texts = [name for name, kind in events.dtypes if kind == "string"]
     as_logged = events.withColumns({name: empty_to_null(F.col(name)) for name in texts})
     log = lake.quality_log
-    log.append(as_logged.exceptAll(log.read_or_empty()))
+    log.append(as_logged.exceptAll(log.read()) if log.exists() else as_logged)
 
 
-def store(lake: Lake, *intakes: Intake) -> None:
+def save(lake: Lake, *intakes: Intake) -> None:
     """Log the findings of all ``intakes``, and only then replace their tables."""
     log_once(lake, union_all(intake.events for intake in intakes))
     run_together(
@@ -101,30 +95,25 @@ def ingest_quotes(
     instruments: DataFrame | None = None,
 ) -> None:
     """Overwrite the raw bar table from landed quote responses."""
-    with (
-        judged(quotes.check(responses)) as verdicts,
-        bar_intake(responses, verdicts, lake, days, instruments) as bars,
-    ):
-        store(lake, bars)
+    with scratch_tables(lake.spark) as store:
+        verdicts = store(fetches.verdicts(quotes.check(responses)))
+        save(lake, bar_intake(responses, verdicts, lake, store, days, instruments))
 
 
 def ingest_pages(rate_pages: DataFrame, lake: Lake) -> None:
     """Overwrite the raw rate table from landed decision pages."""
-    with (
-        judged(pages.check(rate_pages)) as verdicts,
-        page_intake(rate_pages, verdicts, lake) as rates,
-    ):
-        store(lake, rates)
+    with scratch_tables(lake.spark) as store:
+        verdicts = store(fetches.verdicts(pages.check(rate_pages)))
+        save(lake, page_intake(rate_pages, verdicts, lake, store))
 
 
 def ingest_files(files: DataFrame, lake: Lake) -> None:
     """Archive landed statistics files, then overwrite the raw monthly rate table from them."""
     archive_files(files, lake)
-    with judged(statistics_files.check(files)) as verdicts:
-        chosen = fetches.among(statistics_files.describe(files), fetches.newest_usable(verdicts))
-        lines = statistics_files.parse_rates(statistics_files.check(chosen))
-        with temp_table(lines, "monthly-rates") as parsed:
-            store(lake, _file_intake(parsed, parsed, verdicts, lake))
+    with scratch_tables(lake.spark) as store:
+        checked = store(statistics_files.check(files))
+        parsed = store(statistics_files.parse_rates(fetches.newest_usable(checked)))
+        save(lake, _file_intake(parsed, parsed, checked, lake))
 
 
 def reprocess_archive(lake: Lake) -> DataFrame:
@@ -133,13 +122,13 @@ def reprocess_archive(lake: Lake) -> DataFrame:
     Returns the dated lines of all usable files; those of each rate's newest one, which are the
     rebuilt table, have ``is_current``. The archive is the only input, and stays as it is.
     """
-    with temp_table(statistics_files.check(lake.payload_archive.read()), "checked") as checked:
+    with scratch_tables(lake.spark) as store:
+        checked = store(statistics_files.check(lake.payload_archive.read()))
         lines = statistics_files.parse_rates(spread(checked.where(fetches.is_usable())))
-        verdicts = fetches.verdicts(checked)
-        newest = fetches.newest_usable(verdicts).select("fetch_id", F.lit(True).alias("is_current"))
+        newest = fetches.newest_usable(checked).select("fetch_id", F.lit(True).alias("is_current"))
         marked = lines.join(newest, "fetch_id", "left").fillna(False, ["is_current"])
         parsed = materialize(marked, "reprocessed")
-        store(lake, _file_intake(parsed.where("is_current"), parsed, verdicts, lake))
+        save(lake, _file_intake(parsed.where("is_current"), parsed, checked, lake))
     return fetches.accepted(parsed)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tickframe import events
 from tickframe.functions.dates import LOOKBACK_DAYS
 from tickframe.operators.frames import join_null_safe, union_all
-from tickframe.plans.ingest import Intake, bar_intake, judged, log_once, page_intake
-from tickframe.runtime import materialize, run_together
+from tickframe.plans.ingest import Intake, bar_intake, log_once, page_intake
+from tickframe.runtime import materialize, run_together, scratch_tables
 from tickframe.sources import fetches, pages, quotes
 from tickframe.sources.lake import Lake
 from tickframe.sources.landing import Landing
@@ -31,27 +31,30 @@ def run_ingest(landing: Landing, lake: Lake, days: int = LOOKBACK_DAYS) -> DataF
 
     Halts are in the quality log by the time the report is returned. A rerun is always safe.
     """
-    instruments = landing.instruments().select("series_id", "rate_id")
-    with (
-        judged(fetches.newest(quotes.check(landing.quote_responses()))) as on_responses,
-        judged(fetches.newest(pages.check(landing.rate_pages()))) as on_pages,
-    ):
-        stages = materialize(_check_stages(instruments, on_responses, on_pages), "stages")
+    spark, instruments = lake.spark, landing.instruments().select("series_id", "rate_id")
+    responses, rate_pages = landing.quote_responses(), landing.rate_pages()
+    with scratch_tables(spark) as store:
+        on_quotes, on_pages = run_together(
+            spark,
+            lambda: store(fetches.newest(fetches.verdicts(quotes.check(responses)))),
+            lambda: store(fetches.newest(fetches.verdicts(pages.check(rate_pages)))),
+        )
+        stages = materialize(_check_stages(instruments, on_quotes, on_pages), "stages")
         series = stages.where(F.col("bars_halt").isNull()).select("series_id")
         rate_ids = stages.where(_rates_passed()).select("rate_id").distinct()
-        on_responses, on_pages = _about(on_responses, series), _about(on_pages, rate_ids)
-        with (
-            bar_intake(landing.quote_responses(), on_responses, lake, days, stages) as bars,
-            page_intake(landing.rate_pages(), on_pages, lake) as rates,
-        ):
-            log_once(lake, union_all([_halt_events(stages), bars.events, rates.events]))
-            run_together(
-                lake.spark,
-                partial(_replace_subjects, bars, series),
-                partial(_replace_subjects, rates, rate_ids),
-                partial(bars.quarantine.overwrite, bars.rejects),
-                partial(rates.quarantine.overwrite, rates.rejects),
-            )
+        bars, rates = run_together(
+            spark,
+            partial(bar_intake, responses, _about(on_quotes, series), lake, store, days, stages),
+            partial(page_intake, rate_pages, _about(on_pages, rate_ids), lake, store),
+        )
+        log_once(lake, union_all([_halt_events(stages), bars.events, rates.events]))
+        run_together(
+            spark,
+            partial(_replace_subjects, bars, series),
+            partial(_replace_subjects, rates, rate_ids),
+            partial(bars.quarantine.overwrite, bars.rejects),
+            partial(rates.quarantine.overwrite, rates.rejects),
+        )
     return _report(stages, lake)
 
 

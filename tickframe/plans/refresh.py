@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from tickframe.functions.dates import LOOKBACK_DAYS
 from tickframe.plans import dashboard, ingest
 from tickframe.plans.curate import run_transform
-from tickframe.sources import pages, quotes
+from tickframe.runtime import run_together, scratch_tables
+from tickframe.sources import fetches, pages, quotes
 from tickframe.sources.lake import Lake
 from tickframe.sources.landing import Landing
 
@@ -25,13 +26,17 @@ def run_refresh(landing: Landing, lake: Lake, days: int = LOOKBACK_DAYS) -> Data
     new bars beside old rates.
     """
     responses, rate_pages = landing.quote_responses(), landing.rate_pages()
-    with (
-        ingest.judged(quotes.check(responses)) as on_responses,
-        ingest.judged(pages.check(rate_pages)) as on_pages,
-        ingest.bar_intake(responses, on_responses, lake, days, landing.instruments()) as bars,
-        ingest.page_intake(rate_pages, on_pages, lake) as rates,
-    ):
-        ingest.store(lake, bars, rates)
+
+    def bars() -> ingest.Intake:
+        verdicts = store(fetches.verdicts(quotes.check(responses)))
+        return ingest.bar_intake(responses, verdicts, lake, store, days, landing.instruments())
+
+    def rates() -> ingest.Intake:
+        verdicts = store(fetches.verdicts(pages.check(rate_pages)))
+        return ingest.page_intake(rate_pages, verdicts, lake, store)
+
+    with scratch_tables(lake.spark) as store:
+        ingest.save(lake, *run_together(lake.spark, bars, rates))
     transform_raw_layer(lake)
     dashboard.publish(lake)
     return dashboard.overview(lake)
