@@ -1,4 +1,4 @@
-"""The ready-made corpus queries on the sample tables, against plain Python."""
+"""The ready-made corpus queries on the sample tables, against plain Python and SQL."""
 
 import zlib
 from collections import defaultdict
@@ -10,7 +10,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import brute_force
+from tests.support.compare import assert_rows, run_sql
 from tickframe.catalog import queries_of
+from tickframe.llm import duckdb_sql
 from tickframe.llm.stages import TOKENIZER
 from tickframe.llm.tokenizing import tokenizer_file
 
@@ -134,3 +136,8 @@ def test_the_longest_rule_judges_each_page(rows_of, sample_table):
     pages = sample_table("pages")
     expected = {page["page_id"]: brute_force.judge_url(page["url"], rules) for page in pages}
     assert by_id(rows_of("range_join_url_filter")) == expected
+
+
+@pytest.mark.parametrize("name", ["bitmap_line_dedup", "range_join_url_filter"])
+def test_query_matches_its_sql(rows_of, sample, name):
+    assert_rows(run_sql(getattr(duckdb_sql, name.upper()), sample), rows_of(name))
