@@ -14,8 +14,8 @@ from tickframe.plans.curate import curate
 from tickframe.sources.landing import Landing
 
 QUERIES = catalog.all_queries()
-# Tables that may be sorted in one task, since a constant bounds their rows.
-BOUNDED_ORDERS = {"slab"}
+# Keys that may be sorted in one task: the slabs of an angle and the steps of a probability are few.
+BOUNDED_ORDERS = {"slab", "step"}
 # As on a cluster: nothing is small enough to broadcast, and a hot key outgrows a partition.
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

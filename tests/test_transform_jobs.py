@@ -162,6 +162,14 @@ def test_a_backfill_touches_only_the_files_of_its_year(landing, lake):
     assert_matches_sql(lake.curated.read(), duckdb_sql.CURATE_DAILY, landing.folder)
 
 
+def test_a_backfill_leaves_no_stale_month_in_its_year(spark, lake):
+    bars = [bar(n, "A", day(n), 1.0) for n in (0, 100, 400)]
+    rates = frame(spark, schemas.RATES_RAW, [])
+    lake.curated.overwrite(curate.curate(frame(spark, schemas.BARS_RAW, bars), rates))
+    curate.backfill_year(frame(spark, schemas.BARS_RAW, bars[:1]), rates, lake, 2024)
+    assert_rows(lake.curated.read().select("trade_date"), [(day(0),), (day(400),)])
+
+
 def test_merging_the_same_fetches_again_changes_nothing(landing, lake):
     lake.bar_history.overwrite(latest_bars(landing.bars_raw()))
     lake.rate_history.overwrite(latest_rates(landing.rates_raw()))

@@ -86,4 +86,4 @@ def backfill_year(
     bars = partition_by(latest_bars(history), "series_id")
     days = history.where(F.col("trade_date") >= first_day)
     rebuilt = curate_since(bars, latest_rates(rate_deliveries), first_day, days)
-    lake.curated.overwrite_partitions(rebuilt)
+    lake.curated.overwrite_partitions(rebuilt, whole="year")

@@ -1,7 +1,7 @@
 """Stored tables: plain Parquet or CSV folders with a declared schema, readable by any tool."""
 
 import datetime
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -82,10 +82,7 @@ class Table:
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table was never written."""
-        if self.exists():
-            return self.read()
-        no_rows = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
-        return no_rows.select("row.*").limit(0)
+        return self.read() if self.exists() else self.spark.read.schema(self.schema).parquet()
 
     def read_between(
         self, date: str, first: datetime.date, last: datetime.date = datetime.date.max
@@ -108,15 +105,19 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``."""
-        self._replace(rows, "table", label=None)
+        self._replace(rows, depth=0, label=None)
 
-    def overwrite_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def overwrite_partitions(
+        self, rows: DataFrame, batch_id: int | None = None, whole: str | None = None
+    ) -> None:
         """Replace the partitions in which ``rows`` fall; all other files stay untouched.
 
+        ``whole`` may name an outer level, such as ``year``, whose folders are then replaced whole.
         A change with a ``batch_id`` is applied only once, however often a stream replays it.
         """
         label = None if batch_id is None else f"batch-{batch_id}"
-        self._replace(rows, "partitions" if self.partitions and self.exists() else "table", label)
+        depth = list(self.partitions).index(whole) + 1 if whole else len(self.partitions)
+        self._replace(rows, depth if self.exists() else 0, label)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, creating the table if it is absent."""
@@ -157,7 +158,7 @@ class Table:
     def _pending(self) -> list[str]:
         return paths.children(self.spark, f"{self._changes}/pending")
 
-    def _replace(self, rows: DataFrame, extent: str, label: str | None) -> None:
+    def _replace(self, rows: DataFrame, depth: int, label: str | None) -> None:
         self.recover()
         if label and paths.exists(self.spark, f"{self._changes}/done/{label}"):
             return
@@ -166,22 +167,21 @@ class Table:
         started = datetime.datetime.now(datetime.UTC).strftime("%Y%m%dT%H%M%S")
         staged = paths.NewFolder(self.spark, self._changes, started)
         try:
-            self._writer(clustered).save(f"{staged.path}/{extent}")
+            self._writer(clustered).save(f"{staged.path}/new/{depth}")
         except Exception:
             staged.remove()
             raise
-        paths.touch(self.spark, f"{staged.path}/{extent}/{_FINISHED}")
+        paths.touch(self.spark, f"{staged.path}/new/{depth}/{_FINISHED}")
         paths.rename(self.spark, staged.path, f"{self._changes}/pending/{label or staged.name}")
         self.recover()
 
-    def _staged_parts(self, change: str) -> list[tuple[str, str]]:
-        """What is still to be swapped in: the staged folder, and each path below it."""
-        if paths.exists(self.spark, f"{change}/table"):
-            return [(f"{change}/table", "")]
-        new, parts = f"{change}/partitions", [""] * bool(self.partitions)
-        for _ in self.partitions:
-            parts = [f"{up}/{sub}" for up in parts for sub in paths.children(self.spark, new + up)]
-        return [(new, part) for part in parts]
+    def _staged_parts(self, change: str) -> Iterator[tuple[str, str]]:
+        """What is still to be swapped in; the staged folder is named by the depth of its parts."""
+        for depth in paths.children(self.spark, f"{change}/new"):
+            new, parts = f"{change}/new/{depth}", [""]
+            for _ in range(int(depth)):
+                parts = [f"{p}/{sub}" for p in parts for sub in paths.children(self.spark, new + p)]
+            yield from ((new, part) for part in parts)
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partitions.items()})
