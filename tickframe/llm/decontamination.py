@@ -39,10 +39,11 @@ def find_contamination(
     its item. The result also has ``n_items`` and, of the longest alignment, ``item_id`` (the least
     in a tie), ``matched_tokens`` and ``changed_slots``, which is 0 for a verbatim leak.
 
-    An item shorter than a window must match whole, and one of fewer than ``min_item_tokens``
-    tokens is a mere phrase and matches nothing. Items with equal texts count as the one with the
-    least id. Null texts are empty. Documents without an id are left out and those that share one
-    count once, as in ``one_per_id``. Either table may be empty.
+    An item shorter than a window must match whole, and one of fewer than ``min_item_tokens`` tokens
+    is a mere phrase and matches nothing. Items with equal texts count as the one with the least id.
+    Null texts are empty. Documents without an id are left out and those that share one count once,
+    as in ``one_per_id``. Either table may be empty. Texts of any length are read whole, and other
+    columns are ignored, whatever their names.
     """
     spark, texts = docs.sparkSession, one_per_id(texts_of(docs))
     distinct = benchmark.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id"))

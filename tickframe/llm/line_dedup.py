@@ -23,8 +23,9 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame
     is compressed by leaving out the words that keep all their lines, and a document that keeps
     every line has no row. Only hashes and positions are shuffled, never text.
 
-    A null or empty text is one empty line. Rows without an id are left out and rows that share
-    one count once, as in ``one_per_id``. An empty table gives an empty result.
+    A null or empty text is one empty line. Rows without an id are left out and rows that share one
+    count once, as in ``one_per_id``. An empty table gives an empty result. Texts of any length are
+    read whole, and other columns are ignored, whatever their names.
     """
     return _keep_bitmaps(one_per_id(texts_of(docs)), min_length)
 

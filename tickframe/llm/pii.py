@@ -41,7 +41,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
     overlaps a base span. The classifier is fitted to all candidates of ``docs``.
 
     A null text is an empty one, with no spans. Rows without an id are left out and rows that share
-    one count once, as in ``one_per_id``. An empty table gives an empty result.
+    one count once, as in ``one_per_id``. An empty table gives an empty result. Texts of any length
+    are read whole, and other columns are ignored, whatever their names.
     """
     texts = one_per_id(texts_of(docs))
     return _with_spans(texts, threshold).drop("text")

@@ -57,7 +57,8 @@ def judge_quality(
     ``quality``. Without any such document every score is 0.5, so only the fixed rules reject.
 
     A null text is an empty one, which fails the rules. Every row is judged on its own, with a null
-    or repeated id too. An empty table gives an empty result.
+    or repeated id too. An empty table gives an empty result. Texts of any length are read whole,
+    and other columns are ignored, whatever their names.
     """
     statistics = materialize(document_statistics(docs), "statistics")
     return apply_quality(statistics, fit_quality(statistics, labels, max_training_rows), min_score)

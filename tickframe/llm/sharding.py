@@ -36,8 +36,9 @@ def minimax_shards(
     ``shards`` stretches, none has a smaller largest shard. ``carry`` names columns to pass on.
 
     A null text is an empty one, and null groups are one group. Every row counts, with a null or a
-    repeated id too; inside a group, rows are ordered by id. With few or huge groups the last
-    shards may stay empty. An empty table gives an empty result.
+    repeated id too; inside a group, rows are ordered by id. With few or huge groups the last shards
+    may stay empty. An empty table gives an empty result. A text is never split, however long, and
+    columns that are not carried are ignored, whatever their names.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

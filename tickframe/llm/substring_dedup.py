@@ -33,8 +33,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 2
     Repeats are found across the whole corpus, though no suffix array is built over much more than
     ``shard_bytes``: passages that could hold the same string are sent to the same shard.
 
-    A null text is an empty one. Rows without an id are left out and rows that share one count
-    once, as in ``one_per_id``. An empty table gives an empty result.
+    A null text is an empty one. Rows without an id are left out and rows that share one count once,
+    as in ``one_per_id``. An empty table gives an empty result. Texts of any length are read whole,
+    and other columns are ignored, whatever their names.
     """
     texts = one_per_id(texts_of(docs)).select(
         F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("data")

@@ -38,8 +38,9 @@ def token_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_id:
     ``tokenizer`` is the JSON file of a byte-level BPE; executors need no access to it. The names
     of special tokens are ordinary text inside a document.
 
-    A null or empty text is just ``end_id``. Rows without an id are left out and rows that share
-    one count once, as in ``one_per_id``. An empty table gives an empty result.
+    A null or empty text is just ``end_id``. Rows without an id are left out and rows that share one
+    count once, as in ``one_per_id``. An empty table gives an empty result. Texts of any length are
+    read whole, and other columns are ignored, whatever their names.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
     _require_byte_level(json.loads(definition))

@@ -54,7 +54,8 @@ def score_toxicity(
     ``n_misspelled`` are inexact and ``n_quoted`` stand in quotation marks.
 
     A null or empty text gets the least score, as does any without a term. Every row is scored on
-    its own, with a null or repeated id too. An empty table gives an empty result.
+    its own, with a null or repeated id too. An empty table gives an empty result. Texts of any
+    length are read whole, and other columns are ignored, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"terms": [tuple(t) for t in lexicon]})
     return spread(texts_of(docs)).mapInArrow(partial(_score_batches, shared, context), _SCORES)

@@ -24,8 +24,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     path rules of those hosts, so a host may have any number of pages and of rules.
 
     A URL that is null or lacks ``://`` has an empty host and path and fits no rule. Every row is
-    judged, with a null or repeated id too. Rules without a host or verdict are ignored, and a
-    null path fits every path. Either table may be empty.
+    judged, with a null or repeated id too. Rules without a host or verdict are ignored, and a null
+    path fits every path. Either table may be empty. URLs of any length are read whole, and other
+    columns are ignored, whatever their names.
     """
     url = F.coalesce(F.col("url"), F.lit(""))
     parsed = pages.select(
