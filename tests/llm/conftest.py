@@ -26,4 +26,4 @@ def sample_table(sample):
 
 @pytest.fixture(scope="session")
 def sample_texts(sample_table) -> dict[int, str]:
-    return {row["doc_id"]: row["text"] for row in sample_table("documents")}
+    return {row["doc_id"]: row["text"] or "" for row in sample_table("documents")}

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tickframe.llm import quality
@@ -14,8 +15,9 @@ def test_statistics_of_texts_that_are_dense_with_repeats_and_odd_whitespace(corp
     draw = random.Random(1)
     pieces = ["a", "a ", "b c ", "é😀", "\n", "\r\n", "\x0b", "\x1f", "\xa0", "\0", "#<", "w" * 300]
     texts = ["".join(draw.choices(pieces[: draw.randint(2, 12)], k=n % 70)) for n in range(400)]
-    rows = quality.document_statistics(corpus(enumerate(texts))).collect()
-    assert [row[1:6] for row in sorted(rows)] == [brute_force.statistics(text) for text in texts]
+    rows = corpus(enumerate(texts)).select("doc_id", quality.text_statistics(F.col("text")))
+    found = [counts[:5] for _, counts in sorted(rows.collect())]
+    assert found == [brute_force.statistics(text) for text in texts]
 
 
 def test_constrained_features_move_the_score_one_way_even_against_the_labels():

@@ -5,6 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_TRAINING_ROWS = 50_000
 WHITESPACE = " \t\n\x0b\x0c\r"
 
 

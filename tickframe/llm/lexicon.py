@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm import arrays
-from tickframe.llm.corpus import labelled_sample, texts_of
+from tickframe.llm.corpus import MAX_TRAINING_ROWS, labelled_sample, texts_of
 from tickframe.llm.levenshtein import MAX_TERM_LENGTH, LexiconTrie
 from tickframe.llm.shingles import sorted_sets
 from tickframe.llm.words import Words, any_of, letters_and_digits
@@ -77,7 +77,7 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     listed: Iterable[str] = INSULTS,
-    max_training_rows: int = 50_000,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     max_terms: int = 5_000,
 ) -> list[Term]:
     """Weigh the ``listed`` terms and find more, in at most ``max_training_rows`` labelled texts.

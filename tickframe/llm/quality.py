@@ -1,7 +1,5 @@
 """Which documents are worth training on: two fixed rules, then boosted trees over statistics."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -11,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tickframe.llm import arrays
 from tickframe.llm.boosting import Boosting, Forest
-from tickframe.llm.corpus import labelled_sample, texts_of
+from tickframe.llm.corpus import MAX_TRAINING_ROWS, labelled_sample, texts_of
 from tickframe.llm.words import Words, any_of, is_digit
-from tickframe.runtime import materialize, spread
+from tickframe.runtime import spread
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -47,83 +45,94 @@ FEATURES = (
     ("n_doubled_words", "n_words", -1),
 )
 
+_COUNTS_SCHEMA = ", ".join(f"{name} BIGINT" for name in COUNTS)
+
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, min_score: float = 0.5, max_training_rows: int = 50_000
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
 ) -> DataFrame:
-    """Each row's ``document_statistics`` with ``base_failed``, ``kept`` and ``quality_score``.
-
-    The trees learn from at most ``max_training_rows`` of the documents that ``labels`` gives a 0/1
-    ``quality``. Without any such document every score is 0.5, so only the fixed rules reject.
+    """Each row's ``doc_id`` with the fields of its ``quality_verdict``, after ``fit_quality``.
 
     A null text is an empty one, which fails the rules. Every row is judged on its own, with a null
     or repeated id too. An empty table gives an empty result. Texts of any length are read whole,
     and other columns are ignored, whatever their names.
     """
-    statistics = materialize(document_statistics(docs), "statistics")
-    return apply_quality(statistics, fit_quality(statistics, labels, max_training_rows), min_score)
+    verdict = quality_verdict(F.col("text"), fit_quality(docs, labels, max_training_rows))
+    return spread(texts_of(docs)).withColumn("verdict", verdict).select("doc_id", "verdict.*")
+
 
+def fit_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    boosting: Boosting = Boosting(),
+) -> Forest:
+    """Fit the trees to at most ``max_training_rows`` documents with a 0/1 ``quality`` label.
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``COUNTS`` of each row's whole text, with words split at whitespace.
+    Without any such document every score is 0.5, so that only the fixed rules reject.
+    """
+    texts = texts_of(docs)
+    present = labels.select("doc_id", "quality").join(texts, "doc_id", "left_semi")
+    sample = F.broadcast(labelled_sample(present, "quality", max_training_rows))
+    counted = texts.join(sample, "doc_id").withColumn("counts", text_statistics(F.col("text")))
+    once = counted.groupBy("doc_id", "label").agg(F.max("counts").alias("counts"))
+    table = once.select("doc_id", "label", "counts.*").toArrow().sort_by("doc_id")
+    directions = [direction for *_, direction in FEATURES]
+    return boosting.fit(_features(table), table["label"].to_numpy(), directions)
+
+
+def text_statistics(text: Column) -> Column:
+    """A struct with the ``COUNTS`` of a whole text, whose words are split at whitespace.
 
     ``word_chars`` counts code points. ``n_lines`` counts lines with a word, and ``n_dup_lines``
     those of them that equal an earlier one. ``n_repeat_words`` counts the words inside any
     eight-word window that occurs twice in the text, and ``n_doubled_words`` those that equal the
     word before.
     """
-    schema = ", ".join(f"{name} BIGINT" for name in ("doc_id", *COUNTS))
-    return spread(texts_of(docs)).mapInArrow(_count_batches, schema)
 
+    @F.arrow_udf(_COUNTS_SCHEMA)
+    def statistics(texts: pa.Array) -> pa.Array:
+        return _count(texts).to_struct_array()
 
-def fit_quality(
-    statistics: DataFrame, labels: DataFrame, max_rows: int, boosting: Boosting = Boosting()
-) -> Forest:
-    """Fit the trees to at most ``max_rows`` labelled documents."""
-    examples = statistics.select("doc_id", _features().alias("features"))
-    labelled = labels.select("doc_id", "quality").join(examples, "doc_id", "left_semi")
-    sample = examples.join(F.broadcast(labelled_sample(labelled, "quality", max_rows)), "doc_id")
-    once = sample.groupBy("doc_id", "label").agg(F.max("features").alias("features"))
-    table = once.toArrow().sort_by("doc_id")
-    directions = [direction for *_, direction in FEATURES]
-    features = _as_matrix(table["features"].combine_chunks())
-    return boosting.fit(features, table["label"].to_numpy(), directions)
-
+    return statistics(F.coalesce(text, F.lit("")))
 
-def apply_quality(statistics: DataFrame, forest: Forest, min_score: float = 0.5) -> DataFrame:
-    """Add ``base_failed`` (too short or too repetitive), ``kept`` and ``quality_score``."""
 
-    @F.arrow_udf("double")
-    def score(features: pa.Array) -> pa.Array:
-        return pa.array(forest.probabilities(_as_matrix(features)))
+def quality_verdict(text: Column, forest: Forest, min_score: float = 0.5) -> Column:
+    """The ``text_statistics`` with ``base_failed``, ``kept`` and the trees' ``quality_score``.
 
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    )
-    return statistics.withColumn("quality_score", score(_features())).select(
-        *statistics.columns,
-        failed.alias("base_failed"),
-        (~failed & (F.col("quality_score") >= min_score)).alias("kept"),
-        "quality_score",
-    )
+    The fixed rules fail a text that is too short or too repetitive. Any other is kept if its score
+    reaches ``min_score``. As a column, the verdict filters a corpus without a shuffle.
+    """
 
+    @F.arrow_udf(f"{_COUNTS_SCHEMA}, base_failed BOOLEAN, kept BOOLEAN, quality_score DOUBLE")
+    def verdict(texts: pa.Array) -> pa.Array:
+        counts = _count(texts)
+        words, repeated = counts["n_words"].to_numpy(), counts["n_repeat_words"].to_numpy()
+        failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
+        scores = forest.probabilities(_features(counts))
+        return pa.StructArray.from_arrays(
+            [*counts.columns, failed, ~failed & (scores >= min_score), scores],
+            [*COUNTS, "base_failed", "kept", "quality_score"],
+        )
 
-def _features() -> Column:
-    shares = (
-        F.col(count) / (F.greatest(whole, F.lit(1)) if whole else 1) for count, whole, _ in FEATURES
-    )
-    return F.array(*shares)
+    return verdict(F.coalesce(text, F.lit("")))
 
 
-def _as_matrix(features: pa.ListArray) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(-1, len(FEATURES))
+def _features(counts: pa.RecordBatch | pa.Table) -> np.ndarray:
+    shares = [
+        np.asarray(counts[part]) / (np.maximum(counts[whole], 1) if whole else 1)
+        for part, whole, _ in FEATURES
+    ]
+    return np.column_stack(shares)
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.slices(batches):
+def _count(texts: pa.Array) -> pa.RecordBatch:
+    parts = []
+    for batch in arrays.slices([pa.record_batch({"text": texts})]):
         words = Words.split(batch["text"])
         counts = _character_counts(words) | _word_counts(words) | _line_counts(batch["text"])
-        yield pa.record_batch({"doc_id": batch["doc_id"], **{n: counts[n] for n in COUNTS}})
+        parts.append(pa.record_batch({name: counts[name] for name in COUNTS}))
+    return pa.concat_batches(parts)
 
 
 def _character_counts(words: Words) -> dict[str, np.ndarray]:

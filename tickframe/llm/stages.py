@@ -14,7 +14,7 @@ from tickframe.llm.decontamination import find_contamination
 from tickframe.llm.jaccard import jaccard_join
 from tickframe.llm.line_dedup import dedup_lines
 from tickframe.llm.packing import pack
-from tickframe.llm.quality import judge_quality
+from tickframe.llm.quality import fit_quality, quality_verdict
 from tickframe.llm.tokenizing import token_pieces, tokenizer_file
 from tickframe.runtime import materialize
 
@@ -24,9 +24,10 @@ END_OF_DOCUMENT = 2
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, after learning from the folder's ``labels``."""
-    docs, labels = one_per_id(docs), read_table(spark, folder, "labels")
-    return _without(docs, judge_quality(docs, labels).where("NOT kept"))
+    """The documents that ``quality_verdict`` keeps, after learning from the folder's labels."""
+    docs = one_per_id(docs)
+    forest = fit_quality(docs, read_table(spark, folder, "labels"))
+    return docs.where(quality_verdict(F.col("text"), forest)["kept"])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
