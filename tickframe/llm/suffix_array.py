@@ -7,7 +7,7 @@ from tickframe.llm import arrays
 _WAITING = -1
 _MIN_BLOCK, _MAX_BLOCK = 48, 1 << 15
 _SINGLE_STEPS = 128
-_WORDS_PER_ROUND = 1 << 14
+_WORDS_PER_PASS = 1 << 14
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -139,7 +139,7 @@ def _match_lengths(data: np.ndarray, one: np.ndarray, other: np.ndarray, limits:
     eights, matched = arrays.eight_bytes(data), np.zeros(len(one), np.int64)
     pending, done = np.flatnonzero(limits > 0), 0
     while pending.size:
-        words = min(_WORDS_PER_ROUND // pending.size, done // 8) + 1
+        words = min(_WORDS_PER_PASS // pending.size, done // 8) + 1
         steps = done + 8 * np.arange(words)
         left, right = (np.minimum(at[pending, None] + steps, data.nbytes) for at in (one, other))
         differences = eights[left] ^ eights[right]
