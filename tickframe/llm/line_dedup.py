@@ -37,7 +37,9 @@ def dedup_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
     loses every line stays, with an empty text.
     """
     docs = one_per_id(docs)
-    bitmaps = _keep_bitmaps(texts_of(docs), min_length)
+    # Bitmaps grow with the corpus and take far more memory than disk, so they are never broadcast.
+    # A hash join also spares the texts a sort.
+    bitmaps = _keep_bitmaps(texts_of(docs), min_length).hint("shuffle_hash")
     joined = docs.select("doc_id", F.struct("*").alias("document")).join(bitmaps, "doc_id", "left")
     lines = F.split(F.coalesce("document.text", F.lit("")), "\n")
     last_word = ((F.size("lines") - 1) / _WORD_BITS).cast("int")
