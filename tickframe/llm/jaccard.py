@@ -69,28 +69,27 @@ def jaccard_join(
 def _screen(texts: DataFrame, width: int, ratio: Fraction, store: Store) -> tuple[DataFrame, ...]:
     """Each document's class of equal sets, and whether a class could have a neighbour.
 
-    It cannot if too many of its shingles occur in no other class. For most texts one range of
+    It cannot if too many of its shingles occur in no other document. For most texts one range of
     hashes holds enough of those to prove it, so only that range is counted here, over all texts.
+    Shingling the texts twice costs less disk than storing their shingles.
     """
-    with scratch_tables(texts.sparkSession) as briefly:
-        sets = briefly(shingle_sets(spread(texts), width, 1 - ratio + _SCREEN_MARGIN))
-        holder = F.xxhash64("digest").alias("holder")
-        own = (
-            sets.select(holder, F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.min("holder").alias("holder"), F.max("holder").alias("last_holder"))
-            .where("holder = last_holder")
-            .groupBy("holder")
-            .agg(F.count("*").alias("own"))
-        )
-        members = store(sets.drop("shingles"))
-        classes = members.groupBy("digest", "size", holder).agg(
-            F.min("doc_id").alias("leader"), F.count("*").alias("copies")
-        )
-        shareable = F.col("size") - F.coalesce("own", F.lit(0))
-        is_hopeful = (shareable >= least_overlap(F.col("size"), ratio)).alias("is_hopeful")
-        judged = classes.join(own, "holder", "left")
-        return members, store(judged.select("digest", "leader", "copies", is_hopeful))
+    own = (
+        shingle_sets(spread(texts), width, 1 - ratio + _SCREEN_MARGIN)
+        .select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("leader")
+        .agg(F.count("*").alias("own"))
+    )
+    members = store(shingle_sets(spread(texts), width, share=0).drop("shingles"))
+    classes = members.groupBy("digest", "size").agg(
+        F.min("doc_id").alias("leader"), F.count("*").alias("copies")
+    )
+    shareable = F.col("size") - F.coalesce("own", F.lit(0))
+    is_hopeful = (shareable >= least_overlap(F.col("size"), ratio)).alias("is_hopeful")
+    judged = classes.join(own, "leader", "left")
+    return members, store(judged.select("digest", "leader", "copies", is_hopeful))
 
 
 def _ordered_paths(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
