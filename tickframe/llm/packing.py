@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.genetic import Island
-from tickframe.llm.partitioning import running_totals
-from tickframe.runtime import Store, materialize, partition_by, scratch_tables
+from tickframe.llm.partitioning import costly_groups, running_totals
+from tickframe.runtime import Store, materialize, scratch_tables
 
 _PACKINGS = (
     "pool BIGINT, island INT, lengths ARRAY<INT>, packing ARRAY<INT>, bins BIGINT, slack BIGINT"
@@ -84,7 +84,7 @@ def _best_packings(
     island = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island")
     living = pools.select("pool", island, F.col("items.length").alias("lengths"))
     for epoch in range(evolution.epochs):
-        islands = partition_by(living, "pool", "island").groupBy("pool", "island")
+        islands = costly_groups(living, "pool", "island")
         living = store(islands.applyInArrow(_epoch(capacity, evolution, epoch), _PACKINGS))
     best = F.min(F.struct("bins", "slack", "packing"))["packing"]
     return living.groupBy("pool").agg(best.alias("packing"))

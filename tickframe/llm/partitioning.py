@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.runtime import Store
@@ -17,6 +17,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def costly_groups(frame: DataFrame, *keys: str) -> GroupedData:
+    """Groups that take much work for their bytes, which adaptive execution must not merge."""
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys).groupBy(*keys)
+
+
 def range_blocks(frame: DataFrame, order: Sequence[str], store: Store) -> DataFrame:
     """Add ``block``, which numbers consecutive ranges of ``order`` with about equally many rows.
 

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm import arrays
-from tickframe.llm.partitioning import running_totals, salted_join
+from tickframe.llm.partitioning import costly_groups, running_totals, salted_join
 from tickframe.llm.prefix_tree import PrefixTree
 from tickframe.operators.components import connected_components
-from tickframe.runtime import Store, partition_by
+from tickframe.runtime import Store
 
 _CROWD_TILES = 4
 _VISITING_TILES_PER_TASK = 8
@@ -148,7 +148,7 @@ class TileJoin:
         every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
         stored = sets.join(shares, "tile", "left").withColumn("part", every_part)
         stored = stored.withColumn("is_stored", F.lit(True)).select(visitors.columns)
-        tasks = partition_by(visitors.union(stored), "tile", "part").groupBy("tile", "part")
+        tasks = costly_groups(visitors.union(stored), "tile", "part")
         return self.store(tasks.applyInArrow(lambda sets: _search_tile(sets, ratio), _LINKS))
 
 
