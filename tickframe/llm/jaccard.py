@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.corpus import one_per_id, texts_of
-from tickframe.llm.partitioning import salted_join
+from tickframe.llm.partitioning import filter_by_ids, salted_join
 from tickframe.llm.shingles import shingle_sets
 from tickframe.llm.tile_join import TileJoin, least_overlap
 from tickframe.operators.components import connected_components
@@ -45,7 +45,7 @@ def jaccard_join(
     with scratch_tables(docs.sparkSession) as store:
         members, classes = _screen(texts, width, ratio, store)
         hopeful = classes.where("is_hopeful").select(F.col("leader").alias("doc_id"), "copies")
-        sets = store(shingle_sets(texts.join(store(hopeful), "doc_id", "left_semi"), width))
+        sets = store(shingle_sets(filter_by_ids(texts, hopeful, "left_semi"), width))
         paths = store(_ordered_paths(sets, ratio, store).join(hopeful, "doc_id"))
         join = TileJoin(ratio, tile_shingles, store)
         find_links = join.all_links if count_links else join.spanning_links

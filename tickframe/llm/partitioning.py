@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe.runtime import Store
 
+_MAX_BROADCAST_IDS = 4_000_000
 _MAX_HOT_KEYS = 10_000
 _ROWS_PER_SALT = 500
 
@@ -52,6 +53,17 @@ def running_totals(frame: DataFrame, order: Sequence[str], weight: str, store: S
     )
 
 
+def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join documents with a stored table of ``doc_id``.
+
+    The ids are counted, and broadcast up to a fixed number so that the texts can stay where they
+    are. Beyond it the texts are shuffled, but still not sorted.
+    """
+    ids = ids.select("doc_id")
+    side = ids.hint("broadcast" if ids.count() <= _MAX_BROADCAST_IDS else "shuffle_hash")
+    return docs.join(side, docs["doc_id"] == side["doc_id"], how)
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, key: str, count: str, spread_by: Sequence[str]
 ) -> DataFrame:

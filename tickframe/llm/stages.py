@@ -14,9 +14,9 @@ from tickframe.llm.decontamination import find_contamination
 from tickframe.llm.jaccard import jaccard_join
 from tickframe.llm.line_dedup import dedup_lines
 from tickframe.llm.packing import pack
+from tickframe.llm.partitioning import filter_by_ids
 from tickframe.llm.quality import fit_quality, quality_verdict
 from tickframe.llm.tokenizing import token_pieces, tokenizer_file
-from tickframe.runtime import materialize
 
 SEQUENCE_TOKENS = 1024
 TOKENIZER = "byte_bpe_50k.json"
@@ -44,13 +44,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group that five-word shingles link at a similarity of 0.8."""
     docs = one_per_id(docs)
-    return _without(docs, jaccard_join(docs, count_links=False).where("doc_id <> component_id"))
+    followers = jaccard_join(docs, count_links=False).where("doc_id <> component_id")
+    return filter_by_ids(docs, followers, "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no question of the folder's ``benchmark``."""
     docs, benchmark = one_per_id(docs), read_table(spark, folder, "benchmark")
-    return _without(docs, find_contamination(docs, benchmark).where("contaminated"))
+    leaks = find_contamination(docs, benchmark).where("contaminated")
+    return filter_by_ids(docs, leaks, "left_anti")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,9 +64,3 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
     """The ``token_pieces`` for the pipeline's vocabulary and length, each with ``ids_crc32``."""
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    # Once stored, the ids have a known size, and Spark need not shuffle the texts if it is small.
-    ids = materialize(rejected.select("doc_id"), "rejected")
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
