@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm import arrays
-from tickframe.llm.corpus import one_per_id, texts_of
+from tickframe.llm.corpus import limit_arrow_batches, one_per_id, texts_of
 from tickframe.llm.partitioning import salted_join
 from tickframe.llm.templates import KIND_BITS, NAME, UNIT, Templates
 from tickframe.llm.words import WordMemo
@@ -45,6 +45,7 @@ def find_contamination(
     as in ``one_per_id``. Either table may be empty. Texts of any length are read whole, and other
     columns are ignored, whatever their names.
     """
+    limit_arrow_batches(docs.sparkSession)
     spark, texts = docs.sparkSession, one_per_id(texts_of(docs))
     distinct = benchmark.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id"))
     with scratch_tables(spark) as store:
@@ -81,7 +82,7 @@ def _sieve_of(windows: DataFrame) -> np.ndarray:
 def _windows(
     widths: Sequence[int], sieve: Broadcast | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    memo = WordMemo()
+    memo = WordMemo(bits=20)
     for batch in arrays.slices(batches):
         templates = Templates.of(batch["text"], memo)
         words = templates.words

@@ -38,6 +38,7 @@ def jaccard_join(
 
     A null, empty or blank text has no shingles and no links. Rows without an id are left out and
     rows that share one count once, as in ``one_per_id``. An empty table gives an empty result.
+    Texts of any length are read whole, and other columns are ignored, whatever their names.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm import arrays
 from tickframe.llm.boosting import Boosting, Forest
-from tickframe.llm.corpus import MAX_TRAINING_ROWS, labelled_sample, texts_of
+from tickframe.llm.corpus import MAX_TRAINING_ROWS, labelled_sample, limit_arrow_batches, texts_of
 from tickframe.llm.words import Words, any_of, is_digit
 from tickframe.runtime import spread
 
@@ -71,6 +71,7 @@ def fit_quality(
 
     Without any such document every score is 0.5, so that only the fixed rules reject.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = texts_of(docs)
     present = labels.select("doc_id", "quality").join(texts, "doc_id", "left_semi")
     sample = F.broadcast(labelled_sample(present, "quality", max_training_rows))

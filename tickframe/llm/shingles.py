@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tickframe.llm import arrays
+from tickframe.llm.corpus import limit_arrow_batches
 from tickframe.llm.words import Words
 
 _SETS = "doc_id BIGINT, size BIGINT, digest BINARY, shingles ARRAY<BIGINT>"
@@ -23,6 +24,7 @@ def shingle_sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     one shingle, and one without words has none. The share is a range of hashes, so a shingle is
     listed either for every text that holds it or for none.
     """
+    limit_arrow_batches(texts.sparkSession)
     highest = min(int(share * 2**64), 2**64 - 1) - 2**63
     return texts.mapInArrow(partial(_set_batches, width, highest), _SETS)
 

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tickframe.llm import arrays
-from tickframe.llm.corpus import one_per_id, texts_of
+from tickframe.llm.corpus import limit_arrow_batches, one_per_id, texts_of
 from tickframe.llm.words import WordMemo, any_of
 from tickframe.runtime import spread
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_REMEMBERED_IDS = 1 << 24
+_REMEMBERED_IDS = 1 << 23
 _CHUNKS_PER_CALL = 256
 
 
@@ -44,6 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int, end_id:
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
     _require_byte_level(json.loads(definition))
+    limit_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     cut = partial(_piece_batches, shared, capacity, end_id)
     return spread(one_per_id(texts_of(docs))).mapInArrow(cut, _PIECES)
@@ -81,7 +82,7 @@ class ChunkEncoder:
         return ids, arrays.offsets_of(counts)[np.searchsorted(bounds, text_offsets)]
 
     def _forget(self, room: int) -> None:
-        self._memo, self._ids, self._used = WordMemo(), np.empty(room, "<u4"), 0
+        self._memo, self._ids, self._used = WordMemo(bits=21), np.empty(room, "<u4"), 0
 
     def _remember(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Encode new chunks; return where each one's ids are kept and how many they are."""

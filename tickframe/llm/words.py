@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 
 from tickframe.llm import arrays
 
-_MEMO_BITS = 22
-
 
 def not_whitespace(data: np.ndarray) -> np.ndarray:
     """Which bytes are neither a space nor one of tab to carriage return."""
@@ -93,13 +91,13 @@ class Words:
 class WordMemo:
     """Remembers a whole number per word in fixed memory; a newer word may displace an older."""
 
-    def __init__(self):
-        self._entries = np.zeros((1 << _MEMO_BITS, 2), np.int64)
+    def __init__(self, bits: int = 22):
+        self._entries = np.zeros((1 << bits, 2), np.int64)
 
     def lookup(self, hashes: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The number of each word; ``compute`` gets one index for every word that is unknown."""
         keys = hashes.view(np.int64)
-        slots = keys & ((1 << _MEMO_BITS) - 1)
+        slots = keys & (len(self._entries) - 1)
         entries = self._entries.take(slots, axis=0)
         values, missed = entries[:, 1].copy(), np.flatnonzero(entries[:, 0] != keys)
         if missed.size:
