@@ -1,7 +1,10 @@
 """Benchmark questions in documents. All questions and documents are made up for the tests."""
 
+import random
+
 import pytest
 
+from tests.llm.prose import prose
 from tests.support.builders import frame
 from tickframe.llm import decontamination
 
@@ -55,3 +58,13 @@ def test_no_window_spans_two_documents(spark, corpus):
     halves = corpus({1: "Name the largest", 2: "moon orbiting there."}).coalesce(1)
     benchmark = frame(spark, "item_id BIGINT, text STRING", ITEMS)
     assert decontamination.find_contamination(halves, benchmark).where("contaminated").isEmpty()
+
+
+def test_an_instruction_that_all_items_share_is_no_leak_by_itself(spark, corpus):
+    draw, instruction = random.Random(21), "Read the question below and pick the best answer."
+    questions = [prose(draw, 2) for _ in range(40)]
+    items = [(item_id, f"{instruction} {text}") for item_id, text in enumerate(questions)]
+    docs = corpus(enumerate([items[3][1], *[instruction] * 600]))
+    benchmark = frame(spark, "item_id BIGINT, text STRING", items)
+    leaks = decontamination.find_contamination(docs, benchmark).where("contaminated").collect()
+    assert [(row.doc_id, row.item_id, row.n_items) for row in leaks] == [(0, 3, 1)]

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import settings
-from tickframe.llm.partitioning import running_totals, salted_join
+from tickframe.llm import partitioning
+from tickframe.llm.partitioning import filter_by_ids, running_totals, salted_join
 from tickframe.runtime import scratch_tables
 
 UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -22,6 +23,22 @@ def test_a_hot_key_is_joined_in_many_tasks_and_loses_no_row(rows):
     assert sum(sizes) == 40_000 and max(sizes) < 15_000
 
 
+def test_a_hot_key_meets_each_of_its_partners_once(rows):
+    partners = rows.groupBy("key").count().withColumn("partner", F.explode(F.lit([1, 2, 3])))
+    joined = salted_join(rows, partners, "key", "count", ["id"])
+    assert joined.agg(F.count("*"), F.count_distinct("id", "partner")).first() == (120_000, 120_000)
+
+
+@pytest.mark.parametrize(("bound", "join"), [(10, "BroadcastHashJoin"), (9, "ShuffledHashJoin")])
+def test_ids_are_broadcast_only_up_to_the_bound(spark, rows, monkeypatch, capsys, bound, join):
+    monkeypatch.setattr(partitioning, "_MAX_BROADCAST_IDS", bound)
+    docs, ids = rows.withColumnRenamed("id", "doc_id"), spark.range(10).toDF("doc_id")
+    kept = filter_by_ids(docs, ids, "left_anti")
+    kept.explain()
+    assert join in capsys.readouterr().out
+    assert kept.agg(F.count("*"), F.min("doc_id")).first() == (39_990, 10)
+
+
 def test_running_totals_continue_from_block_to_block(spark, rows):
     with scratch_tables(spark) as store:
         ranked = running_totals(rows, ["key", "id"], "weight", store)

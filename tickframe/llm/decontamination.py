@@ -107,13 +107,14 @@ def _windows(
 
 
 def _matches(doc_windows: DataFrame, item_windows: DataFrame, store: Store) -> DataFrame:
-    """The hash join, salted since one question may have leaked into very many documents."""
+    """The hash join, salted since one question may have leaked into very many documents.
+
+    Very many items may share a window too, such as an instruction, so they stay separate rows.
+    """
     names = {"id": "doc_id", "position": "doc_position", "tokens": "doc_tokens"}
     probes = doc_windows.drop("n_tokens").withColumnsRenamed(names)
-    sought = item_windows.groupBy("hash").agg(F.collect_list(F.struct("*")).alias("windows"))
-    hit = store(sought.join(probes.groupBy("hash").count(), "hash"))
-    joined = salted_join(probes, hit, "hash", "count", ["doc_id"])
-    return joined.select(*names.values(), F.inline("windows"))
+    hit = store(item_windows.join(probes.groupBy("hash").count(), "hash"))
+    return salted_join(probes, hit, "hash", "count", ["doc_id", "doc_position"])
 
 
 def _alignments(matches: DataFrame) -> DataFrame:

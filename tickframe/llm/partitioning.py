@@ -65,17 +65,19 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, key: str, count: str, spread_by: Sequence[str]
+    rows: DataFrame, partners: DataFrame, key: str, count: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Inner-join ``rows`` with a stored table that has one row per ``key``.
+    """Inner-join ``rows`` with a stored table of ``partners``, which may have many per ``key``.
 
-    Its column ``count`` says how many rows carry the key. The rows of a frequent key are dealt
-    over many tasks by a hash of ``spread_by``. Only a fixed number of keys is broadcast for
+    Their column ``count`` says how many ``rows`` carry the key. The rows of a frequent key are
+    dealt over many tasks by a hash of ``spread_by``. Only a fixed number of keys is broadcast for
     that; any other key holds at most one part in ten thousand of the rows.
     """
     most = F.lit(shuffle_partitions(rows.sparkSession))
     hot = F.broadcast(
-        per_key.where(F.col(count) > _ROWS_PER_SALT)
+        partners.where(F.col(count) > _ROWS_PER_SALT)
+        .select(key, count)
+        .distinct()
         .orderBy(F.desc(count), key)
         .limit(_MAX_HOT_KEYS)
         .select(key, F.least(F.ceil(F.col(count) / _ROWS_PER_SALT), most).alias("salts"))
@@ -83,5 +85,5 @@ def salted_join(
     salts = F.coalesce("salts", F.lit(1)).cast("int")
     dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.hash(*spread_by), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copied = per_key.join(hot, key, "left").withColumn("salt", every_salt)
+    copied = partners.join(hot, key, "left").withColumn("salt", every_salt)
     return dealt.drop("salts").join(copied.drop("salts"), [key, "salt"]).drop("salt")
