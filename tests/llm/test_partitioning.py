@@ -24,8 +24,9 @@ def test_a_hot_key_is_joined_in_many_tasks_and_loses_no_row(rows):
 
 
 def test_a_hot_key_meets_each_of_its_partners_once(rows):
-    partners = rows.groupBy("key").count().withColumn("partner", F.explode(F.lit([1, 2, 3])))
-    joined = salted_join(rows, partners, "key", "count", ["id"])
+    counts = rows.groupBy("key").count()
+    partners = counts.select("key", F.explode(F.lit([1, 2, 3])).alias("partner"))
+    joined = salted_join(rows, counts, "key", "count", ["id"], partners)
     assert joined.agg(F.count("*"), F.count_distinct("id", "partner")).first() == (120_000, 120_000)
 
 

@@ -113,8 +113,8 @@ def _matches(doc_windows: DataFrame, item_windows: DataFrame, store: Store) -> D
     """
     names = {"id": "doc_id", "position": "doc_position", "tokens": "doc_tokens"}
     probes = doc_windows.drop("n_tokens").withColumnsRenamed(names)
-    hit = store(item_windows.join(probes.groupBy("hash").count(), "hash"))
-    return salted_join(probes, hit, "hash", "count", ["doc_id", "doc_position"])
+    counts = store(probes.groupBy("hash").count())
+    return salted_join(probes, counts, "hash", "count", ["doc_id", "doc_position"], item_windows)
 
 
 def _alignments(matches: DataFrame) -> DataFrame:

@@ -65,19 +65,25 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, key: str, count: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    count: str,
+    spread_by: Sequence[str],
+    partners: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner-join ``rows`` with a stored table of ``partners``, which may have many per ``key``.
+    """Inner-join ``rows`` with a stored table that has one row per ``key``.
 
-    Their column ``count`` says how many ``rows`` carry the key. The rows of a frequent key are
-    dealt over many tasks by a hash of ``spread_by``. Only a fixed number of keys is broadcast for
+    Its column ``count`` says how many rows carry the key. The rows of a frequent key are dealt
+    over many tasks by a hash of ``spread_by``. Only a fixed number of keys is broadcast for
     that; any other key holds at most one part in ten thousand of the rows.
+
+    If ``partners`` are given, they are joined in that table's place, with any number per key.
     """
+    partners = per_key if partners is None else partners
     most = F.lit(shuffle_partitions(rows.sparkSession))
     hot = F.broadcast(
-        partners.where(F.col(count) > _ROWS_PER_SALT)
-        .select(key, count)
-        .distinct()
+        per_key.where(F.col(count) > _ROWS_PER_SALT)
         .orderBy(F.desc(count), key)
         .limit(_MAX_HOT_KEYS)
         .select(key, F.least(F.ceil(F.col(count) / _ROWS_PER_SALT), most).alias("salts"))
