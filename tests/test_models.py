@@ -130,6 +130,33 @@ def test_lookalikes_among_a_crowd_a_chain_and_strangers(spark):
     assert_rows(lookalikes.lookalike_groups(histories, tile_size=16), members)
 
 
+def test_more_series_do_not_ship_each_history_more_often(spark, monkeypatch):
+    compare, copies = lookalikes._compare, []
+
+    def count_and_compare(histories, meetings, *rest):
+        copies.append(meetings.count() / histories.count())
+        return compare(histories, meetings, *rest)
+
+    monkeypatch.setattr(lookalikes, "_compare", count_and_compare)
+    for twins in (100, 400):
+        vectors = np.random.default_rng(3).normal(size=(twins, 64))
+        groups = lookalikes.lookalike_groups(histories_of(spark, vectors.repeat(2, 0)), tile_size=8)
+        assert_rows(groups, [(f"S{n:04}", f"S{n - n % 2:04}", 2) for n in range(2 * twins)])
+    assert copies[1] < 1.5 * copies[0]
+
+
+def test_tiles_that_cover_different_days_give_each_pair_once(spark):
+    vectors = 1 + np.random.default_rng(5).normal(size=(40, 140)) * 0.1
+    rows = []
+    for n, vector in enumerate(vectors):
+        vector[:n] = vector[n + 100 :] = 0
+        rows.append((f"S{n:04}", list(range(n, n + 100)), vector[n : n + 100].tolist(), 100))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = zip(*np.nonzero(np.triu(units @ units.T >= 0.95, 1)))
+    pairs = [(f"S{a:04}", f"S{b:04}", units[a] @ units[b]) for a, b in links]
+    assert_rows(lookalikes.lookalike_pairs(frame(spark, HISTORIES, rows), tile_size=2), pairs)
+
+
 def test_pairs_just_either_side_of_the_threshold_are_told_apart(spark, tmp_path):
     draw, rows = np.random.default_rng(4), []
     for pair in range(40):

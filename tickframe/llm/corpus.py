@@ -5,7 +5,6 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ARROW_BATCH_BYTES = 2 << 20
 MAX_TRAINING_ROWS = 50_000
 WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -35,14 +34,6 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return rows.groupBy("row.doc_id").agg(chosen).select("row.*")
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Lower the session's limit on Arrow batches to a size that suits long texts.
-
-    Executors keep the buffers of their largest batch outside the heap. Results do not change.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
-
-
 def labelled_sample(labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` ids with their 0/1 ``label``, picked by a hash of the id.
 

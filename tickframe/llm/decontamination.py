@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm import arrays
-from tickframe.llm.corpus import limit_arrow_batches, one_per_id, texts_of
+from tickframe.llm.corpus import one_per_id, texts_of
 from tickframe.llm.partitioning import salted_join
 from tickframe.llm.templates import KIND_BITS, NAME, UNIT, Templates
 from tickframe.llm.words import WordMemo
-from tickframe.runtime import Store, materialize, scratch_tables, spread
+from tickframe.runtime import Store, limit_arrow_batches, materialize, scratch_tables, spread
 
 _WINDOWS = "id BIGINT, n_tokens BIGINT, position BIGINT, hash BIGINT, tokens ARRAY<BIGINT>"
 _SIEVE_BITS_PER_WINDOW = 1024

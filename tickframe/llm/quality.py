@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tickframe.llm import arrays
 from tickframe.llm.boosting import Boosting, Forest
-from tickframe.llm.corpus import MAX_TRAINING_ROWS, labelled_sample, limit_arrow_batches, texts_of
+from tickframe.llm.corpus import MAX_TRAINING_ROWS, labelled_sample, texts_of
 from tickframe.llm.words import Words, any_of, is_digit
-from tickframe.runtime import spread
+from tickframe.runtime import limit_arrow_batches, spread
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30

@@ -11,8 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tickframe.llm import arrays
-from tickframe.llm.corpus import limit_arrow_batches
 from tickframe.llm.words import Words
+from tickframe.runtime import limit_arrow_batches
 
 _SETS = "doc_id BIGINT, size BIGINT, digest BINARY, shingles ARRAY<BIGINT>"
 

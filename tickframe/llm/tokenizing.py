@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tickframe.llm import arrays
-from tickframe.llm.corpus import limit_arrow_batches, one_per_id, texts_of
+from tickframe.llm.corpus import one_per_id, texts_of
 from tickframe.llm.words import WordMemo, any_of
-from tickframe.runtime import spread
+from tickframe.runtime import limit_arrow_batches, spread
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 

@@ -1,29 +1,38 @@
 """Series that are one exposure under several tickers, such as trackers and second listings.
 
 Similarity is the cosine of two return histories. Both searches here end alike: the series that may
-match are cut into tiles of bounded size, and a task multiplies two tiles and emits only matches.
-They differ in which tiles meet, and each does so in the same way at every size.
+match are dealt into a few lanes, and a task takes two lanes, multiplies them tile by tile and emits
+only matches. The cluster's cores set the number of lanes, so a series is shuffled equally often
+however many others there are. The searches differ in which lanes meet, and each does so in the same
+way at every size.
 """
 
 import math
+import os
+import pickle
+import tempfile
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.models.histories import in_blocks, unit_vectors
 from tickframe.operators.components import connected_components
 from tickframe.operators.frames import join_null_safe
-from tickframe.runtime import partition_by, scratch_tables
+from tickframe.runtime import limit_arrow_batches, scratch_tables
 
 LOOKALIKE_FROM = 0.95
 # The chance of overlooking a pair that only just reaches the threshold.
 PAIR_MISS_RATE = 1e-7
-TILE_SIZE = 2048
+TILE_SIZE = 1024
 
+_MEETINGS_PER_CORE = 2
+_SPOOL_FROM_BYTES = 1 << 20
 _SLABS_IN_REACH = 2
 _BAND_BITS = 24
 _SKETCH_BANDS = 10
@@ -32,6 +41,8 @@ _BUCKET = ["band", "signature"]
 _PAIRS = "series_a STRING, series_b STRING, similarity DOUBLE"
 
 PickMatches = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# The names of some series, their unit vectors, and the days of the vectors' columns.
+Tile = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def lookalike_pairs(
@@ -43,15 +54,17 @@ def lookalike_pairs(
     connected set of such series is then compared exactly. See ``PAIR_MISS_RATE``.
     """
     roots = _likely_sets(histories, threshold)
+    limit_arrow_batches(histories.sparkSession)
     members = roots.union(roots.select("root", "root").distinct()).toDF("series_id", "block")
-    blocks = members.groupBy("block").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    lanes = F.least(F.ceil(F.count("*") / tile_size), F.lit(_lane_count(histories)))
+    blocks = members.groupBy("block").agg(lanes.alias("lanes"))
     meetings = join_null_safe(members, blocks, ["block"]).select(
         "series_id",
         "block",
-        F.pmod(F.xxhash64("series_id"), "tiles").alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("partner"),
+        F.pmod(F.xxhash64("series_id"), "lanes").alias("lane"),
+        F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("partner"),
     )
-    return _compare(histories, meetings, threshold, np.nonzero)
+    return _compare(histories, meetings, threshold, np.nonzero, tile_size)
 
 
 def lookalike_groups(
@@ -64,29 +77,37 @@ def lookalike_groups(
     meet. The work is still quadratic in the series of a slab. Tasks emit only enough links to
     connect their matches, so a group of copies costs no pairs.
     """
+    limit_arrow_batches(histories.sparkSession)
     slab_width = math.acos(threshold) / _SLABS_IN_REACH + 1e-6
     in_order = Window.orderBy("slab")
     in_reach = in_order.rangeBetween(-_SLABS_IN_REACH, _SLABS_IN_REACH)
     with scratch_tables(histories.sparkSession) as store:
         slab = F.floor(F.col("angle") / slab_width).alias("slab")
         members = store(_angles_to_market(histories).select("series_id", slab))
+        lane_size = max(members.count() / _lane_count(histories), 1)
         slabs = (
             members.groupBy("slab")
-            .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-            .withColumn("last", F.sum("tiles").over(in_order) - 1)
-            .withColumn("first_partner", F.min(F.col("last") - F.col("tiles") + 1).over(in_reach))
+            .agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
+            .withColumn("last", F.sum("lanes").over(in_order) - 1)
+            .withColumn("first_partner", F.min(F.col("last") - F.col("lanes") + 1).over(in_reach))
             .withColumn("last_partner", F.max("last").over(in_reach))
         )
         meetings = members.join(F.broadcast(slabs), "slab").select(
             "series_id",
             F.lit("all").alias("block"),
-            (F.col("last") - F.pmod(F.xxhash64("series_id"), "tiles")).alias("tile"),
+            (F.col("last") - F.pmod(F.xxhash64("series_id"), "lanes")).alias("lane"),
             F.explode(F.sequence("first_partner", "last_partner")).alias("partner"),
         )
-        links = _compare(histories, meetings, threshold, _spanning_matches)
+        links = _compare(histories, meetings, threshold, _spanning_matches, tile_size)
         return _groups(histories, links.drop("similarity"))
 
 
+def _lane_count(histories: DataFrame) -> int:
+    """Enough lanes for their pairs to keep every core busy."""
+    cores = histories.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(math.sqrt(2 * _MEETINGS_PER_CORE * cores))
+
+
 def _angles_to_market(histories: DataFrame) -> DataFrame:
     """Each series' ``angle`` to the daily balance of rises and falls; the calendar bounds that."""
     moves = histories.select(F.inline(F.arrays_zip("days", "returns")))
@@ -156,31 +177,46 @@ def _most_differing_bits(parting: float) -> int:
 
 
 def _compare(
-    histories: DataFrame, meetings: DataFrame, threshold: float, pick: PickMatches
+    histories: DataFrame, meetings: DataFrame, threshold: float, pick: PickMatches, tile_size: int
 ) -> DataFrame:
-    """Multiply each two tiles that meet; ``pick`` chooses which of the matches to report."""
-
-    def multiply(key: tuple, members: pa.Table) -> pa.Table:
-        vectors, _ = unit_vectors(members)
-        left, right = (np.flatnonzero(members["tile"].to_numpy() == n.as_py()) for n in key[1:])
-        similarity = vectors[left] @ vectors[right].T
-        matches = similarity >= threshold
-        rows, columns = pick(np.triu(matches, 1) if key[1] == key[2] else matches)
-        names = members["series_id"]
-        found = [names.take(left[rows]), names.take(right[columns]), similarity[rows, columns]]
-        return pa.table(found, ["series_a", "series_b", "similarity"])
-
-    meeting = ["block", "left_tile", "right_tile"]
+    """Multiply each two lanes that meet; ``pick`` chooses which of the matches to report.
+
+    Lanes grow with the data, so a task keeps the tiles that it has seen in a temporary file and
+    multiplies two at a time.
+    """
+
+    def multiply(key: tuple, members: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_one_lane, seen = key[-2] == key[-1], []
+        with tempfile.SpooledTemporaryFile(_SPOOL_FROM_BYTES) as spool:
+            for lane, tile in _tiles(members, tile_size):
+                if is_one_lane:
+                    yield _matches(tile, tile, threshold, pick)
+                for other_lane, position in seen:
+                    if is_one_lane or other_lane != lane:
+                        spool.seek(position)
+                        yield _matches(pickle.load(spool), tile, threshold, pick)
+                seen.append((lane, spool.seek(0, os.SEEK_END)))
+                pickle.dump(tile, spool, pickle.HIGHEST_PROTOCOL)
+
+    tasks = _lane_count(histories) ** 2
+    left, right = F.least("lane", "partner"), F.greatest("lane", "partner")
+    # Meetings are few and heavy, so they are dealt out in turn; hashing would pile some up.
+    turn = F.hash("block") + F.shiftright(right * (right + 1), 1) + left
     members = meetings.join(histories, "series_id").select(
+        F.pmod(turn, F.lit(tasks)).cast("int").alias("task"),
         "block",
-        F.least("tile", "partner").alias("left_tile"),
-        F.greatest("tile", "partner").alias("right_tile"),
-        "tile",
+        left.alias("left_lane"),
+        right.alias("right_lane"),
+        "lane",
         "series_id",
         "days",
         "returns",
     )
-    matches = partition_by(members, *meeting).groupBy(*meeting).applyInArrow(multiply, _PAIRS)
+    matches = (
+        members.repartitionById(tasks, "task")
+        .groupBy("task", "block", "left_lane", "right_lane")
+        .applyInArrow(multiply, _PAIRS)
+    )
     return matches.select(
         F.least("series_a", "series_b").alias("series_a"),
         F.greatest("series_a", "series_b").alias("series_b"),
@@ -188,6 +224,34 @@ def _compare(
     )
 
 
+def _tiles(members: Iterator[pa.RecordBatch], tile_size: int) -> Iterator[tuple[int, Tile]]:
+    """Cut the histories of each lane into tiles as they arrive, and give each with its lane."""
+
+    def as_tile(rows: pa.RecordBatch) -> Tile:
+        return rows["series_id"], *unit_vectors(rows)
+
+    waiting = defaultdict(list)
+    for batch in members:
+        for lane in pc.unique(batch["lane"]).to_pylist():
+            waiting[lane].append(batch.filter(pc.equal(batch["lane"], lane)))
+            while sum(map(len, waiting[lane])) > tile_size:
+                rows = pa.concat_batches(waiting[lane])
+                waiting[lane] = [rows.slice(tile_size)]
+                yield lane, as_tile(rows.slice(0, tile_size))
+    for lane, rest in waiting.items():
+        yield lane, as_tile(pa.concat_batches(rest))
+
+
+def _matches(left: Tile, right: Tile, threshold: float, pick: PickMatches) -> pa.RecordBatch:
+    (left_names, left_vectors, left_days), (right_names, right_vectors, right_days) = left, right
+    _, in_left, in_right = np.intersect1d(left_days, right_days, return_indices=True)
+    similarity = left_vectors.take(in_left, axis=1) @ right_vectors.take(in_right, axis=1).T
+    matches = similarity >= threshold
+    rows, columns = pick(np.triu(matches, 1) if left is right else matches)
+    found = [left_names.take(rows), right_names.take(columns), similarity[rows, columns]]
+    return pa.record_batch(found, ["series_a", "series_b", "similarity"])
+
+
 def _spanning_matches(matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """At most one match per row and column, which together connect whatever ``matches`` does."""
     open_rows, open_columns = matches.any(axis=1), matches.any(axis=0)

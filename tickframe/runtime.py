@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickframe.paths import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ARROW_BATCH_BYTES = 2 << 20
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -115,6 +116,14 @@ def partition_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(count, *keys)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches to a size that suits long texts and arrays.
+
+    Executors keep the buffers of their largest batch outside the heap. Results do not change.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; once all have ended, raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
