@@ -1,9 +1,10 @@
 """The physical plans of a job, including those of the tables that it writes on the way."""
 
+import io
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,24 @@ def plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that pass through each shuffle of a plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
+def rows_produced(rows: DataFrame, step: str) -> list[int]:
+    """Run a plan that is not adaptive, and count the output of each ``step`` in it."""
+    rows.collect()
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    chosen = (node for node in nodes if step in node.nodeName())
+    return [node.metrics().apply("numOutputRows").value() for node in chosen]
+
+
 def global_orders(plans: str) -> set[str]:
     """The first key of every sort that takes place in a single task."""
     return set(re.findall(r"Sort \[(\w+).*\n.*Exchange SinglePartition", plans))

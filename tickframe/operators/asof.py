@@ -14,6 +14,7 @@ def asof_join(
     key: str,
     date: str,
     days: DataFrame | None = None,
+    via: str | None = None,
 ) -> DataFrame:
     """Give each left row the columns of each timeline's latest row on or before its date.
 
@@ -24,17 +25,26 @@ def asof_join(
     are asked for, and the spans are joined on key and month. A key that serves a third of all
     rows is thus spread over its months, and adaptive execution can split it further. ``days`` may
     name a cheaper source of the left side's keys and dates; any superset will do.
+
+    ``via`` may name a non-null column by which the left side is already partitioned, and which
+    ``days`` has too. The spans are then sent to each of its values, and the left rows stay put.
     """
     day, month = F.col(date), F.trunc(date, "month")
-    asked = (left if days is None else days).select(key, month.alias(date)).dropna().distinct()
+    days = left if days is None else days
+    asked = days.select(key, month.alias(date)).dropna().distinct()
     spans = _spans_within_months(asked, timelines, key, date)
-    covers_day = [
-        F.col(key) == F.col("_key"),
-        month == F.col("_month"),
-        day >= F.col("_from"),
-        F.col("_until").isNull() | (day < F.col("_until")),
-    ]
-    return left.join(spans, covers_day, "left").drop("_key", "_month", "_from", "_until")
+    covers_day = [day >= F.col("_from"), F.col("_until").isNull() | (day < F.col("_until"))]
+    wanted = {"_key": F.col(key), "_month": month}
+    if via is None:
+        belongs = [value == F.col(name) for name, value in wanted.items()]
+    else:
+        routes = days.select(via, *wanted.values()).toDF("_via", *wanted).distinct()
+        spans = spans.join(routes, list(wanted))
+        # As equalities these would be join keys, and Spark would shuffle the left side by them.
+        belongs = [value.between(F.col(name), F.col(name)) for name, value in wanted.items()]
+        belongs.append(F.col(via) == F.col("_via"))
+    joined = left.join(spans, [*covers_day, *belongs], "left")
+    return joined.drop("_via", "_key", "_month", "_from", "_until")
 
 
 def _spans_within_months(

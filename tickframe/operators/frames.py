@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SUMMARY_SLOTS = 1 << 18
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
@@ -30,6 +32,18 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def with_loose_bound(rows: DataFrame, source: DataFrame, key: str, bound: Column) -> DataFrame:
+    """Add the aggregate ``bound`` over the rows of ``source`` with that ``key``, and maybe others.
+
+    Keys are hashed into ``SUMMARY_SLOTS`` slots, so the broadcast has a fixed greatest size and
+    ``rows`` are never shuffled. Keys that share a slot share their bound, so use it only where a
+    looser one costs time and changes no result. It is null for an empty slot.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SUMMARY_SLOTS))
+    summary = source.groupBy(slot.alias("_slot")).agg(bound)
+    return rows.join(F.broadcast(summary), slot == F.col("_slot"), "left").drop("_slot")
+
+
 def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that must be evaluated once per row, however often later steps use them.
 

@@ -67,19 +67,23 @@ def rate_moves(rates: DataFrame) -> DataFrame:
 
 
 def with_policy_rate(
-    bars: DataFrame, rates: DataFrame, days: DataFrame | None = None, carry: bool = False
+    bars: DataFrame,
+    rates: DataFrame,
+    days: DataFrame | None = None,
+    carry: bool = False,
+    via: str | None = None,
 ) -> DataFrame:
     """Add ``cash_rate_target`` and ``rate_mom_change_bps`` as they stood on each bar's day.
 
     A month's change first shows on its last calendar day, so no bar looks ahead. See
-    ``asof_join`` for ``days`` and ``monthly_changes`` for ``carry``.
+    ``asof_join`` for ``days`` and ``via``, and ``monthly_changes`` for ``carry``.
     """
     changes = monthly_changes(rates, carry).select(
         "rate_id",
         F.col("month_end").alias("trade_date"),
         F.col("change_bps").alias("rate_mom_change_bps"),
     )
-    return asof_join(bars, [_levels(rates), changes], "rate_id", "trade_date", days)
+    return asof_join(bars, [_levels(rates), changes], "rate_id", "trade_date", days, via)
 
 
 def with_rate_level(bars: DataFrame, rates: DataFrame, days: DataFrame | None = None) -> DataFrame:

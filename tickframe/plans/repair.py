@@ -3,25 +3,31 @@
 The table itself holds the bars that a repair needs as neighbours. A small index says on which days
 of each month a series has bars, and under which rates. It shows which months to read, however long
 the gaps between bars are. The index lives inside the table's folder and so goes with it.
+
+Whole bars are shuffled once, by series. Rates are sent to them there, and stored bars that a repair
+does not need are copied to the new files of their month without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions.dates import month_number
 from tickframe.functions.signals import TOLERANCE
-from tickframe.operators.dedup import latest_bars
-from tickframe.operators.frames import join_null_safe, union_all
+from tickframe.operators.dedup import latest_bars, null_non_finite
+from tickframe.operators.frames import join_null_safe, union_all, with_loose_bound
 from tickframe.operators.rates import by_rate, with_policy_rate
 from tickframe.operators.series import with_rolling_mean, with_volatility
 from tickframe.plans.curate import WARM_UP_BARS
 from tickframe.plans.merges import INSERTED, UNCHANGED, UPDATED
-from tickframe.runtime import Store, partition_by, temp_table
+from tickframe.runtime import Store, temp_table
 from tickframe.schemas import BAR_KEY, METRIC_COLUMNS, PRICE_COLUMNS, QUOTE_COLUMNS, RATE_KEY
 from tickframe.sources.tables import Table, by_year
 
 _INDEX = "series_id STRING, rate_id STRING, month_start DATE, days BIGINT"
 _SERIES_MONTH = ["series_id", "month_start"]
 _BAR_VALUES = ("rate_id", *QUOTE_COLUMNS)
+_FEWEST_BARS_PER_TASK, _MOST_BARS_PER_TASK = 20_000, 500_000
+_BUSY_FROM_DELIVERIES = 10_000
 
 
 def side_table(curated: Table, name: str, ddl: str, **partitions: str) -> Table:
@@ -42,9 +48,13 @@ def index_bars(curated: Table, bars: DataFrame) -> None:
 
 
 def repair(
-    curated: Table, new_bars: DataFrame, rates: DataFrame, new_rates: DataFrame, store: Store
-) -> DataFrame:
-    """Apply new deliveries; return the rewritten rows, kept by ``store``, with ``merge_action``.
+    curated: Table,
+    new_bars: DataFrame,
+    rates: DataFrame,
+    new_rates: DataFrame,
+    store: Store | None = None,
+) -> DataFrame | None:
+    """Apply new deliveries. Given a ``store``, return the rewritten rows with ``merge_action``.
 
     The deduplicated ``rates`` include the new ones. A new bar replaces a stored one, unless the
     table keeps an ``ingest_seq`` that is greater. Only months in which a row changes are rewritten.
@@ -58,13 +68,19 @@ def repair(
     touched = through_bars.union(_months_under(index, rates, new_rates)).distinct()
     with temp_table(_months_to_read(index, touched), "scope") as scope:
         stored = curated.read_partitions_of(scope.select(F.col("month_start").alias("trade_date")))
-        days = index.select("rate_id", F.col("month_start").alias("trade_date"))
-        fresh = with_policy_rate(_with_metrics(stored, new_bars, scope), rates, days)
-        values = stored.drop(*BAR_KEY).columns
-        altered = fresh.where(~F.struct(*values).eqNullSafe(F.col("old")))
-        changes = store(altered.select(*stored.columns, _merge_action()))
-    curated.upsert(changes.drop("merge_action"), BAR_KEY)
-    return changes
+        tasks = _task_count(stored, new_bars)
+        near, far = _split_by_scope(stored, scope)
+        repaired = scope.where("is_repaired")
+        months = index.join(repaired, _SERIES_MONTH, "left_semi")
+        days = months.withColumnRenamed("month_start", "trade_date")
+        measured = _with_metrics(near, new_bars, repaired, tasks)
+        fresh = with_policy_rate(measured, rates, days, via="series_id")
+        merged = _fresh_or_old(fresh, stored.columns)
+        if store:
+            merged = store(merged)
+        is_changed = F.col("merge_action").isNotNull()
+        curated.overwrite_changed(union_all([merged, far.coalesce(tasks)]), is_changed)
+    return merged.where(is_changed) if store else None
 
 
 def _index(curated: Table) -> Table:
@@ -125,20 +141,71 @@ def _months_to_read(index: DataFrame, touched: DataFrame) -> DataFrame:
     )
 
 
-def _with_metrics(stored: DataFrame, new_bars: DataFrame, scope: DataFrame) -> DataFrame:
-    """The bars of the months to repair, with fresh metrics and their stored values as ``old``."""
-    kept = stored.withColumn("old", F.struct(*stored.drop(*BAR_KEY).columns))
-    arrived = latest_bars(new_bars.select(*BAR_KEY, *_BAR_VALUES, "ingest_seq"))
-    versions = union_all([kept, arrived]).withColumn("month_start", _month_start("trade_date"))
-    last = F.max(F.struct("ingest_seq", *_BAR_VALUES, "is_repaired")).alias("last")
+def _task_count(stored: DataFrame, new_bars: DataFrame) -> int:
+    """Two or more tasks that sort in memory; one per core unless its files would be tiny."""
+    bars = stored.count() + new_bars.count()
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return max(bars // _MOST_BARS_PER_TASK + 1, min(bars // _FEWEST_BARS_PER_TASK, cores), 2)
+
+
+def _split_by_scope(stored: DataFrame, scope: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored bars that may lie in ``scope``, and those that surely do not."""
+
+    def month_bit(date: str) -> Column:
+        place = F.pmod(month_number(F.col(date)), F.lit(64))
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    months = F.bit_or(month_bit("month_start")).alias("months")
+    marked = with_loose_bound(stored, scope, "series_id", months)
+    is_near = F.coalesce(F.col("months").bitwiseAND(month_bit("trade_date")), F.lit(0)) != 0
+    return marked.where(is_near).drop("months"), marked.where(~is_near).drop("months")
+
+
+def _thinned(deliveries: DataFrame) -> DataFrame:
+    """Drop the superseded deliveries of busy series, so that any series fits in one task."""
+    busy = deliveries.groupBy("series_id").count().where(F.col("count") >= _BUSY_FROM_DELIVERIES)
+    marked = with_loose_bound(deliveries, busy, "series_id", F.max("count").alias("load"))
+    is_busy = F.col("load").isNotNull()
+    quiet = null_non_finite(marked.where(~is_busy).drop("load"))
+    return quiet.unionByName(latest_bars(marked.where(is_busy).drop("load")))
+
+
+def _with_metrics(
+    stored: DataFrame, new_bars: DataFrame, repaired: DataFrame, tasks: int
+) -> DataFrame:
+    """Each bar with its stored values as ``old``; its metrics are sound where ``is_repaired``."""
+    arrived = _thinned(new_bars.select(*BAR_KEY, *_BAR_VALUES, "ingest_seq"))
+    versions = union_all([stored.withColumn("is_stored", F.lit(True)), arrived])
+    last = F.max(F.struct("ingest_seq", *_BAR_VALUES)).alias("last")
+    old = F.max(F.when(F.col("is_stored"), F.struct(*stored.drop(*BAR_KEY).columns))).alias("old")
+    # With the month as a range, the series is the only join key and the bars need not move.
+    in_month = [
+        F.col("series_id") == F.col("repaired_id"),
+        F.col("trade_date").between(F.col("month_start"), F.col("month_end")),
+    ]
+    months = repaired.withColumn("month_end", F.last_day("month_start"))
     return (
-        partition_by(versions.join(scope, _SERIES_MONTH), "series_id")
+        versions.repartition(tasks, "series_id")
         .groupBy(*BAR_KEY)
-        .agg(last, F.max("old").alias("old"))
+        .agg(last, old)
         .select(*BAR_KEY, "last.*", "old")
         .transform(with_rolling_mean)
         .transform(with_volatility)
-        .where("is_repaired")
+        .join(months.withColumnRenamed("series_id", "repaired_id"), in_month, "left")
+    )
+
+
+def _fresh_or_old(fresh: DataFrame, columns: list[str]) -> DataFrame:
+    """The altered bars with their ``merge_action``, and the other stored ones as they were."""
+    old, action = F.col("old"), F.col("merge_action")
+    values = [name for name in columns if name not in BAR_KEY]
+    is_altered = F.col("is_repaired") & ~F.struct(*values).eqNullSafe(old)
+    chosen = {name: F.when(action.isNull(), old[name]).otherwise(F.col(name)) for name in values}
+    return (
+        fresh.where(F.col("is_repaired") | old.isNotNull())
+        .withColumn("merge_action", F.when(is_altered, _merge_action()))
+        .withColumns(chosen)
+        .select(*columns, action)
     )
 
 

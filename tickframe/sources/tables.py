@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -119,6 +119,29 @@ class Table:
         depth = list(self.partitions).index(whole) + 1 if whole else len(self.partitions)
         self._replace(rows, depth if self.exists() else 0, label)
 
+    def overwrite_changed(self, rows: DataFrame, is_changed: Column) -> None:
+        """Replace those partitions of a stored table in which one of ``rows`` ``is_changed``.
+
+        ``rows`` are computed once and not shuffled, so each task writes a file to every partition
+        that it has rows for. The partitions' values must be integers.
+        """
+        changed = Observation()
+        levels = (F.concat(F.lit(f"/{n}="), F.col(n).cast("string")) for n in self.partitions)
+        parts = F.collect_set(F.when(is_changed, F.concat(*levels))).alias("parts")
+        observed = self._conform(self._with_partition_columns(rows).observe(changed, parts))
+
+        def write(path: str) -> None:
+            draft = paths.NewFolder(self.spark, self._changes, "draft")
+            try:
+                self._writer(observed).save(draft.path)
+                for part in changed.get["parts"]:
+                    paths.rename(self.spark, draft.path + part, path + part)
+            finally:
+                draft.remove()
+
+        self.recover()
+        self._swap_in(write, len(self.partitions), label=None)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files, creating the table if it is absent."""
         self._writer(self._conform(rows)).save(self.path, mode="append")
@@ -164,10 +187,13 @@ class Table:
             return
         conformed = self._conform(rows)
         clustered = conformed.hint("rebalance", *self.partitions) if self.partitions else conformed
+        self._swap_in(self._writer(clustered).save, depth, label)
+
+    def _swap_in(self, write: Callable[[str], None], depth: int, label: str | None) -> None:
         started = datetime.datetime.now(datetime.UTC).strftime("%Y%m%dT%H%M%S")
         staged = paths.NewFolder(self.spark, self._changes, started)
         try:
-            self._writer(clustered).save(f"{staged.path}/new/{depth}")
+            write(f"{staged.path}/new/{depth}")
         except Exception:
             staged.remove()
             raise

@@ -8,7 +8,6 @@ from tickframe import schemas
 from tickframe.operators.dedup import latest_bars, latest_rates
 from tickframe.operators.frames import union_all
 from tickframe.plans.repair import repair
-from tickframe.runtime import scratch_tables
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table, by_month, by_year
 from tickframe.streaming.runner import on_each_batch
@@ -49,8 +48,7 @@ def follow_curated(bars: DataFrame, rates: DataFrame, lake: Lake) -> DataStreamW
     def apply(batch: DataFrame, _: int) -> None:
         new_rates = batch.where(~F.col("is_bar")).select(*rates.columns)
         decisions.merge(new_rates, lambda stored, new: latest_rates(stored.unionByName(new)))
-        with scratch_tables(lake.spark) as store:
-            repair(curated_table(lake), batch.where("is_bar"), decisions.read(), new_rates, store)
+        repair(curated_table(lake), batch.where("is_bar"), decisions.read(), new_rates)
 
     both = union_all(
         [bars.withColumn("is_bar", F.lit(True)), rates.withColumn("is_bar", F.lit(False))]
