@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from tests.support.builders import at, bar, closes, column, day, decision, frame
+from tests.support.builders import at, bar, closes, column, day, decision, frame, settings
 from tests.support.compare import assert_rows
+from tests.support.plans import rows_produced
 from tickframe import schemas
 from tickframe.analytics import as_known, funding, markets, rate_impact, stress, trends
 from tickframe.quality import audits, coverage
@@ -151,3 +152,13 @@ def test_funding_compounds_over_closed_days_at_each_days_own_rate(spark):
     result = funding.net_returns(bars, rates)
     assert column(result, "funding_growth") == pytest.approx([None, 1.001**2 * 1.002])
     assert column(result, "net_index") == pytest.approx([100, 110 / 1.001**2 / 1.002])
+
+
+def test_only_frozen_runs_are_held_as_groups(spark):
+    moving = [float(n) for n in range(200)]
+    series = [*[7.0] * 5, *moving, *[None] * 6, *[2.0] * 4, None, *[2.0] * 7]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        runs = bar_checks.frozen_runs(closes(spark, A=series))
+        assert max(rows_produced(runs, "Aggregate")) == 2
+    expected = [("A", day(0), day(4), 5, 7.0, False), ("A", day(216), day(222), 7, 2.0, True)]
+    assert_rows(runs, expected)

@@ -34,20 +34,29 @@ def revisions(deliveries: DataFrame) -> DataFrame:
 
 
 def frozen_runs(bars: DataFrame, min_bars: int = FROZEN_FROM_BARS) -> DataFrame:
-    """Runs of ``min_bars`` or more bars with one close, which make a series look falsely calm."""
-    runs = (
-        bars.withColumn("is_newest", is_newest_bar())
+    """Runs of ``min_bars`` or more bars with one close, which make a series look falsely calm.
+
+    Nearly every bar is a run of its own, so short runs are dropped before any are grouped. A bar
+    stays if its run goes on for long enough to one side, as it does from both ends of a long run.
+    """
+    run, reach = F.col("run_no"), max(min_bars - 1, 0)
+    is_long = (following("run_no", reach) == run) | (previous("run_no", reach) == run)
+    bar_no = F.row_number().over(by_series()).cast("bigint")
+    return (
+        bars.withColumns({"is_newest": is_newest_bar(), "bar_no": bar_no})
         .transform(with_run_number, "close_price", by_series())
+        .withColumn("is_long", is_long)
+        .where(F.col("is_long") & F.col("close_price").isNotNull())
         .groupBy("series_id", "run_no")
         .agg(
             F.min("trade_date").alias("start_date"),
             F.max("trade_date").alias("end_date"),
-            F.count("close_price").alias("bar_count"),
+            (F.max("bar_no") - F.min("bar_no") + 1).alias("bar_count"),
             F.min_by("close_price", "trade_date").alias("close_price"),
             F.bool_or("is_newest").alias("is_ongoing"),
         )
+        .drop("run_no")
     )
-    return runs.where(F.col("bar_count") >= min_bars).drop("run_no")
 
 
 def spikes(bars: DataFrame, from_factor: float = SPIKE_FROM_FACTOR) -> DataFrame:
