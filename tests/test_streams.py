@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.support.builders import at, bar, data_files, day, decision, frame
 from tests.support.compare import assert_matches_sql, assert_rows
 from tickframe import schemas
+from tickframe.operators import frames
 from tickframe.sources.landing import Landing
 from tickframe.streaming import (
     bars,
@@ -140,6 +141,28 @@ def test_a_late_bar_whose_copy_falls_in_the_next_batch_is_reported_once(spark, s
     assert_rows(late, [(2, 2, False), (3, 4, True), (5, 6, True)])
 
 
+def test_days_that_overtake_nothing_are_not_put_in_order(spark, stream, lake, monkeypatch):
+    with_newest_date, sizes = late_bars._with_newest_date, []
+
+    def count_and_order(timeline):
+        sizes.append(timeline.count())
+        return with_newest_date(timeline)
+
+    monkeypatch.setattr(late_bars, "_with_newest_date", count_and_order)
+    dates = [*range(100), 97, *range(100, 200)]
+    rows = [bar(seq, "A", day(date), 1.0) for seq, date in enumerate(dates)]
+    stream(late_bars.follow_late_bars, [frame(spark, schemas.BARS_RAW, rows)])
+    assert_rows(late_bars.late_table(lake).read(), [(100, "A", day(97), day(99), 2, True)])
+    assert sizes == [3]
+
+
+def test_late_bars_of_series_that_share_their_bounds(stream, landing, lake, monkeypatch):
+    monkeypatch.setattr(frames, "SUMMARY_SLOTS", 2)
+    stream(late_bars.follow_late_bars, shuffled(landing.bars_raw()))
+    late = late_bars.late_table(lake).read()
+    assert_matches_sql(late, duckdb_sql.STREAM_LATE_BARS, landing.folder)
+
+
 def test_decisions_count_each_page_once_and_bad_pages_are_logged(spark, stream, lake):
     def page(key, rows):
         # The pages and their faults are made up for the test.

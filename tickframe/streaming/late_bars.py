@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickframe.operators.frames import join_null_safe, union_all, union_distinct
+from tickframe.operators.frames import union_all, union_distinct, with_loose_bound
 from tickframe.operators.sequences import in_arrival_order
-from tickframe.runtime import partition_by, scratch_tables
+from tickframe.operators.series import by_series
+from tickframe.runtime import Store, partition_by, scratch_tables
 from tickframe.schemas import BAR_KEY
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import Table, by_month
@@ -31,6 +32,7 @@ def follow_late_bars(bars: DataFrame, lake: Lake) -> DataStreamWriter:
 
     A delivery bears only on those of its series with a greater number. So each series is judged
     again from its lowest number in the batch on, which for batches in order is just the batch.
+    Judging a few more deliveries again is harmless, so loose bounds pick them without a shuffle.
     """
     arrivals = arrival_table(lake)
 
@@ -40,7 +42,7 @@ def follow_late_bars(bars: DataFrame, lake: Lake) -> DataStreamWriter:
             reopened = store(_from_first_of(batch, arrivals.read()))
             first_day = reopened.agg(F.min("trade_date")).first()[0]
             known = arrivals.read_between("trade_date", first_day) if first_day else reopened
-            timeline = store(_late_rows_and_newer_days(reopened, known))
+            timeline = store(_late_rows_and_newer_days(reopened, known, store))
             late_table(lake).upsert(store(_with_newest_date(timeline)), ["ingest_seq"])
 
     return on_each_batch(bars.select("ingest_seq", *BAR_KEY), lake, "late_bars", apply)
@@ -48,37 +50,42 @@ def follow_late_bars(bars: DataFrame, lake: Lake) -> DataStreamWriter:
 
 def _from_first_of(batch: DataFrame, arrivals: DataFrame) -> DataFrame:
     seq = F.col("ingest_seq")
-    starts = batch.groupBy("series_id").agg(F.min(seq).alias("from_seq"))
     # As a constant, the overall bound reaches the scan and skips the files of older deliveries.
     recent = arrivals.where(seq >= F.lit(batch.agg(F.min(seq)).first()[0]))
-    reopened = join_null_safe(recent, starts, ["series_id"]).where(seq >= F.col("from_seq"))
-    return reopened.drop("from_seq")
+    bounded = with_loose_bound(recent, batch, "series_id", F.min(seq).alias("from_seq"))
+    return bounded.where(seq >= F.col("from_seq")).drop("from_seq")
 
 
-def _late_rows_and_newer_days(reopened: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The late ones among ``reopened``, with ``is_revision``, and the rows that advanced a date."""
+def _late_rows_and_newer_days(reopened: DataFrame, arrivals: DataFrame, store: Store) -> DataFrame:
+    """The late ones among ``reopened``, with ``is_revision``, and the rows that overtook any."""
     newest_first = Window.partitionBy("series_id").orderBy(F.desc("trade_date"))
     later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = by_series().rowsBetween(Window.unboundedPreceding, -1)
     seq, first_seq, overtaken = F.col("ingest_seq"), F.col("first_seq"), F.col("overtaken_at")
     # Earlier days cannot make a row late.
-    since = reopened.groupBy("series_id").agg(F.min("trade_date").alias("since"))
     spans = (
-        join_null_safe(arrivals, since, ["series_id"])
+        with_loose_bound(arrivals, reopened, "series_id", F.min("trade_date").alias("since"))
         .where(F.col("trade_date") >= F.col("since"))
         .groupBy(*BAR_KEY)
         .agg(F.min(seq).alias("first_seq"), F.max(seq).alias("last_seq"))
     )
-    days = partition_by(spans, "series_id").withColumn(
-        "overtaken_at", F.min(first_seq).over(later_days)
+    has_late_rows = F.col("last_seq") > overtaken
+    advances = overtaken.isNull() | (first_seq < overtaken)
+    overtakes = advances & (first_seq < F.col("earlier_days_end_at"))
+    days = store(
+        partition_by(spans, "series_id")
+        .withColumn("overtaken_at", F.min(first_seq).over(later_days))
+        .withColumn("earlier_days_end_at", F.max("last_seq").over(earlier_days))
+        .where(has_late_rows | overtakes)
     )
     late_rows = (
-        days.where(F.col("last_seq") > overtaken)
+        days.where(has_late_rows)
         .join(reopened, list(BAR_KEY))
         .where(seq > overtaken)
         .select(seq, *BAR_KEY, (seq > first_seq).alias("is_revision"))
     )
-    advances = days.where(overtaken.isNull() | (first_seq < overtaken))
-    return union_all([late_rows, advances.select(first_seq.alias("ingest_seq"), *BAR_KEY)])
+    newer_days = days.where(overtakes).select(first_seq.alias("ingest_seq"), *BAR_KEY)
+    return union_all([late_rows, newer_days])
 
 
 def _with_newest_date(timeline: DataFrame) -> DataFrame:
