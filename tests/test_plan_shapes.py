@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import day, decision, frame, settings
-from tests.support.plans import global_orders
+from tests.support.plans import global_orders, shuffled_columns
 from tickframe import catalog, schemas
 from tickframe.operators.frames import join_null_safe
 from tickframe.operators.rates import with_policy_rate
@@ -65,6 +65,13 @@ def test_series_analyses_read_four_columns_and_shuffle_twice(spark, awkward, pla
     assert "partial_max_by" in plan and plan.count("Exchange") == 2
 
 
+def test_the_event_study_never_shuffles_the_returns_around_a_bar(spark, awkward):
+    with settings(spark, AT_SCALE):
+        shuffles = shuffled_columns(QUERIES["rate_move_event_study"](spark, awkward))
+    assert not any("nearby" in columns for columns in shuffles)
+    assert len([columns for columns in shuffles if "trade_date" in columns]) == 2
+
+
 def test_filters_reach_the_scan_and_failures_need_no_bodies(spark, awkward, plan_of):
     assert "LessThan(trade_date,2025-10-17)" in plan_of(QUERIES["check_freshness"](spark, awkward))
     failures = plan_of(QUERIES["classify_fetch_failures"](spark, awkward))

@@ -7,7 +7,6 @@ from tickframe.analytics.policy import monthly_stance
 from tickframe.functions.dates import month_number
 from tickframe.functions.numbers import denoise
 from tickframe.functions.signals import TOLERANCE, is_material, move_direction
-from tickframe.operators.instruments import with_listing
 from tickframe.operators.quantiles import exact_median
 from tickframe.operators.rates import rate_moves, with_policy_rate, with_rate_step
 from tickframe.operators.series import (
@@ -80,19 +79,16 @@ def event_study(
 ) -> DataFrame:
     """Mean returns in the ``window`` bars either side of material cuts and hikes.
 
-    Offset 0 is a series' first bar on or after the move. Each move is offered to the few days on
-    which that bar can fall, so series and moves meet in an equi-join on rate and day.
+    Offset 0 is a series' first bar on or after the move. Each move is offered to the series under
+    its rate, so bars stay in the partitions of their windows and only the moves are shuffled.
     """
     last_chance = F.date_add("effective_date", max_delay_days)
     offers = (
         rate_moves(rates)
         .where(is_material(F.col("move_bps")))
-        .select(
-            "rate_id",
-            "effective_date",
-            move_direction(F.col("move_bps")).alias("direction"),
-            F.explode(F.sequence("effective_date", last_chance)).alias("trade_date"),
-        )
+        .select("rate_id", "effective_date", move_direction(F.col("move_bps")).alias("direction"))
+        .join(instruments.select("series_id", "rate_id"), "rate_id")
+        .drop("rate_id")
     )
     nearby = F.array(*(following("log_return", offset) for offset in range(-window, window + 1)))
     surrounded = with_returns(bars).select(
@@ -100,9 +96,8 @@ def event_study(
     )
     is_first_bar = F.col("day_before").isNull() | (F.col("day_before") < F.col("effective_date"))
     return (
-        with_listing(surrounded, instruments, "rate_id")
-        .join(offers, ["rate_id", "trade_date"])
-        .where(is_first_bar)
+        surrounded.join(offers, "series_id")
+        .where(F.col("trade_date").between(F.col("effective_date"), last_chance) & is_first_bar)
         .select("direction", F.posexplode("nearby").alias("at", "log_return"))
         .where(F.col("log_return").isNotNull())
         .groupBy("direction", (F.col("at") - window).alias("bar_offset"))
