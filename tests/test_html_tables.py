@@ -1,9 +1,14 @@
 """Finding the first table in HTML as browsers get it. The broken pages are made up."""
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import column, frame
+from tests.support.builders import column, frame, settings
+from tickframe import schemas
+from tickframe.sources import html_tables
 from tickframe.sources.html_tables import first_table, first_table_header
+from tickframe.sources.pages import check, describe, table_rows
 
 CASES = {
     "<table><tr><th>a</th></tr><tr><td>1</td></tr></table><table><tr><td>2": [["a"], ["1"]],
@@ -28,3 +33,20 @@ def test_rows_and_header_of_the_first_table(spark):
     found = pages.withColumns({"rows": first_table(html), "head": first_table_header(html)})
     assert dict(zip(CASES, column(found, "rows", "n"))) == CASES
     assert column(found, "head", "n") == [rows[0] if rows[1:] else None for rows in CASES.values()]
+
+
+@pytest.mark.parametrize("step", [check, table_rows])
+def test_pages_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch, step):
+    def sizes_as_tables(pages: pa.Array) -> pa.Array:
+        return pa.array([[[str(pages.nbytes)], []]] * len(pages))
+
+    def sizes_as_headers(pages: pa.Array) -> pa.Array:
+        return pa.array([[str(pages.nbytes)]] * len(pages))
+
+    monkeypatch.setattr(html_tables, "_tables", sizes_as_tables)
+    monkeypatch.setattr(html_tables, "_headers", sizes_as_headers)
+    fetches = frame(spark, schemas.RATE_PAGES, [{"page_id": n} for n in range(100, 220)])
+    pages = fetches.repartition(1).withColumn("html", F.repeat(F.hex("page_id"), 50_000))
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
+        sizes = column(step(describe(pages)).select("page_id", "headers"), "headers", "page_id")
+    assert len(sizes) == 120 and max(int(size) for (size,) in sizes) < 3_000_000

@@ -9,6 +9,7 @@ from tickframe.functions.dates import parse_day_first
 from tickframe.functions.numbers import first_number
 from tickframe.functions.text import empty_to_null, is_blank, position_of
 from tickframe.operators.frames import with_costly_columns
+from tickframe.runtime import limit_arrow_batches
 from tickframe.sources.fetches import (
     BAD_DATE,
     BAD_RATE,
@@ -33,6 +34,7 @@ def describe(pages: DataFrame) -> DataFrame:
 
 def check(pages: DataFrame) -> DataFrame:
     """Add the first table's ``headers``, and ``defect`` for a blank page or one without rows."""
+    limit_arrow_batches(pages.sparkSession)
     blank = finding(events.PARSE_ERROR, "The page is blank")
     no_rows = finding(events.EMPTY_RESPONSE, "The page has no table with rows")
     defect = F.when(is_blank(F.col("html")), blank).when(F.col("headers").isNull(), no_rows)
@@ -74,6 +76,7 @@ def chosen_columns(checked: DataFrame) -> DataFrame:
 
 def table_rows(described: DataFrame) -> DataFrame:
     """One row per data row of each fetched page: ``row_no``, ``headers``, ``chosen``, ``cells``."""
+    limit_arrow_batches(described.sparkSession)
     tables = (
         described.withColumn("table", first_table(if_fetched(F.col("html"))))
         .withColumn("headers", F.get("table", 0))
